@@ -4,15 +4,23 @@ The marts' closure times leave out requests that are still open. These analyses
 """
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight.functions.numbers import safe_divide
-from wardlight.functions.times import hours_between, month_bucket, parse_stamp, time_literal
-from wardlight.operators.staging import tidied
+from wardlight.functions.times import (
+    day_bucket,
+    hours_between,
+    month_bucket,
+    parse_stamp,
+    time_literal,
+)
+from wardlight.operators.staging import dated, tidied
 from wardlight.operators.versions import current_requests
+from wardlight.scratch import materialize
 
 
 def _current(raw: DataFrame, *columns: str) -> DataFrame:
@@ -26,32 +34,33 @@ def daily_open_backlog(raw: DataFrame, first: date, last: date) -> DataFrame:
     """
     if last < first:
         raise ValueError(f"the last day, {last}, is before the first, {first}")
-    moves = (
-        _current(raw, "created_date")
-        .where("created_datetime IS NOT NULL AND (NOT is_closed OR days_to_close IS NOT NULL)")
-        .selectExpr("agency", "stack(2, created_datetime, true, closed_datetime, false) (at, opens)")
+    # All earlier days fold into the eve of `first`, and all later ones into the day after `last`.
+    eve, beyond = F.lit(first - timedelta(days=1)), F.lit(last + timedelta(days=1))
+    day = F.least(F.greatest(day_bucket("at"), eve), beyond)
+    moves = "stack(2, created_datetime, true, closed_datetime, false) AS (at, opens)"
+    flows = materialize(
+        dated(_current(raw, "created_date"))
+        .where("NOT is_closed OR days_to_close IS NOT NULL")
+        .selectExpr("agency", moves)
         .where("at IS NOT NULL")
+        .groupBy("agency", day.alias("calendar_date"))
+        .agg(
+            F.expr("count_if(opens) AS opened_count"),
+            F.expr("count_if(NOT opens) AS closed_count"),
+        ),
+        "flows",
     )
-    # Days are numbered from `first`; all earlier ones fold into -1 and all later ones into `days`.
-    days = (last - first).days + 1
-    day = F.least(F.greatest(F.datediff(F.col("at").cast("date"), F.lit(first)), F.lit(-1)), F.lit(days))
-    flows = moves.groupBy("agency", day.alias("day")).agg(
-        F.expr("struct(count_if(opens) AS opened, count_if(NOT opens) AS closed) AS flow")
-    )
-    calendar = (
-        flows.groupBy("agency")
-        .agg(F.expr("map_from_entries(collect_list(struct(day, flow))) AS flows"))
-        .selectExpr("agency", f"posexplode(transform(sequence(-1, {days - 1}), day -> flows[day]))")
-        .selectExpr(
-            "agency",
-            f"date_add(DATE '{first}', pos - 1) AS calendar_date",
-            "coalesce(col.opened, 0) AS opened_count",
-            "coalesce(col.closed, 0) AS closed_count",
-        )
-    )
+    every_day = F.explode(F.sequence(eve, F.lit(last)))
     so_far = Window.partitionBy("agency").orderBy("calendar_date")
-    backlog = F.expr("sum(opened_count - closed_count)").over(so_far)
-    return calendar.withColumn("backlog_count", backlog).where(F.col("calendar_date") >= first)
+    return (
+        flows.select("agency")
+        .distinct()
+        .withColumn("calendar_date", every_day)
+        .join(flows, ["agency", "calendar_date"], "left")
+        .fillna(0)
+        .withColumn("backlog_count", F.expr("sum(opened_count - closed_count)").over(so_far))
+        .where(F.col("calendar_date") >= first)
+    )
 
 
 def backlog_aging(
@@ -60,7 +69,7 @@ def backlog_aging(
     """Each agency's open requests by whole days waited, with those overdue and the oldest."""
     now = time_literal(report_time)
     band = F.lit(f"{band_starts[-1]}+")
-    for start, end in reversed(list(zip(band_starts, band_starts[1:]))):
+    for start, end in reversed(list(pairwise(band_starts))):
         younger = now - F.col("created_datetime") < F.make_dt_interval(F.lit(end))
         band = F.when(younger, f"{start}-{end - 1}").otherwise(band)
     return (
@@ -92,15 +101,18 @@ def due_date_compliance(raw: DataFrame, report_time: datetime) -> DataFrame:
     )
 
 
-def closure_survival(raw: DataFrame, after_days: Sequence[int] = (1, 3, 7, 14, 30, 90)) -> DataFrame:
+def closure_survival(
+    raw: DataFrame, after_days: Sequence[int] = (1, 3, 7, 14, 30, 90)
+) -> DataFrame:
     """The Kaplan-Meier share of each agency's requests that is still open after given waits.
 
     An open request counts as waiting until it was last fetched, and as unknown from then on.
     """
     beyond = 24 * max(after_days) + 1
+    until = F.when(F.col("is_closed"), F.col("closed_datetime")).otherwise(parse_stamp())
     waits = (
         _current(raw, "created_date", "ingested_at")
-        .withColumn("until", F.when(F.col("is_closed"), F.col("closed_datetime")).otherwise(parse_stamp()))
+        .withColumn("until", until)
         .where("until >= created_datetime")
         .withColumn("hours", F.least(hours_between("created_datetime", "until"), F.lit(beyond)))
         .groupBy("agency", "hours")

@@ -51,12 +51,14 @@ def monthly_label_drift(staged: DataFrame, columns: Sequence[str] = WATCHED_LABE
     values = rows.unpivot(["month"], list(columns), "column_name", "label")
     counts = materialize(count_by(values, ["column_name", "month", "label"]), "labels")
     totals = counts.groupBy("column_name", "month").agg(F.sum("request_count").alias("total"))
+    shares = counts.join(totals, ["column_name", "month"]).withColumn(
+        "share", F.expr("request_count / total")
+    )
     # Each share counts twice: as its own month's, and as what the next month is compared with.
-    sides = counts.join(totals, ["column_name", "month"]).selectExpr(
+    sides = shares.selectExpr(
         "column_name",
         "label",
-        "stack(2, month, request_count / total, 0D, add_months(month, 1), 0D, request_count / total)"
-        " AS (month_start, now, before)",
+        "stack(2, month, share, 0D, add_months(month, 1), 0D, share) AS (month_start, now, before)",
     )
     return (
         sides.groupBy("column_name", "month_start", "label")

@@ -38,9 +38,8 @@ def grid_density(staged: DataFrame, levels: Sequence[int] = (32, 128, 512)) -> D
         .groupBy("cell_y", "cell_x", "complaint_type")
         .agg(*request_counts(counts))
         .withColumn("cells_per_degree", F.explode(F.lit(list(levels))))
-        .withColumns(
-            {axis: F.expr(f"int(floor({axis} / ({finest} / cells_per_degree)))") for axis in cell[1:]}
-        )
+        .withColumn("shrink", finest / F.col("cells_per_degree"))
+        .withColumns({axis: F.expr(f"int(floor({axis} / shrink))") for axis in cell[1:]})
     )
     leader = F.expr("min(struct(-request_count, complaint_type)).complaint_type")
     by_type = sum_counts(zoomed, [*cell, "complaint_type"], counts)

@@ -85,8 +85,9 @@ def recurrence_after_closure(raw: DataFrame, within_hours: int = 720) -> DataFra
     closure = F.when(F.col("days_to_close").isNotNull(), epoch_micros("closed_datetime"))
     reports = tidied(_reports(raw, also=["closed_date", "agency"]), "agency")
     reports = materialize(reports.select(*_PLACE, "agency", "at", closure.alias("done")), "reports")
+    closures = reports.where("done IS NOT NULL")
     followed = with_next_event(
-        reports.where("done IS NOT NULL").selectExpr(*_PLACE, "agency", "done", "done + 1 AS since"),
+        closures.selectExpr(*_PLACE, "agency", "done", "done + 1 AS since"),
         reports.selectExpr(*_PLACE, "struct(at) AS event"),
         _PLACE,
         within_hours * MICROS_PER_HOUR - 1,

@@ -10,8 +10,9 @@ from wardlight.functions.text import is_filled
 from wardlight.functions.times import day_bucket, month_bucket
 from wardlight.operators.counting import count_by
 from wardlight.operators.measures import closure_hours
+from wardlight.operators.skew import broadcast_if_small
 from wardlight.operators.staging import dated, located, tidied, timed
-from wardlight.scratch import broadcast_if_small, materialize_measured
+from wardlight.scratch import materialize_measured
 
 # A KLL sketch of this size is off by about 0.3% in rank, and takes some 25 KB at most.
 _KLL_SIZE = 1000
@@ -97,7 +98,8 @@ def frequent_locations(staged: DataFrame, min_share: float = 0.0015) -> DataFram
     the candidates are then counted, exactly, so the many rare points are never shuffled.
     """
     support = min_share * 0.9
-    points, figures = materialize_measured(located(staged).select(point_of().alias("point")), "points")
+    points = located(staged).select(point_of().alias("point"))
+    points, figures = materialize_measured(points, "points")
     total = figures["rows"]
     summary = points.select(F.xxhash64("point").alias("tag")).freqItems(["tag"], support)
     candidates = summary.select(F.explode("tag_freqItems").alias("tag"))

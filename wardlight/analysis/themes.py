@@ -36,7 +36,10 @@ THEME_CUES = {
         "outside (the|our|its) (remit|jurisdiction)",
         "(passed|referred|forwarded|transferred) (on )?to",
     ),
-    "enforcement": ("warning", "summons", "fined", "penalty", "(issued|served) a (notice|violation)"),
+    "enforcement": (
+        "(warning|summons|fined|penalty)",
+        "(issued|served) a (notice|violation)",
+    ),
     "temporary_fix": (r"made (\w+ ){0,2}safe", "temporar(y|ily)", "for now"),
     "in_progress": (
         "being (arranged|scheduled|investigated)",
@@ -54,12 +57,16 @@ THEME_CUES = {
 
 def theme_of(note: str, cues: Mapping[str, Sequence[str]] = THEME_CUES) -> Column:
     """The theme with the most cue phrases anywhere in the note, whatever their case and spacing."""
-    scores = [F.struct(F.lit(0).alias("hits"), F.lit(1).alias("order"), F.lit(OTHER).alias("theme"))]
-    for order, (theme, phrases) in enumerate(cues.items()):
-        hits = F.regexp_count(spelling_key(note), F.lit(rf"(?iU)\b({'|'.join(phrases)})\b"))
-        scores.append(
-            F.struct(hits.alias("hits"), F.lit(-order).alias("order"), F.lit(theme).alias("theme"))
+
+    def score(theme: str, hits: Column, precedence: int) -> Column:
+        return F.struct(
+            hits.alias("hits"), F.lit(precedence).alias("precedence"), F.lit(theme).alias("theme")
         )
+
+    scores = [score(OTHER, F.lit(0), precedence=1)]
+    for place, (theme, phrases) in enumerate(cues.items()):
+        pattern = F.lit(rf"(?iU)\b({'|'.join(phrases)})\b")
+        scores.append(score(theme, F.regexp_count(spelling_key(note), pattern), -place))
     return F.when(is_blank(note), NO_NOTE).otherwise(F.array_max(F.array(*scores)).theme)
 
 

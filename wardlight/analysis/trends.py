@@ -24,7 +24,8 @@ from wardlight.scratch import materialize, materialize_measured
 
 
 def _by_month(staged: DataFrame, labels: Sequence[str]) -> DataFrame:
-    return tidied(dated(staged), *labels).withColumn("month_start", month_bucket("created_datetime"))
+    rows = tidied(dated(staged), *labels)
+    return rows.withColumn("month_start", month_bucket("created_datetime"))
 
 
 def slicer_totals(

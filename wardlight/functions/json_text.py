@@ -68,7 +68,8 @@ def line_fault(column: str, fields: Sequence[str]) -> Column:
 
 
 def _may_hold_numbers(column: str) -> Column:
-    return F.col(column).rlike(rf'"{_GAP}:{_GAP}-?\d')
+    """Whether a digit follows a colon that could end a member name; one after a digit cannot."""
+    return ~F.col(column).rlike(rf"\A(?:[^:]++|(?<=\d):|:(?!{_GAP}-?\d))*+\z")
 
 
 def _numbers_quoted(column: str) -> Column:

@@ -3,8 +3,13 @@
 The rules are SQL text because a catalog view can only be defined by text. The DataFrame functions
 in this package wrap the same fragments, so the view and the operators cannot drift apart. Every
 argument is a column name or another fragment.
+
+Parsing is most of the cost of a scan. So each rule first tries a few byte comparisons that settle
+well-formed values, and leaves only the rest to a regular expression or a Unicode-aware trim.
 """
 
+from string import ascii_letters, digits
+
 from wardlight.schema import Box
 
 # Every character with the Unicode White_Space property, as escapes for a SQL string.
@@ -18,23 +23,53 @@ TIME_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?"
 NUMBER_SHAPE = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
 
+def _first_byte_in(text: str, low: str, high: str) -> str:
+    return f"{text} >= '{low}' AND {text} < '{chr(ord(high) + 1)}'"
+
+
+def _ends_in(text: str, characters: str) -> str:
+    return f"contains(binary('{characters}'), substr(binary({text}), -1))"
+
+
+def _plainly_unpadded(text: str) -> str:
+    return f"{_first_byte_in(text, '!', 'z')} AND {_ends_in(text, digits + ascii_letters)}"
+
+
 def trimmed(text: str) -> str:
-    return f"btrim({text}, '{WHITE_SPACE}')"
+    """The text without outer Unicode white space."""
+    return f"IF({_plainly_unpadded(text)}, {text}, btrim({text}, '{WHITE_SPACE}'))"
+
+
+def trimmed_or(text: str, fallback: str) -> str:
+    """The trimmed text, or the word `fallback` if nothing is left."""
+    cleaned = f"coalesce(nullif(btrim({text}, '{WHITE_SPACE}'), ''), '{fallback}')"
+    return f"IF({_plainly_unpadded(text)}, {text}, {cleaned})"
 
 
 def filled(text: str) -> str:
-    return rf"coalesce({text} RLIKE r'\P{{IsWhite_Space}}', false)"
+    """Whether the text holds anything but white space. Never null."""
+    starts_visibly = _first_byte_in(text, "!", "z")
+    return rf"coalesce({starts_visibly} OR {text} RLIKE r'\P{{IsWhite_Space}}', false)"
 
 
 def normalized(text: str) -> str:
+    """The text trimmed and upper-cased."""
     return f"upper({trimmed(text)})"
 
 
 def time(text: str) -> str:
-    return rf"CASE WHEN {text} RLIKE r'{TIME_SHAPE}\z' THEN try_cast({text} AS TIMESTAMP_NTZ) END"
+    """The zoneless time in text of exactly the `TIME_SHAPE`, else null."""
+    # With these bytes in place, the only text that the cast accepts has the right shape.
+    usual_layout = (
+        f"octet_length({text}) = 23 AND endswith({text}, '.000') AND {text} >= '1' "
+        f"AND substr({text}, 5, 1) = '-' AND substr({text}, 11, 1) = 'T'"
+    )
+    shaped = rf"{usual_layout} OR {text} RLIKE r'{TIME_SHAPE}\z'"
+    return f"CASE WHEN {shaped} THEN try_cast({text} AS TIMESTAMP_NTZ) END"
 
 
 def stamp(text: str) -> str:
+    """The time in text of the `TIME_SHAPE` followed by +00:00, else null."""
     return (
         rf"CASE WHEN {text} RLIKE r'{TIME_SHAPE}\+00:00\z' "
         f"THEN try_cast(substring_index({text}, '+', 1) AS TIMESTAMP_NTZ) END"
@@ -42,19 +77,28 @@ def stamp(text: str) -> str:
 
 
 def number(text: str) -> str:
+    """The number in text of the `NUMBER_SHAPE`, outer white space allowed, else null."""
+    # Of all else that the cast accepts, only a hexadecimal float starts and ends like this.
+    plain = (
+        f"{_first_byte_in(text, '-', '9')} AND {_ends_in(text, digits)} "
+        f"AND NOT contains({text}, 'x') AND NOT contains({text}, 'X')"
+    )
     padding = r"\p{IsWhite_Space}*+"
     return (
-        rf"CASE WHEN {text} RLIKE r'\A{padding}{NUMBER_SHAPE}{padding}\z' "
-        f"THEN try_cast({trimmed(text)} AS DOUBLE) END"
+        f"try_cast(CASE WHEN {plain} THEN {text} "
+        rf"WHEN {text} RLIKE r'\A{padding}{NUMBER_SHAPE}{padding}\z' "
+        f"THEN btrim({text}, '{WHITE_SPACE}') END AS DOUBLE)"
     )
 
 
 def hours_between(start: str, end: str) -> str:
+    """The clock-hour boundaries between two zoneless times."""
     days = f"datediff(CAST({end} AS DATE), CAST({start} AS DATE))"
     return f"({days} * 24L + hour({end}) - hour({start}))"
 
 
 def inside(latitude: str, longitude: str, box: Box) -> str:
+    """Whether two numbers name a point in the box."""
     return (
         f"({latitude} BETWEEN {box.south}D AND {box.north}D "
         f"AND {longitude} BETWEEN {box.west}D AND {box.east}D)"

@@ -30,7 +30,7 @@ def normalize_label(column: str) -> Column:
 
 def fill_unknown(column: str) -> Column:
     """The trimmed text, or UNKNOWN if it is blank."""
-    return F.expr(f"coalesce(nullif({rules.trimmed(column)}, ''), '{UNKNOWN}')")
+    return F.expr(rules.trimmed_or(column, UNKNOWN))
 
 
 def spelling_key(column: str) -> Column:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from wardlight.functions.text import postal_code
 from wardlight.operators.counting import count_by
 from wardlight.operators.ordering import with_position
+from wardlight.operators.skew import broadcast_if_small
 from wardlight.operators.staging import dated, tidied
-from wardlight.scratch import broadcast_if_small, materialize, materialize_measured
+from wardlight.scratch import materialize, materialize_measured
 
 _ATTEMPTS = 10
 _MAX_ITERATIONS = 1000
@@ -20,7 +21,8 @@ def _mixes(staged: DataFrame, min_requests: int) -> DataFrame:
     """Per postal code, of which there are at most 100,000, its shares by complaint type."""
     rows = tidied(dated(staged), "complaint_type").withColumn("code", postal_code("incident_zip"))
     pairs = materialize(count_by(rows, ["code", "complaint_type"], "n"), "pairs")
-    types, width = with_position(pairs.select("complaint_type").distinct(), [F.asc("complaint_type")])
+    types = pairs.select("complaint_type").distinct()
+    types, width = with_position(types, [F.asc("complaint_type")])
     shares = f"transform(sequence(0L, {width - 1}L), i -> coalesce(counts[i], 0) / request_count)"
     return (
         pairs.where("code IS NOT NULL")

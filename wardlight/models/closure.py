@@ -4,20 +4,27 @@ Both models use only what is known at creation. The logarithm of the wait is a b
 effect per factor, fitted by medians because a few closing times are decades off.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.times import MICROS_PER_MINUTE, epoch_micros
 from wardlight.models.storage import load_table, store_table
 from wardlight.operators.counting import count_by, union_all
 from wardlight.operators.measures import closure_hours
+from wardlight.operators.skew import broadcast_if_small
 from wardlight.operators.staging import tidied, timed
-from wardlight.scratch import broadcast_if_small, materialize, materialize_measured
+from wardlight.scratch import materialize, materialize_measured
 
 _LABELS = ("agency", "complaint_type", "community_board")
 # The factors in the order they are fitted, each with the number of requests at which a level
 # earns half of its measured effect. A level never seen has none, and falls back on the others.
-_HALF_TRUST = {"baseline": 0, "agency": 0.5, "complaint_type": 4, "community_board": 40, "weekend": 40}
+_HALF_TRUST = {
+    "baseline": 0,
+    "agency": 0.5,
+    "complaint_type": 4,
+    "community_board": 40,
+    "weekend": 40,
+}
 
 # The distance between a deadline and the expected wait is kept in this many steps per unit of
 # logarithm, up to this many steps either way.
@@ -49,12 +56,16 @@ def _fit_effects(staged: DataFrame, log_wait: Column) -> DataFrame:
 
 def _with_expected(staged: DataFrame, effects: DataFrame) -> DataFrame:
     """Add `expected`, the logarithm of the median wait."""
-    size, baseline = effects.selectExpr("count(*)", "sum(IF(factor = 'baseline', effect, 0))").first()
+    overall = "sum(IF(factor = 'baseline', effect, 0))"
+    size, baseline = effects.selectExpr("count(*)", overall).first()
     rows = _with_factors(staged).withColumn("expected", F.lit(baseline or 0.0))
     for factor in (*_LABELS, "weekend"):
         levels = effects.where(F.col("factor") == factor).selectExpr(f"level AS {factor}", "effect")
-        matched = rows.join(broadcast_if_small(levels, size), factor, "left")
-        rows = matched.withColumn("expected", F.expr("expected + coalesce(effect, 0)")).drop("effect")
+        rows = (
+            rows.join(broadcast_if_small(levels, size), factor, "left")
+            .withColumn("expected", F.expr("expected + coalesce(effect, 0)"))
+            .drop("effect")
+        )
     return rows
 
 
@@ -84,6 +95,21 @@ def _steps_beyond_expected(time: str) -> Column:
     )
 
 
+def _share_beyond_each(steps: DataFrame) -> DataFrame:
+    """For every possible `step`, the smoothed share of the given steps that lie beyond it."""
+    # There is a fixed number of possible steps, which bounds this histogram.
+    histogram = count_by(steps, ["step"], "n").agg(
+        F.collect_list(F.struct("step", "n")).alias("bins"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("total"),
+    )
+    # Half of a step's own bin counts as beyond it.
+    beyond = "aggregate(bins, 0D, (sum, bin) -> sum + bin.n * (1 + sign(bin.step - step)) / 2)"
+    every_step = F.explode(F.sequence(F.lit(-_MAX_STEPS), F.lit(_MAX_STEPS)))
+    return histogram.withColumn("step", every_step).selectExpr(
+        "step", f"({beyond} + 0.5D) / (total + 1) AS late_probability"
+    )
+
+
 def train_lateness(staged: DataFrame, folder: str) -> None:
     """Fit the lateness model on the requests with a created and a closed time, and store it.
 
@@ -93,17 +119,10 @@ def train_lateness(staged: DataFrame, folder: str) -> None:
     effects = store_table(
         _fit_effects(staged, _log_minutes_until("closed_datetime")), folder, "wait_effects"
     )
-    overshoots = _with_expected(staged, effects).select(
-        _steps_beyond_expected("closed_datetime").alias("step"), F.lit(1).alias("n")
+    steps = _with_expected(staged, effects).select(
+        _steps_beyond_expected("closed_datetime").alias("step")
     )
-    every_step = staged.sparkSession.range(-_MAX_STEPS, _MAX_STEPS + 1).selectExpr("id step", "0 n")
-    counts = overshoots.dropna().union(every_step).groupBy("step").agg(F.sum("n").alias("n"))
-    # One row per step, so the window's size is fixed.
-    downwards = Window.orderBy(F.desc("step"))
-    total = F.sum("n").over(downwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    later = F.sum("n").over(downwards) - F.col("n") / 2
-    risk = counts.select("step", ((later + 0.5) / (total + 1)).alias("late_probability"))
-    store_table(risk, folder, "overshoot_risk")
+    store_table(_share_beyond_each(steps.dropna()), folder, "overshoot_risk")
 
 
 def predict_lateness(staged: DataFrame, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ Both explain ln(1 + hours) with one intercept per type. They describe; they do n
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight.analysis.equity import latest_profiles
@@ -50,7 +50,8 @@ def delay_factors(staged: DataFrame, area: str = "community_board") -> DataFrame
     Starting from zero and scaling by row counts keeps the effects' row-weighted mean at zero within
     every set of areas connected by shared types, so those sets never have to be found.
     """
-    cells = materialize(_cells(tidied(staged, area), [area]).withColumnRenamed(area, "area"), "cells")
+    rows = tidied(staged, area).withColumnRenamed(area, "area")
+    cells = materialize(_cells(rows, ["area"]), "cells")
     start = _sums_within_types(cells).selectExpr(
         "area", "size", "0D AS effect", "excess AS residual", "excess / size AS direction"
     )
@@ -85,6 +86,12 @@ def delay_factors(staged: DataFrame, area: str = "community_board") -> DataFrame
     raise RuntimeError("the area effects did not converge")
 
 
+def _off_type_mean(column: str) -> Column:
+    """A cell's value less its type's mean. The window holds two cells per profiled board."""
+    in_type = Window.partitionBy("complaint_type")
+    return F.col(column) - F.expr(f"sum(n * {column})").over(in_type) / F.sum("n").over(in_type)
+
+
 def _solve(products: np.ndarray, squares: np.ndarray) -> list[float | None]:
     """Coefficients from centred cross-products, response last; None unless they are determined."""
     covariance, response = products[:, :-1], products[:, -1]
@@ -107,20 +114,16 @@ def poverty_regression(staged: DataFrame, profiles: DataFrame) -> DataFrame:
             "weekend": F.expr("double(weekday(date(created_datetime)) >= 5)"),
         }
     )
-    # A type has at most two cells per profiled board, which bounds the window.
-    in_type = Window.partitionBy("complaint_type")
-    centred = {
-        f"{name}_off": F.col(name) - F.expr(f"sum(n * {name})").over(in_type) / F.sum("n").over(in_type)
-        for name in (*TERMS, "y")
-    }
+    centred = {f"{name}_off": _off_type_mean(name) for name in (*TERMS, "y")}
     products = (
         F.array(*(F.expr(f"sum(n * {term}_off * {other})") for other in centred)) for term in TERMS
     )
+    magnitudes = (F.expr(f"sum(n * {term} * {term})") for term in TERMS)
     row_count, cross_products, squares = (
         _cells(rows, ["area_code", "weekend"])
         .join(boards, "area_code")
         .withColumns(centred)
-        .agg(F.sum("n"), F.array(*products), F.array(*(F.expr(f"sum(n * {t} * {t})") for t in TERMS)))
+        .agg(F.sum("n"), F.array(*products), F.array(*magnitudes))
         .first()
     )
     found = _solve(np.array(cross_products, dtype=float), np.array(squares, dtype=float))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from wardlight.functions.text import is_filled
 from wardlight.models.storage import load_table, store_table
 from wardlight.operators.counting import count_by, sum_counts
+from wardlight.operators.skew import broadcast_if_small
 from wardlight.operators.staging import tidied
-from wardlight.scratch import broadcast_if_small
 
 INPUT_COLUMNS = ("descriptor", "location_type", "open_data_channel_type", "borough")
 
@@ -36,7 +36,8 @@ def _with_clues(rows: DataFrame) -> DataFrame:
         return F.struct(F.lit(kind).alias("kind"), value.alias("clue"))
 
     fixed = F.array(*(clue(kind, value) for kind, value in whole.items()))
-    return rows.select("*", F.inline(F.concat(fixed, F.transform(words, lambda w: clue("word", w)))))
+    worded = F.transform(words, lambda word: clue("word", word))
+    return rows.select("*", F.inline(F.concat(fixed, worded)))
 
 
 def train_routing(staged: DataFrame, folder: str) -> None:
@@ -60,7 +61,7 @@ def train_routing(staged: DataFrame, folder: str) -> None:
 
 
 def suggest_agency(staged: DataFrame, folder: str) -> DataFrame:
-    """The requests, inputs tidied, with `predicted_agency`, its `confidence` and the `clue` used."""
+    """The requests, inputs tidied, with `predicted_agency`, its `confidence` and its `clue`."""
     rules = load_table(staged.sparkSession, folder, "routing_rules")
     rows = tidied(staged, *INPUT_COLUMNS)
     best = "max(struct(reliability AS confidence, agency AS predicted_agency, clue))"

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from wardlight.functions.times import parse_datetime
 from wardlight.operators.counting import count_by, having_count, row_total, tagged_union, union_all
 from wardlight.operators.measures import OUTCOME_COUNTS
+from wardlight.operators.skew import MAX_BROADCAST_ROWS
+from wardlight.scratch import materialize_measured
 
 # Per model, the columns that may not be null.
 REQUIRED_COLUMNS = {
@@ -71,12 +73,18 @@ def required_value_failures(raw: DataFrame, shown: Sequence[str]) -> DataFrame:
 def key_conflicts(raw: DataFrame) -> DataFrame:
     """Each repeated key with its rows and its different rows; one different row means copies.
 
-    The keys are found first, from that column alone, so that only their rows are compared whole.
+    If the repeated keys are few enough to broadcast, only their rows are compared whole. Joining
+    by a shuffle would save nothing, and would send all copies of a hot key to one task.
     """
-    repeated = repeated_values(raw, "unique_key").select("unique_key")
-    versions = count_by(raw.join(repeated, "unique_key", "left_semi"), raw.columns, "copies")
-    return versions.groupBy("unique_key").agg(
-        F.sum("copies").alias("row_count"), F.count("*").alias("distinct_row_count")
+    repeated, figures = materialize_measured(repeated_values(raw, "unique_key"), "repeated")
+    suspects = raw.where(F.col("unique_key").isNotNull())
+    if figures["rows"] <= MAX_BROADCAST_ROWS:
+        suspects = suspects.join(F.broadcast(repeated), "unique_key", "left_semi")
+    return (
+        count_by(suspects, raw.columns, "copies")
+        .groupBy("unique_key")
+        .agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_row_count"))
+        .where("row_count > 1")
     )
 
 

@@ -23,8 +23,10 @@ def follow_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
             .where(F.col("node").isNotNull())
         )
         onward = jumps.selectExpr("chain", "node AS next", "next AS beyond")
-        doubled = jumps.join(onward, ["chain", "next"]).selectExpr("chain", "node", "beyond AS next")
-        jumps, figures = materialize_measured(doubled, "jumps")
+        doubled = jumps.join(onward, ["chain", "next"])
+        jumps, figures = materialize_measured(
+            doubled.selectExpr("chain", "node", "beyond AS next"), "jumps"
+        )
         if not figures["rows"]:
             return reached
 

@@ -9,6 +9,7 @@ from wardlight.functions.text import fill_unknown, is_filled
 from wardlight.functions.times import month_bucket, month_starts, parse_stamp, time_literal
 from wardlight.operators.counting import sum_counts
 from wardlight.operators.measures import VOLUME_COUNTS, request_counts
+from wardlight.operators.skew import HOT_ROWS, split_hot
 from wardlight.operators.versions import deciding_columns, newest
 
 TRACKED_COLUMNS = ("status", "agency", "closed_date")
@@ -20,42 +21,39 @@ def observations(raw: DataFrame) -> DataFrame:
     return newest(raw.where(is_filled("ingested_at")), OBSERVED_COLUMNS, per=["ingested_at"])
 
 
-def _changes_within_days(observed: DataFrame) -> DataFrame:
-    """Each request's first observation of a day and its changes later that day, numbered."""
-    in_day = Window.partitionBy("unique_key", "day").orderBy("valid_from")
+def _versions(states: DataFrame, *within: str) -> DataFrame:
+    """The observations that change a request's `state`, numbered and ended `within` a period."""
+    in_time = Window.partitionBy("unique_key", *within).orderBy("valid_from")
     return (
-        observed.select(
-            "unique_key",
-            F.expr("left(ingested_at, length('YYYY-MM-DD')) AS day"),
-            F.col("ingested_at").alias("valid_from"),
-            F.struct(*TRACKED_COLUMNS).alias("state"),
-        )
-        .withColumn("repeats", F.col("state").eqNullSafe(F.lag("state").over(in_day)))
+        states.withColumn("repeats", F.col("state").eqNullSafe(F.lag("state").over(in_time)))
         .where("NOT repeats")
-        .withColumns(
-            {"step": F.row_number().over(in_day), "until": F.lead("valid_from").over(in_day)}
+        .select(
+            *states.columns,
+            F.row_number().over(in_time).alias("version_no"),
+            F.lead("valid_from").over(in_time).alias("valid_to"),
         )
     )
 
 
-def _links_between_days(changes: DataFrame) -> DataFrame:
-    """Per request and day: if it continues a version, versions before it, and the next start."""
-    days = changes.groupBy("unique_key", "day").agg(
-        F.count("*").alias("steps"),
-        F.min_by("state", "step").alias("first_state"),
-        F.max_by("state", "step").alias("last_state"),
-        F.min("valid_from").alias("first_step"),
-        F.min("until").alias("second_step"),
-    )
-    forwards = Window.partitionBy("unique_key").orderBy("day")
-    later_days = (
-        Window.partitionBy("unique_key")
-        .orderBy(F.desc("day"))
-        .rowsBetween(Window.unboundedPreceding, -1)
+def _links_between_days(daily: DataFrame) -> DataFrame:
+    """How each day's versions of a request fit in with those of its other days.
+
+    `carried` is 1 if the day opens in the state that the day before ended in, `earlier_versions`
+    counts the versions begun before the day, and `next_start` is the first one begun after it.
+    """
+    days = daily.groupBy("unique_key", "day").agg(
+        F.count("*").alias("versions"),
+        F.min_by("state", "version_no").alias("first_state"),
+        F.max_by("state", "version_no").alias("last_state"),
+        F.min("valid_from").alias("first_from"),
+        F.min("valid_to").alias("second_from"),
     )
+    request = Window.partitionBy("unique_key")
+    forwards = request.orderBy("day")
+    later_days = request.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
     carried = F.col("first_state").eqNullSafe(F.lag("last_state").over(forwards)).cast("int")
-    begun = F.expr("steps - carried")
-    first_start = F.expr("IF(carried = 1, second_step, first_step)")
+    begun = F.expr("versions - carried")
+    first_start = F.expr("IF(carried = 1, second_from, first_from)")
     return days.withColumn("carried", carried).select(
         "unique_key",
         "day",
@@ -65,27 +63,36 @@ def _links_between_days(changes: DataFrame) -> DataFrame:
     )
 
 
-def request_history(observed: DataFrame) -> DataFrame:
-    """From `observations`: one row per stretch in which the tracked columns stayed the same.
-
-    Changes are found within each day and the days are then chained, so a window holds at most one
-    day's fetches, or one row per day, of even the most often fetched request.
-    """
-    changes = _changes_within_days(observed)
+def _versions_day_by_day(states: DataFrame) -> DataFrame:
+    """`_versions` for hot keys: a window holds one day's fetches, or else one row per day."""
+    day = F.expr("left(valid_from, length('YYYY-MM-DD'))")
+    daily = _versions(states.withColumn("day", day), "day")
     return (
-        changes.join(_links_between_days(changes), ["unique_key", "day"])
-        .where("step > carried")
+        daily.join(_links_between_days(daily), ["unique_key", "day"])
+        .where("version_no > carried")
         .selectExpr(
-            "unique_key",
-            "int(earlier_versions + step - carried) AS version_no",
-            "state.*",
-            "valid_from",
-            "coalesce(until, next_start) AS valid_to",
-            "coalesce(until, next_start) IS NULL AS is_current",
+            *states.columns,
+            "int(earlier_versions + version_no - carried) AS version_no",
+            "coalesce(valid_to, next_start) AS valid_to",
         )
     )
 
 
+def request_history(observed: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """From `observations`: one row per stretch in which the tracked columns stayed the same."""
+    states = observed.select(
+        "unique_key",
+        F.col("ingested_at").alias("valid_from"),
+        F.struct(*TRACKED_COLUMNS).alias("state"),
+    )
+    usual, hot = split_hot(states, ["unique_key"], hot_rows)
+    versions = _versions(usual)
+    if hot is not None:
+        versions = versions.unionByName(_versions_day_by_day(hot))
+    period = ["valid_from", "valid_to", "valid_to IS NULL AS is_current"]
+    return versions.selectExpr("unique_key", "version_no", "state.*", *period)
+
+
 def month_end_snapshots(raw: DataFrame, first_cutoff: date, last_cutoff: date) -> DataFrame:
     """Each agency's totals as they were known at midnight on the first of each month.
 

@@ -28,10 +28,12 @@ MEASURES = (*COUNTS, *CLOSURE_TIMES, *CLOSURE_RATES)
 
 USUAL_PERCENTILES = {"median": 50, "p90": 90}
 
+_HOURS = "CAST(days_to_close * 24 + 0.5D AS BIGINT)"
+
 
 def closure_hours() -> Column:
     """A staged request's duration as the whole number of hours it was computed from."""
-    return F.expr("CAST(days_to_close * 24 + 0.5D AS BIGINT)")
+    return F.expr(_HOURS)
 
 
 def request_counts(names: Sequence[str] = COUNTS) -> list[Column]:
@@ -64,17 +66,16 @@ def read_tallies(
 
     Percentile p of n durations is the one at rank ceil(p * n / 100), never an interpolated value.
     """
-    group = Window.partitionBy(*keys).orderBy("hours")
+    # Led by a hash, the window's sort compares one number instead of a row of labels.
+    group = ["group_hash", *keys]
+    in_order = Window.partitionBy(*group).orderBy("hours")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_all = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     durations = F.expr("sum(IF(hours IS NULL, 0, request_count))")
-    ranked = tallies.withColumns(
-        {
-            "top_rank": durations.over(group.rowsBetween(Window.unboundedPreceding, 0)),
-            "last_rank": durations.over(
-                group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            ),
-        }
+    ranked = tallies.withColumn("group_hash", F.xxhash64(*keys)).withColumns(
+        {"top_rank": durations.over(so_far), "last_rank": durations.over(in_all)}
     )
-    return ranked.groupBy(*keys).agg(
+    totals = ranked.groupBy(*group).agg(
         *summed(COUNTS),
         F.coalesce(durations, F.lit(0)).alias("duration_count"),
         F.expr("sum(hours * request_count) AS total_hours"),
@@ -84,6 +85,20 @@ def read_tallies(
         ),
         *extra,
     )
+    return totals.drop("group_hash")
+
+
+def percentile_hours(percentiles: Mapping[str, int] = USUAL_PERCENTILES) -> list[Column]:
+    """The `<name>_hours` of `read_tallies` as plain aggregates over staged requests.
+
+    Spark then keeps each group's tally in memory, which suits streams and few groups.
+    """
+    return [
+        F.expr(
+            f"bigint(percentile_disc({percent / 100}) WITHIN GROUP (ORDER BY {_HOURS}))"
+        ).alias(f"{name}_hours")
+        for name, percent in percentiles.items()
+    ]
 
 
 def rounded_days(hours: str) -> Column:

@@ -1,4 +1,8 @@
-"""Finding the areas whose outlines contain a point."""
+"""Finding the areas whose outlines contain a point.
+
+The outlines are turned into a grid index. Most cells lie wholly inside their areas and answer at
+once; only a point in a cell that an outline passes through is tested against edges.
+"""
 
 import math
 from collections.abc import Mapping
@@ -7,63 +11,81 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.geo import cell_of, point_of
+from wardlight.operators.skew import broadcast_if_small
 from wardlight.schema import CITY_BOX, Box
-from wardlight.scratch import broadcast_if_small, materialize_measured
+from wardlight.scratch import materialize_measured
 
-_CELLS_PER_DEGREE = 128
+_CELLS_PER_DEGREE = 256
+_CELL = ["cell_y", "cell_x"]
+_RING = ["ring_id", "area_type", "area_code"]
 
 
 def _cells_between(low: str, high: str, first: float, last: float) -> Column:
-    """The cell numbers from `low` to `high` degrees, leaving out those beyond the limits."""
+    """One row per cell number from `low` to `high` degrees, but for those beyond the limits."""
     start, stop = (math.floor(limit * _CELLS_PER_DEGREE) for limit in (first, last))
     low = f"greatest(floor(greatest({low}, -360D) * {_CELLS_PER_DEGREE}), {start})"
     high = f"least(floor(least({high}, 360D) * {_CELLS_PER_DEGREE}), {stop})"
     return F.explode(F.expr(f"IF({low} <= {high}, sequence({low}, {high}), NULL)"))
 
 
-def _index(boundaries: DataFrame, box: Box) -> DataFrame:
-    """Per grid cell, the rings that may cover it, each with just its edges level with the cell."""
-    edges = (
-        boundaries.where("forall(ring, corner -> abs(corner.lon) + abs(corner.lat) < double('inf'))")
+def _encloses(edges: Column, latitude: Column, longitude: Column) -> Column:
+    """The even-odd rule: a ray going east from a point inside crosses an odd number of edges."""
+
+    def crossed(edge: Column) -> Column:
+        level = (latitude >= edge.south) & (latitude < edge.north)
+        return level & (longitude < edge.south_lon + (latitude - edge.south) * edge.slope)
+
+    return F.size(F.filter(edges, crossed)) % 2 == 1
+
+
+def _edges(boundaries: DataFrame) -> DataFrame:
+    """One row per edge of each ring whose coordinates are all finite numbers."""
+    finite = "forall(ring, corner -> abs(corner.lon) + abs(corner.lat) < double('inf'))"
+    ends = "inline(transform(ring, (a, i) -> struct(a AS a, ring[(i + 1) % size(ring)] AS b)))"
+    return (
+        boundaries.where(finite)
+        .selectExpr(*_RING, ends)
         .selectExpr(
-            "ring_id",
-            "area_type",
-            "area_code",
-            "explode(transform(ring, (a, i) -> struct(a AS a, ring[(i + 1) % size(ring)] AS b))) e",
+            *_RING,
+            "least(a.lat, b.lat) AS south",
+            "greatest(a.lat, b.lat) AS north",
+            "least(a.lon, b.lon) AS west",
+            "greatest(a.lon, b.lon) AS east",
+            "IF(a.lat < b.lat, a.lon, b.lon) AS south_lon",
+            "try_divide(b.lon - a.lon, b.lat - a.lat) AS slope",
         )
-        .where("e.a.lat != e.b.lat")
     )
-    level = _cells_between("least(e.a.lat, e.b.lat)", "greatest(e.a.lat, e.b.lat)", *box[:2])
-    return (
-        edges.withColumn("cell_y", level)
-        .groupBy("ring_id", "area_type", "area_code", "cell_y")
-        .agg(
-            F.collect_list("e").alias("edges"),
-            F.expr("min(least(e.a.lon, e.b.lon)) AS west"),
-            F.expr("max(greatest(e.a.lon, e.b.lon)) AS east"),
-        )
-        .withColumn("cell_x", _cells_between("west", "east", box.west, box.east))
-        .groupBy("cell_y", "cell_x")
+
+
+def _ring_cells(boundaries: DataFrame, box: Box) -> DataFrame:
+    """The cells that each ring reaches, with its `edges` at their level; null if it covers one."""
+    strips = (
+        _edges(boundaries)
+        .withColumn("cell_y", _cells_between("south", "north", box.south, box.north))
+        .groupBy(*_RING, "cell_y")
         .agg(
-            F.collect_list(F.struct("area_type", "area_code", "edges")).alias("rings"),
-            F.sum(F.size("edges")).alias("edge_count"),
+            F.expr("collect_list(struct(south, north, west, east, south_lon, slope)) AS edges"),
+            F.min("west").alias("west"),
+            F.max("east").alias("east"),
         )
     )
+    west, east = ((F.col("cell_x") + side) / _CELLS_PER_DEGREE for side in (0, 1))
+    centre = [(F.col(axis) + 0.5) / _CELLS_PER_DEGREE for axis in _CELL]
+    on_outline = F.exists("edges", lambda edge: (edge.east >= west) & (edge.west <= east))
+    return (
+        strips.withColumn("cell_x", _cells_between("west", "east", box.west, box.east))
+        .where(on_outline | _encloses(F.col("edges"), *centre))
+        .withColumn("edges", F.when(on_outline, F.col("edges")))
+    )
 
 
-def _containing_area(area_type: str) -> Column:
-    """The even-odd rule: a ring contains a point if a ray going east crosses it an odd number."""
-    y, x = F.col("latitude"), F.col("longitude")
-
-    def crossed(edge: Column) -> Column:
-        a, b = edge.a, edge.b
-        meets_at = a.lon + (y - a.lat) * (b.lon - a.lon) / (b.lat - a.lat)
-        return ((a.lat > y) != (b.lat > y)) & (x < meets_at)
-
+def _smallest_containing(rings: str) -> Column:
     def contains(ring: Column) -> Column:
-        return (ring.area_type == area_type) & (F.size(F.filter(ring.edges, crossed)) % 2 == 1)
+        return ring.edges.isNull() | _encloses(ring.edges, F.col("latitude"), F.col("longitude"))
 
-    return F.array_min(F.filter("rings", contains).area_code)
+    first = F.get(rings, 0)
+    tested = F.get(F.filter(rings, contains), 0)
+    return F.when(first.edges.isNull(), first.area_code).otherwise(tested.area_code)
 
 
 def with_containing_areas(
@@ -71,15 +93,27 @@ def with_containing_areas(
 ) -> DataFrame:
     """For each new column and area type in `areas`, add the smallest code containing the point.
 
-    `points` has `latitude` and `longitude` within `box`. Each point meets one row of a grid index,
-    so the points are not shuffled unless the outlines are too detailed to broadcast. A ring with a
+    `points` has `latitude` and `longitude` within `box`. Each point meets one row of the index, so
+    the points are not shuffled unless the outlines are too detailed to broadcast. A ring with a
     missing coordinate contains nothing.
     """
-    wanted = boundaries.where(F.col("area_type").isin(*areas.values()))
-    index, figures = materialize_measured(_index(wanted, box), "outlines", edges=F.sum("edge_count"))
+
+    def rings_by_code(area_type: str) -> Column:
+        ring = F.when(F.col("area_type") == area_type, F.struct("area_code", "edges"))
+        return F.sort_array(F.collect_list(ring))
+
+    cells = _ring_cells(boundaries.where(F.col("area_type").isin(*areas.values())), box)
+    index, figures = materialize_measured(
+        cells.groupBy(*_CELL).agg(
+            *(rings_by_code(area_type).alias(name) for name, area_type in areas.items()),
+            F.expr("sum(coalesce(array_size(edges), 1)) AS entries"),
+        ),
+        "outlines",
+        entries=F.sum("entries"),
+    )
     return (
         points.withColumn("_point", point_of())
         .withColumns(cell_of("_point", _CELLS_PER_DEGREE))
-        .join(broadcast_if_small(index, figures["edges"] or 0), ["cell_y", "cell_x"], "left")
-        .select(*points.columns, *(_containing_area(kind).alias(to) for to, kind in areas.items()))
+        .join(broadcast_if_small(index, figures["entries"] or 0), _CELL, "left")
+        .select(*points.columns, *(_smallest_containing(name).alias(name) for name in areas))
     )

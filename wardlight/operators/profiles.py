@@ -10,7 +10,7 @@ from wardlight.functions.numbers import parse_double
 from wardlight.functions.text import is_blank
 from wardlight.functions.times import hour_bucket, parse_datetime
 from wardlight.operators.counting import count_by, having_count, percent_of_total
-from wardlight.operators.measures import read_tallies, rounded_days, tally
+from wardlight.operators.measures import closure_hours, percentile_hours, rounded_days
 from wardlight.operators.ordering import largest_first
 from wardlight.operators.staging import dated, stage_requests
 from wardlight.schema import CITY_BOX, Box
@@ -170,10 +170,17 @@ def value_counts(raw: DataFrame, labels: Sequence[str], top: int | None = None)
 
 def closure_time(raw: DataFrame) -> DataFrame:
     """The number of durations, with their extremes, quartiles and 90th percentile in days."""
-    percentiles = {"min": 0, "p25": 25, "median": 50, "p75": 75, "p90": 90, "max": 100}
-    return read_tallies(tally(stage_requests(raw), []), [], percentiles).select(
-        F.col("duration_count").alias("closed_records_with_valid_dates"),
-        *(rounded_days(f"{name}_hours").alias(f"{name}_days_to_close") for name in percentiles),
+    percentiles = {"p25": 25, "median": 50, "p75": 75, "p90": 90}
+    totals = stage_requests(raw).agg(
+        F.count("days_to_close").alias("durations"),
+        F.min(closure_hours()).alias("min_hours"),
+        *percentile_hours(percentiles),
+        F.max(closure_hours()).alias("max_hours"),
+    )
+    figures = ["min", *percentiles, "max"]
+    return totals.select(
+        F.col("durations").alias("closed_records_with_valid_dates"),
+        *(rounded_days(f"{name}_hours").alias(f"{name}_days_to_close") for name in figures),
     )
 
 

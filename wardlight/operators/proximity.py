@@ -22,7 +22,8 @@ from wardlight.functions.geo import (
 from wardlight.functions.numbers import floor_div
 from wardlight.operators.asof import with_next_event
 from wardlight.operators.counting import union_all
-from wardlight.scratch import broadcast_if_small, materialize, materialize_measured
+from wardlight.operators.skew import broadcast_if_small
+from wardlight.scratch import materialize, materialize_measured
 
 # A tile with more members than this is crowded. The value affects speed, never results.
 CROWD = 16
@@ -148,10 +149,9 @@ def earlier_neighbours(
             .selectExpr(*tile, "later", f"later.at - {window}L AS since")
         )
         firsts = with_next_event(touching, members.join(crowded, tile, "left_semi"), tile, window)
+        earlier = firsts.withColumnRenamed("next_event", "event").where(precedes)
         tried, figures = materialize_measured(
-            firsts.withColumnRenamed("next_event", "event").where(precedes).withColumn("hit", close),
-            "tried",
-            missed=F.expr("count_if(NOT hit)"),
+            earlier.withColumn("hit", close), "tried", missed=F.expr("count_if(NOT hit)")
         )
         links.append(tried.where("hit"))
         if not figures["missed"]:

@@ -1,6 +1,6 @@
 """The tables behind the operations report. They read marts only, never requests."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -14,6 +14,7 @@ from wardlight.operators.measures import CLOSURE_RATES, OUTCOME_COUNTS, VOLUME_C
 from wardlight.operators.ordering import largest_first, top_k, top_per_group, with_ranks
 
 AREA_LEVELS = ("borough", "council_district", "community_board")
+SLICED_LABELS = (*AREA_LEVELS, "agency", "complaint_type")
 QUANTILES = ("median_days_to_close", "p90_days_to_close")
 # The lists on the complaint page, and the measure that orders each.
 RANKINGS = {
@@ -35,17 +36,23 @@ class Slicers:
     agency: Collection[str] | None = None
     complaint_type: Collection[str] | None = None
 
-    def apply(self, mart: DataFrame) -> DataFrame:
-        """The mart rows that pass every slicer. The filters reach the Parquet scan."""
+    def _conditions(self) -> Iterator[tuple[str, Column]]:
         if self.first_day:
-            mart = mart.where(F.col("created_date") >= self.first_day)
+            yield "created_date", F.col("created_date") >= self.first_day
         if self.last_day:
-            mart = mart.where(F.col("created_date") <= self.last_day)
-        for label in (*AREA_LEVELS, "agency", "complaint_type"):
+            yield "created_date", F.col("created_date") <= self.last_day
+        for label in SLICED_LABELS:
             members = getattr(self, label)
             if members is not None:
                 wanted = [members] if isinstance(members, str) else list(members)
-                mart = mart.where(F.col(label).isin(wanted))
+                yield label, F.col(label).isin(wanted)
+
+    def apply(self, mart: DataFrame) -> DataFrame:
+        """The mart rows that pass every slicer. The filters reach the Parquet scan."""
+        for column, condition in self._conditions():
+            if column not in mart.columns:
+                raise ValueError(f"this mart cannot be sliced by {column}")
+            mart = mart.where(condition)
         return mart
 
 
@@ -109,10 +116,13 @@ def leading_complaints(complaint_types: DataFrame, ranking: str, top: int = 15)
     return top_k(shown, measure, top, ties=["complaint_type"])
 
 
-def complaint_rankings(complaint_types: DataFrame, top: int = 15) -> DataFrame:
+def complaint_rankings(
+    complaint_types: DataFrame, slicers: Slicers = EVERYTHING, top: int = 15
+) -> DataFrame:
     """All `RANKINGS` in one table, by `ranking` and `place`."""
     scores = ", ".join(f"'{name}', double({measure})" for name, measure in RANKINGS.items())
-    entries = complaint_types.selectExpr("*", f"explode(map({scores})) AS (ranking, score)")
+    types = slicers.apply(complaint_types)
+    entries = types.selectExpr("*", f"explode(map({scores})) AS (ranking, score)")
     leaders = top_per_group(entries, ["ranking"], largest_first("score", ["complaint_type"]), top)
     shown = ["complaint_type", "request_count", "open_request_count", "median_days_to_close"]
     return leaders.select("ranking", "place", *shown)

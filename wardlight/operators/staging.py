@@ -66,19 +66,29 @@ def staging_query(raw_table: str, box: Box = CITY_BOX) -> str:
     return f"SELECT {', '.join(_derived(box))} FROM ({typed})"
 
 
+def _keep(staged: DataFrame, condition: str) -> DataFrame:
+    """`where`, for a condition on parsed values.
+
+    Spark moves a plain filter below the projection, and then parses the text again for every
+    mention of a column. A generator of one row or none stays where it is put.
+    """
+    once_if_true = F.explode(F.when(F.expr(condition), F.array(F.lit(0))))
+    return staged.withColumn("_kept", once_if_true).drop("_kept")
+
+
 def dated(staged: DataFrame) -> DataFrame:
     """The requests with a valid creation time."""
-    return staged.where(F.col("created_datetime").isNotNull())
+    return _keep(staged, "created_datetime IS NOT NULL")
 
 
 def timed(staged: DataFrame) -> DataFrame:
     """The requests with a duration: both times valid, and closure not before creation."""
-    return staged.where("closed_datetime >= created_datetime")
+    return _keep(staged, "closed_datetime >= created_datetime")
 
 
 def located(staged: DataFrame) -> DataFrame:
     """The requests with a point inside the city."""
-    return staged.where("has_valid_coordinates")
+    return _keep(staged, "has_valid_coordinates")
 
 
 def tidied(staged: DataFrame, *labels: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.text import is_blank, is_filled
 from wardlight.functions.times import parse_datetime
+from wardlight.operators.skew import HOT_ROWS, split_hot
 from wardlight.operators.staging import stage_requests
 from wardlight.schema import RAW_COLUMNS, SOURCE_COLUMNS
 
@@ -61,11 +62,24 @@ def current_requests(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     return stage_requests(newest(raw, columns))
 
 
-def with_verdict(raw: DataFrame) -> DataFrame:
+def _compete(rows: DataFrame, *heat: Column) -> DataFrame:
+    """Call all rows without a verdict superseded, but for the newest of each key and heat."""
+    rivals = Window.partitionBy("unique_key", "verdict", *heat)
+    place = F.row_number().over(rivals.orderBy(*map(F.desc_nulls_last, VERSION_ORDER)))
+    return rows.withColumn("verdict", F.coalesce("verdict", F.when(place > 1, "superseded")))
+
+
+def _compete_in_heats(rows: DataFrame) -> DataFrame:
+    """`_compete` for hot keys: rows first meet those of their own partition, then the winners."""
+    origin = F.col("origin")
+    heats = _compete(rows.withColumn("origin", F.spark_partition_id()), origin)
+    return _compete(heats, F.when(F.col("verdict").isNotNull(), origin)).drop("origin")
+
+
+def with_verdict(raw: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Every row with a `verdict`: its first fault, or else `clean` or `superseded`.
 
-    Exactly one copy of each request's newest faultless row is clean. Rows first compete within
-    the partition they came from, and only the winners meet, so no task sees all rows of a hot key.
+    Exactly one copy of each request's newest faultless row is clean.
     """
     fault = (
         F.when(is_blank("unique_key"), "missing_key")
@@ -73,16 +87,11 @@ def with_verdict(raw: DataFrame) -> DataFrame:
         .when(F.col("agency").isNull(), "missing_agency")
         .when(F.col("complaint_type").isNull(), "missing_complaint_type")
     )
-
-    def compete(rows: DataFrame, heat: Column) -> DataFrame:
-        rivals = Window.partitionBy("unique_key", "verdict", heat)
-        place = F.row_number().over(rivals.orderBy(*map(F.desc_nulls_last, VERSION_ORDER)))
-        return rows.withColumn("verdict", F.coalesce("verdict", F.when(place > 1, "superseded")))
-
-    judged = raw.withColumns({"verdict": fault, "origin": F.spark_partition_id()})
-    heats = compete(judged, F.col("origin"))
-    final = compete(heats, F.when(F.col("verdict").isNotNull(), F.col("origin")))
-    return final.fillna({"verdict": "clean"}).drop("origin")
+    usual, hot = split_hot(raw.withColumn("verdict", fault), ["unique_key"], hot_rows)
+    judged = _compete(usual)
+    if hot is not None:
+        judged = judged.unionByName(_compete_in_heats(hot))
+    return judged.fillna({"verdict": "clean"})
 
 
 def changed_fields(stored: DataFrame, updates: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from wardlight.operators.extraction import DateRange
 from wardlight.operators.marts import daily_geography
 from wardlight.operators.staging import stage_requests
 from wardlight.plans.extract import extract_window
+from wardlight.scratch import measured
 from wardlight.sources.files import SharedPath, escape_glob
 from wardlight.sources.ndjson import scan_extract
 
@@ -56,10 +57,14 @@ class Backfill:
             raise ValueError(f"{month} is not the first day of a month")
         dates = DateRange(month, add_months(month, 1))
         extract = extract_window(source, dates, f"{self.folder}/extracts", at=at)
-        raw = self._replace("raw", month, scan_extract(self.spark, extract.path))
-        mart = self._replace("mart_daily_geography", month, daily_geography(stage_requests(raw)))
+        rows, loaded = measured(scan_extract(self.spark, extract.path))
+        raw = self._replace("raw", month, rows)
+        groups, summed = measured(
+            daily_geography(stage_requests(raw)), requests=F.sum("request_count")
+        )
+        self._replace("mart_daily_geography", month, groups)
 
-        counts = (extract.rows_written, raw.count(), mart.agg(F.sum("request_count")).first()[0] or 0)
+        counts = (extract.rows_written, loaded.get["rows"], summed.get["requests"] or 0)
         if len(set(counts)) > 1:
             raise RuntimeError(f"extract, raw table and mart disagree on {month:%Y-%m}: {counts}")
         if not self.is_done(month):

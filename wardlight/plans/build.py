@@ -33,7 +33,7 @@ def publish_staging(warehouse: Warehouse, raw_table: str | None = None) -> DataF
     """Publish the staging view over the raw table. It follows later loads by itself."""
     raw_table = raw_table or warehouse.raw_table
     if not warehouse.exists(raw_table):
-        raise LookupError(f"load {raw_table} before staging it")
+        raise FileNotFoundError(f"load {raw_table} before staging it")
     return warehouse.publish_view(warehouse.staging_view, staging_query(raw_table))
 
 

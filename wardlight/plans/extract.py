@@ -74,7 +74,18 @@ def extract_from_api(
 
     Everything is fetched before the extract is touched, so a failed run leaves the last one whole.
     """
-    fetched = read_api(spark, endpoint, dates, page_size, token, daily_cap=cap, source=source)
+    # The earliest rows are the first pages of the whole range, so a capped run asks for no others.
+    period_days = (dates.end - dates.start).days if cap else 1
+    fetched = read_api(
+        spark,
+        endpoint,
+        dates,
+        page_size,
+        token,
+        period_days=period_days,
+        period_cap=cap,
+        source=source,
+    )
     return _publish(cap_rows(materialize(fetched, "fetched"), cap), dates, folder, name)
 
 

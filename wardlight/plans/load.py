@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.operators import profiles
+from wardlight.operators.skew import broadcast_if_small
 from wardlight.schema import RAW_SCHEMA
-from wardlight.scratch import broadcast_if_small, materialize_measured
+from wardlight.scratch import materialize_measured
 from wardlight.sources import ndjson
 from wardlight.sources.files import SharedPath
 from wardlight.sources.stores import AppendedTable
@@ -26,8 +27,8 @@ class LoadMode(StrEnum):
     IF_EMPTY = "if-empty"
 
 
-class TableNotEmptyError(RuntimeError):
-    """A load that needs an empty table found rows in it."""
+class LoadRefusedError(RuntimeError):
+    """A load stopped before it wrote anything."""
 
 
 @dataclass(frozen=True)
@@ -89,11 +90,11 @@ def load_extracts(
     """
     table, mode = table or warehouse.raw_table, LoadMode(mode)
     lines = ndjson.read_lines(warehouse.spark, path)
-    if mode is LoadMode.IF_EMPTY and warehouse.exists(table) and not warehouse.read(table).isEmpty():
-        raise TableNotEmptyError(f"{table} already holds rows")
+    if mode is LoadMode.IF_EMPTY and warehouse.has_rows(table):
+        raise LoadRefusedError(f"{table} already holds rows")
     screening = screen(lines)
     if all_or_nothing and screening.rejected_files:
-        raise ValueError(f"{screening.rejected_files} files at {path} have bad lines")
+        raise LoadRefusedError(f"{screening.rejected_files} files at {path} have bad lines")
     rows = warehouse.write(screening.accepted_rows(), table, append=mode is not LoadMode.TRUNCATE)
     log.info("loaded %d rows from %d files into %s", rows, screening.accepted_files, table)
     check = profiles.after_load(warehouse.read(table)).selectExpr(f"{rows}L AS rows_loaded", "*")

@@ -1,18 +1,19 @@
 """Stored tables that later fetches are merged into, in any order and any number of times."""
 
 from collections.abc import Collection, Sequence
-from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.functions.times import day_bucket, month_bucket, parse_datetime
+from wardlight.functions.times import month_bucket, parse_datetime
 from wardlight.operators import history, marts
 from wardlight.operators.measures import CLOSURE_RATES, CLOSURE_TIMES, COUNTS
+from wardlight.operators.skew import broadcast_if_small
 from wardlight.operators.staging import stage_requests
 from wardlight.operators.versions import deciding_columns, keyed, unkeyed
 from wardlight.schema import RAW_COLUMNS, RAW_SCHEMA
-from wardlight.scratch import broadcast_if_small, materialize, materialize_measured
+from wardlight.scratch import materialize_measured
 from wardlight.sources.stores import AppendedTable, PartitionedTable
 
 
@@ -54,42 +55,46 @@ class CurrentRequests:
         # Each row says what its last merge did to it, so that dependent tables can catch up.
         schema = (
             f"{_strings(self.columns)}, update_count BIGINT, "
-            "merge_batch BIGINT, merge_action STRING, replaced_created_date STRING"
+            "merge_batch BIGINT, merge_action STRING, created_day DATE, earlier_day DATE"
         )
         partition = key_partition() if partition is None else partition
         self.table = PartitionedTable(spark, f"{folder}/requests", schema, partition)
         self._unkeyed = AppendedTable(spark, f"{folder}/unkeyed", RAW_SCHEMA)
 
-    def merge(self, raw: DataFrame, batch: int | None = None) -> set[str]:
-        """Merge raw rows in, set keyless ones aside, and return the partitions touched.
+    def merge(self, raw: DataFrame, batch: int | None = None) -> None:
+        """Merge raw rows in, and set keyless ones aside.
 
         A batch whose number is already stored is skipped; without a number, the next is taken.
         """
-        expected = self.table.next_batch()
-        batch = expected if batch is None else batch
-        incoming = keyed(raw).selectExpr(*self.columns, "1L AS update_count", "false AS stored")
-        parts = self.table.parts_of(incoming)
-        if batch >= expected:
+        last = self.table.last_batch()
+        batch = last + 1 if batch is None else batch
+        if batch > last:
             self._unkeyed.append(unkeyed(raw), batch)
-            self.table.rewrite(parts, lambda stored: self._merged(stored, incoming, batch), batch)
-        return parts
+            self.table.merge(keyed(raw), partial(self._merged, batch=batch), batch)
 
     def _merged(self, stored: DataFrame, incoming: DataFrame, batch: int) -> DataFrame:
-        rows = stored.selectExpr(*self.columns, "update_count", "true AS stored").union(incoming)
-        # `stored` breaks the last tie, so a copy of the stored row counts as no change.
-        winners = rows.groupBy("unique_key").agg(
-            F.max(F.struct(*self._order, "stored")).alias("newest"),
-            F.sum("update_count").alias("update_count"),
-            F.max("stored").alias("known"),
-            F.expr("max(IF(stored, created_date, NULL)) AS replaced_created_date"),
+        old = stored.selectExpr(*self.columns, "update_count", "created_day", "true AS stored")
+        new = incoming.selectExpr(*self.columns, "1L AS update_count", "false AS stored")
+        winners = (
+            old.unionByName(new, allowMissingColumns=True)
+            .groupBy("unique_key")
+            .agg(
+                # `stored` breaks the last tie, so a copy of the stored row counts as no change.
+                F.max(F.struct(*self._order, "stored")).alias("newest"),
+                F.sum("update_count").alias("update_count"),
+                F.max("stored").alias("known"),
+                F.max("created_day").alias("earlier_day"),
+            )
         )
-        return winners.selectExpr(
+        action = F.expr("IF(known, IF(newest.stored, 'unchanged', 'updated'), 'inserted')")
+        return winners.select(
             "unique_key",
             *(f"newest.{name}" for name in self.columns[1:]),
             "update_count",
-            f"{batch}L AS merge_batch",
-            "IF(known, IF(newest.stored, 'unchanged', 'updated'), 'inserted') AS merge_action",
-            "replaced_created_date",
+            F.lit(batch).cast("long").alias("merge_batch"),
+            action.alias("merge_action"),
+            parse_datetime("newest.created_date").cast("date").alias("created_day"),
+            "earlier_day",
         )
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
@@ -103,13 +108,10 @@ class CurrentRequests:
 
     def changed_days(self) -> DataFrame:
         """Every `created_date` that a request changed by the latest merge has or had."""
-        latest = f"merge_batch = {self.table.last_batch()} AND merge_action != 'unchanged'"
         return (
-            self.table.read()
-            .where(latest)
-            .selectExpr("explode(array(created_date, replaced_created_date)) AS text")
-            .select(parse_datetime("text").alias("created"))
-            .select(day_bucket("created").alias("created_date"))
+            self.table.read(self.table.changed_parts())
+            .where("merge_action != 'unchanged'")
+            .selectExpr("explode(array(created_day, earlier_day)) AS created_date")
             .dropna()
             .distinct()
         )
@@ -124,10 +126,11 @@ class IncrementalDailyBorough:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.requests = CurrentRequests(spark, folder)
-        self._mart = daily_borough_table(spark, f"{folder}/mart_daily_borough")
+        self.mart = daily_borough_table(spark, f"{folder}/mart_daily_borough")
 
     def read(self) -> DataFrame:
-        return self._mart.read()
+        """The mart as it stands."""
+        return self.mart.read()
 
     def apply(self, updates: DataFrame) -> None:
         """Merge one batch of raw rows and bring the mart up to date."""
@@ -137,22 +140,27 @@ class IncrementalDailyBorough:
         self._catch_up()
 
     def _catch_up(self) -> None:
-        batch = self.requests.table.next_batch() - 1
-        if batch < self._mart.next_batch():
+        batch = self.requests.table.last_batch()
+        if batch <= self.mart.last_batch():
             return
         days, figures = materialize_measured(
-            self.requests.changed_days(), "days", first=F.min("created_date")
+            self.requests.changed_days(),
+            "days",
+            first=F.min("created_date"),
+            last=F.max("created_date"),
         )
-        wanted = broadcast_if_small(days, figures["rows"])
-        # The text comparison lets the scan skip the files of older requests.
-        recent = F.col("created_date") >= (figures["first"] or date.max).isoformat()
-        requests = marts.by_day(stage_requests(self.requests.read().where(recent)))
-        rebuilt = marts.daily_borough(requests.join(wanted, "created_date", "left_semi"))
-        self._mart.rewrite(
-            self._mart.parts_of(days),
-            lambda stored: stored.join(wanted, "created_date", "left_anti").unionByName(rebuilt),
-            batch,
+        changed = broadcast_if_small(days, figures["rows"])
+        requests = (
+            self.requests.table.read()
+            # The range lets the scan skip the files of requests made at other times.
+            .where(F.col("created_day").between(figures["first"], figures["last"]))
+            .join(changed.toDF("created_day"), "created_day", "left_semi")
+            .select(*RAW_COLUMNS)
         )
+        months = self.mart.parts_of(days)
+        untouched = self.mart.read(months).join(changed, "created_date", "left_anti")
+        rebuilt = marts.daily_borough(stage_requests(requests))
+        self.mart.replace(months, untouched.unionByName(rebuilt), batch)
 
 
 class RequestHistory:
@@ -171,27 +179,22 @@ class RequestHistory:
         self._history = PartitionedTable(spark, f"{folder}/history", schema, partition)
 
     def read(self) -> DataFrame:
+        """The history as it stands."""
         return self._history.read()
 
     def add(self, raw: DataFrame) -> None:
-        """Take in raw rows of any age, and redo the history of the requests they concern."""
-        self._repair()
-        batch = self._history.next_batch()
-        incoming = materialize(history.observations(raw), "observed")
-        parts = self._observed.merge(incoming, history.observations, batch)
-        keys = incoming.select("unique_key").distinct()
-        observed = self._observed.read(parts).join(keys, "unique_key", "left_semi")
-        redone = history.request_history(observed if batch else incoming)
-        self._history.rewrite(
-            parts,
-            lambda stored: stored.join(keys, "unique_key", "left_anti").unionByName(redone),
-            batch,
+        """Take in raw rows of any age, and redo the history of the partitions they concern."""
+        # A stopped run may have stored observations whose history is still to be written.
+        self._catch_up()
+        self._observed.merge(
+            keyed(raw).select(*history.OBSERVED_COLUMNS),
+            lambda stored, new: history.observations(stored.unionByName(new)),
+            self._observed.last_batch() + 1,
         )
+        self._catch_up()
 
-    def _repair(self) -> None:
-        """After a stop between the two tables, rebuild the history from the observations."""
-        batch = self._observed.next_batch() - 1
-        if batch >= self._history.next_batch():
-            observed = self._observed.read()
-            parts = self._history.parts_of(observed)
-            self._history.rewrite(parts, lambda _: history.request_history(observed), batch)
+    def _catch_up(self) -> None:
+        batch = self._observed.last_batch()
+        if batch > self._history.last_batch():
+            parts = self._observed.changed_parts()
+            self._history.replace(parts, history.request_history(self._observed.read(parts)), batch)

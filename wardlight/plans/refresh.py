@@ -8,15 +8,17 @@ from wardlight.plans.load import load_extracts
 from wardlight.sources.warehouse import Warehouse
 
 
-def refresh_from_files(warehouse: Warehouse, extracts: str) -> DataFrame:
+def refresh_from_files(
+    warehouse: Warehouse, extracts: str, raw_table: str | None = None
+) -> DataFrame:
     """Replace the raw table, rebuild staging and the marts, test them, and sum it up in one row.
 
     Every step replaces what it writes, so the cure for a stopped run is to run again. Failed
     assertions are counted but stop nothing.
     """
-    load = load_extracts(warehouse, extracts)
-    marts = build_marts(warehouse)
-    quality = check_quality(warehouse)
+    load = load_extracts(warehouse, extracts, raw_table)
+    marts = build_marts(warehouse, raw_table)
+    quality = check_quality(warehouse, raw_table)
     return overview_kpis(marts["mart_daily_borough"]).selectExpr(
         f"{load.screening.accepted_files}L AS files_loaded",
         f"{load.screening.rejected_files}L AS files_rejected",

@@ -3,7 +3,6 @@
 from datetime import UTC
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardlight.analysis.sketches import closure_percentiles
 from wardlight.functions import numbers, text, times

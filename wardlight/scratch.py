@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from wardlight.sources.files import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-MAX_BROADCAST_ROWS = 500_000
 
 _lock = threading.Lock()
 _scopes: list[list[str]] = []
@@ -66,16 +65,16 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def measured(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
+    """`df`, and an observation that holds its `rows` and the aggregates once it is written."""
+    observation = Observation()
+    figures = (value.alias(name) for name, value in aggregates.items())
+    return df.observe(observation, F.count("*").alias("rows"), *figures), observation
+
+
 def materialize_measured(
     df: DataFrame, label: str, **aggregates: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """`materialize`, also returning `rows` and the named aggregates, taken during the write."""
-    observation = Observation()
-    figures = {"rows": F.count("*"), **aggregates}
-    observed = df.observe(observation, *(value.alias(name) for name, value in figures.items()))
+    observed, observation = measured(df, **aggregates)
     return materialize(observed, label), observation.get
-
-
-def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
-    """Ask for a broadcast only if the counted size allows; otherwise the join shuffles."""
-    return F.broadcast(df) if rows <= MAX_BROADCAST_ROWS else df

@@ -1,17 +1,18 @@
 """The paged open-data API as a Spark data source.
 
-Executors do the fetching. The date range is cut into days, and each day's pages are dealt out
-among `lanes` tasks, so neither a long range nor one busy day is read by a single task.
+Executors do the fetching. The date range is cut into periods, and each period's pages are dealt
+out among `lanes` tasks, so neither a long range nor one busy day is read by a single task.
 """
 
 import json
+import logging
 import sys
 import time
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 from http.client import HTTPException
-from itertools import count
+from itertools import count, pairwise
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
@@ -25,11 +26,15 @@ from pyspark.sql.types import StructType
 from wardlight.operators.extraction import DateRange
 from wardlight.schema import RAW_COLUMNS, RAW_SCHEMA, SOURCE_COLUMNS
 
+log = logging.getLogger(__name__)
+
 # Statuses that are worth another try, and the seconds to wait before each attempt at a page.
 RETRY_STATUSES = (429, 500, 502, 503, 504)
 WAIT_SECONDS = (0, 2, 4)
 TIMEOUT_SECONDS = 60
 
+_QUOTED_ERROR_BYTES = 500
+
 
 class ApiError(RuntimeError):
     """The source refused a call, kept failing or sent something other than records."""
@@ -37,9 +42,10 @@ class ApiError(RuntimeError):
 
 @dataclass
 class Lane(InputPartition):
-    """The pages of one day whose number leaves the remainder `first_page`."""
+    """The pages of one period whose number leaves the remainder `first_page`."""
 
-    day: date
+    start: date
+    end: date
     first_page: int
 
 
@@ -73,14 +79,16 @@ class PageReader(DataSourceReader):
         self.end = date.fromisoformat(options["end"])
         self.page_size = int(options["page_size"])
         self.lanes = int(options["lanes"])
-        self.daily_cap = int(options["daily_cap"])
-        self.headers = {"Accept": "application/json"}
+        self.period_days = int(options["period_days"])
+        self.period_cap = int(options["period_cap"])
+        self.headers = {"Accept": "application/json", "User-Agent": "wardlight"}
         if options.get("token"):
             self.headers["X-App-Token"] = options["token"]
 
     def partitions(self) -> list[Lane]:
-        days = (self.start + timedelta(days=step) for step in range((self.end - self.start).days))
-        return [Lane(day, lane) for day in days for lane in range(self.lanes)]
+        steps = range(0, (self.end - self.start).days, self.period_days)
+        edges = [*(self.start + timedelta(days=step) for step in steps), self.end]
+        return [Lane(*period, lane) for period in pairwise(edges) for lane in range(self.lanes)]
 
     def send(self, url: str) -> tuple[int | None, bytes]:
         """One call: the HTTP status, or None after a network error, and the body."""
@@ -88,18 +96,20 @@ class PageReader(DataSourceReader):
             with urlopen(Request(url, headers=self.headers), timeout=TIMEOUT_SECONDS) as answer:
                 return answer.status, answer.read()
         except HTTPError as error:
-            return error.code, b""
-        except (OSError, HTTPException):
-            return None, b""
+            return error.code, error.read(_QUOTED_ERROR_BYTES)
+        except (OSError, HTTPException) as error:
+            return None, str(error).encode()
 
     def wait(self, seconds: int) -> None:
+        """Pause before a retry."""
         time.sleep(seconds)
 
-    def fetch(self, day: date, offset: int) -> list[list[str | None]]:
-        """The records of one page of one day."""
+    def fetch(self, lane: Lane, offset: int) -> list[list[str | None]]:
+        """The records of one page of a period."""
+        since, until = (f"'{day}T00:00:00'" for day in (lane.start, lane.end))
         query = {
             "$select": ",".join(SOURCE_COLUMNS),
-            "$where": f"created_date >= '{day}' AND created_date < '{day + timedelta(days=1)}'",
+            "$where": f"created_date >= {since} AND created_date < {until}",
             "$order": "created_date,unique_key",
             "$limit": self.page_size,
             "$offset": offset,
@@ -110,17 +120,19 @@ class PageReader(DataSourceReader):
             status, body = self.send(f"{self.endpoint}?{urlencode(query)}")
             if status == 200:
                 return _decode_page(body)
+            cause = "a network error" if status is None else f"status {status}"
+            failure = f"the page at offset {offset} from {lane.start} failed with {cause}"
+            log.warning(failure)
             if status is not None and status not in RETRY_STATUSES:
                 break
-        cause = "a network error" if status is None else f"status {status}"
-        raise ApiError(f"the page of {day} at offset {offset} failed with {cause}")
+        raise ApiError(f"{failure}: {body.decode(errors='replace')}")
 
     def read(self, partition: Lane) -> Iterator[pa.RecordBatch]:
         for page in count(partition.first_page, self.lanes):
             offset = page * self.page_size
-            if 0 < self.daily_cap <= offset:
+            if 0 < self.period_cap <= offset:
                 return
-            records = self.fetch(partition.day, offset)
+            records = self.fetch(partition, offset)
             if records:
                 stamps = [datetime.now(UTC).isoformat(timespec="seconds")] * len(records)
                 columns = [pa.array(values, pa.string()) for values in (*zip(*records), stamps)]
@@ -148,15 +160,16 @@ def read_api(
     page_size: int = 1000,
     token: str | None = None,
     lanes: int = 2,
-    daily_cap: int = 0,
+    period_days: int = 1,
+    period_cap: int = 0,
     source: type[RequestApi] = RequestApi,
 ) -> DataFrame:
     """The requests created in the range. Every action on the result calls the API again.
 
-    For a trial extract, `daily_cap` stops each day at the page that completes so many records.
+    For a trial extract, `period_cap` ends each period with the page that completes so many records.
     """
-    if page_size < 1 or lanes < 1 or daily_cap < 0:
-        raise ValueError("page_size and lanes must be positive, and daily_cap not negative")
+    if min(page_size, lanes, period_days) < 1 or period_cap < 0:
+        raise ValueError("page_size, lanes and period_days must be positive, and no cap negative")
     # Sending this module's code along means that executors need not have the package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(source)
@@ -166,6 +179,7 @@ def read_api(
         end=dates.end.isoformat(),
         page_size=page_size,
         lanes=lanes,
-        daily_cap=daily_cap,
+        period_days=period_days,
+        period_cap=period_cap,
         token=token or "",
     )

@@ -7,13 +7,13 @@ An extract is a single file or, as Spark writes it, a folder of part files. Read
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlight.functions.json_text import line_fault, parse_record
 from wardlight.functions.text import is_blank, is_filled
 from wardlight.schema import RAW_COLUMNS, RAW_SCHEMA
-from wardlight.scratch import materialize
+from wardlight.scratch import materialize, measured
 from wardlight.sources.files import SharedPath, escape_glob
 
 EXTRACT_SUFFIX = ".ndjson"
@@ -29,8 +29,7 @@ def as_line(columns: Sequence[str] = RAW_COLUMNS) -> Column:
 
 def write_extract(rows: DataFrame, path: str) -> int:
     """Write or replace one extract, in UTF-8, and return how many rows it holds."""
-    written = Observation()
-    lines = rows.select(as_line(rows.columns)).observe(written, F.count("*").alias("rows"))
+    lines, written = measured(rows.select(as_line(rows.columns)))
     lines.write.mode("overwrite").text(path)
     return written.get["rows"]
 

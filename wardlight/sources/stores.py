@@ -1,7 +1,7 @@
 """Parquet tables that are changed batch by batch and survive a stop at any point.
 
-Both kinds are plain partitioned Parquet under `<folder>/data`, with a marker file per finished
-batch under `<folder>/journal`. Batches are numbered upwards, and one writer at a time is assumed.
+Both kinds are plain partitioned Parquet under `<folder>/data`. A batch counts once it has a marker
+file under `<folder>/done`. Batches are numbered upwards, and one writer at a time is assumed.
 """
 
 import json
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardlight.scratch import measured
 from wardlight.sources.files import SharedPath, escape_glob
 
 NO_BATCH = -1
@@ -19,28 +20,20 @@ NO_BATCH = -1
 class _BatchedTable:
     def __init__(self, spark: SparkSession, folder: str, schema: StructType | str) -> None:
         self.spark = spark
-        self.folder = folder.rstrip("/")
-        self.data = f"{self.folder}/data"
         self.schema = schema if isinstance(schema, str) else schema.toNullable().toDDL()
-        self._journal = SharedPath(spark, f"{self.folder}/journal")
+        self._data = f"{folder.rstrip('/')}/data"
+        self._markers = SharedPath(spark, folder) / "done"
 
-    def _marker(self, batch: int, state: str) -> SharedPath:
-        return self._journal / f"{batch:012}.{state}"
-
-    def _last(self, state: str) -> int:
-        name = self._journal.last_name(f"*.{state}")
-        return int(name.partition(".")[0]) if name else NO_BATCH
+    def _marker(self, batch: int) -> SharedPath:
+        return self._markers / f"{batch:012}.json"
 
     def last_batch(self) -> int:
         """The number of the last batch that was stored in full, or `NO_BATCH`."""
-        return self._last("done")
+        name = self._markers.last_name("*.json")
+        return int(name.removesuffix(".json")) if name else NO_BATCH
 
     def _no_rows(self) -> DataFrame:
-        return self.spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{self.schema}>>))")
-
-    def _scan(self, path: str, *partition_columns: str) -> DataFrame:
-        reader = self.spark.read.schema(", ".join([self.schema, *partition_columns]))
-        return reader.parquet(escape_glob(path))
+        return self.spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{self.schema}>>)) LIMIT 0")
 
 
 class AppendedTable(_BatchedTable):
@@ -51,26 +44,27 @@ class AppendedTable(_BatchedTable):
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store the rows as the given batch, in place of any earlier attempt, and scan them."""
-        path = f"{self.data}/batch={batch}"
+        path = f"{self._data}/batch={batch}"
         rows.write.mode("overwrite").parquet(path)
         if batch > self.last_batch():
-            self._marker(batch, "done").create_note()
-        return self._scan(path)
+            self._marker(batch).create_note("{}")
+        return self.spark.read.schema(self.schema).parquet(escape_glob(path))
 
     def read(self, up_to: int | None = None) -> DataFrame:
         """The rows of the finished batches, or of those numbered `up_to` at most."""
         last = self.last_batch() if up_to is None else min(up_to, self.last_batch())
         if last == NO_BATCH:
             return self._no_rows()
-        return self._scan(self.data, "batch BIGINT").where(F.col("batch") <= last).drop("batch")
+        reader = self.spark.read.schema(f"{self.schema}, batch BIGINT")
+        return reader.parquet(escape_glob(self._data)).where(F.col("batch") <= last).drop("batch")
 
 
 class PartitionedTable(_BatchedTable):
     """A table whose rows change, rewritten only in the partitions that a batch touches.
 
-    Spark cannot overwrite files that it is reading, and a stop during an overwrite can lose a
-    partition. So new contents are first written in full to `<folder>/pending` and copied in from
-    there; after a stop, the next writer repeats the copy before it does anything else.
+    A stop in the middle of an overwrite can lose a partition. So each partition has two slots, a
+    batch writes to the one not in use, and its marker says which slots now count. Readers see all
+    of a batch or none of it.
     """
 
     def __init__(
@@ -79,70 +73,58 @@ class PartitionedTable(_BatchedTable):
         """`partition` gives a row's partition: a non-null bucket number, month or plain word."""
         super().__init__(spark, folder, schema)
         self._partition = partition.cast("string").alias("part")
-        self._pending = f"{self.folder}/pending"
+
+    def _noted(self, batch: int) -> dict:
+        if batch == NO_BATCH:
+            return {"slots": {}, "changed": []}
+        return json.loads(self._marker(batch).read_note())
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions."""
-        if self.last_batch() == NO_BATCH:
-            return self._no_rows()
-        rows = self._scan(self.data, "part STRING")
-        if parts is not None:
-            rows = rows.where(F.col("part").isin(list(parts)))
-        return rows.drop("part")
+        folders = [
+            escape_glob(f"{self._data}/part={part}/slot={slot}")
+            for part, slot in self._noted(self.last_batch())["slots"].items()
+            if parts is None or part in parts
+        ]
+        return self.spark.read.schema(self.schema).parquet(*folders) if folders else self._no_rows()
+
+    def changed_parts(self) -> set[str]:
+        """The partitions that the last batch rewrote, from which dependent tables can catch up."""
+        return set(self._noted(self.last_batch())["changed"])
 
     def parts_of(self, rows: DataFrame) -> set[str]:
         """The partitions that the rows belong in."""
         return {row.part for row in rows.select(self._partition).distinct().collect()}
 
-    def next_batch(self) -> int:
-        """Finish a change that was cut off, and return the first batch number not yet stored."""
-        staged = self._last("staged")
-        if staged > self.last_batch():
-            self._publish(staged)
-        return self.last_batch() + 1
+    def replace(self, parts: Collection[str], rows: DataFrame, batch: int) -> None:
+        """Make `rows` the contents of `parts`, unless the batch is already stored.
 
-    def rewrite(
-        self, parts: Collection[str], change: Callable[[DataFrame], DataFrame], batch: int
-    ) -> None:
-        """Replace the rows of `parts` by `change(rows)`, unless the batch is already stored.
-
-        The new rows must all belong in `parts`.
+        Rows may also open new partitions, but may not fall into stored ones outside `parts`.
         """
-        expected = self.next_batch()
-        if batch < expected:
+        last = self.last_batch()
+        if batch <= last:
             return
-        rows = change(self.read(parts)).select("*", self._partition).hint("rebalance", "part")
-        if expected == 0:
-            self._write(rows, self.data, "static")
-            self._marker(batch, "done").create_note()
-            return
-        self._write(rows, self._pending, "static")
-        strays = self._stored_parts(self._pending) - set(parts)
-        if strays:
-            raise ValueError(f"rows fall outside the partitions being rewritten: {sorted(strays)}")
-        self._marker(batch, "staged").create_note(json.dumps(sorted(parts)))
-        self._publish(batch)
+        slots = self._noted(last)["slots"]
+        in_first_slot = {part for part, slot in slots.items() if slot == 0}
+        placed, figures = measured(
+            rows.select("*", self._partition)
+            .hint("rebalance", "part")
+            .withColumn("slot", F.col("part").isin(in_first_slot).cast("int")),
+            parts=F.collect_set("part"),
+        )
+        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("part", "slot").parquet(self._data)
+
+        written = {part: int(part in in_first_slot) for part in figures.get["parts"]}
+        kept = {part: slot for part, slot in slots.items() if part not in parts}
+        if strays := written.keys() & kept.keys():
+            raise ValueError(f"rows fall outside the partitions being replaced: {sorted(strays)}")
+        note = {"slots": kept | written, "changed": sorted({*parts, *written})}
+        self._marker(batch).create_note(json.dumps(note, sort_keys=True))
 
     def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int
-    ) -> set[str]:
-        """Fold rows in by `combine`-ing them with their partitions' rows; return the partitions."""
-        parts = self.parts_of(rows)
-        self.rewrite(parts, lambda stored: combine(stored.unionByName(rows)), batch)
-        return parts
-
-    @staticmethod
-    def _write(rows: DataFrame, path: str, reach: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", reach)
-        writer.partitionBy("part").parquet(path)
-
-    def _stored_parts(self, path: str) -> set[str]:
-        return {name.removeprefix("part=") for name in SharedPath(self.spark, path).names()}
-
-    def _publish(self, batch: int) -> None:
-        self._write(self._scan(self._pending, "part STRING"), self.data, "dynamic")
-        # A dynamic overwrite passes over partitions that have no new rows.
-        parts = set(json.loads(self._marker(batch, "staged").read_note()))
-        for part in (parts - self._stored_parts(self._pending)) & self._stored_parts(self.data):
-            self._no_rows().write.mode("overwrite").parquet(f"{self.data}/part={part}")
-        self._marker(batch, "done").create_note()
+        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: int
+    ) -> None:
+        """Replace the partitions that `rows` belong in by `combine(their stored rows, rows)`."""
+        parts = set() if self.last_batch() == NO_BATCH else self.parts_of(rows)
+        self.replace(parts, combine(self.read(parts), rows), batch)

@@ -3,10 +3,10 @@
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wardlight.scratch import measured
 from wardlight.sources.files import SharedPath
 
 
@@ -67,10 +67,14 @@ class Warehouse:
         self.attach(table, str(location))
         return True
 
+    def has_rows(self, table: str) -> bool:
+        """Whether the table exists and is not empty."""
+        return self.exists(table) and not self.spark.table(table).isEmpty()
+
     def read(self, table: str) -> DataFrame:
         """A scan of a table or view by its qualified name."""
         if not self.exists(table):
-            raise LookupError(f"there is no table {table} in the catalog or under {self.root}")
+            raise FileNotFoundError(f"no table {table} is in the catalog or under {self.root}")
         return self.spark.table(table)
 
     def write(self, rows: DataFrame, table: str, append: bool = False) -> int:
@@ -78,8 +82,7 @@ class Warehouse:
         self._ensure_layer(table)
         location = self._location(*split_name(table)).qualified()
         mode = "append" if append and self.exists(table) else "overwrite"
-        written = Observation()
-        observed = rows.observe(written, F.count("*").alias("rows"))
+        observed, written = measured(rows)
         observed.write.saveAsTable(table, "parquet", mode, path=location)
         return written.get["rows"]
 

@@ -82,9 +82,10 @@ class LocationBursts(StreamJob):
         in_reach = F.sequence(*self._months_in_reach(), F.expr("INTERVAL 1 MONTH"))
         months = new.select(F.explode(in_reach.cast("array<string>"))).distinct().collect()
         parts = {_BETWEEN_MONTHS, *(month for (month,) in months)}
-        self._runs.rewrite(parts, lambda stored: self._merge_runs(stored.unionByName(new)), batch)
+        runs = self._merge_runs(self._runs.read(parts).unionByName(new))
+        self._runs.replace(parts, runs, batch)
         bursts = self._runs.read(parts).where(F.col("request_count") >= self.min_requests)
-        self._bursts.rewrite(parts, lambda _: bursts, batch)
+        self._bursts.replace(parts, bursts, batch)
 
     def read(self) -> DataFrame:
         return self._bursts.read()

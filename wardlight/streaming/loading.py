@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.operators.staging import stage_requests
-from wardlight.sources.ndjson import bad_lines, parse_lines, with_fault
+from wardlight.sources.ndjson import bad_lines, parse_lines
 from wardlight.sources.stores import AppendedTable
 from wardlight.streaming.job import StreamJob
 
@@ -27,9 +27,10 @@ class LoadAndStage(StreamJob):
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        sound = with_fault(rows).where("fault IS NULL")
+        bad = self._quarantine.append(bad_lines(rows), batch)
+        # Taking away the few bad lines is cheaper than judging every line a second time.
+        sound = rows.join(bad, ["line_id", "line"], "left_anti")
         self._staged.append(stage_requests(parse_lines(sound, keep=["line_id"])), batch)
-        self._quarantine.append(bad_lines(rows), batch)
 
     def read(self) -> DataFrame:
         return self._staged.read()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.numbers import floor_div
-from wardlight.functions.text import is_blank, is_filled
+from wardlight.functions.text import is_filled
 from wardlight.functions.times import MICROS_PER_HOUR, epoch_micros, parse_stamp, time_literal
 from wardlight.operators.staging import stage_requests, tidied
 from wardlight.operators.versions import keyed
@@ -23,7 +23,7 @@ class NewestVersions(StreamJob):
         self.requests = CurrentRequests(spark, self.folder)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self.requests.merge(self._hold(rows), batch)
+        self.requests.merge(rows, batch)
 
     def read(self) -> DataFrame:
         return self.requests.read()
@@ -52,13 +52,10 @@ class OverdueRequests(StreamJob):
 
     def _advance_clock(self, rows: DataFrame, batch: int) -> tuple[Column, Column]:
         """The clock before and after this batch; null until a first stamp has been read."""
-
-        def advance(stored: DataFrame) -> DataFrame:
-            stamps = rows.select(parse_stamp().alias("stamp"))
-            readings = stored.unionByName(stamps, allowMissingColumns=True)
-            return readings.selectExpr("max(now) AS before", "max(coalesce(stamp, now)) AS now")
-
-        self._clock.rewrite({"all"}, advance, batch)
+        stamps = rows.select(parse_stamp().alias("stamp"))
+        readings = self._clock.read().unionByName(stamps, allowMissingColumns=True)
+        advanced = readings.selectExpr("max(now) AS before", "max(coalesce(stamp, now)) AS now")
+        self._clock.replace({"all"}, advanced, batch)
         before, now = (
             time_literal(reading) if reading else F.lit(None)
             for reading in self._clock.read().first()
@@ -71,13 +68,12 @@ class OverdueRequests(StreamJob):
         return overdue.select("unique_key", "agency", "complaint_type", "due_datetime")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        rows = self._hold(rows)
-        updated = self._requests.merge(rows, batch)
+        self._requests.merge(rows, batch)
         before, now = self._advance_clock(rows, batch)
         # Requests also fall due without a row of their own, when the clock passes them.
         fell_due = self._due_before(now).where(before.isNull() | (F.col("due_datetime") >= before))
-        parts = updated | self._overdue.parts_of(fell_due)
-        self._overdue.rewrite(parts, lambda _: self._due_before(now, parts), batch)
+        parts = self._requests.table.changed_parts() | self._overdue.parts_of(fell_due)
+        self._overdue.replace(parts, self._due_before(now, parts), batch)
 
     def read(self) -> DataFrame:
         return self._overdue.read()
@@ -108,10 +104,9 @@ class ClosureNotices(StreamJob):
     @staticmethod
     def sightings(requests: DataFrame, updates: DataFrame) -> DataFrame:
         """The open rows of one stream and the closed rows of another, by key and stamp."""
-        rows = requests.where(is_blank("closed_date")).union(updates.where(is_filled("closed_date")))
-        seen = keyed(rows).select(
-            "unique_key", parse_stamp().alias("seen_at"), is_filled("closed_date").alias("closed")
-        )
+        closed = is_filled("closed_date")
+        rows = keyed(requests.where(~closed).union(updates.where(closed)))
+        seen = rows.select("unique_key", parse_stamp().alias("seen_at"), closed.alias("closed"))
         return seen.where("seen_at IS NOT NULL").withColumn("at", epoch_micros("seen_at"))
 
     def _pairs(self, opens: DataFrame, closes: DataFrame) -> DataFrame:

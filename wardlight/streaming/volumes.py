@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,8 +11,8 @@ from wardlight.operators.counting import count_by, sum_counts
 from wardlight.operators.marts import by_day
 from wardlight.operators.measures import (
     MEASURES,
-    USUAL_PERCENTILES,
     closure_hours,
+    percentile_hours,
     request_counts,
     with_closure_measures,
 )
@@ -28,9 +27,14 @@ def _per_hour(staged: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
     return count_by(staged, [hour_bucket("created_datetime").alias("created_hour"), *labels])
 
 
-def _add_counts(table: PartitionedTable, counts: DataFrame, batch: int) -> None:
+def _added(stored: DataFrame, counts: DataFrame) -> DataFrame:
     keys = [name for name in counts.columns if name != "request_count"]
-    table.merge(counts, partial(sum_counts, keys=keys, names=["request_count"]), batch)
+    return sum_counts(stored.unionByName(counts), keys, ["request_count"])
+
+
+def _with_groups_replaced(mart: DataFrame, changed: DataFrame) -> DataFrame:
+    same_group = [mart[key].eqNullSafe(changed[key]) for key in ("created_date", "borough")]
+    return mart.join(changed, same_group, "left_anti").unionByName(changed)
 
 
 class DailyBorough(StreamJob):
@@ -44,31 +48,20 @@ class DailyBorough(StreamJob):
         self._mart = daily_borough_table(spark, f"{self.folder}/mart_daily_borough")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        quantiles = (
-            F.expr(f"bigint(percentile_disc({p / 100}) WITHIN GROUP (ORDER BY hours)) {name}_hours")
-            for name, p in USUAL_PERCENTILES.items()
-        )
         totals = (
             by_day(stage_requests(stream))
-            .withColumn("hours", closure_hours())
             .groupBy("created_date", "borough")
             .agg(
                 *request_counts(),
-                F.count("hours").alias("duration_count"),
-                F.sum("hours").alias("total_hours"),
-                *quantiles,
+                F.count("days_to_close").alias("duration_count"),
+                F.sum(closure_hours()).alias("total_hours"),
+                *percentile_hours(),
             )
         )
         return with_closure_measures(totals).select("created_date", "borough", *MEASURES)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        changed = self._hold(rows)
-
-        def replace(stored: DataFrame) -> DataFrame:
-            same_group = [stored[key].eqNullSafe(changed[key]) for key in ("created_date", "borough")]
-            return stored.join(changed, same_group, "left_anti").unionByName(changed)
-
-        self._mart.rewrite(self._mart.parts_of(changed), replace, batch)
+        self._mart.merge(self._hold(rows), _with_groups_replaced, batch)
 
     def read(self) -> DataFrame:
         return self._mart.read()
@@ -91,7 +84,7 @@ class HourlyVolume(StreamJob):
         return first_sightings(requests, ["unique_key", "created_datetime"])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        _add_counts(self._counts, self._hold(_per_hour(rows)), batch)
+        self._counts.merge(self._hold(_per_hour(rows)), _added, batch)
 
     def read(self) -> DataFrame:
         return self._counts.read()
@@ -144,13 +137,13 @@ class SurgeAlerts(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         counts = self._hold(_per_hour(rows, ["borough", "complaint_type"]))
-        _add_counts(self._counts, counts, batch)
+        self._counts.merge(counts, _added, batch)
         months = self._alerts.parts_of(self._in_windows(counts))
         # A window that starts late in a month ends in the next.
         following = {str(add_months(date.fromisoformat(month), 1)) for month in months}
         surges = self._surges(self._counts.read(months | following))
         in_months = surges.where(month_bucket("window_start").cast("string").isin(list(months)))
-        self._alerts.rewrite(months, lambda _: in_months, batch)
+        self._alerts.replace(months, in_months, batch)
 
     def read(self) -> DataFrame:
         return self._alerts.read()
