@@ -1,15 +1,25 @@
 """Building small tables for tests, and comparing results."""
 
+import json
 import math
 import os
-from collections.abc import Iterable, Sequence
+import random
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from wardlight.queries.duckdb_sql import with_definitions
 from wardlight.schema import RAW_COLUMNS
+from wardlight.sources.files import SharedPath
 from wardlight.sources.tables import SCHEMAS, table_path
 
 RAW_ARROW_SCHEMA = pa.schema([(name, pa.string()) for name in RAW_COLUMNS])
@@ -43,6 +53,60 @@ def raw_table(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(raw_arrow(rows))
 
 
+def mutations(seeds: Sequence[str], alphabet: str, tries: int) -> list[str]:
+    """The seeds, and up to `tries` texts that are one to three random edits away from them."""
+    rng = random.Random(1)
+    found = set(seeds)
+    for _ in range(tries):
+        text = rng.choice(seeds)
+        for _ in range(rng.randint(1, 3)):
+            at = rng.randint(0, len(text))
+            text = text[:at] + rng.choice(["", *alphabet]) + text[at + rng.randint(0, 1) :]
+        found.add(text)
+    return sorted(found)
+
+
+def evaluate(spark: SparkSession, expression: Column, **columns: Sequence) -> list:
+    """The expression's value for each row of the given columns, in their order."""
+    table = pa.table({name: pa.array(column) for name, column in columns.items()})
+    rows = spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
+    return [value for (value,) in rows.select(expression).collect()]
+
+
+def stamp(day: int, second: int = 0) -> str:
+    """A fetch stamp on a day of February."""
+    return f"2025-02-{day:02}T00:00:{second:02}+00:00"
+
+
+def write_lines(path: Path, *lines: dict | str) -> str:
+    """Write an NDJSON file of rows and literal lines, and return its path."""
+    texts = (line if isinstance(line, str) else json.dumps(line) for line in lines)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{text}\n" for text in texts), "utf-8")
+    return str(path)
+
+
+class Stopped(Exception):
+    """Stands for the process being killed."""
+
+
+@contextmanager
+def stopping_at_note(number: int) -> Iterator[None]:
+    """Stop the job in the block just as it is about to record its nth finished step."""
+    create_note, notes = SharedPath.create_note, count(1)
+
+    def create_or_stop(path: SharedPath, text: str = "") -> None:
+        if next(notes) >= number:
+            raise Stopped("stopped on purpose")
+        create_note(path, text)
+
+    with (
+        patch.object(SharedPath, "create_note", create_or_stop),
+        pytest.raises((Stopped, StreamingQueryException), match="stopped on purpose"),
+    ):
+        yield
+
+
 def values(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as tuples in a fixed order."""
     rows = (df.select(*columns) if columns else df).collect()
@@ -60,6 +124,11 @@ def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         return [column[0] for column in result.description], result.fetchall()
 
 
+def exact_rows(body: str, data_dir: str) -> list[tuple]:
+    """The rows of a statement that may use the shared definitions of the DuckDB checks."""
+    return duckdb_rows(with_definitions(body), data_dir)[1]
+
+
 def _sort_key(row: Sequence) -> tuple:
     """Floats sort last and coarsely, so that their noise cannot change the order of rows."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
@@ -78,3 +147,10 @@ def assert_same_rows(got: Iterable[Sequence], wanted: Iterable[Sequence]) -> Non
     for left, right in zip(got, wanted):
         assert len(left) == len(right) and all(map(_same, left, right)), f"{left} != {right}"
     assert len(got) == len(wanted), f"{len(got)} rows, wanted {len(wanted)}"
+
+
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+    """The result has the columns and rows of the statement over the folder's input tables."""
+    columns, rows = duckdb_rows(sql, data_dir)
+    assert sorted(result.columns) == sorted(columns)
+    assert_same_rows(result.select(*columns).collect(), rows)
