@@ -80,6 +80,14 @@ def test_a_crowd_at_one_point_is_never_paired_up(spark):
     assert earlier_neighbours(crowd, 100, window=10).count() < 2 * 5000
 
 
+def test_a_crowd_just_out_of_reach_ends_the_search(spark):
+    crowd = [{"at": 0, "id": number, "lat": 40.7, "lon": -73.9} for number in range(30)]
+    outsider = {"at": 1, "id": 30, "lat": 40.7009, "lon": -73.9}
+    rows = table(spark, ({"kind": "noise", "event": event} for event in [*crowd, outsider]))
+    links = earlier_neighbours(rows, metres(crowd[0], outsider) - 1e-7, window=10)
+    assert links.where("later.id = 30").isEmpty()
+
+
 def test_incidents_follow_chains_through_crowded_places(spark):
     rng = random.Random(3)
     reports = {}

@@ -18,7 +18,7 @@ from wardlight.functions.times import (
     parse_stamp,
     time_literal,
 )
-from wardlight.operators.staging import dated, tidied
+from wardlight.operators.staging import dated, keep_where, tidied
 from wardlight.operators.versions import current_requests
 from wardlight.scratch import materialize
 
@@ -38,9 +38,9 @@ def daily_open_backlog(raw: DataFrame, first: date, last: date) -> DataFrame:
     eve, beyond = F.lit(first - timedelta(days=1)), F.lit(last + timedelta(days=1))
     day = F.least(F.greatest(day_bucket("at"), eve), beyond)
     moves = "stack(2, created_datetime, true, closed_datetime, false) AS (at, opens)"
+    open_or_timed = F.expr("NOT is_closed OR days_to_close IS NOT NULL")
     flows = materialize(
-        dated(_current(raw, "created_date"))
-        .where("NOT is_closed OR days_to_close IS NOT NULL")
+        keep_where(dated(_current(raw, "created_date")), open_or_timed)
         .selectExpr("agency", moves)
         .where("at IS NOT NULL")
         .groupBy("agency", day.alias("calendar_date"))

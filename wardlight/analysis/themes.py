@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlight.functions.text import is_blank, spelling_key
+from wardlight.functions.text import is_blank
 from wardlight.operators.counting import count_by
 from wardlight.operators.staging import tidied
 
@@ -65,8 +65,9 @@ def theme_of(note: str, cues: Mapping[str, Sequence[str]] = THEME_CUES) -> Colum
 
     scores = [score(OTHER, F.lit(0), precedence=1)]
     for place, (theme, phrases) in enumerate(cues.items()):
-        pattern = F.lit(rf"(?iU)\b({'|'.join(phrases)})\b")
-        scores.append(score(theme, F.regexp_count(spelling_key(note), pattern), -place))
+        any_phrase = "|".join(phrases).replace(" ", r"\s+")
+        hits = F.regexp_count(note, F.lit(rf"(?iU)\b({any_phrase})\b"))
+        scores.append(score(theme, hits, precedence=-place))
     return F.when(is_blank(note), NO_NOTE).otherwise(F.array_max(F.array(*scores)).theme)
 
 

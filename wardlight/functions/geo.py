@@ -48,14 +48,15 @@ def extent_of(point: str) -> Column:
 
 
 def least_distance_m(point: str, extent: str) -> Column:
-    """A distance that no point of the extent can be closer than."""
+    """A distance that no point of the extent can be closer than; exact for a single point."""
     poleward = f"greatest(abs({extent}.south), abs({extent}.north))"
     bound = _arc_m(
         f"greatest({extent}.south - {point}.lat, {point}.lat - {extent}.north, 0D)",
         f"greatest({extent}.west - {point}.lon, {point}.lon - {extent}.east, 0D)",
         f"cos(radians({point}.lat)) * cos(radians({poleward}))",
     )
-    return bound - _SLACK_M
+    is_point = F.expr(f"{extent}.south = {extent}.north AND {extent}.west = {extent}.east")
+    return bound - F.when(is_point, 0.0).otherwise(_SLACK_M)
 
 
 def cell_of(point: str, cells_per_degree: int, name: str = "cell") -> dict[str, Column]:

@@ -1,6 +1,6 @@
 """Raw text rows to typed requests, and the row filters that later steps share."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions import rules
@@ -66,29 +66,29 @@ def staging_query(raw_table: str, box: Box = CITY_BOX) -> str:
     return f"SELECT {', '.join(_derived(box))} FROM ({typed})"
 
 
-def _keep(staged: DataFrame, condition: str) -> DataFrame:
+def keep_where(staged: DataFrame, condition: Column) -> DataFrame:
     """`where`, for a condition on parsed values.
 
     Spark moves a plain filter below the projection, and then parses the text again for every
     mention of a column. A generator of one row or none stays where it is put.
     """
-    once_if_true = F.explode(F.when(F.expr(condition), F.array(F.lit(0))))
+    once_if_true = F.explode(F.when(condition, F.array(F.lit(0))))
     return staged.withColumn("_kept", once_if_true).drop("_kept")
 
 
 def dated(staged: DataFrame) -> DataFrame:
     """The requests with a valid creation time."""
-    return _keep(staged, "created_datetime IS NOT NULL")
+    return keep_where(staged, F.col("created_datetime").isNotNull())
 
 
 def timed(staged: DataFrame) -> DataFrame:
     """The requests with a duration: both times valid, and closure not before creation."""
-    return _keep(staged, "closed_datetime >= created_datetime")
+    return keep_where(staged, F.col("days_to_close").isNotNull())
 
 
 def located(staged: DataFrame) -> DataFrame:
     """The requests with a point inside the city."""
-    return _keep(staged, "has_valid_coordinates")
+    return keep_where(staged, F.col("has_valid_coordinates"))
 
 
 def tidied(staged: DataFrame, *labels: str) -> DataFrame:

@@ -17,11 +17,12 @@ from wardlight.scratch import materialize_measured
 from wardlight.sources.stores import AppendedTable, PartitionedTable
 
 
-def key_partition(neighbour_digits: int = 5, partitions: int = 4096) -> Column:
+def key_partition(neighbour_digits: int = 4, partitions: int = 4096) -> Column:
     """A partition for each key, shared by keys that differ only in their last digits.
 
     Request numbers rise with time and updates mostly concern recent requests, so a batch touches
-    few partitions. Hashing whole keys would have every batch rewrite the whole table.
+    few partitions. Hashing whole keys would have every batch rewrite the whole table. Choose
+    `neighbour_digits` so that a block of keys is about a day's worth of requests.
     """
     block = f"left(unique_key, length(unique_key) - {neighbour_digits})"
     return F.expr(f"pmod(xxhash64({block}), {partitions})")

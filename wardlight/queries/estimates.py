@@ -10,7 +10,7 @@ from wardlight.analysis import sketches
 from wardlight.functions.text import is_filled, trimmed
 from wardlight.functions.times import time_literal
 from wardlight.models import area_mix, closure, delay, forecast, routing
-from wardlight.operators.staging import dated
+from wardlight.operators.staging import dated, keep_where
 from wardlight.operators.versions import current_requests
 from wardlight.queries.inputs import empty_warehouse, raw, staged
 from wardlight.scratch import materialize, new_folder
@@ -29,10 +29,10 @@ def _stored(summaries: DataFrame, name: str) -> DataFrame:
 
 
 def _earlier_and_later(
-    rows: DataFrame, columns: Sequence[str], usable: Column | str
+    rows: DataFrame, columns: Sequence[str], usable: Column
 ) -> tuple[DataFrame, DataFrame]:
-    requests = dated(current_requests(rows, ["created_date", *columns])).where(usable)
-    requests = materialize(requests, "requests")
+    requests = dated(current_requests(rows, ["created_date", *columns]))
+    requests = materialize(keep_where(requests, usable), "requests")
     earlier = F.col("created_datetime") < time_literal(TRAINING_END)
     return requests.where(earlier), requests.where(~earlier)
 
@@ -63,7 +63,7 @@ def approx_frequent_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_days_to_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted and the actual days to close of each later request."""
-    usable = "days_to_close IS NOT NULL"
+    usable = F.col("days_to_close").isNotNull()
     earlier, later = _earlier_and_later(raw(spark, data_dir), _CLOSURE_INPUTS, usable)
     model = new_folder(spark, "model")
     closure.train_closure_time(earlier, model)
@@ -73,7 +73,7 @@ def predict_days_to_close(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_late_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each later request's risk of missing its deadline, and whether it did."""
-    usable = "is_late IS NOT NULL"
+    usable = F.col("is_late").isNotNull()
     earlier, later = _earlier_and_later(raw(spark, data_dir), _CLOSURE_INPUTS, usable)
     model = new_folder(spark, "model")
     closure.train_lateness(earlier, model)

@@ -31,6 +31,12 @@ def extract_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return call_log.audit_runs(call_log.walk_runs(read_table(spark, data_dir, "api_responses")))
 
 
+def extract_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many logged runs asked for each day and how many completed, to find gaps and overlaps."""
+    responses = read_table(spark, data_dir, "api_responses")
+    return call_log.day_coverage(responses, call_log.walk_runs(responses))
+
+
 def extract_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """January's requests, stamped, written as an extract and read back."""
     return _extracted(spark, data_dir, DateRange(inputs.FIRST_DAY, date(2025, 2, 1)), cap=0)

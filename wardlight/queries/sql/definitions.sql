@@ -146,6 +146,11 @@ newest_by_origin AS (FROM versions QUALIFY age = min(age) OVER (PARTITION BY uni
 newest_request AS (FROM newest_by_origin WHERE origin = 'requests'),
 newest_update AS (FROM newest_by_origin WHERE origin = 'updates'),
 newest_overall AS (FROM versions WHERE age = 1),
+observations AS (
+    FROM versions
+    WHERE ingested_at_trim != ''
+    QUALIFY age = min(age) OVER (PARTITION BY unique_key, ingested_at)
+),
 reports AS (
     SELECT unique_key, created, closed, hours, lat, lon, agency_tidy, complaint_type_trim AS kind
     FROM newest_request

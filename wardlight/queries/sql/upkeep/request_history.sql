@@ -1,11 +1,5 @@
-WITH
-observed AS (
-    FROM versions
-    WHERE ingested_at_trim != ''
-    QUALIFY age = min(age) OVER (PARTITION BY unique_key, ingested_at)
-),
-changes AS (
-    FROM observed
+WITH changes AS (
+    FROM observations
     QUALIFY [status, agency, closed_date] IS DISTINCT FROM
         lag([status, agency, closed_date]) OVER (PARTITION BY unique_key ORDER BY ingested_at)
 )

@@ -3,13 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlight.analysis import lifecycle
 from wardlight.functions.times import add_months
 from wardlight.operators import history, versions
 from wardlight.plans import cleaning
 from wardlight.plans.backfill import Backfill
 from wardlight.plans.merging import CurrentRequests, IncrementalDailyBorough, RequestHistory
 from wardlight.queries import inputs
-from wardlight.scratch import new_folder
+from wardlight.scratch import materialize, new_folder
+
+
+def _whole_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    observed = materialize(history.observations(inputs.all_fetches(spark, data_dir)), "observed")
+    return materialize(history.request_history(observed), "history")
 
 
 def dedupe_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +55,16 @@ def request_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.read()
 
 
+def agency_handoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often requests were passed from each agency to each other one."""
+    return lifecycle.agency_handoffs(_whole_history(spark, data_dir))
+
+
+def reopening_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each agency's closed requests that a later fetch showed open again."""
+    return lifecycle.reopening_rates(_whole_history(spark, data_dir))
+
+
 def backfill_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's row counts after refreshing the year from extract to geography mart."""
     backfill = Backfill(spark, new_folder(spark, "backfill"))

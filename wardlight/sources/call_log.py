@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.json_text import parse_records, record_count
 from wardlight.functions.times import format_stamp
+from wardlight.operators.counting import sum_counts
 from wardlight.operators.graphs import follow_chains
 from wardlight.schema import SOURCE_SCHEMA
 from wardlight.scratch import materialize
@@ -89,6 +90,23 @@ def completed_runs(steps: DataFrame) -> DataFrame:
     return steps.where("outcome = 'complete'").select("extract_id")
 
 
+def day_coverage(responses: DataFrame, steps: DataFrame) -> DataFrame:
+    """For each day that any run asked for, how many did and how many of those completed.
+
+    A day with no completed run must be extracted again; one with several will be loaded twice.
+    """
+    windows = (
+        responses.groupBy("extract_id")
+        .agg(F.min("start_date").alias("first"), F.date_sub(F.max("end_date"), 1).alias("last"))
+        .join(completed_runs(steps).withColumn("completed", F.lit(True)), "extract_id", "left")
+        .groupBy("first", "last")
+        .agg(F.count("*").alias("run_count"), F.count("completed").alias("completed_count"))
+        .where("first <= last")
+    )
+    days = windows.withColumn("calendar_date", F.explode(F.sequence("first", "last")))
+    return sum_counts(days, ["calendar_date"], ["run_count", "completed_count"])
+
+
 def completed_records(responses: DataFrame, steps: DataFrame) -> DataFrame:
     """The records of the completed runs as raw rows, numbered from 1 within each run."""
     pages = steps.join(completed_runs(steps), "extract_id", "left_semi").select("response_id")

@@ -1,12 +1,12 @@
 """Following single requests: their newest version, their closure and their deadline."""
 
-from collections.abc import Collection
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.numbers import floor_div
-from wardlight.functions.text import is_filled
+from wardlight.functions.text import is_blank, is_filled
 from wardlight.functions.times import MICROS_PER_HOUR, epoch_micros, parse_stamp, time_literal
 from wardlight.operators.staging import stage_requests, tidied
 from wardlight.operators.versions import keyed
@@ -29,6 +29,18 @@ class NewestVersions(StreamJob):
         return self.requests.read()
 
 
+def _open_and_due(raw: DataFrame, since: datetime, until: datetime) -> DataFrame:
+    """The open requests with a deadline from `since` up to, but not including, `until`."""
+    # Comparing the text lets the scan skip the files of requests that were due long before.
+    candidates = raw.where(is_blank("closed_date") & (F.col("due_date") >= str(since.date())))
+    due = F.col("due_datetime")
+    return (
+        tidied(stage_requests(candidates), "agency", "complaint_type")
+        .where((due >= time_literal(since)) & (due < time_literal(until)))
+        .select("unique_key", "agency", "complaint_type", "due_datetime")
+    )
+
+
 class OverdueRequests(StreamJob):
     """Lists the open requests whose deadline has passed, by the clock of the latest stamp read."""
 
@@ -50,30 +62,23 @@ class OverdueRequests(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*self._requests.columns)
 
-    def _advance_clock(self, rows: DataFrame, batch: int) -> tuple[Column, Column]:
-        """The clock before and after this batch; null until a first stamp has been read."""
+    def _advance_clock(self, rows: DataFrame, batch: int) -> tuple[datetime, datetime]:
+        """The clock before and after this batch. Until a stamp is read, it shows the least time."""
         stamps = rows.select(parse_stamp().alias("stamp"))
         readings = self._clock.read().unionByName(stamps, allowMissingColumns=True)
         advanced = readings.selectExpr("max(now) AS before", "max(coalesce(stamp, now)) AS now")
         self._clock.replace({"all"}, advanced, batch)
-        before, now = (
-            time_literal(reading) if reading else F.lit(None)
-            for reading in self._clock.read().first()
-        )
-        return before, now
-
-    def _due_before(self, clock: Column, parts: Collection[str] | None = None) -> DataFrame:
-        requests = tidied(stage_requests(self._requests.read(parts)), "agency", "complaint_type")
-        overdue = requests.where(~F.col("is_closed") & (F.col("due_datetime") < clock))
-        return overdue.select("unique_key", "agency", "complaint_type", "due_datetime")
+        before, now = self._clock.read().first()
+        return before or datetime.min, now or datetime.min
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self._requests.merge(rows, batch)
         before, now = self._advance_clock(rows, batch)
         # Requests also fall due without a row of their own, when the clock passes them.
-        fell_due = self._due_before(now).where(before.isNull() | (F.col("due_datetime") >= before))
+        fell_due = _open_and_due(self._requests.read(), before, now)
         parts = self._requests.table.changed_parts() | self._overdue.parts_of(fell_due)
-        self._overdue.replace(parts, self._due_before(now, parts), batch)
+        overdue = _open_and_due(self._requests.read(parts), datetime.min, now)
+        self._overdue.replace(parts, overdue, batch)
 
     def read(self) -> DataFrame:
         return self._overdue.read()
