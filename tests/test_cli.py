@@ -57,6 +57,7 @@ def test_refusals_have_their_own_exit_status(source, layers, tmp_path):
     assert run("extract", *source, *JANUARY, "--out", extracts, "--cap", -1) == cli.REFUSED
     assert run("load", extracts, *layers) == cli.REFUSED
     assert run("build", *layers) == cli.REFUSED
+    assert run("merge", "--source", tmp_path / "absent", "--folder", tmp_path) == cli.REFUSED
     assert run("extract", *source, *JANUARY, "--out", extracts) == 0
     assert run("load", extracts, *layers, "--mode", "if-empty") == 0
     assert run("load", extracts, *layers, "--mode", "if-empty") == cli.REFUSED
@@ -77,6 +78,8 @@ def test_jobs_that_keep_their_own_folder(spark, source, tmp_path):
     assert values(DailyBorough(spark, stream).read(), "request_count") == [(1,), (2,)]
 
 
-def test_a_ready_made_query_is_printed(spark, capsys):
-    assert run("query", "profile_status", "--data", sample_dir("sf0.001")) == 0
+def test_a_query_is_printed_and_never_written_over_anything(spark, tmp_path, capsys):
+    query = ["query", "profile_status", "--data", sample_dir("sf0.001")]
+    assert run(*query, "--out", tmp_path) == cli.REFUSED
+    assert run(*query) == 0
     assert "percent_of_rows" in capsys.readouterr().out

@@ -14,7 +14,7 @@ from tests.support import raw_table, request, values
 from wardlight.operators.extraction import DateRange, page_bounds
 from wardlight.plans.extract import extract_from_api, extract_logged_runs, extract_window
 from wardlight.sources.api import ApiError, PageReader, RequestApi
-from wardlight.sources.ndjson import scan_extract
+from wardlight.sources.ndjson import scan_extract, write_extract
 from wardlight.sources.tables import SCHEMAS
 
 JANUARY = DateRange(date(2025, 1, 1), date(2025, 2, 1))
@@ -52,6 +52,8 @@ def test_bad_settings_are_refused(spark, tmp_path):
         DateRange(JANUARY.start, JANUARY.start)
     with pytest.raises(ValueError, match="cap"):
         extract_window(raw_table(spark, []), JANUARY, str(tmp_path), cap=-1)
+    with pytest.raises(ValueError, match="must end in .ndjson"):
+        write_extract(raw_table(spark, []), str(tmp_path))
     assert not any(tmp_path.iterdir())
 
 

@@ -1,9 +1,8 @@
 """The command line: one subcommand per job."""
 
-import argparse
 import logging
 import os
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
@@ -24,6 +23,7 @@ from wardlight.queries.catalog import QUERIES
 from wardlight.schema import RAW_SCHEMA
 from wardlight.scratch import scratch_scope
 from wardlight.session import build_session
+from wardlight.sources.files import SharedPath, escape_glob
 from wardlight.sources.warehouse import Warehouse
 from wardlight.streaming.bursts import LocationBursts
 from wardlight.streaming.job import arriving_files
@@ -33,7 +33,8 @@ from wardlight.streaming.volumes import DailyBorough, HourlyVolume, SurgeAlerts
 log = logging.getLogger("wardlight")
 
 TOKEN_VARIABLE = "WARDLIGHT_API_TOKEN"
-CHECKS_FAILED, REFUSED = 1, 2
+# Exit statuses. An unexpected error ends with 1, as in any Python program.
+REFUSED, CHECKS_FAILED = 2, 3
 
 # The streaming jobs that follow a single folder of raw rows.
 _STREAMS = {
@@ -52,14 +53,18 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
 
 
 def _raw_rows(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(RAW_SCHEMA).parquet(path)
+    if not SharedPath(spark, path).exists():
+        raise FileNotFoundError(f"no rows at {path}")
+    return spark.read.schema(RAW_SCHEMA).parquet(escape_glob(path))
 
 
 def _deliver(table: DataFrame, out: str | None = None) -> None:
-    if out:
-        table.write.parquet(out)
-    else:
+    if not out:
         table.show(_SHOWN_ROWS, truncate=False)
+    elif SharedPath(table.sparkSession, out).exists():
+        raise FileExistsError(f"{out} already exists")
+    else:
+        table.write.parquet(out)
 
 
 def _extract(spark: SparkSession, args: Namespace) -> None:
@@ -105,7 +110,7 @@ def _build(spark: SparkSession, args: Namespace) -> None:
 
 
 def _check(spark: SparkSession, args: Namespace) -> int | None:
-    """Run every data assertion; the exit status is 1 if any fails."""
+    """Run every data assertion; the exit status is 3 if any fails."""
     quality = build.check_quality(_warehouse(spark, args), args.table)
     _deliver(quality.report.orderBy("passed", "model_name", "test_name", "column_name"))
     return None if quality.passed else CHECKS_FAILED
@@ -237,7 +242,7 @@ def _parser() -> ArgumentParser:
     query = add("query", _query, _out_option)
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--data", required=True, help="the folder that holds the input tables")
-    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.formatter_class = RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name:29}{run.__doc__}" for name, run in QUERIES.items())
     return parser
 
@@ -251,6 +256,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope(spark):
             return args.run(spark, args) or 0
-    except (ValueError, FileNotFoundError, LoadRefusedError) as refusal:
+    except (ValueError, FileExistsError, FileNotFoundError, LoadRefusedError) as refusal:
         log.error("%s", refusal)
         return REFUSED

@@ -68,8 +68,8 @@ def line_fault(column: str, fields: Sequence[str]) -> Column:
 
 
 def _may_hold_numbers(column: str) -> Column:
-    """Whether a digit follows a colon that could end a member name; one after a digit cannot."""
-    return ~F.col(column).rlike(rf"\A(?:[^:]++|(?<=\d):|:(?!{_GAP}-?\d))*+\z")
+    """True for all text with a number as a member's value, and for little else."""
+    return F.col(column).rlike(rf'"{_GAP}:{_GAP}-?\d')
 
 
 def _numbers_quoted(column: str) -> Column:

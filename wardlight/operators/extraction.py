@@ -1,7 +1,8 @@
 """Choosing, ordering, paging and stamping the source rows that go into an extract."""
 
 from dataclasses import dataclass
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +40,18 @@ def created_in(source: DataFrame, dates: DateRange) -> DataFrame:
     return source.where(in_range & parse_datetime("created_date").isNotNull())
 
 
+def first_days_holding(source: DataFrame, dates: DateRange, rows: int) -> DateRange:
+    """The range cut off after the day that completes its earliest `rows` rows.
+
+    This reads a single column, and spares a capped extract from reading the later days whole.
+    """
+    day = parse_datetime("created_date").cast("date")
+    per_day = sorted(created_in(source, dates).groupBy(day).count().collect())
+    so_far = accumulate(count for _, count in per_day)
+    ends = (day + timedelta(days=1) for (day, _), total in zip(per_day, so_far) if total >= rows)
+    return DateRange(dates.start, next(ends, dates.end))
+
+
 def stamped(rows: DataFrame, at: datetime | None = None) -> DataFrame:
     """The rows with `ingested_at` set to one moment in UTC, by default now."""
     at = at or datetime.now(UTC)

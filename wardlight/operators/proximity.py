@@ -128,7 +128,7 @@ def earlier_neighbours(
     members = slotted.withColumns(cell_of("event", first_grid))
     askers = slotted.selectExpr("kind", "explode(array(slot - 1, slot)) AS slot", "event AS later")
     probes = _probe_cells(askers, "later", first_grid, radius_m)
-    cell, tile = ["kind", "slot", *_CELL], ["kind", "slot", *_TILE]
+    cell, tile = ["slot", *_CELL, "kind"], ["slot", *_TILE, "kind"]
     precedes = F.expr(f"event.at BETWEEN later.at - {window}L AND later.at AND event < later")
     close = distance_m("later", "event") <= radius_m
 

@@ -34,6 +34,7 @@ class Backfill:
         return SharedPath(self.spark, f"{self.folder}/done/{month}")
 
     def is_done(self, month: date) -> bool:
+        """Whether the month was refreshed and its counts agreed."""
         return self._record(month).exists()
 
     def run(
@@ -77,9 +78,11 @@ class Backfill:
         return self.spark.read.schema(rows.schema).parquet(escape_glob(path))
 
     def raw_table(self) -> DataFrame:
+        """The raw rows of all stored months."""
         return self.spark.read.parquet(escape_glob(f"{self.folder}/raw"))
 
     def geography_mart(self) -> DataFrame:
+        """The mart rows of all stored months."""
         return self.spark.read.parquet(escape_glob(f"{self.folder}/mart_daily_geography"))
 
     def summary(self, first: date, last: date) -> DataFrame:

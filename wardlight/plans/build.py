@@ -21,11 +21,14 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Quality:
+    """The stored outcome of every assertion, and how many of them failed."""
+
     report: DataFrame
     failed_assertions: int
 
     @property
     def passed(self) -> bool:
+        """The overall verdict."""
         return self.failed_assertions == 0
 
 

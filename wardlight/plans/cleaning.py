@@ -12,6 +12,8 @@ from wardlight.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Split:
+    """The two stored tables that a raw table was divided into."""
+
     kept: DataFrame
     set_aside: DataFrame
 

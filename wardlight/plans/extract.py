@@ -11,6 +11,7 @@ from wardlight.operators.extraction import (
     DateRange,
     cap_rows,
     created_in,
+    first_days_holding,
     select_source_columns,
     stamped,
 )
@@ -24,12 +25,16 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Extract:
+    """A written extract."""
+
     path: str
     rows_written: int
 
 
 @dataclass(frozen=True)
 class PublishedRuns:
+    """The records that were written for the completed runs of a call log."""
+
     records: DataFrame
     rows_written: int
 
@@ -55,7 +60,8 @@ def extract_window(
     A `cap` keeps only the earliest rows; 0 keeps all. The extract's name carries the range unless
     one is given, and a rerun replaces it.
     """
-    rows = cap_rows(created_in(select_source_columns(source), dates), cap)
+    needed = first_days_holding(source, dates, cap) if cap > 0 else dates
+    rows = cap_rows(created_in(select_source_columns(source), needed), cap)
     return _publish(stamped(rows, at), dates, folder, name)
 
 

@@ -22,6 +22,8 @@ _LOGGED_REJECTIONS = 100
 
 
 class LoadMode(StrEnum):
+    """What a load does about rows already in the table: replace them, keep them, or refuse."""
+
     TRUNCATE = "truncate"
     APPEND = "append"
     IF_EMPTY = "if-empty"
@@ -45,9 +47,11 @@ class Screening:
         return self.lines.join(broadcast_if_small(names, file_count), "file_name", "left_semi")
 
     def accepted_rows(self) -> DataFrame:
+        """One raw row per good line of the files without a bad one."""
         return ndjson.parse_lines(self._lines_of("loaded", self.accepted_files))
 
     def rejected_lines(self) -> DataFrame:
+        """Every line, good or bad, of the other files."""
         return self._lines_of("rejected", self.rejected_files)
 
 
@@ -127,6 +131,7 @@ class ResumableLoader:
         return self._ledger.read()
 
     def raw_rows(self) -> DataFrame:
+        """The raw table: the rows of every file that the ledger shows as loaded."""
         return self._raw.read(up_to=self._ledger.last_batch())
 
     def rejected_lines(self) -> DataFrame:

@@ -54,7 +54,7 @@ def extract_page_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ndjson_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole raw table written as NDJSON and read back, which must change nothing."""
-    path = new_folder(spark, "extract")
+    path = f"{new_folder(spark, 'extracts')}/requests{ndjson.EXTRACT_SUFFIX}"
     ndjson.write_extract(inputs.raw(spark, data_dir), path)
     return ndjson.scan_extract(spark, path)
 

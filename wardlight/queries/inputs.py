@@ -21,18 +21,22 @@ YEAR = DateRange(FIRST_DAY, REPORT_TIME.date())
 
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table of appended extracts."""
     return read_table(spark, data_dir, "service_requests")
 
 
 def updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Later fetches, each a whole version of a request."""
     return read_table(spark, data_dir, "request_updates")
 
 
 def all_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every request, from both tables."""
     return raw(spark, data_dir).union(updates(spark, data_dir))
 
 
 def staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table, typed."""
     return stage_requests(raw(spark, data_dir))
 
 

@@ -5,9 +5,10 @@ full page moves the offset on by its length, and a short or empty one completes
 entries that this walk never reaches count for nothing.
 """
 
+from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.json_text import parse_records, record_count
@@ -21,40 +22,43 @@ from wardlight.sources.api import RETRY_STATUSES, WAIT_SECONDS
 _ATTEMPTS = range(1, len(WAIT_SECONDS) + 1)
 
 
-def _calls_for_retry(call: str) -> str:
-    return f"({call}.http_status IS NULL OR {call}.http_status IN {RETRY_STATUSES})"
+def _calls_for_retry(call: Column) -> Column:
+    return call.http_status.isNull() | call.http_status.isin(*RETRY_STATUSES)
+
+
+def _last_call_made(calls: Sequence[Column]) -> Column:
+    """Of a page's logged attempts in turn, the last that a run gets to; null without the first."""
+    first, *later = calls
+    if not later:
+        return first
+    goes_on = first.isNotNull() & _calls_for_retry(first)
+    return F.coalesce(F.when(goes_on, _last_call_made(later)), first)
 
 
 def _page_outcomes(responses: DataFrame) -> DataFrame:
     """What a run would meet at each logged offset. Bodies are measured, not shuffled."""
-    calls = responses.withColumn(
-        "records", F.when(F.col("http_status") == 200, record_count("body"))
-    )
-    call = "struct(response_id, http_status, page_limit, records)"
-    attempts = calls.groupBy("extract_id", "page_offset").agg(
-        *(F.expr(f"min({call}) FILTER (WHERE attempt = {n}) AS call_{n}") for n in _ATTEMPTS)
-    )
-    walk = " ".join(
-        f"WHEN call_{n} IS NULL THEN {n - 1} WHEN NOT {_calls_for_retry(f'call_{n}')} THEN {n}"
-        for n in _ATTEMPTS
+    call = F.struct("response_id", "attempt", "http_status", "page_limit", "records")
+    first_logged = [F.min(F.when(F.col("attempt") == number, call)) for number in _ATTEMPTS]
+    last = F.col("last")
+    outcome = (
+        F.when(_calls_for_retry(last) & (last.attempt == _ATTEMPTS[-1]), "gave_up")
+        .when(_calls_for_retry(last), "stopped")
+        .when(last.http_status != 200, "refused")
+        .when(last.records.isNull(), "bad_body")
+        .when((last.records == 0) | (last.records < last.page_limit), "complete")
+        .otherwise("full_page")
     )
-    in_turn = ", ".join(f"call_{n}" for n in _ATTEMPTS)
-    outcome = f"""
-        CASE WHEN {_calls_for_retry("last")} THEN IF(taken = {_ATTEMPTS[-1]}, 'gave_up', 'stopped')
-             WHEN last.http_status != 200 THEN 'refused'
-             WHEN last.records IS NULL THEN 'bad_body'
-             WHEN last.records = 0 OR last.records < last.page_limit THEN 'complete'
-             ELSE 'full_page' END"""
     return (
-        attempts.selectExpr("*", f"CASE {walk} ELSE {_ATTEMPTS[-1]} END AS taken")
-        .selectExpr("*", f"get(array({in_turn}), taken - 1) AS last")
-        .selectExpr(
+        responses.withColumn("records", F.when(F.col("http_status") == 200, record_count("body")))
+        .groupBy("extract_id", "page_offset")
+        .agg(_last_call_made(first_logged).alias("last"))
+        .select(
             "extract_id",
             "page_offset",
-            "greatest(taken - 1, 0) AS retries",
+            (last.attempt - 1).alias("retries"),
             "last.response_id",
             "last.records",
-            f"{outcome} AS outcome",
+            outcome.alias("outcome"),
         )
     )
 

@@ -27,9 +27,11 @@ class SharedPath:
         return SharedPath(self._spark, f"{self._text.rstrip('/')}/{name}")
 
     def exists(self) -> bool:
+        """Whether there is a file or folder at the path."""
         return self.file_system.exists(self.hadoop_path)
 
     def is_folder(self) -> bool:
+        """Whether there is a folder at the path."""
         return self.file_system.isDirectory(self.hadoop_path)
 
     def qualified(self) -> str:
@@ -63,6 +65,7 @@ class SharedPath:
             raise OSError(f"could not create {self}")
 
     def read_note(self) -> str:
+        """The text of a file made by `create_note`."""
         stream = self.file_system.open(self.hadoop_path)
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -34,13 +34,16 @@ class Warehouse:
 
     @property
     def raw_table(self) -> str:
+        """The name of the table that loads fill unless told otherwise."""
         return f"{self.raw_layer}.service_requests"
 
     @property
     def staging_view(self) -> str:
+        """The name of the view that the marts are built from."""
         return f"{self.staging_layer}.service_requests"
 
     def mart_table(self, name: str) -> str:
+        """The qualified name of a table in the marts layer."""
         return f"{self.marts_layer}.{name}"
 
     def _location(self, *names: str) -> SharedPath:

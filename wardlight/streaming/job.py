@@ -12,8 +12,15 @@ from pyspark.sql.types import StructType
 from wardlight.schema import RAW_SCHEMA
 from wardlight.sources.files import SharedPath, escape_glob
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+# State on disk, and a checkpoint that holds only each batch's changes to it.
+_STATE_SETTINGS = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def arriving_files(
@@ -50,15 +57,15 @@ def first_sightings(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have queries started in the block keep state in RocksDB, unless the session chose a store."""
-    chosen = spark.conf.get(_STATE_STORE, None)
-    if chosen is None:
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
+    """Apply `_STATE_SETTINGS` to queries started in the block, unless the session sets its own."""
+    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_SETTINGS[name])
     try:
         yield
     finally:
-        if chosen is None:
-            spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 class StreamJob(ABC):
