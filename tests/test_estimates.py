@@ -3,7 +3,7 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 from itertools import product
 from statistics import fmean, median_low
 
@@ -195,6 +195,22 @@ def test_the_forecast_beats_weekday_means_and_cannot_see_ahead(spark):
     assert_same_rows(blind.collect(), [(*row[:3], row.predicted_count) for row in rows])
 
 
+def test_one_flooded_day_sways_neither_the_forecast_nor_the_closure_model(spark, tmp_path):
+    def made(day, closed_after):
+        created = datetime(2025, 1, 1) + timedelta(days=day)
+        closed = created + timedelta(days=closed_after)
+        return request(created_date=created.isoformat(), closed_date=closed.isoformat())
+
+    usual = [made(day, closed_after=1) for day in range(140)] * 2
+    staged = stage_requests(raw_table(spark, usual + [made(60, closed_after=30)] * 3000))
+    ahead = forecast.forecast_daily_volume(staged, date(2025, 1, 1) + timedelta(days=140))
+    assert all(abs(row.predicted_count - 2) < 0.3 for row in ahead.collect())
+
+    closure.train_closure_time(staged, str(tmp_path))
+    predicted = closure.predict_closure_time(staged, str(tmp_path))
+    assert predicted.agg(F.max("predicted_days")).first()[0] == pytest.approx(1, abs=0.01)
+
+
 def test_every_postal_area_is_nearest_to_its_own_centre(spark, data_dir):
     reports = """SELECT incident_zip_trim, complaint_type_tidy FROM dated
         WHERE regexp_full_match(incident_zip_trim, '[0-9]{5}')"""

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.times import MICROS_PER_MINUTE, epoch_micros
 from wardlight.models.storage import load_table, store_table
-from wardlight.operators.counting import count_by, union_all
+from wardlight.operators.counting import count_by, sum_counts, union_all
+from wardlight.operators.marts import by_day
 from wardlight.operators.measures import closure_hours
 from wardlight.operators.skew import broadcast_if_small
 from wardlight.operators.staging import tidied, timed
@@ -32,22 +33,40 @@ _STEPS_PER_UNIT = 50
 _MAX_STEPS = 500
 
 
+def _weighted(staged: DataFrame) -> DataFrame:
+    """The dated requests with a `weight`, such that no day counts for more than two busy ones.
+
+    A storm or a bulk import says little about how requests are usually handled.
+    """
+    rows = by_day(staged)
+    days, figures = materialize_measured(
+        count_by(rows, ["created_date"]), "days", busy=F.percentile("request_count", 0.9)
+    )
+    weight = F.least(F.lit(1.0), 2 * F.lit(figures["busy"]) / F.col("request_count"))
+    weights = days.select("created_date", weight.alias("weight"))
+    return rows.join(broadcast_if_small(weights, figures["rows"]), "created_date")
+
+
 def _with_factors(staged: DataFrame) -> DataFrame:
     weekend = F.expr("string(weekday(date(created_datetime)) >= 5)")
     return tidied(staged, *_LABELS).withColumns({"baseline": F.lit("all"), "weekend": weekend})
 
 
-def _fit_effects(staged: DataFrame, log_wait: Column) -> DataFrame:
-    """(factor, level, effect), each factor explaining what those before it left over.
+def _fit_effects(weighted: DataFrame, log_wait: Column) -> DataFrame:
+    """(factor, level, effect), each factor explaining the `rest` that those before it left.
 
     Values are kept to two decimals, which bounds the state of each median.
     """
-    rest = F.round(log_wait, 2).alias("rest")
-    cells = materialize(count_by(_with_factors(timed(staged)), [*_HALF_TRUST, rest], "n"), "cells")
+    grain = [*_HALF_TRUST, F.round(log_wait, 2).alias("rest")]
+    cells = materialize(sum_counts(_with_factors(timed(weighted)), grain, ["weight"]), "cells")
+    # `percentile` takes only whole numbers as weights.
+    median = F.percentile(F.round("rest", 2), 0.5, F.ceil(1000 * F.col("weight")))
     fitted = []
     for factor, half_trust in _HALF_TRUST.items():
-        effect = f"percentile(round(rest, 2), 0.5, n) * sum(n) / (sum(n) + {half_trust}D) AS effect"
-        levels, size = materialize_measured(cells.groupBy(factor).agg(F.expr(effect)), "effects")
+        effect = median * F.sum("weight") / (F.sum("weight") + half_trust)
+        levels, size = materialize_measured(
+            cells.groupBy(factor).agg(effect.alias("effect")), "effects"
+        )
         fitted.append(levels.selectExpr(f"'{factor}' AS factor", f"{factor} AS level", "effect"))
         explained = cells.join(broadcast_if_small(levels, size["rows"]), factor)
         cells = explained.withColumn("rest", F.expr("rest - effect")).drop("effect")
@@ -71,7 +90,8 @@ def _with_expected(staged: DataFrame, effects: DataFrame) -> DataFrame:
 
 def train_closure_time(staged: DataFrame, folder: str) -> None:
     """Fit the closure-time model on the requests that have a duration, and store it."""
-    store_table(_fit_effects(staged, F.log1p(closure_hours())), folder, "closure_effects")
+    effects = _fit_effects(_weighted(staged), F.log1p(closure_hours()))
+    store_table(effects, folder, "closure_effects")
 
 
 def predict_closure_time(staged: DataFrame, folder: str) -> DataFrame:
@@ -90,20 +110,20 @@ def _steps_beyond_expected(time: str) -> Column:
     """How far a time lies after the expected closure; a time before creation is as low as any."""
     steps = F.floor((_log_minutes_until(time) - F.col("expected")) * _STEPS_PER_UNIT)
     clipped = F.least(F.greatest(steps, F.lit(-_MAX_STEPS)), F.lit(_MAX_STEPS))
-    return F.when(F.col(time) < F.col("created_datetime"), -_MAX_STEPS).when(
-        F.col(time) >= F.col("created_datetime"), clipped
-    )
+    too_early = F.col(time) < F.col("created_datetime")
+    return F.when(too_early, -_MAX_STEPS).when(~too_early, clipped)
 
 
 def _share_beyond_each(steps: DataFrame) -> DataFrame:
-    """For every possible `step`, the smoothed share of the given steps that lie beyond it."""
+    """For every possible `step`, the smoothed share of the weighted steps that lie beyond it."""
     # There is a fixed number of possible steps, which bounds this histogram.
-    histogram = count_by(steps, ["step"], "n").agg(
-        F.collect_list(F.struct("step", "n")).alias("bins"),
-        F.coalesce(F.sum("n"), F.lit(0)).alias("total"),
+    histogram = sum_counts(steps, ["step"], ["weight"]).agg(
+        F.collect_list(F.struct("step", "weight")).alias("bins"),
+        F.coalesce(F.sum("weight"), F.lit(0)).alias("total"),
     )
     # Half of a step's own bin counts as beyond it.
-    beyond = "aggregate(bins, 0D, (sum, bin) -> sum + bin.n * (1 + sign(bin.step - step)) / 2)"
+    counted = "bin.weight * (1 + sign(bin.step - step)) / 2"
+    beyond = f"aggregate(bins, 0D, (so_far, bin) -> so_far + {counted})"
     every_step = F.explode(F.sequence(F.lit(-_MAX_STEPS), F.lit(_MAX_STEPS)))
     return histogram.withColumn("step", every_step).selectExpr(
         "step", f"({beyond} + 0.5D) / (total + 1) AS late_probability"
@@ -116,11 +136,10 @@ def train_lateness(staged: DataFrame, folder: str) -> None:
     It holds the expected wait and how often real waits overshoot that by any given factor, so it
     can judge deadlines of a length never seen in training.
     """
-    effects = store_table(
-        _fit_effects(staged, _log_minutes_until("closed_datetime")), folder, "wait_effects"
-    )
-    steps = _with_expected(staged, effects).select(
-        _steps_beyond_expected("closed_datetime").alias("step")
+    weighted = _weighted(staged)
+    effects = _fit_effects(weighted, _log_minutes_until("closed_datetime"))
+    steps = _with_expected(weighted, store_table(effects, folder, "wait_effects")).select(
+        _steps_beyond_expected("closed_datetime").alias("step"), "weight"
     )
     store_table(_share_beyond_each(steps.dropna()), folder, "overshoot_risk")
 

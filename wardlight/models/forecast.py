@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight.operators.counting import count_by
@@ -13,10 +13,20 @@ from wardlight.scratch import materialize_measured
 _PAIR = ["borough", "agency"]
 _HALF_LIFE_DAYS = 14
 _PATTERN_WEEKS = 26
+_FLOOD_FACTOR = 5
 # An agency's weekly pattern is drawn towards flat by this many imagined requests per weekday.
 _FLAT_REQUESTS = 30
 
 
+def _without_floods(history: DataFrame) -> DataFrame:
+    """Daily counts cut down to a few times their pair's median, since a flood does not recur.
+
+    The window holds one row per day.
+    """
+    usual = F.median("request_count").over(Window.partitionBy(*_PAIR))
+    return history.withColumn("request_count", F.least("request_count", _FLOOD_FACTOR * usual))
+
+
 def _weekly_patterns(history: DataFrame, weeks: int) -> DataFrame:
     """Per agency, seven factors that average 1, indexed by `ahead` modulo 7."""
     recent = f"IF(ahead >= {-7 * weeks}, request_count, 0)"
@@ -42,7 +52,7 @@ def forecast_daily_volume(staged: DataFrame, start: date, days: int = 28) -> Dat
     decay = 0.5 ** (1 / _HALF_LIFE_DAYS)
     total_weight = decay * (1 - decay**known_days) / (1 - decay)
 
-    history = daily.where("ahead < 0")
+    history = _without_floods(daily.where("ahead < 0"))
     factor = "pattern[pmod(ahead, 7)]"
     level = f"sum(pow({decay}D, -ahead) * request_count / {factor}) / {total_weight}D AS level"
     return (

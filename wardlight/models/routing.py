@@ -60,17 +60,30 @@ def train_routing(staged: DataFrame, folder: str) -> None:
     store_table(rules, folder, "routing_rules")
 
 
+def _rule_to_follow() -> Column:
+    """Aggregate: the most reliable matching rule. The rarer the descriptor, the more may apply."""
+    rule = F.expr("struct(reliability AS confidence, agency AS predicted_agency, clue)")
+
+    def best_of(*kinds: str) -> Column:
+        return F.max(F.when(F.col("kind").isin(*kinds), rule))
+
+    times_seen = F.max(F.when(F.col("kind") == "descriptor", F.col("support")))
+    return (
+        F.when(times_seen >= _MIN_SUPPORT, best_of("descriptor", "descriptor_and_location"))
+        .when(times_seen > 0, best_of("descriptor", "word"))
+        .otherwise(F.max(rule))
+    )
+
+
 def suggest_agency(staged: DataFrame, folder: str) -> DataFrame:
     """The requests, inputs tidied, with `predicted_agency`, its `confidence` and its `clue`."""
     rules = load_table(staged.sparkSession, folder, "routing_rules")
     rows = tidied(staged, *INPUT_COLUMNS)
-    best = "max(struct(reliability AS confidence, agency AS predicted_agency, clue))"
-    familiar = f"any(kind = 'descriptor' AND support >= {_MIN_SUPPORT})"
     suggestions = (
         _with_clues(rows.select(*INPUT_COLUMNS).distinct())
         .join(broadcast_if_small(rules, rules.count()), ["kind", "clue"])
         .groupBy(*INPUT_COLUMNS)
-        .agg(F.expr(f"IF({familiar}, {best} FILTER (WHERE kind != 'word'), {best}) AS rule"))
+        .agg(_rule_to_follow().alias("rule"))
     )
     return rows.join(suggestions, list(INPUT_COLUMNS), "left").select(
         *staged.columns, "rule.predicted_agency", "rule.confidence", "rule.clue"
