@@ -14,7 +14,7 @@ from wardlight.analysis import repeats
 from wardlight.operators.asof import with_next_event
 from wardlight.operators.graphs import connected_components, follow_chains
 from wardlight.operators.polygons import with_containing_areas
-from wardlight.operators.proximity import earlier_neighbours, nearest_site
+from wardlight.operators.proximity import earliest_neighbours, linked_huddles, nearest_site
 
 
 def table(spark, rows):
@@ -65,27 +65,27 @@ def test_the_earliest_neighbour_is_exact(spark, crowd):
         for number in range(500)
     ]
     rows = table(spark, ({"kind": "noise", "event": event} for event in events))
-    links = earlier_neighbours(rows, 100, window=10, crowd=crowd)
+    found = earliest_neighbours(rows, 100, window=10, crowd=crowd)
     wanted = {}
     for first, later in combinations(sorted(events, key=lambda e: (e["at"], e["id"])), 2):
         if later["at"] - first["at"] <= 10 and metres(first, later) <= 100:
             wanted.setdefault(later["id"], first["id"])
-    assert dict(links.groupBy("later.id").agg(F.min("event").id).collect()) == wanted
+    assert dict(found.select("later.id", "earliest.id").collect()) == wanted
 
 
 def test_a_crowd_at_one_point_is_never_paired_up(spark):
     crowd = spark.range(5000).selectExpr(
         "'noise' AS kind", "struct(id % 20 AS at, id, 40.7D AS lat, -73.9D AS lon) AS event"
     )
-    assert earlier_neighbours(crowd, 100, window=10).count() < 2 * 5000
+    assert linked_huddles(crowd, 100, window=10).count() < 2 * 5000
 
 
 def test_a_crowd_just_out_of_reach_ends_the_search(spark):
     crowd = [{"at": 0, "id": number, "lat": 40.7, "lon": -73.9} for number in range(30)]
     outsider = {"at": 1, "id": 30, "lat": 40.7009, "lon": -73.9}
     rows = table(spark, ({"kind": "noise", "event": event} for event in [*crowd, outsider]))
-    links = earlier_neighbours(rows, metres(crowd[0], outsider) - 1e-7, window=10)
-    assert links.where("later.id = 30").isEmpty()
+    found = earliest_neighbours(rows, metres(crowd[0], outsider) - 1e-7, window=10)
+    assert found.where("later.id = 30").isEmpty()
 
 
 def test_incidents_follow_chains_through_crowded_places(spark):

@@ -15,7 +15,7 @@ from wardlight.functions.times import (
 )
 from wardlight.operators.asof import with_next_event
 from wardlight.operators.graphs import connected_components
-from wardlight.operators.proximity import earlier_neighbours, huddle_of
+from wardlight.operators.proximity import earliest_neighbours, huddle_of, linked_huddles
 from wardlight.operators.staging import dated, located, tidied
 from wardlight.operators.versions import current_requests
 from wardlight.scratch import materialize
@@ -37,16 +37,12 @@ def _events(raw: DataFrame) -> DataFrame:
 
 def nearby_duplicates(raw: DataFrame, radius_m: float = 100.0, minutes: int = 60) -> DataFrame:
     """The requests that follow one of the same type close by, each with the earliest such one."""
-    links = earlier_neighbours(_events(raw), radius_m, minutes * MICROS_PER_MINUTE)
-    return (
-        links.groupBy("later")
-        .agg(F.min("event").alias("original"))
-        .select(
-            F.col("later.id").alias("unique_key"),
-            F.col("original.id").alias("original_key"),
-            F.expr(f"(later.at - original.at) / {MICROS_PER_SECOND} AS gap_seconds"),
-            distance_m("later", "original").alias("distance_m"),
-        )
+    pairs = earliest_neighbours(_events(raw), radius_m, minutes * MICROS_PER_MINUTE)
+    return pairs.select(
+        F.col("later.id").alias("unique_key"),
+        F.col("earliest.id").alias("original_key"),
+        F.expr(f"(later.at - earliest.at) / {MICROS_PER_SECOND} AS gap_seconds"),
+        distance_m("later", "earliest").alias("distance_m"),
     )
 
 
@@ -58,10 +54,7 @@ def incident_clusters(raw: DataFrame, radius_m: float = 100.0, minutes: int = 60
     """
     window = minutes * MICROS_PER_MINUTE
     events = _events(raw)
-    edges = earlier_neighbours(events, radius_m, window).select(
-        huddle_of("later", radius_m, window).alias("a"),
-        huddle_of("event", radius_m, window).alias("b"),
-    )
+    edges = linked_huddles(events, radius_m, window)
     members = materialize(
         events.withColumn("node", huddle_of("event", radius_m, window))
         .join(connected_components(edges), "node", "left")

@@ -6,7 +6,7 @@ out from a summary, or else becomes a cell of the next, finer pass. Nothing is c
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +30,7 @@ CROWD = 16
 
 _CELL = ["cell_y", "cell_x"]
 _TILE = ["tile_y", "tile_x"]
+_LINK = ["kind", "later", "event"]
 _TILES_PER_SIDE = 4
 
 
@@ -112,14 +113,18 @@ def huddle_of(event: str, radius_m: float, window: int) -> Column:
     return F.struct("kind", slot.alias("slot"), *(axis.alias(name) for name, axis in tile.items()))
 
 
-def earlier_neighbours(
-    events: DataFrame, radius_m: float, window: int, crowd: int = CROWD
+def _earlier_neighbours(
+    events: DataFrame,
+    radius_m: float,
+    window: int,
+    crowd: int,
+    worth_opening: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
-    """Links (`kind`, `later`, `event`) from events to earlier ones of their kind close by.
+    """Links (`kind`, `later`, `event`) from events to some earlier ones of their kind close by.
 
-    `events` has a `kind` and a struct `event` of (at, id, lat, lon), which also orders them. It is
-    read several times, so it should be a stored table. Not every neighbour is listed, but enough
-    are: an event's earliest neighbour, and one from each `huddle_of` in which it has any.
+    A crowded tile is tried by its first event in the time window. If that one is close, it is a
+    hit and stands for the whole tile. Otherwise it is a miss, and `worth_opening(misses, hits)`
+    picks the misses whose tiles could still change the caller's answer.
     """
     grid = _huddle_grid(radius_m)
     # The first cells are wider, so that an event in a quiet area is copied to only a few.
@@ -132,17 +137,15 @@ def earlier_neighbours(
     precedes = F.expr(f"event.at BETWEEN later.at - {window}L AND later.at AND event < later")
     close = distance_m("later", "event") <= radius_m
 
-    links = []
+    compared, hits = [], []
     while True:
         members = members.withColumns(cell_of("event", grid, "tile"))
         sparse, crowded = _split_by_crowding(
             members, cell + _TILE, crowd, extent_of("event").alias("extent")
         )
-        links.append(probes.join(sparse, cell).where(precedes & close))
+        compared.append(probes.join(sparse, cell).where(precedes & close).select(*_LINK))
         if crowded is None:
             break
-        # A crowded tile is tried by its first event in the time window. If that one is close, it
-        # stands for the whole tile; if it is not even earlier, no other is.
         touching = (
             probes.join(crowded, cell)
             .where(least_distance_m("later", "extent") <= radius_m)
@@ -150,16 +153,54 @@ def earlier_neighbours(
         )
         firsts = with_next_event(touching, members.join(crowded, tile, "left_semi"), tile, window)
         earlier = firsts.withColumnRenamed("next_event", "event").where(precedes)
-        tried, figures = materialize_measured(
-            earlier.withColumn("hit", close), "tried", missed=F.expr("count_if(NOT hit)")
+        tried = materialize(earlier.withColumn("hit", close), "tried")
+        hits.append(tried.where("hit").select(*_LINK))
+        unsettled = worth_opening(tried.where("NOT hit"), union_all(hits))
+        probes, left = materialize_measured(
+            _tiles_as_cells(unsettled, "kind", "slot", "later"), "probes"
         )
-        links.append(tried.where("hit"))
-        if not figures["missed"]:
+        if not left["rows"]:
             break
-        probes = _tiles_as_cells(tried.where("NOT hit"), "kind", "slot", "later")
         opened = probes.select(*cell).distinct()
         inside = _tiles_as_cells(members, "kind", "slot", "event").join(opened, cell, "left_semi")
         members = materialize(inside, "events")
         grid *= _TILES_PER_SIDE
 
-    return union_all(part.select("kind", "later", "event") for part in links)
+    return union_all([*compared, *hits])
+
+
+def earliest_neighbours(
+    events: DataFrame, radius_m: float, window: int, crowd: int = CROWD
+) -> DataFrame:
+    """Each event that follows others of its kind close by, as `later`, with the `earliest` one.
+
+    `events` has a `kind` and a struct `event` of (at, id, lat, lon), which also orders them;
+    `window` is in the units of `at`. It is read several times, so it should be a stored table.
+    """
+
+    def before_every_hit(misses: DataFrame, hits: DataFrame) -> DataFrame:
+        known = misses.join(earliest(hits), "later", "left")
+        return known.where("earliest IS NULL OR event < earliest")
+
+    def earliest(links: DataFrame) -> DataFrame:
+        return links.groupBy("later").agg(F.min("event").alias("earliest"))
+
+    return earliest(_earlier_neighbours(events, radius_m, window, crowd, before_every_hit))
+
+
+def linked_huddles(
+    events: DataFrame, radius_m: float, window: int, crowd: int = CROWD
+) -> DataFrame:
+    """Edges (`a`, `b`) between the huddles of neighbouring events, which may repeat.
+
+    `events` is as for `earliest_neighbours`.
+    """
+    ends = {"a": huddle_of("later", radius_m, window), "b": huddle_of("event", radius_m, window)}
+
+    def edges(links: DataFrame) -> DataFrame:
+        return links.withColumns(ends).select(*ends)
+
+    def not_yet_linked(misses: DataFrame, hits: DataFrame) -> DataFrame:
+        return misses.withColumns(ends).join(edges(hits).distinct(), list(ends), "left_anti")
+
+    return edges(_earlier_neighbours(events, radius_m, window, crowd, not_yet_linked))
