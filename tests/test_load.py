@@ -1,12 +1,17 @@
 """Strict, resumable and month-by-month loads. The broken lines are made up for the tests."""
 
 from datetime import date
+from unittest.mock import patch
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.support import raw_table, request, stopping_at_note, values, write_lines
+from wardlight.operators.marts import MARTS
 from wardlight.plans.backfill import Backfill
 from wardlight.plans.load import LoadMode, LoadRefusedError, ResumableLoader, load_extracts
+from wardlight.plans.refresh import refresh_from_files
 from wardlight.sources import ndjson
 
 LEDGER = [
@@ -66,6 +71,20 @@ def test_a_table_that_the_catalog_forgot_is_found_again(spark, warehouse, extrac
     assert values(load.check, "rows_loaded", "total_rows") == [(4, 8)]
 
 
+def test_a_refresh_that_died_while_writing_a_mart_can_be_run_again(warehouse, extracts):
+    def dying(staged):
+        return staged.select(F.raise_error("died on purpose").cast("int").alias("request_count"))
+
+    unbroken = values(refresh_from_files(warehouse, str(extracts)))
+    assert unbroken == [(2, 1, 4, 3, 0, 3, 0.0, None, 8)]
+    with (
+        patch.dict(MARTS, mart_daily_borough=dying),
+        pytest.raises(PySparkException, match="died on purpose"),
+    ):
+        refresh_from_files(warehouse, str(extracts))
+    assert values(refresh_from_files(warehouse, str(extracts))) == unbroken
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, setting):
     write_lines(tmp_path / "long.ndjson", *map(str, range(1, 3001)))
     setting("spark.sql.files.maxPartitionBytes", "1k")

@@ -13,11 +13,12 @@ from wardlight.scratch import scratch_scope
 def check(spark, name, data_dir):
     """Estimates and themes have no SQL. They must run here, and have their own tests elsewhere."""
     query = QUERIES[name]
-    result = query(spark, data_dir)
-    if sql := sql_for(query):
-        assert_matches_sql(result, sql, data_dir)
-    else:
-        result.collect()
+    with scratch_scope(spark):
+        result = query(spark, data_dir)
+        if sql := sql_for(query):
+            assert_matches_sql(result, sql, data_dir)
+        else:
+            result.collect()
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
@@ -26,10 +27,9 @@ def checks(request, session, awkward_dir, empty_dir):
     folders = {"sample": sample_dir("sf0.001"), "awkward": awkward_dir, "empty": empty_dir}
     selected = (item for item in request.session.items if item.module is request.module)
     names = dict.fromkeys(item.callspec.params["name"] for item in selected)
-    with scratch_scope(session):
-        pool = ThreadPoolExecutor(max_workers=5)
-        yield {name: pool.submit(check, session, name, folders[request.param]) for name in names}
-        pool.shutdown(cancel_futures=True)
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {name: pool.submit(check, session, name, folders[request.param]) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)

@@ -1,6 +1,7 @@
 """Properties of the query plans that decide whether a job still works on a large cluster."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import sample_dir, values
 from wardlight import scratch
+from wardlight.concurrency import side_by_side
 from wardlight.operators import ordering, skew
 from wardlight.operators.asof import with_next_event
 from wardlight.operators.extraction import created_in
@@ -91,17 +93,33 @@ def test_hot_groups_are_split_off_whole_and_null_can_be_one(spark):
     assert skew.split_hot(rows, ["key"], hot_rows=40)[1] is None
 
 
-def test_a_hot_key_of_an_as_of_join_is_shared_among_tasks(spark, plan, setting):
+@pytest.fixture
+def skewed_rows(spark, setting):
+    """Rows nearly all of one key, in a session that takes a few kilobytes for a lot."""
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    rows = spark.range(0, 30_000, 1, 6).selectExpr("id", "IF(id % 99 = 0, id, 1) key", "0L since")
+    return spark.range(0, 30_000, 1, 6).selectExpr("id", "IF(id % 99 = 0, id, 1) key", "0L since")
+
+
+def test_a_hot_key_of_an_as_of_join_is_shared_among_tasks(spark, skewed_rows, plan):
     events = spark.range(100).selectExpr("id AS key", "struct(id AS at) AS event")
-    joined = with_next_event(rows, events, ["key"], within=10)
+    joined = with_next_event(skewed_rows, events, ["key"], within=10)
     assert len(joined.collect()) == 30_000
     assert "skew=true" in plan(joined)
 
 
+def test_a_hot_key_is_split_against_a_large_lookup_but_not_an_aggregate(
+    skewed_rows, plan, monkeypatch
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    sizes = skewed_rows.groupBy("key").count()
+    for other, is_split in [(sizes, False), (skew.as_lookup(sizes, "sizes"), True)]:
+        joined = skewed_rows.join(other, "key", "left")
+        assert len(joined.collect()) == 30_000
+        assert ("skew=true" in plan(joined)) == is_split
+
+
 def test_a_deep_page_is_found_without_one_sorted_partition(spark, plan):
     offset = ordering.MAX_HEAP_ROWS + 5
     page = ordering.ordered_page(spark.range(2 * offset), [F.desc("id")], offset, limit=2)
@@ -113,12 +131,16 @@ def test_a_scope_removes_its_own_intermediate_tables_and_no_others(spark):
     def folder_of(table):
         return SharedPath(spark, str(Path(table.inputFiles()[0]).parent))
 
-    outside = folder_of(scratch.materialize(spark.range(3), "outside"))
-    with scratch.scratch_scope(spark):
-        inside = folder_of(scratch.materialize(spark.range(3), "inside"))
+    def store(label):
+        return folder_of(scratch.materialize(spark.range(3), label))
+
+    before = store("before")
+    with scratch.scratch_scope(spark), ThreadPoolExecutor() as unrelated_work:
+        (inside,) = side_by_side(spark, store, ["inside"])
+        elsewhere = unrelated_work.submit(store, "elsewhere").result()
         shared = SharedPath(spark, scratch.shared_folder(spark))
         assert inside.exists() and inside.qualified().startswith(shared.qualified())
-    assert outside.exists() and not inside.exists()
+    assert before.exists() and elsewhere.exists() and not inside.exists()
 
 
 def test_a_cluster_must_name_a_shared_folder():

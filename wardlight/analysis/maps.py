@@ -12,6 +12,7 @@ from wardlight.operators.graphs import connected_components
 from wardlight.operators.measures import request_counts, summed
 from wardlight.operators.polygons import with_containing_areas
 from wardlight.operators.proximity import nearest_site
+from wardlight.operators.skew import as_lookup
 from wardlight.operators.staging import located, tidied
 from wardlight.scratch import materialize
 
@@ -104,6 +105,6 @@ def fill_missing_zip(staged: DataFrame, radius_m: float = 500.0) -> DataFrame:
     targets = materialize(lacking, "lacking").withColumn("target", point_of())
     donors = rows.select(point_of().alias("site"), postal_code("incident_zip").alias("label"))
     nearest = nearest_site(targets, donors.where("label IS NOT NULL"), radius_m)
-    return targets.join(nearest, "target", "left").selectExpr(
+    return targets.join(as_lookup(nearest, "nearest"), "target", "left").selectExpr(
         *_POINT_COLUMNS, "label AS filled_zip", "distance_m"
     )

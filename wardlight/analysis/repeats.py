@@ -16,6 +16,7 @@ from wardlight.functions.times import (
 from wardlight.operators.asof import with_next_event
 from wardlight.operators.graphs import connected_components
 from wardlight.operators.proximity import earliest_neighbours, huddle_of, linked_huddles
+from wardlight.operators.skew import as_lookup
 from wardlight.operators.staging import dated, located, tidied
 from wardlight.operators.versions import current_requests
 from wardlight.scratch import materialize
@@ -54,10 +55,10 @@ def incident_clusters(raw: DataFrame, radius_m: float = 100.0, minutes: int = 60
     """
     window = minutes * MICROS_PER_MINUTE
     events = _events(raw)
-    edges = linked_huddles(events, radius_m, window)
+    components = connected_components(linked_huddles(events, radius_m, window))
     members = materialize(
         events.withColumn("node", huddle_of("event", radius_m, window))
-        .join(connected_components(edges), "node", "left")
+        .join(as_lookup(components, "components"), "node", "left")
         .selectExpr("event.at", "event.id AS unique_key", "coalesce(component, node) AS incident"),
         "members",
     )
@@ -66,7 +67,8 @@ def incident_clusters(raw: DataFrame, radius_m: float = 100.0, minutes: int = 60
         F.count("*").alias("incident_size"),
     )
     # Most requests stand alone, and leaving those out keeps one side of the join small.
-    return members.join(incidents.where("incident_size > 1"), "incident", "left").selectExpr(
+    shared = as_lookup(incidents.where("incident_size > 1"), "incidents")
+    return members.join(shared, "incident", "left").selectExpr(
         "unique_key",
         "coalesce(incident_key, unique_key) AS incident_key",
         "coalesce(incident_size, 1) AS incident_size",

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,9 +17,12 @@ def side_by_side(
 ) -> list[Result]:
     """Run `job` for each item, so that one job's last tasks do not leave the cluster idle.
 
-    The jobs inherit the caller's job group. If some fail, the others still finish and the first
-    failure is raised.
+    The jobs inherit the caller's job group and scratch scope. If some fail, the others still finish
+    and the first failure is raised.
     """
     with ThreadPoolExecutor(max_workers=at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
     return [future.result() for future in futures]

@@ -134,7 +134,7 @@ def train_lateness(staged: DataFrame, folder: str) -> None:
     """Fit the lateness model on the requests with a created and a closed time, and store it.
 
     It holds the expected wait and how often real waits overshoot that by any given factor, so it
-    can judge deadlines of a length never seen in training.
+    can score deadlines of a length never seen in training.
     """
     weighted = _weighted(staged)
     effects = _fit_effects(weighted, _log_minutes_until("closed_datetime"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardlight.functions.text import is_filled
 from wardlight.models.storage import load_table, store_table
 from wardlight.operators.counting import count_by, sum_counts
-from wardlight.operators.skew import broadcast_if_small
+from wardlight.operators.skew import as_lookup, broadcast_if_small
 from wardlight.operators.staging import tidied
 
 INPUT_COLUMNS = ("descriptor", "location_type", "open_data_channel_type", "borough")
@@ -85,6 +85,6 @@ def suggest_agency(staged: DataFrame, folder: str) -> DataFrame:
         .groupBy(*INPUT_COLUMNS)
         .agg(_rule_to_follow().alias("rule"))
     )
-    return rows.join(suggestions, list(INPUT_COLUMNS), "left").select(
+    return rows.join(as_lookup(suggestions, "suggestions"), list(INPUT_COLUMNS), "left").select(
         *staged.columns, "rule.predicted_agency", "rule.confidence", "rule.clue"
     )

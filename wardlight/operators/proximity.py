@@ -22,7 +22,7 @@ from wardlight.functions.geo import (
 from wardlight.functions.numbers import floor_div
 from wardlight.operators.asof import with_next_event
 from wardlight.operators.counting import union_all
-from wardlight.operators.skew import broadcast_if_small
+from wardlight.operators.skew import as_lookup, broadcast_if_small
 from wardlight.scratch import materialize, materialize_measured
 
 # A tile with more members than this is crowded. The value affects speed, never results.
@@ -201,6 +201,7 @@ def linked_huddles(
         return links.withColumns(ends).select(*ends)
 
     def not_yet_linked(misses: DataFrame, hits: DataFrame) -> DataFrame:
-        return misses.withColumns(ends).join(edges(hits).distinct(), list(ends), "left_anti")
+        linked = as_lookup(edges(hits).distinct(), "linked")
+        return misses.withColumns(ends).join(linked, list(ends), "left_anti")
 
     return edges(_earlier_neighbours(events, radius_m, window, crowd, not_yet_linked))

@@ -17,6 +17,17 @@ def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= MAX_BROADCAST_ROWS else df
 
 
+def as_lookup(df: DataFrame, label: str) -> DataFrame:
+    """`df` made fit to be joined to rows of which one key may hold a large share.
+
+    It is stored, and broadcast if it turns out small. If not, both sides of the join now come
+    straight from a shuffle. Adaptive execution splits a hot key only then, and not when one side
+    is still partitioned by the aggregation that made it.
+    """
+    stored, figures = materialize_measured(df, label)
+    return broadcast_if_small(stored, figures["rows"])
+
+
 def split_hot(
     df: DataFrame, keys: Sequence[str], hot_rows: int = HOT_ROWS
 ) -> tuple[DataFrame, DataFrame | None]:

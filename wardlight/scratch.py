@@ -9,6 +9,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,7 +20,7 @@ from wardlight.sources.files import SharedPath
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _lock = threading.Lock()
-_scopes: list[list[str]] = []
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,9 +39,8 @@ def shared_folder(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used before."""
     folder = f"{shared_folder(spark)}/wardlight-{label}-{uuid.uuid4().hex}"
-    with _lock:
-        if _scopes:
-            _scopes[-1].append(folder)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
     return folder
 
 
@@ -48,11 +48,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """On leaving the block, remove the intermediate tables made inside it, and nothing else."""
     made: list[str] = []
-    _scopes.append(made)
+    token = _made_in_scope.set(made)
     try:
         yield
     finally:
-        _scopes.pop()
+        _made_in_scope.reset(token)
         for folder in made:
             own = SharedPath(spark, folder)
             own.file_system.delete(own.hadoop_path, True)
