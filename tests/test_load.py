@@ -88,7 +88,7 @@ def test_a_refresh_that_died_while_writing_a_mart_can_be_run_again(warehouse, ex
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, setting):
     write_lines(tmp_path / "long.ndjson", *map(str, range(1, 3001)))
     setting("spark.sql.files.maxPartitionBytes", "1k")
-    lines = ndjson.read_numbered_lines(spark, str(tmp_path), ["long.ndjson"])
+    lines = ndjson.number_lines(ndjson.read_lines(spark, str(tmp_path)))
     assert lines.where("line = string(line_no)").count() == 3000
 
 

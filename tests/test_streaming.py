@@ -7,13 +7,22 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support import assert_matches_sql, raw_arrow, request, stamp, stopping_at_note, values
+from tests.support import (
+    assert_matches_sql,
+    raw_arrow,
+    request,
+    stamp,
+    stopping_at_note,
+    values,
+    write_lines,
+)
 from wardlight.queries import ingest, live
 from wardlight.queries.duckdb_sql import sql_for
+from wardlight.sources.ndjson import arriving_lines
 from wardlight.sources.tables import SCHEMAS, table_path
 from wardlight.streaming.bursts import LocationBursts
 from wardlight.streaming.job import arriving_files
-from wardlight.streaming.loading import LoadAndStage
+from wardlight.streaming.loading import LoadAndStage, StageExtracts
 from wardlight.streaming.requests import ClosureNotices, NewestVersions, OverdueRequests
 from wardlight.streaming.volumes import DailyBorough, HourlyVolume, SurgeAlerts
 
@@ -84,6 +93,20 @@ def test_bad_lines_go_to_the_quarantine(spark, awkward_dir, tmp_path):
     assert_matches_sql(set_aside, sql_for(ingest.load_strict_check), awkward_dir)
 
 
+def test_extracts_are_staged_as_they_land(spark, tmp_path):
+    landing = tmp_path / "landing"
+    job = StageExtracts(spark, str(tmp_path / "job"))
+    # The broken line is made up for the test.
+    write_lines(landing / "a.ndjson", request("1"), "", "{", request("2"))
+    job.catch_up(arriving_lines(spark, str(landing)))
+    write_lines(landing / "b.ndjson" / "part-0", request("3"))
+    staged = job.catch_up(arriving_lines(spark, str(landing)))
+
+    assert values(staged, "unique_key") == [("1",), ("2",), ("3",)]
+    set_aside = values(job.quarantine(), "file_name", "line_no", "reason")
+    assert set_aside == [("a.ndjson", 3, "malformed")]
+
+
 def test_later_rows_withdraw_an_alert_across_the_end_of_a_month(spark, tmp_path, inbox):
     job = SurgeAlerts(spark, str(tmp_path / "job"))
     surge = [request(created_date="2025-01-31T23:30:00")] * 5

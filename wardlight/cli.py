@@ -24,9 +24,11 @@ from wardlight.schema import RAW_SCHEMA
 from wardlight.scratch import scratch_scope
 from wardlight.session import build_session
 from wardlight.sources.files import SharedPath, escape_glob
+from wardlight.sources.ndjson import arriving_lines
 from wardlight.sources.warehouse import Warehouse
 from wardlight.streaming.bursts import LocationBursts
 from wardlight.streaming.job import arriving_files
+from wardlight.streaming.loading import StageExtracts
 from wardlight.streaming.requests import NewestVersions, OverdueRequests
 from wardlight.streaming.volumes import DailyBorough, HourlyVolume, SurgeAlerts
 
@@ -36,14 +38,15 @@ TOKEN_VARIABLE = "WARDLIGHT_API_TOKEN"
 # Exit statuses. An unexpected error ends with 1, as in any Python program.
 REFUSED, CHECKS_FAILED = 2, 3
 
-# The streaming jobs that follow a single folder of raw rows.
+# The streaming jobs that follow a single folder, and how each reads it.
 _STREAMS = {
-    "daily_borough": DailyBorough,
-    "hourly_volume": HourlyVolume,
-    "surge_alerts": SurgeAlerts,
-    "location_bursts": LocationBursts,
-    "current_requests": NewestVersions,
-    "overdue_requests": OverdueRequests,
+    "stage_extracts": (StageExtracts, arriving_lines),
+    "daily_borough": (DailyBorough, arriving_files),
+    "hourly_volume": (HourlyVolume, arriving_files),
+    "surge_alerts": (SurgeAlerts, arriving_files),
+    "location_bursts": (LocationBursts, arriving_files),
+    "current_requests": (NewestVersions, arriving_files),
+    "overdue_requests": (OverdueRequests, arriving_files),
 }
 _SHOWN_ROWS = 50
 
@@ -142,9 +145,10 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Keep a table current from the Parquet files that arrive in a folder."""
-    job = _STREAMS[args.name](spark, args.folder)
-    job.start(arriving_files(spark, args.source), args.every).awaitTermination()
+    """Keep a table current from the files that arrive in a folder."""
+    job_type, arrivals = _STREAMS[args.name]
+    job = job_type(spark, args.folder)
+    job.start(arrivals(spark, args.source), args.every).awaitTermination()
     _deliver(job.read())
 
 
@@ -235,8 +239,9 @@ def _parser() -> ArgumentParser:
 
     add("merge", _merge, _source_option, _folder_option)
 
-    stream = add("stream", _stream, _source_option, _folder_option)
+    stream = add("stream", _stream, _folder_option)
     stream.add_argument("name", choices=_STREAMS)
+    stream.add_argument("--source", required=True, help="raw Parquet; NDJSON for stage_extracts")
     stream.add_argument("--every", help="such as '1 minute'; by default, stop once caught up")
 
     query = add("query", _query, _out_option)

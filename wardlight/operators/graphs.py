@@ -5,6 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.operators.skew import broadcast_if_small
 from wardlight.scratch import materialize, materialize_measured
 
 
@@ -55,11 +56,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges = materialize(_undirected(edges), "edges")
     for seed in count():
-        leaders = _leaders(edges, seed)
+        leaders, nodes = materialize_measured(_leaders(edges, seed), "leaders")
         merges.append(leaders)
+        lookup = broadcast_if_small(leaders, nodes["rows"])
         contracted = (
-            edges.join(leaders.selectExpr("node AS a", "leader AS leader_a"), "a")
-            .join(leaders.selectExpr("node AS b", "leader AS leader_b"), "b")
+            edges.join(lookup.selectExpr("node AS a", "leader AS leader_a"), "a")
+            .join(lookup.selectExpr("node AS b", "leader AS leader_b"), "b")
             .selectExpr("leader_a AS a", "leader_b AS b")
         )
         edges, figures = materialize_measured(_undirected(contracted), "edges")

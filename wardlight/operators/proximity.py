@@ -1,8 +1,9 @@
 """Exact searches for what lies nearby, whose work per row stays bounded in crowded places.
 
-Both searches look into the grid cells around a point, each divided into tiles. The members of a
-sparse tile are compared one by one. A crowded tile is never paired up: it is answered or ruled
-out from a summary, or else becomes a cell of the next, finer pass. Nothing is capped or sampled.
+What is searched for are *members* of grid cells, and each cell is divided into *tiles*. A *probe*
+is a row that looks into one cell near its point. The members of a sparse tile are compared one by
+one. A crowded tile is never paired up: it is answered or ruled out from a summary, or else becomes
+a cell of the next, finer pass. Nothing is capped or sampled.
 """
 
 import math
@@ -57,6 +58,12 @@ def _tiles_as_cells(rows: DataFrame, *keep: str) -> DataFrame:
     return rows.selectExpr(*keep, "tile_y AS cell_y", "tile_x AS cell_x")
 
 
+def _members_probed(members: DataFrame, probes: DataFrame, cell: list[str]) -> DataFrame:
+    """The members of the cells that the next pass will look into."""
+    opened = as_lookup(probes.select(*cell).distinct(), "opened")
+    return materialize(members.join(opened, cell, "left_semi"), "members")
+
+
 def nearest_site(
     targets: DataFrame, sites: DataFrame, radius_m: float, crowd: int = CROWD
 ) -> DataFrame:
@@ -93,9 +100,7 @@ def nearest_site(
         probes, left = materialize_measured(_tiles_as_cells(promising, "target", "reach"), "probes")
         if not left["rows"]:
             break
-        opened = probes.select(*_CELL).distinct()
-        inside = _tiles_as_cells(members, "site", "label").join(opened, _CELL, "left_semi")
-        members = materialize(inside, "sites")
+        members = _members_probed(_tiles_as_cells(members, "site", "label"), probes, _CELL)
 
     best = F.min(F.struct("distance_m", "label")).alias("best")
     return union_all(matches).groupBy("target").agg(best).select("target", "best.*")
@@ -161,9 +166,7 @@ def _earlier_neighbours(
         )
         if not left["rows"]:
             break
-        opened = probes.select(*cell).distinct()
-        inside = _tiles_as_cells(members, "kind", "slot", "event").join(opened, cell, "left_semi")
-        members = materialize(inside, "events")
+        members = _members_probed(_tiles_as_cells(members, "kind", "slot", "event"), probes, cell)
         grid *= _TILES_PER_SIDE
 
     return union_all([*compared, *hits])

@@ -160,6 +160,6 @@ class ResumableLoader:
         ]
         batches = (new[at : at + files_per_batch] for at in range(0, len(new), files_per_batch))
         return sum(
-            self.load_lines(ndjson.read_numbered_lines(self.spark, folder, entries))
+            self.load_lines(ndjson.number_lines(ndjson.read_lines(self.spark, folder, entries)))
             for entries in batches
         )

@@ -1,7 +1,9 @@
 WITH
 areas AS (
-    SELECT *, (5 * (row_number() OVER (PARTITION BY area_type ORDER BY median_income, area_code) - 1)
-        // count(*) OVER (PARTITION BY area_type) + 1)::INT AS quintile
+    SELECT
+        *,
+        (5 * (row_number() OVER (PARTITION BY area_type ORDER BY median_income, area_code) - 1)
+            // count(*) OVER (PARTITION BY area_type) + 1)::INT AS quintile
     FROM latest_profiles
     WHERE population > 0 AND median_income IS NOT NULL
         AND area_type IN ('community_board', 'council_district', 'incident_zip')

@@ -1,5 +1,7 @@
 WITH
-fields AS (SELECT origin, unique_key, ingested_at, [{source_columns}] AS cells FROM newest_by_origin),
+fields AS (
+    SELECT origin, unique_key, ingested_at, [{source_columns}] AS cells FROM newest_by_origin
+),
 pairs AS (
     SELECT unnest(range(1, 22)) AS place, unnest(a.cells) AS before, unnest(b.cells) AS after
     FROM fields a JOIN fields b USING (unique_key)

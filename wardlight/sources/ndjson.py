@@ -20,6 +20,7 @@ EXTRACT_SUFFIX = ".ndjson"
 
 # `unpack_lines` leaves names in the prefixed, escaped form that Spark gives partition folders.
 _UNPACKED = "file_name="
+_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 
 def as_line(columns: Sequence[str] = RAW_COLUMNS) -> Column:
@@ -57,16 +58,9 @@ def _percent_decoded(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def _read_text(spark: SparkSession, path: str, names: Sequence[str] | None) -> DataFrame:
-    location = SharedPath(spark, path)
-    if not location.exists():
-        raise FileNotFoundError(f"no extracts at {path}")
-    is_one_extract = path.rstrip("/").endswith(EXTRACT_SUFFIX) or not location.is_folder()
-    above = location.depth() - is_one_extract
-    paths = [path] if names is None else [f"{path.rstrip('/')}/{name}" for name in names]
-    text = spark.read.text(list(map(escape_glob, paths)), lineSep="\n", recursiveFileLookup=True)
-
-    entry_pattern = rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{above}}}/([^/]++)"
+def _with_origin(text: DataFrame, depth: int) -> DataFrame:
+    """Each `line` with its extract, which lies in a folder `depth` deep, its part and its split."""
+    entry_pattern = rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{depth}}}/([^/]++)"
     entry = _percent_decoded(F.regexp_extract("_metadata.file_path", entry_pattern, 1))
     named = text.select(
         entry.alias("entry"),
@@ -79,22 +73,33 @@ def _read_text(spark: SparkSession, path: str, names: Sequence[str] | None) -> D
     return named.select(name.alias("file_name"), "part", "split", "line")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of one extract, or of every extract in a folder.
+def read_lines(spark: SparkSession, path: str, names: Sequence[str] | None = None) -> DataFrame:
+    """The lines of one extract, or of a folder's extracts: all of them, or those in `names`.
 
     A folder is one extract if its name ends in `.ndjson`.
     """
-    return _read_text(spark, path, None).select("file_name", "line")
+    location = SharedPath(spark, path)
+    if not location.exists():
+        raise FileNotFoundError(f"no extracts at {path}")
+    is_one_extract = path.rstrip("/").endswith(EXTRACT_SUFFIX) or not location.is_folder()
+    paths = [path] if names is None else [f"{path.rstrip('/')}/{name}" for name in names]
+    text = spark.read.text(list(map(escape_glob, paths)), **_TEXT_OPTIONS)
+    return _with_origin(text, location.depth() - is_one_extract)
+
+
+def arriving_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the extracts that appear in a folder, as a stream."""
+    text = spark.readStream.text(escape_glob(folder), **_TEXT_OPTIONS)
+    return _with_origin(text, SharedPath(spark, folder).depth())
 
 
-def read_numbered_lines(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
-    """The lines of the named extracts of a folder, each with its `line_no` from 1.
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Lines just as they were read, each with its `line_no` from 1 within its extract.
 
     Lines are numbered within the split that a task read, then shifted by the sizes of the splits
     before it, so no file has to pass through one task.
     """
-    text = _read_text(spark, folder, names).withColumn("seen", F.monotonically_increasing_id())
-    stored = materialize(text, "lines")
+    stored = materialize(lines.withColumn("seen", F.monotonically_increasing_id()), "lines")
     split = ["file_name", "part", "split"]
     sizes = stored.groupBy(*split).agg(F.count("*").alias("size"), F.max("seen").alias("last_seen"))
     last_line = F.sum("size").over(Window.partitionBy("file_name").orderBy("part", "split"))

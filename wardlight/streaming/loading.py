@@ -1,9 +1,11 @@
 """Loading and typing NDJSON lines as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlight.operators.staging import stage_requests
-from wardlight.sources.ndjson import bad_lines, parse_lines
+from wardlight.scratch import scratch_scope
+from wardlight.sources.ndjson import bad_lines, number_lines, parse_lines
 from wardlight.sources.stores import AppendedTable
 from wardlight.streaming.job import StreamJob
 
@@ -38,3 +40,12 @@ class LoadAndStage(StreamJob):
     def quarantine(self) -> DataFrame:
         """The bad lines, each with its file, line number and reason."""
         return self._quarantine.read()
+
+
+class StageExtracts(LoadAndStage):
+    """`LoadAndStage` for NDJSON files that land in a folder. Feed it `ndjson.arriving_lines`."""
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        with scratch_scope(self.spark):
+            line_id = F.xxhash64("file_name", "line_no").alias("line_id")
+            super().apply(number_lines(rows).select(line_id, "*"), batch)
