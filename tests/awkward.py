@@ -14,7 +14,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tests.support import raw_arrow, request
+from tests.support import raw_arrow, request, stamp
 from wardlight.schema import SOURCE_COLUMNS
 from wardlight.sources.tables import table_path
 
@@ -127,6 +127,20 @@ def raw_rows(count: int, seed: int) -> list[dict[str, str | None]]:
     return rows
 
 
+def _extreme_rows(fetched: str) -> list[dict[str, str | None]]:
+    """Rows at the very ends of the calendar and of the number line, and with outsize text."""
+    dawn, dusk = "0001-01-01T00:00:00", "9999-12-31T23:59:59.999999"
+    extremes = [
+        {"created_date": dawn, "closed_date": dusk, "due_date": dawn},
+        {"created_date": dawn, "due_date": dawn},
+        {"created_date": dusk, "closed_date": dusk, "due_date": dusk},
+        {"created_date": "1582-10-10T12:00:00", "closed_date": "1970-01-01T00:00:00"},
+        {"latitude": "1e999", "longitude": "-0.0"},
+        {"complaint_type": "long " * 20_000, "agency": "\x00", "borough": "a/b=c%"},
+    ]
+    return [request(f"x{n}", ingested_at=fetched, **row) for n, row in enumerate(extremes)]
+
+
 def _extract_lines(rng: random.Random) -> pa.Table:
     rows = iter(raw_rows(200, rng.randrange(1000)))
     lines = []
@@ -232,8 +246,8 @@ def tables(seed: int = 1) -> dict[str, pa.Table]:
     """Every input table, by name."""
     rng = random.Random(seed)
     return {
-        "service_requests": raw_arrow(raw_rows(1200, seed)),
-        "request_updates": raw_arrow(raw_rows(500, -seed - 1000)),
+        "service_requests": raw_arrow(raw_rows(1200, seed) + _extreme_rows(stamp(1))),
+        "request_updates": raw_arrow(raw_rows(500, seed + 1000) + _extreme_rows(stamp(2))),
         "extract_lines": _extract_lines(rng),
         "api_responses": _api_responses(rng),
         "area_profiles": _area_profiles(rng),

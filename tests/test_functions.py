@@ -1,4 +1,4 @@
-"""The scalar rules, against plain Python on thousands of slightly damaged values."""
+"""The scalar rules, against plain Python on thousands of damaged values made up for the tests."""
 
 import math
 import random

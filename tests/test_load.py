@@ -85,6 +85,17 @@ def test_a_refresh_that_died_while_writing_a_mart_can_be_run_again(warehouse, ex
     assert values(refresh_from_files(warehouse, str(extracts))) == unbroken
 
 
+def test_unpacked_lines_get_the_same_verdicts_as_their_table(spark, tmp_path):
+    texts = ['{"city":\n"A"}', '{"city": "A\nB"}', "{}\n{}", "\ufeff{}", ""]
+    lines = spark.createDataFrame(
+        [(f"_{number}/.ndjson", text) for number, text in enumerate(texts)],
+        "file_name STRING, line STRING",
+    )
+    ndjson.unpack_lines(lines, str(tmp_path / "unpacked"))
+    from_files = ndjson.judge_files(ndjson.read_lines(spark, str(tmp_path / "unpacked")))
+    assert values(from_files) == values(ndjson.judge_files(lines))
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, setting):
     write_lines(tmp_path / "long.ndjson", *map(str, range(1, 3001)))
     setting("spark.sql.files.maxPartitionBytes", "1k")

@@ -144,11 +144,10 @@ class IncrementalDailyBorough:
         batch = self.requests.table.last_batch()
         if batch <= self.mart.last_batch():
             return
+        # Days travel as text, since placeholders such as the year 1 do not survive as dates.
+        day = F.col("created_date").cast("string")
         days, figures = materialize_measured(
-            self.requests.changed_days(),
-            "days",
-            first=F.min("created_date"),
-            last=F.max("created_date"),
+            self.requests.changed_days(), "days", first=F.min(day), last=F.max(day)
         )
         changed = broadcast_if_small(days, figures["rows"])
         requests = (

@@ -45,7 +45,11 @@ def scan_extract(spark: SparkSession, path: str) -> DataFrame:
 
 def unpack_lines(lines: DataFrame, folder: str) -> None:
     """Write a table of lines out as one extract per `file_name`, in a folder that is new."""
-    by_file = lines.select("file_name", "line").hint("rebalance", "file_name")
+    # A reader would split a line at a line feed and drop a leading byte order mark. To JSON, a
+    # carriage return is the same as a line feed and a leading space is nothing.
+    line = F.replace("line", F.lit("\n"), F.lit("\r"))
+    intact = F.when(line.startswith("\ufeff"), F.concat(F.lit(" "), line)).otherwise(line)
+    by_file = lines.select("file_name", intact.alias("line")).hint("rebalance", "file_name")
     by_file.write.partitionBy("file_name").text(folder)
 
 

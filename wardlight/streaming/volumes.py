@@ -1,12 +1,11 @@
 """Live counts: the daily borough mart, hourly volume and surge alerts."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlight.functions.times import add_months, hour_bucket, month_bucket
+from wardlight.functions.times import hour_bucket, month_bucket
 from wardlight.operators.counting import count_by, sum_counts
 from wardlight.operators.marts import by_day
 from wardlight.operators.measures import (
@@ -138,9 +137,11 @@ class SurgeAlerts(StreamJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         counts = self._hold(_per_hour(rows, ["borough", "complaint_type"]))
         self._counts.merge(counts, _added, batch)
-        months = self._alerts.parts_of(self._in_windows(counts))
+        starts = self._in_windows(counts).select("window_start")
+        months = self._alerts.parts_of(starts)
         # A window that starts late in a month ends in the next.
-        following = {str(add_months(date.fromisoformat(month), 1)) for month in months}
+        next_month = F.add_months(month_bucket("window_start"), 1)
+        following = self._counts.parts_of(starts.select(next_month.alias("created_hour")))
         surges = self._surges(self._counts.read(months | following))
         in_months = surges.where(month_bucket("window_start").cast("string").isin(list(months)))
         self._alerts.replace(months, in_months, batch)
