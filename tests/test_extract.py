@@ -3,8 +3,12 @@
 import json
 import sys
 from datetime import UTC, date, datetime
+from io import BytesIO
 from pathlib import Path
+from unittest.mock import patch
+from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
+from urllib.response import addinfourl
 
 import pytest
 from pyspark import cloudpickle
@@ -13,6 +17,7 @@ from pyspark.errors import PySparkException
 from tests.support import raw_table, request, values
 from wardlight.operators.extraction import DateRange, page_bounds
 from wardlight.plans.extract import extract_from_api, extract_logged_runs, extract_window
+from wardlight.sources import api
 from wardlight.sources.api import ApiError, PageReader, RequestApi
 from wardlight.sources.ndjson import scan_extract, write_extract
 from wardlight.sources.tables import SCHEMAS
@@ -122,9 +127,15 @@ def test_other_failures_end_the_run(answers, message):
     assert len(reader.calls) == len(answers)
 
 
-def test_a_token_travels_in_a_header():
+def test_a_call_carries_the_token_and_reports_every_kind_of_failure():
+    page = addinfourl(BytesIO(b"[]"), {}, ENDPOINT, 200)
+    refusal = HTTPError(ENDPOINT, 429, "Too Many Requests", {}, BytesIO(b"slow down"))
     # The token is made up for the test.
-    assert Scripted(token="not-a-secret").headers["X-App-Token"] == "not-a-secret"
+    reader = Scripted(token="not-a-secret")
+    with patch.object(api, "urlopen", side_effect=[page, refusal, TimeoutError("late")]) as opener:
+        answers = [PageReader.send(reader, ENDPOINT) for _ in range(3)]
+    assert answers == [(200, b"[]"), (429, b"slow down"), (None, b"late")]
+    assert opener.call_args.args[0].get_header("X-app-token") == "not-a-secret"
     assert "X-App-Token" not in Scripted().headers
 
 

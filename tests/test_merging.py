@@ -57,6 +57,15 @@ def test_an_appended_batch_counts_once_it_is_whole(spark, tmp_path):
     assert values(table.read()) == [(0,), (1,)]
 
 
+def test_batch_numbers_that_start_over_are_refused(spark, tmp_path):
+    table = AppendedTable(spark, str(tmp_path), "id BIGINT")
+    for batch in (0, 1):
+        table.append(spark.range(batch, batch + 1), batch)
+    with pytest.raises(ValueError, match="checkpoint lost"):
+        table.append(spark.range(9), batch=0)
+    assert values(table.read()) == [(0,), (1,)]
+
+
 def test_a_merge_inserts_updates_and_ignores_stale_rows(spark, tmp_path):
     current = CurrentRequests(spark, str(tmp_path))
     keys = ["copied", "newer", "stale", "tied", "left"]

@@ -85,6 +85,20 @@ def test_pieces_and_a_stop_change_no_result(
     assert_matches_sql(result, sql_for(query), awkward_dir)
 
 
+def test_a_running_job_picks_up_new_files_and_keeps_its_state_on_disk(spark, tmp_path, inbox):
+    job = HourlyVolume(spark, str(tmp_path / "job"))
+    running = job.start(inbox.send(request("1")), every="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        inbox.send(request("1", created_date="2025-01-01T10:00:00"), request("2"))
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert values(job.read()) == [(datetime(2025, 1, 1, 10), 2)]
+    assert "RocksDBStateStoreProvider" in (tmp_path / "job/checkpoint/offsets/0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_bad_lines_go_to_the_quarantine(spark, awkward_dir, tmp_path):
     job = LoadAndStage(spark, str(tmp_path))
     lines = table_path(awkward_dir, "extract_lines")

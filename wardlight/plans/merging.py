@@ -67,9 +67,8 @@ class CurrentRequests:
 
         A batch whose number is already stored is skipped; without a number, the next is taken.
         """
-        last = self.table.last_batch()
-        batch = last + 1 if batch is None else batch
-        if batch > last:
+        batch = self.table.last_batch() + 1 if batch is None else batch
+        if not self.table.has_batch(batch):
             self._unkeyed.append(unkeyed(raw), batch)
             self.table.merge(keyed(raw), partial(self._merged, batch=batch), batch)
 

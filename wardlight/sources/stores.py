@@ -32,6 +32,13 @@ class _BatchedTable:
         name = self._markers.last_name("*.json")
         return int(name.removesuffix(".json")) if name else NO_BATCH
 
+    def has_batch(self, batch: int) -> bool:
+        """Whether the batch is already stored. Only the last one may rightly come again."""
+        last = self.last_batch()
+        if batch < last:
+            raise ValueError(f"batch {batch} came after batch {last}; was a checkpoint lost?")
+        return batch == last
+
     def _no_rows(self) -> DataFrame:
         return self.spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{self.schema}>>)) LIMIT 0")
 
@@ -44,9 +51,10 @@ class AppendedTable(_BatchedTable):
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store the rows as the given batch, in place of any earlier attempt, and scan them."""
+        is_new = not self.has_batch(batch)
         path = f"{self._data}/batch={batch}"
         rows.write.mode("overwrite").parquet(path)
-        if batch > self.last_batch():
+        if is_new:
             self._marker(batch).create_note("{}")
         return self.spark.read.schema(self.schema).parquet(escape_glob(path))
 
@@ -74,23 +82,24 @@ class PartitionedTable(_BatchedTable):
         super().__init__(spark, folder, schema)
         self._partition = partition.cast("string").alias("part")
 
-    def _noted(self, batch: int) -> dict:
-        if batch == NO_BATCH:
+    def _last_note(self) -> dict:
+        last = self.last_batch()
+        if last == NO_BATCH:
             return {"slots": {}, "changed": []}
-        return json.loads(self._marker(batch).read_note())
+        return json.loads(self._marker(last).read_note())
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions."""
         folders = [
             escape_glob(f"{self._data}/part={part}/slot={slot}")
-            for part, slot in self._noted(self.last_batch())["slots"].items()
+            for part, slot in self._last_note()["slots"].items()
             if parts is None or part in parts
         ]
         return self.spark.read.schema(self.schema).parquet(*folders) if folders else self._no_rows()
 
     def changed_parts(self) -> set[str]:
         """The partitions that the last batch rewrote, from which dependent tables can catch up."""
-        return set(self._noted(self.last_batch())["changed"])
+        return set(self._last_note()["changed"])
 
     def parts_of(self, rows: DataFrame) -> set[str]:
         """The partitions that the rows belong in."""
@@ -101,10 +110,9 @@ class PartitionedTable(_BatchedTable):
 
         Rows may also open new partitions, but may not fall into stored ones outside `parts`.
         """
-        last = self.last_batch()
-        if batch <= last:
+        if self.has_batch(batch):
             return
-        slots = self._noted(last)["slots"]
+        slots = self._last_note()["slots"]
         in_first_slot = {part for part, slot in slots.items() if slot == 0}
         placed, figures = measured(
             rows.select("*", self._partition)
