@@ -132,14 +132,14 @@ def test_a_stopped_backfill_redoes_only_unfinished_months(spark, tmp_path):
     january, february, march = (date(2025, month, 1) for month in (1, 2, 3))
     times = ["2025-01-31T23:59:59", "2025-02-01T00:00:00", "2025-02-01T09:00:00", "2025-02-30"]
     source = raw_table(spark, [request(created_date=time) for time in times])
-    backfill = Backfill(spark, str(tmp_path))
+    backfill = Backfill(spark, str(tmp_path), months_at_once=1)
     with stopping_at_note(2):
-        backfill.run(source, january, march, months_at_once=1)
+        backfill.run(source, january, march)
 
     assert backfill.run(source, january, march) == [february, march]
     assert backfill.run(source, january, march) == []
     summary = [(january, 1, 1, 1, 1), (february, 2, 1, 1, 2), (march, 0, 0, 0, 0)]
     assert values(backfill.summary(january, march)) == summary
 
-    backfill.refresh_month(raw_table(spark, []), january)
+    backfill.refresh(raw_table(spark, []), [january])
     assert values(backfill.summary(january, march)) == [(january, 0, 0, 0, 0), *summary[1:]]

@@ -29,15 +29,19 @@ def select_source_columns(source: DataFrame) -> DataFrame:
     return source.select(*SOURCE_COLUMNS)
 
 
-def created_in(source: DataFrame, dates: DateRange) -> DataFrame:
-    """The rows with a valid creation time in the range.
+def text_in(dates: DateRange) -> Column:
+    """Whether `created_date`, if it is a valid time, lies in the range.
 
     Valid times sort as text just as they do as times. Comparing the text lets Parquet skip row
     groups, which a filter on the parsed value could not.
     """
     text = F.col("created_date")
-    in_range = (text >= dates.start.isoformat()) & (text < dates.end.isoformat())
-    return source.where(in_range & parse_datetime("created_date").isNotNull())
+    return (text >= dates.start.isoformat()) & (text < dates.end.isoformat())
+
+
+def created_in(source: DataFrame, dates: DateRange) -> DataFrame:
+    """The rows with a valid creation time in the range."""
+    return source.where(text_in(dates) & parse_datetime("created_date").isNotNull())
 
 
 def first_days_holding(source: DataFrame, dates: DateRange, rows: int) -> DateRange:

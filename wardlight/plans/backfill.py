@@ -1,6 +1,7 @@
 """Refreshing a long period month by month, from extract to raw table to geography mart."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from wardlight.functions.times import add_months, month_starts
 from wardlight.operators.extraction import DateRange
 from wardlight.operators.marts import daily_geography
 from wardlight.operators.staging import stage_requests
-from wardlight.plans.extract import extract_window
+from wardlight.plans.extract import Extract, extract_windows
 from wardlight.scratch import measured
 from wardlight.sources.files import SharedPath, escape_glob
 from wardlight.sources.ndjson import scan_extract
@@ -22,13 +23,15 @@ log = logging.getLogger(__name__)
 class Backfill:
     """A raw table and a geography mart under `folder`, both partitioned by `month_start`.
 
-    Each month writes only its own extract and partitions, and is recorded as done once its counts
-    agree. So months can run side by side, and a restart redoes just the unfinished ones.
+    One scan of the source writes an extract per month. Each month then replaces only its own
+    partitions, and is recorded as done once its counts agree. So months can run side by side, and
+    a restart redoes just the unfinished ones.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, months_at_once: int = 6) -> None:
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.months_at_once = months_at_once
 
     def _record(self, month: date) -> SharedPath:
         return SharedPath(self.spark, f"{self.folder}/done/{month}")
@@ -38,26 +41,27 @@ class Backfill:
         return self._record(month).exists()
 
     def run(
-        self,
-        source: DataFrame,
-        first: date,
-        last: date,
-        at: datetime | None = None,
-        months_at_once: int = 6,
+        self, source: DataFrame, first: date, last: date, at: datetime | None = None
     ) -> list[date]:
         """Refresh the unfinished months from `first` to `last`, and return which they were."""
         pending = [month for month in month_starts(first, last) if not self.is_done(month)]
+        if pending:
+            self.refresh(source, pending, at)
+        return pending
+
+    def refresh(
+        self, source: DataFrame, months: Sequence[date], at: datetime | None = None
+    ) -> None:
+        """Replace months, given by their first days, whether or not they were done before."""
+        if len(set(months)) < len(months) or any(month.day != 1 for month in months):
+            raise ValueError("each month must be given once, by its first day")
+        windows = [DateRange(month, add_months(month, 1)) for month in months]
+        extracts = extract_windows(source, windows, f"{self.folder}/extracts", at)
         side_by_side(
-            self.spark, lambda month: self.refresh_month(source, month, at), pending, months_at_once
+            self.spark, lambda pair: self._load(*pair), zip(months, extracts), self.months_at_once
         )
-        return pending
 
-    def refresh_month(self, source: DataFrame, month: date, at: datetime | None = None) -> None:
-        """Replace one month, given by its first day, whether or not it was done before."""
-        if month.day != 1:
-            raise ValueError(f"{month} is not the first day of a month")
-        dates = DateRange(month, add_months(month, 1))
-        extract = extract_window(source, dates, f"{self.folder}/extracts", at=at)
+    def _load(self, month: date, extract: Extract) -> None:
         rows, loaded = measured(scan_extract(self.spark, extract.path))
         raw = self._replace("raw", month, rows)
         groups, summed = measured(

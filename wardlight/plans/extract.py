@@ -1,6 +1,7 @@
 """From a source of requests to NDJSON extracts."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -14,11 +15,12 @@ from wardlight.operators.extraction import (
     first_days_holding,
     select_source_columns,
     stamped,
+    text_in,
 )
 from wardlight.scratch import materialize, materialize_measured
 from wardlight.sources import call_log
 from wardlight.sources.api import RequestApi, read_api
-from wardlight.sources.ndjson import EXTRACT_SUFFIX, as_line, write_extract
+from wardlight.sources.ndjson import EXTRACT_SUFFIX, as_line, write_extract, write_extracts
 
 log = logging.getLogger(__name__)
 
@@ -39,8 +41,12 @@ class PublishedRuns:
     rows_written: int
 
 
+def _default_name(dates: DateRange) -> str:
+    return f"requests_{dates.start}_to_{dates.end}{EXTRACT_SUFFIX}"
+
+
 def _publish(rows: DataFrame, dates: DateRange, folder: str, name: str | None) -> Extract:
-    name = name or f"requests_{dates.start}_to_{dates.end}"
+    name = name or _default_name(dates)
     path = f"{folder.rstrip('/')}/{name.removesuffix(EXTRACT_SUFFIX)}{EXTRACT_SUFFIX}"
     extract = Extract(path, write_extract(rows, path))
     log.info("wrote %d rows to %s", extract.rows_written, path)
@@ -65,6 +71,18 @@ def extract_window(
     return _publish(stamped(rows, at), dates, folder, name)
 
 
+def extract_windows(
+    source: DataFrame, windows: Sequence[DateRange], folder: str, at: datetime | None = None
+) -> list[Extract]:
+    """`extract_window` for several ranges that do not overlap, from one scan of the source."""
+    names = [_default_name(dates) for dates in windows]
+    whole = DateRange(min(dates.start for dates in windows), max(dates.end for dates in windows))
+    own_name = F.coalesce(*(F.when(text_in(dates), name) for dates, name in zip(windows, names)))
+    rows = stamped(created_in(select_source_columns(source), whole), at)
+    wanted = rows.withColumn("file_name", own_name).where("file_name IS NOT NULL")
+    return [Extract(*written) for written in write_extracts(wanted, folder, names).items()]
+
+
 def extract_from_api(
     spark: SparkSession,
     endpoint: str,

@@ -18,8 +18,8 @@ from wardlight.sources.files import SharedPath, escape_glob
 
 EXTRACT_SUFFIX = ".ndjson"
 
-# `unpack_lines` leaves names in the prefixed, escaped form that Spark gives partition folders.
-_UNPACKED = "file_name="
+# Extracts written several at a time have the prefixed, escaped names of Spark's partition folders.
+_PREFIX = "file_name="
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 
@@ -38,6 +38,24 @@ def write_extract(rows: DataFrame, path: str) -> int:
     return written.get["rows"]
 
 
+def write_extracts(rows: DataFrame, folder: str, names: Sequence[str]) -> dict[str, int]:
+    """Write or replace several extracts in one pass, and return the rows at each one's path.
+
+    Each raw row goes to its `file_name`, which must be among `names`. Other extracts in the
+    folder are left alone.
+    """
+    # One blank line each sees to it that an extract without rows exists and is replaced too.
+    blanks = rows.sparkSession.tvf.explode(F.lit(list(names))).withColumn("line", F.lit(""))
+    is_row = F.col("line") != ""
+    lines, written = measured(
+        rows.select("file_name", as_line().alias("line")).union(blanks),
+        sizes=F.array(*(F.count_if(is_row & (F.col("file_name") == name)) for name in names)),
+    )
+    writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("file_name").text(folder)
+    return {f"{folder}/{_PREFIX}{name}": size for name, size in zip(names, written.get["sizes"])}
+
+
 def scan_extract(spark: SparkSession, path: str) -> DataFrame:
     """The raw rows of an extract known to be sound, such as one that `write_extract` wrote."""
     return spark.read.schema(RAW_SCHEMA).json(escape_glob(path), mode="FAILFAST")
@@ -55,7 +73,7 @@ def unpack_lines(lines: DataFrame, folder: str) -> None:
 
 def extract_name(entry: str) -> str:
     """The `file_name` that the lines of a folder's entry are read with."""
-    return unquote(entry.removeprefix(_UNPACKED)) if entry.startswith(_UNPACKED) else entry
+    return unquote(entry.removeprefix(_PREFIX)) if entry.startswith(_PREFIX) else entry
 
 
 def _percent_decoded(text: Column) -> Column:
@@ -72,8 +90,8 @@ def _with_origin(text: DataFrame, depth: int) -> DataFrame:
         F.col("_metadata.file_block_start").alias("split"),
         F.col("value").alias("line"),
     )
-    unpacked = _percent_decoded(F.substr("entry", F.lit(len(_UNPACKED) + 1)))
-    name = F.when(F.col("entry").startswith(_UNPACKED), unpacked).otherwise(F.col("entry"))
+    unpacked = _percent_decoded(F.substr("entry", F.lit(len(_PREFIX) + 1)))
+    name = F.when(F.col("entry").startswith(_PREFIX), unpacked).otherwise(F.col("entry"))
     return named.select(name.alias("file_name"), "part", "split", "line")
 
 
