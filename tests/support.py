@@ -17,6 +17,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from wardlight.operators.staging import stage_requests
 from wardlight.queries.duckdb_sql import with_definitions
 from wardlight.schema import RAW_COLUMNS
 from wardlight.sources.files import SharedPath
@@ -53,6 +54,10 @@ def raw_table(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(raw_arrow(rows))
 
 
+def staged_table(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
+    return stage_requests(raw_table(spark, rows))
+
+
 def mutations(seeds: Sequence[str], alphabet: str, tries: int) -> list[str]:
     """The seeds, and up to `tries` texts that are one to three random edits away from them."""
     rng = random.Random(1)
@@ -149,6 +154,10 @@ def assert_same_rows(got: Iterable[Sequence], wanted: Iterable[Sequence]) -> Non
     assert len(got) == len(wanted), f"{len(got)} rows, wanted {len(wanted)}"
 
 
+def assert_rows(result: DataFrame, *wanted: Sequence) -> None:
+    assert_same_rows(result.collect(), wanted)
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The result has the columns and rows of the statement over the folder's input tables."""
     columns, rows = duckdb_rows(sql, data_dir)

@@ -1,14 +1,11 @@
 """The jobs as an operator runs them, one command after another."""
 
-from datetime import date
-
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import raw_arrow, request, sample_dir, values
+from tests.support import raw_arrow, request, sample_dir, values, write_lines
 from wardlight import cli
-from wardlight.plans.backfill import Backfill
-from wardlight.plans.load import ResumableLoader
+from wardlight.plans import profiling
 from wardlight.plans.merging import IncrementalDailyBorough, RequestHistory
 from wardlight.streaming.volumes import DailyBorough
 
@@ -36,12 +33,14 @@ def layers(warehouse):
     ]
 
 
-def test_from_the_source_to_the_report(spark, warehouse, source, layers, tmp_path, capsys):
+def test_from_the_source_to_the_report(spark, warehouse, source, layers, tmp_path, capsys, caplog):
     extracts, report = tmp_path / "extracts", tmp_path / "report"
     assert run("extract", *source, *JANUARY, "--out", extracts, "--cap", 0) == 0
     assert run("refresh", extracts, *layers) == 0
+    assert "after the load" in caplog.text
     assert run("profile", *layers) == 0
-    assert "duplicate_unique_key_rows" in capsys.readouterr().out
+    shown = capsys.readouterr().out
+    assert all(name in shown for name in ("duplicate_unique_key_rows", *profiling.SECTIONS))
     assert run("check", *layers) == cli.CHECKS_FAILED
 
     clean = ["--table", f"{warehouse.raw_table}_clean"]
@@ -57,23 +56,55 @@ def test_refusals_have_their_own_exit_status(source, layers, tmp_path):
     assert run("extract", *source, *JANUARY, "--out", extracts, "--cap", -1) == cli.REFUSED
     assert run("load", extracts, *layers) == cli.REFUSED
     assert run("build", *layers) == cli.REFUSED
-    assert run("merge", "--source", tmp_path / "absent", "--folder", tmp_path) == cli.REFUSED
+    absent = ["--source", tmp_path / "absent"]
+    assert run("merge", *absent, "--folder", tmp_path, "--batch", 0) == cli.REFUSED
     assert run("extract", *source, *JANUARY, "--out", extracts) == 0
     assert run("load", extracts, *layers, "--mode", "if-empty") == 0
     assert run("load", extracts, *layers, "--mode", "if-empty") == cli.REFUSED
 
 
+def test_a_default_extract_is_whole_and_a_cap_that_bites_says_so(spark, tmp_path, caplog):
+    pq.write_table(raw_arrow([request(str(key)) for key in range(1200)]), tmp_path / "source")
+    extract = ["extract", "--source", tmp_path / "source", *JANUARY, "--out", tmp_path]
+    for cap, rows in [([], 1200), (["--cap", 1200], 1200), (["--cap", 1199], 1199)]:
+        assert run(*extract, "--name", "whole", *cap) == 0
+        assert spark.read.text(str(tmp_path / "whole.ndjson")).count() == rows
+        assert ("cap was reached" in caplog.text) == (rows < 1200)
+
+
+def test_a_load_that_rejects_a_file_does_not_end_as_a_success(layers, tmp_path):
+    # The broken line is made up for the test.
+    write_lines(tmp_path / "a.ndjson", "{")
+    assert run("load", tmp_path, *layers) == cli.PARTLY_LOADED
+    write_lines(tmp_path / "b.ndjson", "{")
+    assert run("load-new", tmp_path, *layers) == cli.PARTLY_LOADED
+    assert run("publish", tmp_path, *layers) == cli.REFUSED
+
+
+@pytest.mark.parametrize("command", ["load-new", "backfill"])
+def test_every_load_feeds_the_table_that_the_report_is_built_from(spark, layers, tmp_path, command):
+    rows, inputs = [request("1"), request("2", status="Open")], tmp_path / "inputs"
+    write_lines(inputs / "a.ndjson", *rows)
+    pq.write_table(raw_arrow(rows), tmp_path / "source")
+    months = ["--first", "2025-01", "--last", "2025-01", "--out", tmp_path / "monthly"]
+    given = [inputs] if command == "load-new" else ["--source", tmp_path / "source", *months]
+    assert run(command, *given, *layers) == 0
+    assert run("build", *layers) == run("check", *layers) == 0
+    by = ["--by", "status", "hour_of_day", "--out", tmp_path / "report"]
+    assert run("report", "hourly_breakdown", *layers, *by) == 0
+    report = values(spark.read.parquet(str(tmp_path / "report")))
+    assert report == [("Open", 10, 1, 0, 1, 0), (None, 10, 1, 0, 1, 0)]
+
+
 def test_jobs_that_keep_their_own_folder(spark, source, tmp_path):
-    names = ("backfill", "loader", "merged", "stream")
-    backfill, loader, merged, stream = (str(tmp_path / name) for name in names)
-    run("backfill", *source, "--folder", backfill, "--first", "2025-01", "--last", "2025-01")
-    run("load-new", f"{backfill}/extracts", "--folder", loader)
-    run("merge", *source, "--folder", merged)
+    merged, stream = str(tmp_path / "merged"), str(tmp_path / "stream")
+    for _ in range(2):
+        assert run("merge", *source, "--folder", merged, "--batch", 1) == 0
     run("stream", "daily_borough", *source, "--folder", stream)
 
-    assert Backfill(spark, backfill).is_done(date(2025, 1, 1))
-    assert ResumableLoader(spark, loader).raw_rows().count() == 3
-    assert values(IncrementalDailyBorough(spark, merged).read(), "request_count") == [(1,), (1,)]
+    daily = IncrementalDailyBorough(spark, merged)
+    assert values(daily.read(), "request_count") == [(1,), (1,)]
+    assert values(daily.requests.read(), "update_count") == [(1,), (2,)]
     assert RequestHistory(spark, merged).read().count() == 2
     assert values(DailyBorough(spark, stream).read(), "request_count") == [(1,), (2,)]
 

@@ -195,20 +195,62 @@ def test_the_forecast_beats_weekday_means_and_cannot_see_ahead(spark):
     assert_same_rows(blind.collect(), [(*row[:3], row.predicted_count) for row in rows])
 
 
-def test_one_flooded_day_sways_neither_the_forecast_nor_the_closure_model(spark, tmp_path):
-    def made(day, closed_after):
+def test_the_forecast_follows_growth_and_peaks_and_forgets_a_flood(spark):
+    start, dice = date(2025, 12, 1), np.random.default_rng(1)
+    # Requests per day, by the days from the Monday on which the forecast starts.
+    shapes = {
+        "GREW IN SEPTEMBER": lambda day: 2 if day < -90 else 20,
+        "GREW LATELY": lambda day: 2 if day < -25 else 20,
+        "MONDAY PEAK": lambda day: 2 if day % 7 else 40,
+        "OLD FLOOD": lambda day: 3000 if day == -40 else 2,
+        "RECENT FLOOD": lambda day: 3000 if day == -3 else 2,
+    }
+    days = range(-200, 28)
+    counts = {name: {day: shape(day) + dice.integers(3) for day in days} for name, shape in shapes.items()}
+    rows = [
+        request(borough=name, created_date=f"{start + timedelta(day)}T10:00:00")
+        for name, daily in counts.items()
+        for day, count in daily.items()
+        for _ in range(count)
+    ]
+    found = forecast.forecast_daily_volume(stage_requests(raw_table(spark, rows)), start).collect()
+    errors = grouped((row.borough, row.actual_count - row.predicted_count) for row in found)
+    for name, daily in counts.items():
+        usual = [fmean(daily[day - 7 * week] for week in (1, 2, 3, 4)) for day in range(7)]
+        simple = math.hypot(*(daily[day] - usual[day % 7] for day in range(28)))
+        assert math.hypot(*errors[name]) <= 1.1 * simple, name
+
+
+def test_a_rare_descriptor_decides_and_words_serve_unseen_ones_and_ties(spark, tmp_path):
+    usual = {f"broken thing {number}": "BBB" if number % 5 else "AAA" for number in range(1000)}
+    past = [request(descriptor=descriptor, agency=agency) for descriptor, agency in usual.items()] * 3
+    past += [request(descriptor="broken tie", agency=agency) for agency in ("AAA", "BBB")]
+    past += [request(descriptor="loud music", agency="CCC")] * 30
+    routing.train_routing(stage_requests(raw_table(spark, past)), str(tmp_path))
+
+    wanted = usual | {"broken tie": "BBB", "LOUD party": "CCC"}
+    new = stage_requests(raw_table(spark, [request(descriptor=text) for text in wanted]))
+    suggested = routing.suggest_agency(new, str(tmp_path))
+    assert dict(values(suggested, "descriptor", "predicted_agency")) == wanted
+
+
+def test_every_request_weighs_the_same_and_no_distance_is_clipped(spark, tmp_path):
+    def made(day, closed_after, due_after=0):
         created = datetime(2025, 1, 1) + timedelta(days=day)
-        closed = created + timedelta(days=closed_after)
-        return request(created_date=created.isoformat(), closed_date=closed.isoformat())
+        closed, due = ((created + timedelta(days)).isoformat() for days in (closed_after, due_after))
+        return request(created_date=created.isoformat(), closed_date=closed, due_date=due)
 
-    usual = [made(day, closed_after=1) for day in range(140)] * 2
-    staged = stage_requests(raw_table(spark, usual + [made(60, closed_after=30)] * 3000))
-    ahead = forecast.forecast_daily_volume(staged, date(2025, 1, 1) + timedelta(days=140))
-    assert all(abs(row.predicted_count - 2) < 0.3 for row in ahead.collect())
+    def staged(rows):
+        return stage_requests(raw_table(spark, rows))
 
-    closure.train_closure_time(staged, str(tmp_path))
-    predicted = closure.predict_closure_time(staged, str(tmp_path))
-    assert predicted.agg(F.max("predicted_days")).first()[0] == pytest.approx(1, abs=0.01)
+    folder, busy_day = str(tmp_path), [made(0, closed_after=0)] * 300
+    past = staged([*(made(7 * week, closed_after=100) for week in range(100)), *busy_day])
+    closure.train_closure_time(past, folder)
+    closure.train_lateness(past, folder)
+    new = staged([made(0, 0, due_after=days) for days in (-1, 50, 200, 900_000)])
+    assert set(values(closure.predict_closure_time(new, folder), "predicted_days")) == {(0,)}
+    risks = closure.predict_lateness(new, folder).orderBy("due_datetime").collect()
+    assert [row.late_probability for row in risks] == pytest.approx([1, 0.25, 0, 0], abs=0.01)
 
 
 def test_every_postal_area_is_nearest_to_its_own_centre(spark, data_dir):

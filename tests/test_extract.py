@@ -2,6 +2,7 @@
 
 import json
 import sys
+from dataclasses import astuple
 from datetime import UTC, date, datetime
 from io import BytesIO
 from pathlib import Path
@@ -19,6 +20,7 @@ from wardlight.operators.extraction import DateRange, page_bounds
 from wardlight.plans.extract import extract_from_api, extract_logged_runs, extract_window
 from wardlight.sources import api
 from wardlight.sources.api import ApiError, PageReader, RequestApi
+from wardlight.sources.call_log import audit_runs, day_coverage, walk_runs
 from wardlight.sources.ndjson import scan_extract, write_extract
 from wardlight.sources.tables import SCHEMAS
 
@@ -164,6 +166,7 @@ def test_executors_fetch_an_extract_and_a_failed_run_leaves_it_whole(spark, tmp_
         )
 
     assert run(ENDPOINT, cap=0).rows_written == 14
+    assert astuple(run(ENDPOINT, cap=9))[1:] == (9, True)
     capped = run(ENDPOINT, cap=3)
     with pytest.raises(PySparkException, match="status 403"):
         run("https://elsewhere.invalid", cap=0)
@@ -198,3 +201,43 @@ def test_only_completed_runs_are_published_and_a_rerun_replaces_them(spark, tmp_
     extract_logged_runs(call_log(spark, (1, 0, 200, "[]")), str(tmp_path))
     assert lines_in(tmp_path / "extract_id=1") == []
     assert len(lines_in(tmp_path / "extract_id=3")) == 1
+
+
+def logged_calls(spark, calls, windows=None):
+    """Answers given as (run, offset, attempt, status, body); `windows` has each run's dates."""
+    at, usual = datetime(2025, 2, 1, tzinfo=UTC), astuple(JANUARY)
+    rows = [
+        (number, run, *(windows or {}).get(run, usual), offset, 2, attempt, status, at, body)
+        for number, (run, offset, attempt, status, body) in enumerate(calls)
+    ]
+    return spark.createDataFrame(rows, SCHEMAS["api_responses"])
+
+
+def test_every_way_for_a_run_to_end_by_hand(spark):
+    calls = [
+        *[(1, 0, 1, 429, None), (1, 0, 2, None, None), (1, 0, 3, 200, "[{},{}]")],
+        *[(1, 2, 1, 200, "[]"), (1, 2, 1, 404, None), (1, 4, 1, 200, "[{}]")],
+        *[(2, 0, attempt, 503, None) for attempt in (1, 2, 3)],
+        *[(3, 0, 1, 200, "[{},{}]"), (3, 2, 1, 403, None), (3, 2, 2, 200, "[]")],
+        *[(4, 0, 1, 200, '{"error": 1}'), (5, 0, 1, 500, None), (5, 0, 3, 200, "[]")],
+    ]
+    assert values(audit_runs(walk_runs(logged_calls(spark, calls)))) == [
+        (1, "complete", 2, 2, 2, 6, None),
+        (2, "gave_up", 0, 0, 2, 6, 0),
+        (3, "refused", 1, 2, 0, 0, 2),
+        (4, "bad_body", 0, 0, 0, 0, 0),
+        (5, "stopped", 0, 0, 0, 0, 0),
+    ]
+
+
+def test_days_that_no_run_asked_for_show_as_gaps(spark):
+    days = {1: (1, 3), 2: (6, 8), 3: (7, 8), 4: (20, 20)}
+    windows = {run: [date(2025, 1, day) for day in ends] for run, ends in days.items()}
+    calls = [(run, 0, 1, 404 if run == 2 else 200, "[]") for run in days]
+    log = logged_calls(spark, calls, windows)
+    wanted = [(1, 1, 1), (2, 1, 1), (3, 0, 0), (4, 0, 0), (5, 0, 0), (6, 1, 0), (7, 2, 1)]
+    found = sorted(day_coverage(log, walk_runs(log)).collect())
+    assert [(day.day, *counts) for day, *counts in found] == wanted
+
+    endless = logged_calls(spark, calls[:1], {1: (JANUARY.start, date.max)})
+    assert day_coverage(endless, walk_runs(endless)).count() == (date.max - JANUARY.start).days

@@ -104,6 +104,10 @@ def test_only_one_array_of_objects_counts_as_records(spark):
         ('[{"a": "x", "z": 1}, {}]', [("x", None, None), (None, None, None)]),
         ('[{"a": 40.70, "b": false, "ab": null}]', [("40.70", "false", None)]),
         ('[{"a": {"n": 1}, "b": [2], "ab": 1e3}]', [('{"n":1}', "[2]", "1e3")]),
+        (
+            '[{"a": [40.70,1e3,"5"], "b": {"n":0.12345678901234567890}, "ab": "[1.0]"}]',
+            [('[40.70,1e3,"5"]', '{"n":0.12345678901234567890}', "[1.0]")],
+        ),
     ],
 )
 def test_records_of_a_page_are_text(spark, body, records):

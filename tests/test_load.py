@@ -1,5 +1,6 @@
 """Strict, resumable and month-by-month loads. The broken lines are made up for the tests."""
 
+from dataclasses import replace
 from datetime import date
 from unittest.mock import patch
 
@@ -7,12 +8,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import raw_table, request, stopping_at_note, values, write_lines
+from tests.support import Stopped, raw_table, request, stopping_at_note, values, write_lines
 from wardlight.operators.marts import MARTS
 from wardlight.plans.backfill import Backfill
-from wardlight.plans.load import LoadMode, LoadRefusedError, ResumableLoader, load_extracts
+from wardlight.plans.load import LoadMode, LoadRefusedError, load_extracts, load_new_files
 from wardlight.plans.refresh import refresh_from_files
+from wardlight.queries import ingest
 from wardlight.sources import ndjson
+from wardlight.sources.tables import SCHEMAS, table_path
 
 LEDGER = [
     ("a [1] 50%.ndjson", 3, 1, 0, None, "loaded", 2),
@@ -44,6 +47,18 @@ def test_a_bad_line_rejects_its_file_which_is_named(warehouse, extracts, caplog)
     assert values(load.check, "rows_loaded", "total_rows", "distinct_unique_keys") == [(4, 4, 3)]
 
 
+def ledger(warehouse):
+    return values(warehouse.read(f"{warehouse.raw_table}_files"))
+
+
+def test_every_rejected_file_is_named_in_the_ledger_however_many(warehouse, tmp_path):
+    names = sorted(f"{number}.ndjson" for number in range(130))
+    for name in names:
+        write_lines(tmp_path / name, "{")
+    assert load_extracts(warehouse, str(tmp_path)).rejected == 130
+    assert [(row[0], row[5]) for row in ledger(warehouse)] == [(name, "rejected") for name in names]
+
+
 def test_truncate_replaces_and_append_adds(warehouse, extracts):
     load_extracts(warehouse, str(extracts))
     load_extracts(warehouse, str(extracts / "c.ndjson"))
@@ -103,43 +118,73 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, setting
     assert lines.where("line = string(line_no)").count() == 3000
 
 
-def test_each_file_is_loaded_once(spark, extracts, tmp_path):
-    loader = ResumableLoader(spark, str(tmp_path / "loader"))
-    assert loader.load_folder(str(extracts)) == 3
-    assert loader.load_folder(str(extracts)) == 0
-    assert values(loader.ledger()) == LEDGER
-    assert values(loader.rejected_lines(), "line_no") == [(1,), (2,), (3,)]
+def test_each_file_is_loaded_once(warehouse, extracts):
+    def counts():
+        load = load_new_files(warehouse, str(extracts))
+        return load.rows_loaded, load.accepted, load.rejected
+
+    assert counts() == (4, 2, 1)
+    with patch.object(ndjson, "read_lines", side_effect=AssertionError("opened a known file")):
+        assert counts() == (0, 0, 0)
+    assert ledger(warehouse) == LEDGER
+    rejected = warehouse.read(f"{warehouse.raw_table}_rejected")
+    assert values(rejected, "line_no") == [(1,), (2,), (3,)]
 
     write_lines(extracts / "d.ndjson", request("5"))
-    assert loader.load_folder(str(extracts)) == 1
-    assert values(loader.raw_rows(), "unique_key") == [*LOADED_KEYS, ("5",)]
+    assert counts() == (1, 1, 0)
+    assert stored_keys(warehouse) == [*LOADED_KEYS, ("5",)]
 
 
-@pytest.mark.parametrize("step", [1, 3, 5])
-def test_a_stopped_load_resumes_without_loss_or_doubling(spark, extracts, tmp_path, step):
-    folder = str(tmp_path / "loader")
+@pytest.mark.parametrize("step", [1, 2])
+def test_a_stopped_load_resumes_without_loss_or_doubling(warehouse, extracts, step):
     with stopping_at_note(step):
-        ResumableLoader(spark, folder).load_folder(str(extracts), files_per_batch=2)
+        load_new_files(warehouse, str(extracts), files_per_batch=2)
+
+    restarted = replace(warehouse)
+    assert restarted.exists(restarted.raw_table) == (step == 2)
+    assert step == 1 or len(stored_keys(restarted)) == sum(row[-1] for row in ledger(restarted))
+    load_new_files(restarted, str(extracts))
+    assert ledger(restarted) == LEDGER
+    assert stored_keys(restarted) == LOADED_KEYS
+
 
-    loader = ResumableLoader(spark, folder)
-    assert loader.raw_rows().count() == sum(row.loaded_rows for row in loader.ledger().collect())
-    loader.load_folder(str(extracts))
-    assert values(loader.ledger()) == LEDGER
-    assert values(loader.raw_rows(), "unique_key") == LOADED_KEYS
+def test_the_ledger_of_unpacked_lines_names_their_own_numbers(spark, tmp_path):
+    rows = [(1, "a", 30, "{"), (2, "a", 10, "{}"), (3, "a", 20, "[\n"), (4, "b", 7, "{}")]
+    lines = spark.createDataFrame(rows, SCHEMAS["extract_lines"])
+    lines.write.parquet(table_path(str(tmp_path), "extract_lines"))
+    with patch.object(ndjson, "read_lines", side_effect=ndjson.read_lines) as opening:
+        found = values(ingest.load_files_resumable(spark, str(tmp_path)))
+    assert found == [("a", 3, 0, 2, 20, "rejected", 0), ("b", 1, 0, 0, None, "loaded", 1)]
+    assert opening.called
 
 
-def test_a_stopped_backfill_redoes_only_unfinished_months(spark, tmp_path):
+def test_a_stopped_backfill_redoes_only_unfinished_months(spark, warehouse, tmp_path):
     january, february, march = (date(2025, month, 1) for month in (1, 2, 3))
     times = ["2025-01-31T23:59:59", "2025-02-01T00:00:00", "2025-02-01T09:00:00", "2025-02-30"]
     source = raw_table(spark, [request(created_date=time) for time in times])
-    backfill = Backfill(spark, str(tmp_path), months_at_once=1)
+    backfill = Backfill(warehouse, str(tmp_path), months_at_once=1)
     with stopping_at_note(2):
         backfill.run(source, january, march)
 
-    assert backfill.run(source, january, march) == [february, march]
-    assert backfill.run(source, january, march) == []
+    assert backfill.run(source, january, march) == {february: 2, march: 0}
+    assert backfill.run(source, january, march) == {}
     summary = [(january, 1, 1, 1, 1), (february, 2, 1, 1, 2), (march, 0, 0, 0, 0)]
     assert values(backfill.summary(january, march)) == summary
 
+    with (
+        patch("wardlight.plans.backfill.daily_geography", side_effect=Stopped),
+        pytest.raises(Stopped),
+    ):
+        backfill.refresh(raw_table(spark, [request()] * 3), [january])
+    assert values(backfill.summary(january, march)) == summary
+
     backfill.refresh(raw_table(spark, []), [january])
     assert values(backfill.summary(january, march)) == [(january, 0, 0, 0, 0), *summary[1:]]
+
+
+def test_a_backfilled_month_of_the_mart_counts_the_other_loads_too(spark, warehouse, extracts):
+    january = date(2025, 1, 1)
+    load_extracts(warehouse, str(extracts))
+    backfill = Backfill(warehouse, str(extracts.parent / "monthly"))
+    backfill.run(raw_table(spark, [request("9")]), january, january)
+    assert values(backfill.summary(january, january)) == [(january, 4, 3, 1, 4)]

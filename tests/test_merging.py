@@ -1,7 +1,9 @@
 """Stored tables that take later fetches in any order, and survive a stop at any step."""
 
 from datetime import date
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ from wardlight.operators.staging import stage_requests
 from wardlight.operators.versions import newest, unkeyed, with_verdict
 from wardlight.plans.merging import CurrentRequests, IncrementalDailyBorough, RequestHistory
 from wardlight.schema import RAW_COLUMNS
-from wardlight.sources.stores import AppendedTable, PartitionedTable
+from wardlight.sources.files import Journal, SharedPath
+from wardlight.sources.stores import AppendedTable, KeyedTable, PartitionedTable
 
 
 def on(day, key, fetched, **columns):
@@ -31,7 +34,6 @@ def test_a_batch_touches_only_its_partitions_and_may_empty_one(spark, by_tens):
     by_tens.replace({"0", "1"}, spark.range(1), batch=1)
     assert values(by_tens.read()) == [(0,), (20,), (21,)]
     assert by_tens.read({"2"}).inputFiles() == untouched
-    assert by_tens.changed_parts() == {"0", "1"}
 
     by_tens.merge(spark.range(9, 11), lambda stored, new: stored.union(new), batch=2)
     assert {row.id for row in by_tens.read().collect()} == {0, 9, 10, 20, 21}
@@ -66,10 +68,53 @@ def test_batch_numbers_that_start_over_are_refused(spark, tmp_path):
     assert values(table.read()) == [(0,), (1,)]
 
 
+def test_the_last_note_of_a_long_journal_is_found_in_a_few_probes(spark, tmp_path):
+    for number in range(700):
+        (tmp_path / f"{number:012}.json").write_text(f'{{"batch": {number}}}')
+    journal = Journal(SharedPath(spark, str(tmp_path)))
+    with patch.object(SharedPath, "exists", autospec=True, side_effect=SharedPath.exists) as probe:
+        assert journal.state() == {"batch": 699} and probe.call_count <= 20
+        probe.reset_mock()
+        assert journal.steps() == 700 and probe.call_count == 1
+
+
+def test_runs_are_merged_as_they_pile_up_and_each_key_keeps_its_last_rows(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "unique_key STRING, value INT", ["value"])
+    table.LISTED_KEYS, wanted = 3, {}
+    for batch, keys in enumerate([range(40), [1, 2, 3, 4, 5], [5], [6, 50], range(30, 45), [], [1]]):
+        rows = {str(key): [(str(key), batch)] * (1 + (key + batch) % 2) for key in keys}
+        table.replace(spark.createDataFrame(sum(rows.values(), []), table.schema), batch)
+        wanted |= rows
+        assert values(table.read()) == sorted(sum(wanted.values(), []))
+    assert len(table._runs()) <= 3
+    for keys in (["1", "50", "absent"], ["1", "5", "44", "6"]):
+        asked = spark.createDataFrame([(key,) for key in keys], "unique_key STRING")
+        assert values(table.matching(asked)) == sorted(sum((wanted.get(k, []) for k in keys), []))
+
+
+def test_scattered_updates_write_only_their_own_rows(spark, tmp_path):
+    def files():
+        return {path: pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")}
+
+    current, versions = CurrentRequests(spark, str(tmp_path)), RequestHistory(spark, str(tmp_path))
+    stored = raw_table(spark, [on("01-01", str(key), 1) for key in range(0, 10**7, 1000)])
+    updates = raw_table(spark, [on("01-01", str(key), 2) for key in range(0, 10**7, 100_000)])
+    current.merge(stored, 0)
+    versions.add(stored, 0)
+    before = files()
+    current.merge(updates, 1)
+    assert sum(rows for path, rows in files().items() if path not in before) == 100
+    versions.add(updates, 1)
+    # Two observations and one version for each updated request.
+    assert sum(rows for path, rows in files().items() if path not in before) == 100 + 300
+    assert before.items() <= files().items()
+    assert values(current.read().groupBy("update_count").count()) == [(1, 9900), (2, 100)]
+
+
 def test_a_merge_inserts_updates_and_ignores_stale_rows(spark, tmp_path):
     current = CurrentRequests(spark, str(tmp_path))
     keys = ["copied", "newer", "stale", "tied", "left"]
-    current.merge(raw_table(spark, [on("01-01", key, 2, status="Open") for key in keys]))
+    current.merge(raw_table(spark, [on("01-01", key, 2, status="Open") for key in keys]), 0)
     updates = [
         on("01-01", "copied", 2, status="Open"),
         on("01-01", "newer", 3, status=None),
@@ -78,7 +123,7 @@ def test_a_merge_inserts_updates_and_ignores_stale_rows(spark, tmp_path):
         on("01-01", "unseen", 1),
         on("01-01", " ", 3),
     ]
-    current.merge(raw_table(spark, updates))
+    current.merge(raw_table(spark, updates), 1)
     assert values(current.last_merge(), "unique_key", "status", "merge_action") == [
         ("copied", "Open", "unchanged"),
         ("left", "Open", "unchanged"),
@@ -94,25 +139,26 @@ def test_a_merge_inserts_updates_and_ignores_stale_rows(spark, tmp_path):
 def test_a_stopped_merge_can_be_run_again(spark, tmp_path, step):
     first, second = (raw_table(spark, awkward.raw_rows(150, seed)) for seed in (1, 2))
     current = CurrentRequests(spark, str(tmp_path))
-    current.merge(second)
+    current.merge(second, 0)
     with stopping_at_note(step):
-        current.merge(first)
-    current.merge(first)
+        current.merge(first, 1)
+    for _ in range(2):
+        current.merge(first, 1)
 
     both = first.union(second)
     assert values(current.read()) == values(newest(both, update_count=F.count("*")))
     assert values(current.set_aside()) == values(unkeyed(both))
-    current.merge(second)
+    current.merge(second, 2)
     assert values(current.read(), *RAW_COLUMNS) == values(newest(both))
 
 
 def test_a_redated_request_leaves_its_day_and_other_months_are_not_rewritten(spark, tmp_path):
     daily = IncrementalDailyBorough(spark, str(tmp_path))
     stored = [on("01-05", "1", 1), on("01-06", "2", 1), on("02-07", "3", 1), on("03-08", "4", 1)]
-    daily.apply(raw_table(spark, stored))
+    daily.apply(raw_table(spark, stored), 0)
     march = daily.mart.read({"2025-03-01"}).inputFiles()
 
-    daily.apply(raw_table(spark, [on("02-07", "1", 2), on("03-08", "4", 1)]))
+    daily.apply(raw_table(spark, [on("02-07", "1", 2), on("03-08", "4", 1)]), 1)
     assert values(daily.requests.changed_days()) == [(date(2025, 1, 5),), (date(2025, 2, 7),)]
     assert values(daily.read(), "created_date", "request_count") == [
         (date(2025, 1, 6), 1),
@@ -125,20 +171,22 @@ def test_a_redated_request_leaves_its_day_and_other_months_are_not_rewritten(spa
 def test_a_refresh_stopped_between_merge_and_mart_catches_up(spark, tmp_path):
     first, second = (raw_table(spark, awkward.raw_rows(150, seed)) for seed in (1, 2))
     daily = IncrementalDailyBorough(spark, str(tmp_path))
-    daily.apply(first)
+    daily.apply(first, 0)
     with stopping_at_note(3):
-        daily.apply(second)
-    daily.apply(second)
-    rebuilt = marts.daily_borough(stage_requests(newest(first.union(second))))
-    assert values(daily.read()) == values(rebuilt)
+        daily.apply(second, 1)
+    daily.apply(second, 1)
+    both = first.union(second)
+    assert values(daily.read()) == values(marts.daily_borough(stage_requests(newest(both))))
+    assert values(daily.requests.read()) == values(newest(both, update_count=F.count("*")))
+    assert values(daily.requests.set_aside()) == values(unkeyed(both))
 
 
 def test_a_late_update_splits_a_stored_version_even_after_a_stop(spark, tmp_path):
     stored = RequestHistory(spark, str(tmp_path))
-    stored.add(raw_table(spark, [on("01-01", "1", day, status="Open") for day in (1, 2, 9)]))
+    stored.add(raw_table(spark, [on("01-01", "1", day, status="Open") for day in (1, 2, 9)]), 0)
     with stopping_at_note(2):
-        stored.add(raw_table(spark, [on("01-01", "1", 5, status=None)]))
-    stored.add(raw_table(spark, []))
+        stored.add(raw_table(spark, [on("01-01", "1", 5, status=None)]), 1)
+    stored.add(raw_table(spark, []), 2)
     shown = ["version_no", "status", "valid_from", "valid_to", "is_current"]
     assert values(stored.read(), *shown) == [
         (1, "Open", stamp(1), stamp(5), False),

@@ -14,6 +14,7 @@ from wardlight import scratch
 from wardlight.concurrency import side_by_side
 from wardlight.operators import ordering, skew
 from wardlight.operators.asof import with_next_event
+from wardlight.operators.assertions import quality_report
 from wardlight.operators.extraction import created_in
 from wardlight.operators.marts import MARTS
 from wardlight.operators.reports import Slicers
@@ -54,12 +55,28 @@ def test_a_mart_reads_few_columns_and_aggregates_before_it_shuffles(raw, plan, s
     setting("spark.sql.adaptive.enabled", "false")
     mart = MARTS[name](stage_requests(raw))
     steps = re.findall(r"^\(\d+\) (\w+)", plan(mart), re.MULTILINE)
-    assert steps[steps.index("Exchange") - 1] == "HashAggregate"
+    assert steps[steps.index("Exchange") - 1] == "ObjectHashAggregate"
     assert not re.search("resolution_description|unique_key|Join", plan(mart))
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(mart, "codegen"))
     assert max(map(int, sizes)) < JIT_LIMIT
 
 
+@pytest.mark.parametrize("name", MARTS)
+def test_a_mart_scans_once_and_never_multiplies_its_rows(raw, plan, setting, name):
+    setting("spark.sql.adaptive.enabled", "false")
+    text = plan(MARTS[name](stage_requests(raw)), "simple")
+    assert text.count("FileScan") == 1 and "Expand" not in text
+    assert text.count("hashpartitioning") == 1
+
+
+def test_the_quality_report_scans_each_model_once_and_shuffles_keys_once(raw, plan, setting):
+    setting("spark.sql.adaptive.enabled", "false")
+    staged = stage_requests(raw)
+    marts = {name: scratch.materialize(mart(staged.limit(0)), name) for name, mart in MARTS.items()}
+    text = plan(quality_report(raw, staged, marts), "simple")
+    assert text.count("FileScan") == 7 and text.count("hashpartitioning(unique_key") == 1
+
+
 def test_date_ranges_and_slicers_reach_the_scan(spark, raw, plan):
     assert "GreaterThanOrEqual(created_date,2025-01-01)" in plan(created_in(raw, inputs.YEAR))
     mart = inputs.stored_mart(spark, sample_dir("sf0.001"), "mart_daily_borough")
@@ -78,11 +95,12 @@ def test_a_top_list_is_cut_before_the_shuffle(raw, plan):
     assert re.search(r"row_number\(\), 50, Partial", plan(leaders))
 
 
-def test_only_a_counted_small_table_is_broadcast(raw, plan, setting):
+def test_a_broadcast_goes_by_bytes_and_not_by_rows(spark, plan, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
-    for rows, is_broadcast in [(10, True), (skew.MAX_BROADCAST_ROWS + 1, False)]:
-        joined = raw.join(skew.broadcast_if_small(raw, rows), "unique_key")
-        assert ("Broadcast" in plan(joined)) == is_broadcast
+    for length, is_broadcast in [(10, True), (skew.MAX_BROADCAST_BYTES // 8, False)]:
+        notes = spark.range(8).selectExpr("id", f"array(struct(repeat(id, {length}))) AS notes")
+        for other in (skew.broadcast_if_small(notes), skew.as_lookup(notes, "notes")):
+            assert ("Broadcast" in plan(spark.range(99).join(other, "id"))) == is_broadcast
 
 
 def test_hot_groups_are_split_off_whole_and_null_can_be_one(spark):
@@ -104,15 +122,28 @@ def skewed_rows(spark, setting):
 
 def test_a_hot_key_of_an_as_of_join_is_shared_among_tasks(spark, skewed_rows, plan):
     events = spark.range(100).selectExpr("id AS key", "struct(id AS at) AS event")
-    joined = with_next_event(skewed_rows, events, ["key"], within=10)
+    joined = with_next_event(skewed_rows, events, ["key"], within=10, slot_length=2)
     assert len(joined.collect()) == 30_000
     assert "skew=true" in plan(joined)
 
 
+@pytest.mark.parametrize("slot_length", [1, 7, 1000])
+def test_the_next_event_is_found_across_slots_that_part_a_hot_key(spark, plan, slot_length):
+    times = [-9, 0, 1, 14, 40, 41, 90]
+    rows = spark.range(-30, 100).selectExpr("1 AS key", "id AS since")
+    events = spark.tvf.explode(F.lit(times)).selectExpr("1 AS key", "struct(bigint(col) at) event")
+    joined = with_next_event(rows, events, ["key"], 20, slot_length)
+    assert dict(joined.select("since", "next_event.at").collect()) == {
+        since: next((at for at in times if since <= at <= since + 20), None)
+        for since in range(-30, 100)
+    }
+    assert re.search(r"windowspecdefinition\((1|key#\d+), slot#\d+L, since", plan(joined))
+
+
 def test_a_hot_key_is_split_against_a_large_lookup_but_not_an_aggregate(
     skewed_rows, plan, monkeypatch
 ):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
     sizes = skewed_rows.groupBy("key").count()
     for other, is_split in [(sizes, False), (skew.as_lookup(sizes, "sizes"), True)]:
         joined = skewed_rows.join(other, "key", "left")
@@ -127,6 +158,13 @@ def test_a_deep_page_is_found_without_one_sorted_partition(spark, plan):
     assert not re.search("SinglePartition|TakeOrdered", plan(page))
 
 
+def test_a_page_too_large_for_a_heap_is_still_in_order(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    size = ordering.MAX_HEAP_ROWS + 1
+    page = ordering.ordered_page(spark.range(size + 9), [F.desc("id")], offset=0, limit=size)
+    assert page.toArrow()["id"].to_pylist() == list(range(size + 8, 8, -1))
+
+
 def test_a_scope_removes_its_own_intermediate_tables_and_no_others(spark):
     def folder_of(table):
         return SharedPath(spark, str(Path(table.inputFiles()[0]).parent))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from tests.support import (
     assert_matches_sql,
     raw_arrow,
+    raw_table,
     request,
     stamp,
     stopping_at_note,
@@ -147,3 +148,17 @@ def test_a_request_falls_due_by_the_clock_and_leaves_when_closed(spark, tmp_path
     assert values(overdue, "unique_key") == [("1",)]
     closed = {**waiting, "closed_date": "2025-02-06T00:00:00", "ingested_at": stamp(7)}
     assert job.catch_up(inbox.send(closed)).isEmpty()
+
+
+def test_a_hot_key_is_shared_among_cells_and_loses_no_notice(spark, tmp_path):
+    def sightings(days, closed):
+        rows = [request(ingested_at=stamp(day), closed_date=closed) for day in days]
+        return ClosureNotices.sightings(*[raw_table(spark, rows)] * 2)
+
+    job = ClosureNotices(spark, str(tmp_path), within_hours=240, share_rows=3)
+    first = sightings(range(1, 11), None).union(sightings(range(5, 16), "x"))
+    job.apply(first, 0)
+    job.apply(sightings(range(8, 21), None).union(sightings(range(12, 29), "x")), 1)
+    found = sorted((row.seen_open_at.day, row.seen_closed_at.day) for row in job.read().collect())
+    assert found == [(a, b) for a in range(1, 21) for b in range(5, 29) if 0 < b - a <= 10]
+    assert job._in_cells(first).select("cell").distinct().count() > 10

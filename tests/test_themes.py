@@ -16,6 +16,21 @@ NOTES = {
     "The fault has not yet been fixed.": "in_progress",
     "Made the kerb safe for now; it will be replaced.": "temporary_fix",
     "A summons was issued.": "enforcement",
+    "The main could not be repaired.": "not_fixed",
+    "The condition was not corrected.": "not_fixed",
+    "Nothing was fixed.": "not_fixed",
+    "The graffiti hasn’t been removed.": "not_fixed",
+    "The landlord never replaced the boiler.": "not_fixed",
+    "The contractor failed to get the drain cleared.": "not_fixed",
+    "Neither lamp was made safe.": "not_fixed",
+    "No summons was issued.": "other",
+    "A warning was not needed.": "other",
+    "This is not a duplicate, and it was not withdrawn.": "other",
+    "No summons was issued because the owner had corrected the fault.": "fixed",
+    "The valve wasn't repaired but was replaced, and the yard cleaned.": "fixed",
+    "The lock was mended at no cost.": "fixed",
+    "The hedge must be removed by the owner.": "in_progress",
+    "Crew could not gain access, so the leak was not repaired.": "no_access",
     "The sign was prefixed with a number.": "other",
     "Some long preamble. " * 5000 + "The caller withdrew the request.": "withdrawn",
     " ": "no_note",

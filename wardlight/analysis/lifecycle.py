@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.functions.text import fill_unknown, is_filled
+from wardlight.functions.text import fill_unknown, is_filled, spelling_key
+from wardlight.operators.history import request_history
+from wardlight.scratch import materialize
 
 
 def _steps(history: DataFrame) -> DataFrame:
@@ -28,9 +30,17 @@ def agency_handoffs(history: DataFrame) -> DataFrame:
     """From the request history: how often, and for how many requests, work changed agency.
 
     A pair with many handoffs points to a complaint type that intake sends to the wrong office.
+    Agencies are compared and named without regard to case and spacing, and a request whose agency
+    goes blank is still with the last one known.
     """
+    known = history.where(is_filled("agency")).select(
+        "unique_key",
+        F.col("valid_from").alias("ingested_at"),
+        spelling_key("agency").alias("agency"),
+        *(F.lit("").alias(ignored) for ignored in ("status", "closed_date")),
+    )
     return (
-        _steps(history)
+        _steps(materialize(request_history(known), "agencies"))
         .where("next_agency != agency")
         .groupBy(F.col("agency").alias("from_agency"), F.col("next_agency").alias("to_agency"))
         .agg(

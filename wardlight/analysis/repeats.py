@@ -85,7 +85,8 @@ def recurrence_after_closure(raw: DataFrame, within_hours: int = 720) -> DataFra
         closures.selectExpr(*_PLACE, "agency", "done", "done + 1 AS since"),
         reports.selectExpr(*_PLACE, "struct(at) AS event"),
         _PLACE,
-        within_hours * MICROS_PER_HOUR - 1,
+        within=within_hours * MICROS_PER_HOUR - 1,
+        slot_length=MICROS_PER_HOUR,
     )
     return followed.groupBy("agency", "complaint_type").agg(
         F.expr("count(*) AS closed_count"),

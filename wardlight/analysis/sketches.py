@@ -103,9 +103,9 @@ def frequent_locations(staged: DataFrame, min_share: float = 0.0015) -> DataFram
     total = figures["rows"]
     summary = points.select(F.xxhash64("point").alias("tag")).freqItems(["tag"], support)
     candidates = summary.select(F.explode("tag_freqItems").alias("tag"))
-    likely = points.withColumn("tag", F.xxhash64("point")).join(
-        broadcast_if_small(candidates, math.ceil(1 / support)), "tag", "left_semi"
-    )
+    # The summary has at most 1 / support numbers, each well under 64 bytes as a row.
+    candidates = broadcast_if_small(candidates, 64 * math.ceil(1 / support))
+    likely = points.withColumn("tag", F.xxhash64("point")).join(candidates, "tag", "left_semi")
     return (
         count_by(likely, ["point"], "approx_count")
         .where(F.col("approx_count") >= min_share * total)

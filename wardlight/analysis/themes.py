@@ -10,6 +10,7 @@ from wardlight.operators.counting import count_by
 from wardlight.operators.staging import tidied
 
 NO_NOTE = "no_note"
+NOT_FIXED = "not_fixed"
 OTHER = "other"
 
 # Per theme, patterns for the phrases that signal it. Themes that qualify a repair come before
@@ -45,30 +46,66 @@ THEME_CUES = {
         "being (arranged|scheduled|investigated)",
         "(waiting for|awaiting)",
         "(in progress|under way)",
-        "(not( yet)?( been)?|will be) (fixed|repaired|resolved|inspected)",
+        "(not yet( been)?|will be) inspected",
     ),
     "fixed": (
         r"put (\w+ ){0,2}right",
         r"signed (\w+ ){0,2}off",
-        "(fixed|repaired|resolved|corrected|replaced|removed|cleared|cleaned)",
+        "(fixed|repaired|mended|resolved|corrected|restored|replaced|removed|cleared|cleaned)",
     ),
 }
 
+# What a cue tells instead when its clause denies it, or puts it off. Other cues then tell nothing.
+WHEN_DENIED = {"fixed": NOT_FIXED, "temporary_fix": NOT_FIXED}
+WHEN_PUT_OFF = {"fixed": "in_progress", "in_progress": "in_progress"}
+
+_CLAUSE_END = (
+    r"[.,;:!?()]|\b(?:and|but|however|although|though|because|so|after|before|when|once|since|"
+    r"while|who|which|as|with|instead)\b"
+)
+_DENIAL = (
+    r"\b(?:not(?! only)|\w+n't|cannot|never|neither|nor|none|nothing|nobody|unable|impossible|"
+    r"(?:failed|refused|declined) to|(?:no|without)(?! (?:cost|charge|delay)))\b"
+)
+_POSTPONEMENT = r"\b(?:yet|to be|(?:will|shall|should|must|may|might|would)(?! not| never)|if)\b"
 
-def theme_of(note: str, cues: Mapping[str, Sequence[str]] = THEME_CUES) -> Column:
-    """The theme with the most cue phrases anywhere in the note, whatever their case and spacing."""
 
-    def score(theme: str, hits: Column, precedence: int) -> Column:
-        return F.struct(
-            hits.alias("hits"), F.lit(precedence).alias("precedence"), F.lit(theme).alias("theme")
+def _clause_themes(clause: Column, cues: Mapping[str, Sequence[str]]) -> Column:
+    """The theme that each kind of cue stands for in the clause, or null where it is absent."""
+    told = []
+    for theme, phrases in cues.items():
+        pattern = rf"(?U)\b({'|'.join(phrases)})\b"
+        # A cue such as "no access" is a denial itself, and only one around it counts against it.
+        around = clause if theme in WHEN_DENIED else F.regexp_replace(clause, pattern, " ")
+        meaning = (
+            F.when(~clause.rlike(pattern), None)
+            .when(around.rlike(_POSTPONEMENT), F.lit(WHEN_PUT_OFF.get(theme)))
+            .when(around.rlike(_DENIAL), F.lit(WHEN_DENIED.get(theme)))
         )
+        told.append(meaning.otherwise(theme))
+    return F.array(*told)
+
+
+def theme_of(note: str, cues: Mapping[str, Sequence[str]] = THEME_CUES) -> Column:
+    """The theme that most clauses of the note tell, whatever their case and spacing.
+
+    A cue counts as itself only if its clause neither denies it ("could not be repaired", "no
+    summons was issued") nor puts it off ("will be repaired").
+    """
+    plain = F.regexp_replace(F.translate(F.lower(note), "’", "'"), r"(?U)\s+", " ")
+    told = F.flatten(F.transform(F.split(plain, _CLAUSE_END), lambda part: _clause_themes(part, cues)))
+    # A denied repair outranks a repair, and yields to every theme that says why.
+    ranked = [OTHER, *(name for name in cues if name != "fixed"), NOT_FIXED, "fixed", "in_progress"]
+
+    def leading(themes: Column) -> Column:
+        def score(theme: Column, place: Column) -> Column:
+            hits = F.size(F.filter(themes, lambda found: found == theme))
+            return F.struct(hits.alias("hits"), (-place).alias("precedence"), theme.alias("theme"))
+
+        return F.array_max(F.transform(F.lit(ranked), score)).theme
 
-    scores = [score(OTHER, F.lit(0), precedence=1)]
-    for place, (theme, phrases) in enumerate(cues.items()):
-        any_phrase = "|".join(phrases).replace(" ", r"\s+")
-        hits = F.regexp_count(note, F.lit(rf"(?iU)\b({any_phrase})\b"))
-        scores.append(score(theme, hits, precedence=-place))
-    return F.when(is_blank(note), NO_NOTE).otherwise(F.array_max(F.array(*scores)).theme)
+    # Passing the clauses' themes through a lambda keeps them from being read once per theme.
+    return F.when(is_blank(note), NO_NOTE).otherwise(F.transform(F.array(told), leading)[0])
 
 
 def resolution_themes(raw: DataFrame, cues: Mapping[str, Sequence[str]] = THEME_CUES) -> DataFrame:

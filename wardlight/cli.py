@@ -8,14 +8,22 @@ from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wardlight.operators import profiles
 from wardlight.operators.extraction import DateRange
 from wardlight.operators.marts import MARTS
-from wardlight.operators.reports import SLICED_LABELS, Slicers
-from wardlight.plans import build, cleaning, extract
+from wardlight.operators.reports import HOURLY_DIMENSIONS, SLICED_LABELS, Slicers
+from wardlight.plans import build, cleaning, extract, profiling, release
 from wardlight.plans.backfill import Backfill
-from wardlight.plans.load import LoadMode, LoadRefusedError, ResumableLoader, load_extracts
+from wardlight.plans.load import (
+    Load,
+    LoadMode,
+    LoadRefusedError,
+    load_extracts,
+    load_logged_runs,
+    load_new_files,
+)
 from wardlight.plans.merging import IncrementalDailyBorough, RequestHistory
 from wardlight.plans.refresh import refresh_from_files
 from wardlight.plans.report import REPORT_TABLES, report_table
@@ -25,6 +33,7 @@ from wardlight.scratch import scratch_scope
 from wardlight.session import build_session
 from wardlight.sources.files import SharedPath, escape_glob
 from wardlight.sources.ndjson import arriving_lines
+from wardlight.sources.tables import SCHEMAS
 from wardlight.sources.warehouse import Warehouse
 from wardlight.streaming.bursts import LocationBursts
 from wardlight.streaming.job import arriving_files
@@ -36,7 +45,7 @@ log = logging.getLogger("wardlight")
 
 TOKEN_VARIABLE = "WARDLIGHT_API_TOKEN"
 # Exit statuses. An unexpected error ends with 1, as in any Python program.
-REFUSED, CHECKS_FAILED = 2, 3
+REFUSED, CHECKS_FAILED, PARTLY_LOADED = 2, 3, 4
 
 # The streaming jobs that follow a single folder, and how each reads it.
 _STREAMS = {
@@ -55,10 +64,10 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.raw_layer, args.staging_layer, args.marts_layer)
 
 
-def _raw_rows(spark: SparkSession, path: str) -> DataFrame:
+def _stored_rows(spark: SparkSession, path: str, schema: StructType | str = RAW_SCHEMA) -> DataFrame:
     if not SharedPath(spark, path).exists():
         raise FileNotFoundError(f"no rows at {path}")
-    return spark.read.schema(RAW_SCHEMA).parquet(escape_glob(path))
+    return spark.read.schema(schema).parquet(escape_glob(path))
 
 
 def _deliver(table: DataFrame, out: str | None = None) -> None:
@@ -74,7 +83,7 @@ def _extract(spark: SparkSession, args: Namespace) -> None:
     """Write the requests created in a date range as an NDJSON extract."""
     dates = DateRange(args.start, args.end)
     if args.source:
-        source = _raw_rows(spark, args.source)
+        source = _stored_rows(spark, args.source)
         extract.extract_window(source, dates, args.out, args.cap, name=args.name)
     else:
         token = os.environ.get(TOKEN_VARIABLE)
@@ -83,22 +92,45 @@ def _extract(spark: SparkSession, args: Namespace) -> None:
         )
 
 
-def _load(spark: SparkSession, args: Namespace) -> None:
-    """Load NDJSON extracts strictly into the raw table."""
+def _checked(load: Load) -> int | None:
+    load.log_check()
+    return PARTLY_LOADED if load.rejected else None
+
+
+def _load(spark: SparkSession, args: Namespace) -> int | None:
+    """Load NDJSON extracts strictly into the raw table; the status is 4 if any is rejected."""
     warehouse = _warehouse(spark, args)
-    load_extracts(warehouse, args.extracts, args.table, args.mode, args.all_or_nothing).log_check()
+    return _checked(load_extracts(warehouse, args.extracts, args.table, args.mode, args.strict))
 
 
-def _load_new(spark: SparkSession, args: Namespace) -> None:
-    """Load each extract of a folder exactly once, and keep a ledger."""
-    files = ResumableLoader(spark, args.folder).load_folder(args.extracts)
-    log.info("added %d files to the ledger", files)
+def _load_new(spark: SparkSession, args: Namespace) -> int | None:
+    """Append each extract of a folder to the raw table exactly once."""
+    return _checked(load_new_files(_warehouse(spark, args), args.extracts, args.table))
 
 
-def _profile(spark: SparkSession, args: Namespace) -> None:
-    """Validate the raw table: keys, dates, missing values and coordinates."""
+def _load_runs(spark: SparkSession, args: Namespace) -> int | None:
+    """Append each completed run of a log of API calls to the raw table exactly once."""
+    responses = _stored_rows(spark, args.calls, SCHEMAS["api_responses"])
+    return _checked(load_logged_runs(_warehouse(spark, args), responses, args.table))
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Replace the raw table and all marts together; one bad line refuses the delivery."""
     warehouse = _warehouse(spark, args)
-    profiles.validation(warehouse.read(args.table or warehouse.raw_table)).show(vertical=True)
+    release.publish_release(warehouse, args.extracts, args.table)
+    _deliver(release.release_totals(warehouse, args.table))
+
+
+def _profile(spark: SparkSession, args: Namespace) -> None:
+    """Run every profile of the raw table, store them as <table>_validation and show them."""
+    report = profiling.store_validation_report(_warehouse(spark, args), args.table)
+    for name in args.sections:
+        _deliver(report.where(report.section == name).drop("table_name"))
+
+
+def _dictionary(spark: SparkSession, args: Namespace) -> None:
+    """List every column of the warehouse with its type, assertions, nulls and meaning."""
+    _deliver(profiling.data_dictionary(_warehouse(spark, args), args.table), args.out)
 
 
 def _quarantine(spark: SparkSession, args: Namespace) -> None:
@@ -119,29 +151,31 @@ def _check(spark: SparkSession, args: Namespace) -> int | None:
     return None if quality.passed else CHECKS_FAILED
 
 
-def _refresh(spark: SparkSession, args: Namespace) -> None:
+def _refresh(spark: SparkSession, args: Namespace) -> int | None:
     """Load, build and check in one run, and show the headline figures."""
-    _deliver(refresh_from_files(_warehouse(spark, args), args.extracts, args.table))
+    headline = refresh_from_files(_warehouse(spark, args), args.extracts, args.table)
+    _deliver(headline)
+    return PARTLY_LOADED if headline.first().files_rejected else None
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Give one table of the operations report, from the stored marts."""
     slicers = Slicers(**{field.name: getattr(args, field.name) for field in fields(Slicers)})
-    _deliver(report_table(_warehouse(spark, args), args.name, slicers), args.out)
+    _deliver(report_table(_warehouse(spark, args), args.name, slicers, args.by), args.out)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
-    """Refresh a range of months one by one, skipping those already done."""
-    backfill = Backfill(spark, args.folder)
-    backfill.run(_raw_rows(spark, args.source), args.first, args.last)
+    """Fill the raw table with a range of months, skipping those already done."""
+    backfill = Backfill(_warehouse(spark, args), args.out, args.table)
+    backfill.run(_stored_rows(spark, args.source), args.first, args.last)
     _deliver(backfill.summary(args.first, args.last).orderBy("month_start"))
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge fetched rows into the current requests, their history and their daily mart."""
-    updates = _raw_rows(spark, args.source)
-    IncrementalDailyBorough(spark, args.folder).apply(updates)
-    RequestHistory(spark, args.folder).add(updates)
+    updates = _stored_rows(spark, args.source)
+    IncrementalDailyBorough(spark, args.folder).apply(updates, args.batch)
+    RequestHistory(spark, args.folder).add(updates, args.batch)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -192,7 +226,7 @@ def _extract_options(command: ArgumentParser) -> None:
     command.add_argument("--end", required=True, type=date.fromisoformat, help="excluded")
     command.add_argument("--out", required=True, help="the folder to put the extract in")
     command.add_argument("--name", help="the extract's name; by default it carries the range")
-    command.add_argument("--cap", type=int, default=1000, help="most rows to write; 0 for all")
+    command.add_argument("--cap", type=int, default=0, help="for a trial, the most rows to write")
     command.add_argument("--page-size", type=int, default=1000, help="records per API call")
 
 
@@ -218,10 +252,20 @@ def _parser() -> ArgumentParser:
 
     load = add("load", _load, _extracts_option, _warehouse_options)
     load.add_argument("--mode", choices=[mode.value for mode in LoadMode], default="truncate")
-    load.add_argument("--all-or-nothing", action="store_true", help="fail if any file is bad")
+    load.add_argument(
+        "--all-or-nothing", action="store_true", dest="strict", help="refuse if any file is bad"
+    )
+
+    add("load-new", _load_new, _extracts_option, _warehouse_options)
+    runs = add("load-runs", _load_runs, _warehouse_options)
+    runs.add_argument("calls", help="Parquet files of logged API responses")
+    add("publish", _publish, _extracts_option, _warehouse_options)
+
+    profile = add("profile", _profile, _warehouse_options)
+    sections = list(profiling.SECTIONS)
+    profile.add_argument("--sections", nargs="+", choices=sections, default=sections)
 
-    add("load-new", _load_new, _extracts_option, _folder_option)
-    add("profile", _profile, _warehouse_options)
+    add("dictionary", _dictionary, _warehouse_options, _out_option)
     add("quarantine", _quarantine, _warehouse_options)
 
     marts = add("build", _build, _warehouse_options)
@@ -232,12 +276,15 @@ def _parser() -> ArgumentParser:
 
     report = add("report", _report, _warehouse_options, _slicer_options, _out_option)
     report.add_argument("name", choices=REPORT_TABLES)
+    report.add_argument("--by", nargs="+", choices=HOURLY_DIMENSIONS, help="for hourly_breakdown")
 
-    backfill = add("backfill", _backfill, _source_option, _folder_option)
+    backfill = add("backfill", _backfill, _source_option, _warehouse_options)
+    backfill.add_argument("--out", required=True, help="the folder to put the monthly extracts in")
     for month in ("--first", "--last"):
         backfill.add_argument(month, required=True, type=_month, help="YYYY-MM, included")
 
-    add("merge", _merge, _source_option, _folder_option)
+    merge = add("merge", _merge, _source_option, _folder_option)
+    merge.add_argument("--batch", required=True, type=int, help="counts up; repeat it to resume")
 
     stream = add("stream", _stream, _folder_option)
     stream.add_argument("name", choices=_STREAMS)

@@ -72,9 +72,11 @@ def _may_hold_numbers(column: str) -> Column:
     return F.col(column).rlike(rf'"{_GAP}:{_GAP}-?\d')
 
 
-def _numbers_quoted(column: str) -> Column:
-    """Well-formed JSON with each number turned into a string of the same spelling."""
-    return F.regexp_replace(column, rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})', '$1"$2"')
+def _numbers_quoted(column: str, mark: Column | None = None) -> Column:
+    """Well-formed JSON with each number turned into a string of its spelling, between any marks."""
+    mark = F.lit("") if mark is None else mark
+    quoted = F.concat(F.lit('$1"'), mark, F.lit("$2"), mark, F.lit('"'))
+    return F.regexp_replace(column, F.lit(rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})'), quoted)
 
 
 def parse_record(column: str, schema: StructType) -> Column:
@@ -100,18 +102,24 @@ def record_count(column: str) -> Column:
 
 
 def parse_records(column: str, schema: StructType) -> Column:
-    """An array of objects as an array of structs of strings; other values keep their JSON text."""
-    plain = F.from_json(column, ArrayType(schema), _STRICT)
-    spelled = F.from_json(_numbers_quoted(column), ArrayType(schema), _STRICT)
-
-    def choose(as_parsed: Column, as_spelled: Column) -> Column:
-        # Quoting would also change the numbers inside a nested value.
-        fields = (
-            F.when(as_parsed[name].rlike(r"\A[\[{]"), as_parsed[name])
-            .otherwise(as_spelled[name])
-            .alias(name)
-            for name in schema.names
+    """An array of objects as an array of structs of strings; other values keep their JSON text.
+
+    Numbers keep their spelling at any depth. They pass the parser as strings between two marks
+    made of the text's own hash, which no real string holds, and then lose marks and quotes again.
+    """
+
+    def with_numbers_spelled(mark: Column) -> Column:
+        def restored(value: Column) -> Column:
+            for added in (F.concat(F.lit('"'), mark), F.concat(mark, F.lit('"')), mark):
+                value = F.replace(value, added)
+            return value
+
+        return F.transform(
+            F.from_json(_numbers_quoted(column, mark), ArrayType(schema), _STRICT),
+            lambda record: F.struct(*(restored(record[name]).alias(name) for name in schema.names)),
         )
-        return F.struct(*fields)
 
-    return F.when(_may_hold_numbers(column), F.zip_with(plain, spelled, choose)).otherwise(plain)
+    marks = F.array(F.format_string("#%d#", F.xxhash64(column)))
+    plain = F.from_json(column, ArrayType(schema), _STRICT)
+    spelled = F.transform(marks, with_numbers_spelled)[0]
+    return F.when(_may_hold_numbers(column), spelled).otherwise(plain)

@@ -1,42 +1,70 @@
 """Running Python over a column of texts in bounded memory."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain
-from typing import Any, AnyStr, Generic, TypeVar
+from collections.abc import Callable, Iterator, Sequence
+from typing import Any, TypeVar
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-# Texts become Python objects this many bytes at a time, however large Spark's batches are.
-SLICE_BYTES = 1 << 20
-MEMO_BYTES = 128 << 20
+from wardlight.llm.arrays import chunks
+
+# Texts are worked on this many bytes at a time, however large Spark's batches are.
+SLICE_BYTES = 6 << 20
+MEMO_BYTES = 48 << 20
+# New words become Python objects this many at a time.
+WORDS_PER_STEP = 4096
 
 Value = TypeVar("Value")
 
 
-def decoded(text: bytes) -> str:
-    """The text, with U+FFFD for any bytes that are not UTF-8."""
-    return text.decode("utf-8", "replace")
+def strings(texts: pa.Array) -> list[str]:
+    """Binary texts as strings, with U+FFFD for any bytes that are not UTF-8."""
+    return [text.decode("utf-8", "replace") for text in texts.to_numpy(zero_copy_only=False)]
+
+
+def slices(texts: pa.Array) -> Iterator[pa.BinaryArray]:
+    """Consecutive whole texts, about `SLICE_BYTES` of them at a time. A null text is empty."""
+    for step in chunks(pc.binary_length(texts).fill_null(0).to_numpy(), SLICE_BYTES):
+        yield texts[step].cast(pa.binary()).fill_null(b"")
+
+
+def split_words(texts: pa.BinaryArray) -> tuple[pa.BinaryArray, np.ndarray]:
+    """What ASCII white space separates, and the bounds of each text's share of it.
+
+    White space at either end of a text gives an empty word, so every text has at least one.
+    """
+    split = pc.ascii_split_whitespace(texts.view(pa.string()))
+    return split.values.view(pa.binary()), split.offsets.to_numpy()
 
 
-def slices(texts: pa.Array) -> Iterator[list[bytes]]:
-    """Consecutive whole texts in lists of about `SLICE_BYTES`. A null text is empty."""
-    gathered, size = [], 0
-    for text in texts:
-        gathered.append(text.as_py() or b"")
-        size += len(gathered[-1])
-        if size >= SLICE_BYTES:
-            yield gathered
-            gathered, size = [], 0
-    if gathered:
-        yield gathered
+def contents(values: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values in a row, and the bounds of each value in them."""
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(values) + 1, 4 * values.offset)
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def map_texts(text: Column, compute: Callable[[list[bytes]], Sequence], result: str) -> Column:
-    """A column of type `result`; `compute` gives one value for each UTF-8 text in a list."""
+def cut_at(data: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """The inverse of `contents`, which copies no bytes."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def joined(values: pa.BinaryArray, groups: np.ndarray) -> pa.BinaryArray:
+    """The values from each bound in `groups` to the next, concatenated."""
+    data, bounds = contents(values)
+    return cut_at(data, bounds[groups])
+
+
+def map_texts(
+    text: Column, compute: Callable[[pa.BinaryArray], Sequence | pa.Array], result: str
+) -> Column:
+    """A column of type `result`; `compute` gives one value for each UTF-8 text of a slice."""
     result_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(result_type)
 
@@ -68,25 +96,41 @@ def once_per_worker(
     return get
 
 
-class Memo(Generic[AnyStr, Value]):
-    """Remembers a costly result per word, and starts afresh when it has outgrown its budget."""
+class Memo:
+    """Applies a costly function to arrays of words, computing it once for each distinct word.
+
+    When it has outgrown its budget, it keeps only the words of the last call, which are mostly the
+    frequent ones.
+    """
 
     def __init__(
-        self, compute: Callable[[list[AnyStr]], Iterable[Value]], max_bytes: int = MEMO_BYTES
+        self,
+        compute: Callable[[list[str]], Sequence],
+        result: pa.DataType,
+        max_bytes: int = MEMO_BYTES,
     ) -> None:
         self._compute = compute
         self._max_bytes = max_bytes
-        self._known: dict[AnyStr, Value] = {}
-        self._bytes = 0
-
-    def covering(self, groups: Iterable[Iterable[AnyStr]]) -> Callable[[AnyStr], Value]:
-        """A lookup that, until the next call, knows every word of the groups."""
-        if self._bytes > self._max_bytes:
-            self._known.clear()
-            self._bytes = 0
-        new = list(set(chain.from_iterable(groups)).difference(self._known))
-        if new:
-            self._known.update(zip(new, self._compute(new), strict=True))
-            # Roughly a table slot and two object headers per word, plus the word and its result.
-            self._bytes += 120 * len(new) + 3 * sum(map(len, new))
-        return self._known.__getitem__
+        self._words, self._results = pa.array([], pa.binary()), pa.array([], result)
+
+    def of_distinct(self, words: pa.BinaryArray) -> pa.Array:
+        """The result for each of the words, which must all differ."""
+        # The few asked-for words are hashed and the many known ones probe them, not the reverse.
+        asked_as = pc.index_in(self._words, words)
+        place = np.full(len(words), -1)
+        place[asked_as.drop_null()] = np.flatnonzero(asked_as.is_valid())
+        new = words.filter(place < 0)
+        place[place < 0] = len(self._words) + np.arange(len(new))
+        computed = (
+            pa.array(self._compute(strings(new[at : at + WORDS_PER_STEP])), self._results.type)
+            for at in range(0, len(new), WORDS_PER_STEP)
+        )
+        known = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._results, *computed])
+        results = known[1].take(place)
+        is_full = sum(part.nbytes for part in known) > self._max_bytes
+        self._words, self._results = (words, results) if is_full else known
+        return results
+
+    def __call__(self, words: pa.BinaryArray) -> pa.Array:
+        encoded = words.dictionary_encode()
+        return self.of_distinct(encoded.dictionary).take(encoded.indices)

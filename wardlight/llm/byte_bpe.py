@@ -8,18 +8,23 @@ those are exactly the merges of byte-level BPE. The model is serialised directly
 import base64
 import struct
 from collections.abc import Mapping
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.llm.batches import Memo, decoded, map_texts, once_per_worker
+from wardlight.llm.batches import Memo, contents, cut_at, joined, map_texts, once_per_worker
 
 # How the published rank files cut a text into pre-tokens; no merge crosses two of them.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The bytes that are ASCII white space, and those with which any white space can begin in UTF-8.
+_SPACES = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_MAY_OPEN_SPACE = _SPACES | np.isin(np.arange(256), list(b"\xc2\xe1\xe2\xe3"))
 
 # Byte b is the letter U+0100 + b. None of these is white space or special to sentencepiece.
 _TO_LETTERS = {byte: 0x100 + byte for byte in range(256)}
@@ -81,33 +86,56 @@ def serialize_model(ranks: Mapping[bytes, int]) -> bytes:
     return listed + _message(_MODEL, trainer_spec=trainer, normalizer_spec=identity)
 
 
+def _words(texts: pa.BinaryArray) -> tuple[pa.BinaryArray, np.ndarray]:
+    """The texts cut into words that repeat, and the bounds of each text's share of them.
+
+    `SPLIT_PATTERN` always starts a new match at the last character of a run of white space, so a
+    cut there changes no pre-token.
+    """
+    data, bounds = contents(texts)
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[:-2] = _SPACES[data[:-1]] & ~_MAY_OPEN_SPACE[data[1:]]
+    cuts[bounds] = True
+    starts = np.flatnonzero(cuts)
+    return cut_at(data, starts), np.searchsorted(starts, bounds)
+
+
 class _Codec:
     """The loaded model. Ids are packed as little-endian unsigned 32-bit integers."""
 
     def __init__(self, model: bytes, pattern: str) -> None:
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self._pattern = regex.compile(pattern)
-        self._merged = Memo(self._merge)
+        self._encoded = Memo(self._encode, pa.binary())
         pieces = self._processor.id_to_piece(list(range(self._processor.unk_id())))
-        self._tokens = [
-            piece.removeprefix("<empty>").translate(_TO_BYTES).encode("latin-1") for piece in pieces
-        ]
+        tokens = (piece.removeprefix("<empty>").translate(_TO_BYTES) for piece in pieces)
+        self._tokens = pa.array([token.encode("latin-1") for token in tokens])
 
-    def _merge(self, pre_tokens: list[str]) -> list[bytes]:
-        mapped = [_letters(pre_token.encode()) for pre_token in pre_tokens]
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        split = [self._pattern.findall(text, concurrent=False) for text in texts]
+        mapped = [_letters(pre_token.encode()) for pre_token in chain.from_iterable(split)]
         merged = self._processor.encode(mapped, num_threads=1)
-        return [struct.pack(f"<{len(ids)}I", *ids) for ids in merged]
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        split = [self._pattern.findall(decoded(text), concurrent=False) for text in texts]
-        ids_of = self._merged.covering(split)
-        return [b"".join(map(ids_of, pre_tokens)) for pre_tokens in split]
-
-    def decode(self, packed: bytes) -> bytes:
-        ids = np.frombuffer(packed, "<u4")
+        packed = (struct.pack(f"<{len(ids)}I", *ids) for ids in merged)
+        return [b"".join(islice(packed, len(pre_tokens))) for pre_tokens in split]
+
+    def encode(self, texts: pa.BinaryArray) -> pa.BinaryArray:
+        if self._pattern.pattern != SPLIT_PATTERN:
+            return self._encoded(texts)
+        words, bounds = _words(texts)
+        return joined(self._encoded(words), bounds)
+
+    def decode(self, packed: pa.BinaryArray) -> pa.BinaryArray:
+        data, bounds = contents(packed)
+        if (bounds % 4).any():
+            raise ValueError("packed ids take four bytes each")
+        ids = data.view("<u4")
         if ids.max(initial=0) >= len(self._tokens):
             raise ValueError(f"the vocabulary has no id {ids.max()}")
-        return b"".join(map(self._tokens.__getitem__, ids.tolist()))
+        return joined(self._tokens.take(ids), bounds // 4)
+
+    def round_trip(self, texts: pa.BinaryArray) -> pa.StructArray:
+        ids = self.encode(texts)
+        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["token_ids", "decoded"])
 
 
 class ByteBpe:
@@ -133,7 +161,7 @@ class ByteBpe:
     def decode(self, tokens: DataFrame) -> DataFrame:
         """The rows with the bytes of their `token_ids` as `decoded`. An unknown id is an error."""
         codec = once_per_worker(tokens.sparkSession, _Codec, self.model, self.pattern)
-        raw = map_texts(F.col("token_ids"), lambda rows: list(map(codec().decode, rows)), "BINARY")
+        raw = map_texts(F.col("token_ids"), lambda packed: codec().decode(packed), "BINARY")
         return tokens.withColumn("decoded", raw)
 
     def round_trip(self, docs: DataFrame) -> DataFrame:
@@ -141,7 +169,7 @@ class ByteBpe:
         codec = once_per_worker(docs.sparkSession, _Codec, self.model, self.pattern)
         both = map_texts(
             F.col("text"),
-            lambda texts: [(ids, codec().decode(ids)) for ids in codec().encode(texts)],
+            lambda texts: codec().round_trip(texts),
             "token_ids BINARY, decoded BINARY",
         )
         return _counted(docs.withColumns({name: both[name] for name in ("token_ids", "decoded")}))

@@ -89,9 +89,8 @@ def _grow_directory(keyed: DataFrame, bucket_bytes: int) -> tuple[DataFrame, int
 def _chain(placed: DataFrame) -> DataFrame:
     """Send each page to its owner, which sorts it once and gives equal bytes one link."""
     chain = Window.partitionBy("bucket", "page", "key").orderBy("content")
-    copies = Window.partitionBy("bucket", "page", "key", "content").orderBy(
-        F.asc_nulls_last("doc_id"), "spelling"
-    )
+    first_id = F.asc_nulls_last("doc_id"), "spelling"
+    copies = Window.partitionBy("bucket", "page", "key", "content").orderBy(*first_id)
     all_copies = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         placed.repartition("bucket", "page")
@@ -101,6 +100,7 @@ def _chain(placed: DataFrame) -> DataFrame:
             normalized(F.col("row.text")).cast("binary").alias("content"),
             F.xxhash64("row.text").alias("spelling"),
         )
+        .sortWithinPartitions("bucket", "page", "key", "content", *first_id)
         .select(
             "*",
             F.first("doc_id").over(all_copies).alias("keep_id"),

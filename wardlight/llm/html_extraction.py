@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wardlight.llm.arrays import find_sorted, window_hashes
-from wardlight.llm.batches import decoded, map_texts
+from wardlight.llm.batches import map_texts, strings
 from wardlight.llm.html_blocks import BLOCK_TYPE, Block, visible_blocks
 from wardlight.llm.suffix_array import distinct_pages, shared_substrings
 from wardlight.operators.skew import as_lookup
@@ -212,7 +212,7 @@ def extract_main_text(
     lot = F.xxhash64("page_id", "url", "html", F.spark_partition_id())
     blocks = map_texts(
         F.col("html"),
-        lambda texts: [visible_blocks(decoded(text)) for text in texts],
+        lambda texts: [visible_blocks(text) for text in strings(texts)],
         f"ARRAY<{BLOCK_TYPE}>",
     )
     shards = (

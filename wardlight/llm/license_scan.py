@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.llm.arrays import code_points, find_sorted, window_hashes
-from wardlight.llm.batches import decoded, map_texts, once_per_worker
+from wardlight.llm.batches import map_texts, once_per_worker, strings
 from wardlight.llm.license_templates import TEMPLATES, Template
 
 GRAM, WINDOW = 8, 4
@@ -207,7 +207,7 @@ def scan_licenses(
     scanner = once_per_worker(docs.sparkSession, _Scanner, list(map(tuple, templates)), min_coverage)
     matches = map_texts(
         F.col("text"),
-        lambda texts: [scanner().scan(decoded(text)) for text in texts],
+        lambda texts: [scanner().scan(text) for text in strings(texts)],
         f"ARRAY<{_MATCH_TYPE}>",
     )
     return docs.withColumn("matches", matches).withColumn(

@@ -94,13 +94,15 @@ def mix_sources(
         repetition_rates(docs, weights, default_weight, epochs, size), "rates", most=F.max("rate")
     )
     tables = as_lookup(_poisson_tables(rates), "poisson")
-    lot = F.xxhash64(F.lit(seed), "doc_id", "text")
+    # The documents' own columns travel under numbered names, so that none can clash.
+    own = [f"own_{place}" for place in range(len(docs.columns))]
+    drawn = docs.select("*", "source", F.xxhash64(F.lit(seed), "doc_id", "text"))
     uniform = F.shiftrightunsigned("lot", 11) / float(2**53)
     copies = F.col("fewest") + F.size(F.filter("cdf", lambda at_most: at_most <= uniform))
     steps = (
-        docs.select(F.struct("*").alias("row"), lot.alias("lot"))
-        .join(tables, F.col("row.source").eqNullSafe(F.col("source")))
-        .select("row", "lot", "rate", (copies - 1).alias("last"))
+        drawn.toDF(*own, "drawn_from", "lot")
+        .join(tables, F.expr("drawn_from <=> source"))
+        .select(*own, "lot", F.col("rate").alias("repetition_rate"), (copies - 1).alias("last"))
         .where(F.col("last") >= 0)
         .withColumn("first", F.explode(F.sequence(F.lit(0), "last", F.lit(COPIES_PER_STEP))))
     )
@@ -109,12 +111,12 @@ def mix_sources(
         tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         steps = steps.repartition(tasks, "lot", "first")
     last_of_step = F.least("last", F.col("first") + COPIES_PER_STEP - 1)
-    shuffled = (
-        steps.select("row", "lot", "rate", F.explode(F.sequence("first", last_of_step)).alias("copy"))
-        .selectExpr("row", "rate AS repetition_rate", "copy", "xxhash64(lot, copy) AS shuffle_key")
+    columns = dict(zip(docs.columns, own))
+    if annotate:
+        columns |= {name: name for name in ("repetition_rate", "copy", "shuffle_key")}
+    return (
+        steps.withColumn("copy", F.explode(F.sequence("first", last_of_step)))
+        .withColumn("shuffle_key", F.xxhash64("lot", "copy"))
         .orderBy("shuffle_key")
+        .select(*(F.col(inner).alias(name) for name, inner in columns.items()))
     )
-    row = F.col("row")
-    for name in ("repetition_rate", "copy", "shuffle_key") if annotate else ():
-        row = row.withField(name, F.col(name))
-    return shuffled.select(row.alias("row")).select("row.*")

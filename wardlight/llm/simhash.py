@@ -41,7 +41,9 @@ def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     """
     if shingle_words < 1:
         raise ValueError("a shingle needs a word")
-    return map_texts(text, lambda texts: [_simhash(one, shingle_words) for one in texts], "BIGINT")
+    return map_texts(
+        text, lambda texts: [_simhash(one, shingle_words) for one in texts.to_pylist()], "BIGINT"
+    )
 
 
 def with_components(fingerprinted: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:

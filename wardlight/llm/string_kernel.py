@@ -15,10 +15,10 @@ import numpy as np
 from wardlight.llm.arrays import GOLDEN, chunks, code_points, ranges, run_starts
 
 # The factor for each skipped character, and how many may lie between two that are matched.
-DECAY = 0.7
+DECAY = 0.5
 MAX_GAP = 2
 # The normalised kernel is raised to this power, which sets a word apart from its loose relatives.
-DEGREE = 3
+DEGREE = 2
 
 _CHARACTERS_PER_STEP = 8192
 _CODE_BITS, _GAP_BITS = 22, 3
@@ -26,8 +26,8 @@ _NOT_A_LETTER = re.compile(r"[\W_]+")
 
 
 def letters_of(word: str) -> str:
-    """The word without punctuation or symbols, wherever they were put."""
-    return word if word.isalnum() else _NOT_A_LETTER.sub("", word)
+    """The word in lower case, without punctuation or symbols wherever they were put."""
+    return (word if word.isalnum() else _NOT_A_LETTER.sub("", word)).lower()
 
 
 def _subsequences(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -83,10 +83,10 @@ class Landmarks:
         """The kernel of each word with each landmark, from 0 to 1."""
         return np.concatenate([np.empty((0, len(self.words))), *self._kernel_steps(words)])
 
-    def weighted_sums(self, words: Sequence[str], coefficients: np.ndarray) -> list[float]:
+    def weighted_sums(self, words: Sequence[str], coefficients: np.ndarray) -> np.ndarray:
         """`kernel(words) @ coefficients`, without holding the whole matrix."""
         sums = (np.einsum("wl,l->w", step, coefficients) for step in self._kernel_steps(words))
-        return [value for step in sums for value in step.tolist()]
+        return np.concatenate([np.empty(0), *sums])
 
     def sentence_kernel(self, sentences: Sequence[Sequence[str]]) -> np.ndarray:
         """The kernel of each sentence, none of them empty, with each landmark."""
@@ -130,7 +130,7 @@ def fit_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple
         target = np.linalg.solve(scaled.T @ scaled + np.diag(penalty), scaled.T @ wanted)
         best = min((weights + (target - weights) / 2**n for n in range(8)), key=objective)
         if objective(best) >= objective(weights) * (1 - 1e-5):
-            return weights[:-1], float(weights[-1])
+            return best[:-1], float(best[-1])
         weights = best
 
 

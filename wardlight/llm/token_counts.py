@@ -9,18 +9,20 @@ only how many pieces that was. Each character is then read once.
 from collections import deque
 from collections.abc import Iterable
 
+import numpy as np
+import pyarrow as pa
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.llm.batches import Memo, decoded, map_texts, once_per_worker
+from wardlight.llm.batches import Memo, map_texts, once_per_worker, split_words
 
 CONTINUATION = "##"
 COUNTS = ("n_words", "n_tokens", "n_unknown")
 
 # Punctuation marks, symbols and Chinese characters are words of their own.
-_WORD = regex.compile(r"[^\p{P}\p{S}\p{Han}]+|.")
+_WORD = regex.compile(r"[^\s\p{P}\p{S}\p{Han}]+|\S")
 # Node 0 is the root of the pieces that begin a word, and node 1 of those that continue one.
 _START, _REST, _NOWHERE = 0, 1, -1
 # How sentencepiece marks the beginning of a word.
@@ -104,7 +106,7 @@ def _chunk_counts(vocabulary: list[str]) -> Memo:
         unknown = lengths.count(None)
         return len(lengths), sum(filter(None, lengths)) + unknown, unknown
 
-    return Memo(lambda new: map(tally, new))
+    return Memo(lambda new: list(map(tally, new)), pa.struct(dict.fromkeys(COUNTS, pa.int32())))
 
 
 def count_tokens(docs: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
@@ -115,10 +117,11 @@ def count_tokens(docs: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
     """
     memo = once_per_worker(docs.sparkSession, _chunk_counts, list(vocabulary))
 
-    def count(texts: list[bytes]) -> list[tuple[int, ...]]:
-        split = [decoded(text).split() for text in texts]
-        counts_of = memo().covering(split)
-        return [tuple(map(sum, zip((0, 0, 0), *map(counts_of, parts)))) for parts in split]
+    def count(texts: pa.BinaryArray) -> pa.Array:
+        chunks, bounds = split_words(texts)
+        per_chunk = memo()(chunks).flatten()
+        sums = [np.add.reduceat(values.to_numpy(), bounds[:-1], dtype=np.int64) for values in per_chunk]
+        return pa.StructArray.from_arrays(sums, COUNTS)
 
     counts = map_texts(F.col("text"), count, ", ".join(f"{name} BIGINT" for name in COUNTS))
     return docs.withColumns({name: counts[name] for name in COUNTS})

@@ -15,6 +15,7 @@ which cover shared mounts, HDFS and the common object stores.
 
 import hashlib
 import json
+import os
 import re
 import struct
 from collections.abc import Callable, Iterator
@@ -33,7 +34,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from wardlight.llm.batches import SLICE_BYTES, Memo, decoded, map_texts, once_per_worker, slices
+from wardlight.llm.batches import (
+    SLICE_BYTES,
+    Memo,
+    joined,
+    map_texts,
+    once_per_worker,
+    slices,
+    split_words,
+    strings,
+)
 from wardlight.scratch import materialize
 from wardlight.sources.files import SharedPath
 
@@ -74,32 +84,34 @@ class _Serializer:
         self._code = "H" if max(end_id, *self._tokenizer.get_vocab().values()) < 2**16 else "I"
         self.id_type = np.dtype(f"<{self._code}")
         self._end = struct.pack(f"<{self._code}", end_id)
-        self._words = Memo(self._encode) if word_by_word else None
-        spaced = b" one  two,\tthree\r\n4 "
+        self._words = Memo(self._encode, pa.binary()) if word_by_word else None
+        spaced = " one  two,\tthree\r\n4 "
         if word_by_word and self._encode([spaced])[0] != b"".join(self._encode(spaced.split())):
             raise ValueError("this tokenizer keeps white space, so it cannot work word by word")
 
-    def _encode(self, texts: list[bytes]) -> list[bytes]:
-        encode = self._tokenizer.encode
-        encoded = (encode(decoded(text), add_special_tokens=False).ids for text in texts)
-        return [struct.pack(f"<{len(ids)}{self._code}", *ids) for ids in encoded]
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [struct.pack(f"<{len(one)}{self._code}", *one.ids) for one in encoded]
 
-    def __call__(self, texts: list[bytes]) -> list[bytes]:
+    def __call__(self, texts: pa.BinaryArray) -> list[bytes]:
         if self._words is None:
-            return [ids + self._end for ids in self._encode(texts)]
-        split = [text.split() for text in texts]
-        ids_of = self._words.covering(split)
-        return [b"".join(map(ids_of, words)) + self._end for words in split]
+            return [self._encode([text])[0] + self._end for text in strings(texts)]
+        words, bounds = split_words(texts)
+        return [ids + self._end for ids in joined(self._words(words), bounds).to_pylist()]
+
+
+def _task_serializer(*settings: str | int | bool) -> _Serializer:
+    # Spark already runs a task on every core, so the library must not start threads of its own.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return _Serializer(*settings)
 
 
 def _train_dictionary(docs: DataFrame, serializer: Callable[[], _Serializer], rows: int) -> bytes:
-    sample = (
-        docs.where(F.octet_length("text") <= SHORT_TEXT_BYTES)
-        .orderBy(F.xxhash64("doc_id", "text"))
-        .limit(rows)
-        .select(map_texts(F.col("text"), lambda texts: serializer()(texts), "BINARY"))
-    )
-    arrays = sorted({bytes(ids) for (ids,) in sample.collect()})
+    short = docs.where(F.octet_length("text") <= SHORT_TEXT_BYTES)
+    # Stored first, because with Python above the limit Spark would sort all texts to find the few.
+    sample = materialize(short.orderBy(F.xxhash64("doc_id", "text")).limit(rows), "short-texts")
+    serialized = map_texts(F.col("text"), lambda texts: serializer()(texts), "BINARY")
+    arrays = sorted({bytes(ids) for (ids,) in sample.select(serialized).collect()})
     try:
         return zstandard.train_dictionary(
             DICTIONARY_BYTES, arrays, k=200, d=6, level=COMPRESSION_LEVEL
@@ -169,7 +181,7 @@ class TokenStore:
             raise FileExistsError(f"{folder} exists; a token store needs a new folder")
         definition = Path(tokenizer_path).read_text("utf-8")
         id_type = _Serializer(definition, end_id, word_by_word).id_type
-        serializer = once_per_worker(spark, _Serializer, definition, end_id, word_by_word)
+        serializer = once_per_worker(spark, _task_serializer, definition, end_id, word_by_word)
         docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
 
         dictionary = _train_dictionary(docs, serializer, dictionary_documents)

@@ -9,63 +9,50 @@ A sentence's margin is a sum over its words, so scoring evaluates the kernel onc
 A logistic curve turns the margins of all a text's sentences into its score.
 """
 
-import heapq
 import random
-import re
 from collections import Counter
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from itertools import chain
-from typing import Any
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.llm.batches import Memo, decoded, map_texts, once_per_worker
-from wardlight.llm.string_kernel import Landmarks, fit_logistic, fit_svm, letters_of, sigmoid
+from wardlight.llm.batches import Memo, map_texts, once_per_worker
+from wardlight.llm.sentences import Sentences
+from wardlight.llm.string_kernel import Landmarks, fit_logistic, fit_svm, sigmoid
 from wardlight.scratch import materialize_measured
 
 THRESHOLD = 0.7
 TEXTS_PER_LABEL = 3000
 # Landmarks: words typical of toxic texts, and clean words that the kernel would take for them.
 SUSPECT_LANDMARKS, CLEAN_LANDMARKS = 192, 128
+# A suspect must explain about this many toxic texts, and leaves this share of each to explain.
+MIN_GAIN, STILL_UNEXPLAINED = 0.3, 0.6
 TRAINING_PASSES = 2
 SENTENCES_PER_TEXT = 2
 # What a margin violation costs, for a labelled sentence and for a misspelled copy of a toxic one.
-COST, MISSPELLED_COST = 10.0, 1.0
-# Longer sentences and words are cut into consecutive parts, all of which are scored.
-SENTENCE_WORDS, WORD_CHARACTERS = 32, 64
+COST, MISSPELLED_COST = 10.0, 5.0
 
-Sentence = Collection[str]
 
-_SPELLED_OUT = re.compile(r"\b\w(?:[^\w\n]{1,2}\w\b){3,}")
-_SENTENCE_END = re.compile(r"[.!?]\s|\n")
-_LONG_WORD = re.compile(rf"\S{{{WORD_CHARACTERS}}}")
-
-
-def sentences_of(text: str) -> list[Sentence]:
-    """The distinct lower-case words of each sentence. Letters spaced out, `l i k e` so, are one."""
-    text = _SPELLED_OUT.sub(lambda run: letters_of(run[0]), text.lower()).replace(", ", " ")
-    if max(map(len, text.split()), default=0) > WORD_CHARACTERS:
-        text = _LONG_WORD.sub(r"\g<0> ", text)
-    return [
-        dict.fromkeys(words[first : first + SENTENCE_WORDS])
-        for words in map(str.split, _SENTENCE_END.split(text))
-        for first in range(0, len(words), SENTENCE_WORDS)
-    ]
-
-
-def _evidence(margins: list[float]) -> list[float]:
-    """How toxic a text's worst sentence is, how much toxic matter it has, and how dense that is."""
-    hits = [min((margin + 1) / 2, 1.0) ** 2 for margin in margins if margin > -1]
-    total = sum(hits)
-    return [max(hits, default=0.0) ** 0.5, min(total, 3.0) ** 0.5, (total / (len(margins) + 1)) ** 0.5]
+def _evidence(sentences: Sentences, margins: np.ndarray) -> np.ndarray:
+    """Per text: how toxic its worst sentence is, how much toxic matter it has, and how dense."""
+    grade = np.clip((margins + 1) / 2, 0, 1)
+    worst = np.zeros(sentences.texts)
+    np.maximum.at(worst, sentences.text, grade)
+    total = np.bincount(sentences.text, grade**2, sentences.texts)
+    length = np.bincount(sentences.text, minlength=sentences.texts)
+    return np.column_stack([worst, np.sqrt(np.minimum(total, 3)), np.sqrt(total / (length + 1))])
 
 
 def _word_scores(landmarks: tuple[str, ...], coefficients: tuple[float, ...]) -> Memo:
     index, weights = Landmarks(landmarks), np.array(coefficients)
-    return Memo(lambda words: index.weighted_sums(words, weights))
+    # On a binary grid, scores add up exactly, so a margin does not depend on the order of its sum.
+    return Memo(
+        lambda words: np.round(index.weighted_sums(words, weights) * 2**16) / 2**16, pa.float32()
+    )
 
 
 @dataclass(frozen=True)
@@ -78,19 +65,16 @@ class ToxicityModel:
     calibration: tuple[float, ...] = ()
 
     def _per_text(
-        self, spark: SparkSession, judge: Callable[[list[Sentence], list[float]], Any], result: str
+        self, spark: SparkSession, judge: Callable[[Sentences, np.ndarray], Sequence], result: str
     ) -> Column:
-        """A column of `judge(sentences, their margins)` for each text."""
+        """A column of what `judge(sentences, their margins)` gives for each text."""
         memo = once_per_worker(spark, _word_scores, self.landmarks, self.coefficients)
         bias = self.bias
 
-        def compute(texts: list[bytes]) -> list:
-            split = [sentences_of(decoded(text)) for text in texts]
-            score_of = memo().covering(chain.from_iterable(split))
-            return [
-                judge(sentences, [sum(map(score_of, words), bias) for words in sentences])
-                for sentences in split
-            ]
+        def compute(texts: pa.BinaryArray) -> Sequence:
+            sentences = Sentences(texts)
+            scores = memo().of_distinct(sentences.vocabulary).to_numpy()
+            return judge(sentences, sentences.sums(scores) + bias)
 
         return map_texts(F.col("text"), compute, result)
 
@@ -99,8 +83,8 @@ class ToxicityModel:
             return F.lit(0.5)
         *slopes, intercept = self.calibration
 
-        def score(_: list[Sentence], margins: list[float]) -> float:
-            return round(float(sigmoid(np.dot(slopes, _evidence(margins)) + intercept)), 12)
+        def score(sentences: Sentences, margins: np.ndarray) -> np.ndarray:
+            return sigmoid((_evidence(sentences, margins) * slopes).sum(axis=1) + intercept)
 
         return self._per_text(spark, score, "DOUBLE")
 
@@ -138,46 +122,46 @@ def _sample(docs: DataFrame, labels: DataFrame, texts_per_label: int) -> DataFra
     )
 
 
-def _suspects(sample: DataFrame, toxic_texts: int, clean_texts: int) -> dict[str, float]:
-    """Words that toxic texts have and clean ones lack, each with a confidence from 0 to 1.
-
-    They are picked one by one, and a text counts for less with each picked word that it has. That
-    keeps the many copies of one toxic text from filling the list with its harmless rare words.
-    """
-    words = map_texts(
-        F.col("text"),
-        lambda texts: [
-            list(set(map(letters_of, set().union(*sentences_of(decoded(text))))) - {""})
-            for text in texts
-        ],
-        "ARRAY<STRING>",
-    )
+def _candidates(sample: DataFrame, toxic_per_clean: float) -> list[Row]:
+    """The words that lean most towards toxic texts: (word, those texts, confidence from 0 to 1)."""
+    words = map_texts(F.col("text"), lambda texts: Sentences(texts).words_by_text(), "ARRAY<STRING>")
     in_toxic = F.size("texts")
     # How many toxic texts would have the word if it were no more common there than in clean ones.
-    expected = (F.col("in_clean") + 0.5) * toxic_texts / clean_texts
-    candidates = (
+    expected = (F.col("in_clean") + 0.5) * toxic_per_clean
+    return (
         sample.select("toxic", F.xxhash64("text").alias("text_key"), F.explode(words).alias("word"))
         .groupBy("word")
         .agg(
             F.collect_set(F.when(F.col("toxic"), F.col("text_key"))).alias("texts"),
             F.count_if(~F.col("toxic")).alias("in_clean"),
         )
-        .where(in_toxic > 4 * F.col("in_clean") * toxic_texts / clean_texts)
-        .select("word", "texts", (in_toxic / (in_toxic + 4 * expected + 1)).alias("confidence"))
+        .where(in_toxic > 4 * F.col("in_clean") * toxic_per_clean)
+        .withColumn("confidence", in_toxic / (in_toxic + 4 * expected + 1))
         .orderBy(F.desc(in_toxic * F.col("confidence")), "word")
-        .limit(32 * SUSPECT_LANDMARKS)
-        .collect()
+        .select("word", F.sort_array("texts"), "confidence")
+        .take(32 * SUSPECT_LANDMARKS)
     )
+
+
+def _suspects(candidates: Sequence[tuple]) -> dict[str, float]:
+    """The candidates that explain why texts are toxic, each with its confidence.
+
+    They are picked one by one, and a text needs less explaining with each picked word that it has.
+    That keeps out the harmless rare words that happen to stand beside an insult.
+    """
     if not candidates:
         return {}
-    word = np.repeat(np.arange(len(candidates)), [len(row.texts) for row in candidates])
-    text = np.unique(np.concatenate([row.texts for row in candidates]), return_inverse=True)[1]
-    appeal = np.array([row.confidence for row in candidates]) ** 4
-    unexplained, picked = np.ones(text.max() + 1), {}
-    for _ in range(min(SUSPECT_LANDMARKS, len(candidates))):
-        best = int(np.argmax(appeal * np.bincount(word, unexplained[text])))
-        picked[candidates[best].word] = candidates[best].confidence
-        unexplained[text[word == best]] *= 0.7
+    words, texts, confidences = zip(*candidates)
+    word = np.repeat(np.arange(len(words)), list(map(len, texts)))
+    text = np.unique(np.concatenate(texts), return_inverse=True)[1]
+    appeal, unexplained, picked = np.array(confidences) ** 4, np.ones(text.max() + 1), {}
+    while len(picked) < SUSPECT_LANDMARKS:
+        gains = appeal * np.bincount(word, unexplained[text])
+        best = int(np.argmax(gains))
+        if picked and gains[best] < MIN_GAIN:
+            break
+        picked[words[best]] = confidences[best]
+        unexplained[text[word == best]] *= STILL_UNEXPLAINED
         appeal[best] = 0
     return picked
 
@@ -193,8 +177,13 @@ def _first_guess(suspects: dict[str, float]) -> ToxicityModel:
 def _worst_sentences(sample: DataFrame, model: ToxicityModel) -> tuple[set, set]:
     """The sentences to call toxic and those to call clean, from the worst of each text."""
 
-    def worst(sentences: list[Sentence], margins: list[float]) -> list[tuple[float, list[str]]]:
-        return heapq.nlargest(SENTENCES_PER_TEXT, zip(margins, map(list, sentences)))
+    def worst(sentences: Sentences, margins: np.ndarray) -> list[list[tuple]]:
+        order = np.lexsort((-margins, sentences.text))
+        place = np.arange(len(order)) - np.searchsorted(sentences.text, sentences.text)
+        found: list[list[tuple]] = [[] for _ in range(sentences.texts)]
+        for number in order[place < SENTENCES_PER_TEXT]:
+            found[sentences.text[number]].append((margins[number], sentences.words_of(number)))
+        return found
 
     picked = model._per_text(
         sample.sparkSession, worst, "ARRAY<STRUCT<margin: DOUBLE, words: ARRAY<STRING>>>"
@@ -213,10 +202,12 @@ def _refit(
     model: ToxicityModel, suspects: Collection[str], toxic: list[tuple], clean: list[tuple]
 ) -> ToxicityModel:
     """Fit the machine to labelled sentences, and to the toxic ones with a character slipped in."""
-    score_of = _word_scores(model.landmarks, model.coefficients).covering(toxic + clean)
-    confusion: Counter[str] = Counter()
-    for word in chain.from_iterable(clean):
-        confusion[letters_of(word)] += max(score_of(word), 0) ** 2
+    seen = sorted(set(chain(*toxic, *clean)))
+    scores = Landmarks(model.landmarks).weighted_sums(seen, np.array(model.coefficients))
+    score_of = dict(zip(seen, scores.tolist())).get
+    confusion = Counter(chain(*clean))
+    for word in confusion:
+        confusion[word] *= max(score_of(word), 0) ** 2
     earlier = [word for word in model.landmarks if word not in suspects]
     fresh = [word for word, _ in confusion.most_common(CLEAN_LANDMARKS // TRAINING_PASSES)]
     landmarks = Landmarks(list(dict.fromkeys(filter(None, [*suspects, *earlier, *fresh]))))
@@ -252,8 +243,8 @@ def fit_toxicity(
     sample, sizes = materialize_measured(
         _sample(docs, labels, texts_per_label), "labelled", toxic=F.count_if("toxic")
     )
-    toxic_texts, clean_texts = sizes["toxic"], sizes["rows"] - sizes["toxic"]
-    suspects = _suspects(sample, toxic_texts, clean_texts) if toxic_texts and clean_texts else {}
+    clean_texts = sizes["rows"] - sizes["toxic"]
+    suspects = _suspects(_candidates(sample, sizes["toxic"] / clean_texts)) if clean_texts else {}
     if not suspects:
         return ToxicityModel()
 
@@ -264,7 +255,7 @@ def fit_toxicity(
         model = _refit(model, suspects, sorted(toxic), sorted(clean))
 
     evidence = model._per_text(
-        docs.sparkSession, lambda _, margins: _evidence(margins), "ARRAY<DOUBLE>"
+        docs.sparkSession, lambda *judged: _evidence(*judged).tolist(), "ARRAY<DOUBLE>"
     )
     outcomes, features = zip(*sorted(sample.select("toxic", evidence).collect()))
     calibration = fit_logistic(np.array(features), np.array(outcomes), penalty=0.5)

@@ -1,10 +1,10 @@
 """Kinds of postal area, told apart by the mix of problems they report."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardlight.functions.text import postal_code
 from wardlight.operators.counting import count_by
@@ -17,48 +17,57 @@ _ATTEMPTS = 10
 _MAX_ITERATIONS = 1000
 
 
-def _mixes(staged: DataFrame, min_requests: int) -> DataFrame:
-    """Per postal code, of which there are at most 100,000, its shares by complaint type."""
+def _mixes(staged: DataFrame, min_requests: int) -> tuple[DataFrame, int]:
+    """Per postal code, the `positions` and `shares` of just the types it has; and how many exist."""
     rows = tidied(dated(staged), "complaint_type").withColumn("code", postal_code("incident_zip"))
     pairs = materialize(count_by(rows, ["code", "complaint_type"], "n"), "pairs")
     types = pairs.select("complaint_type").distinct()
     types, width = with_position(types, [F.asc("complaint_type")])
-    shares = f"transform(sequence(0L, {width - 1}L), i -> coalesce(counts[i], 0) / request_count)"
-    return (
+    mixes = (
         pairs.where("code IS NOT NULL")
-        .join(broadcast_if_small(types, width), "complaint_type")
+        .join(broadcast_if_small(types), "complaint_type")
         .groupBy(F.col("code").alias("incident_zip"))
         .agg(
             F.sum("n").alias("request_count"),
-            F.expr("map_from_entries(collect_list(struct(position, n))) AS counts"),
+            F.expr("sort_array(collect_list(struct(position, n))) AS counts"),
         )
         .where(F.col("request_count") >= min_requests)
-        .selectExpr("incident_zip", "request_count", f"{shares} AS mix")
+        .selectExpr(
+            "incident_zip",
+            "request_count",
+            "counts.position AS positions",
+            "transform(counts.n, n -> n / request_count) AS shares",
+        )
     )
+    return materialize(mixes, "areas"), width
+
 
+def _as_points(mixes: DataFrame, width: int) -> DataFrame:
+    """The mixes with sparse vectors as `features`, which JSON can make without leaving the JVM."""
+    vector = f"named_struct('type', 0, 'size', {width}, 'indices', positions, 'values', shares)"
+    parsed = F.from_json(F.expr(f"to_json(struct({vector} AS v))"), StructType().add("v", VectorUDT()))
+    return mixes.withColumn("features", parsed.v)
 
-def _centres(areas: DataFrame, clusters: int, seed: int) -> list[list[float]]:
-    """Converged k-means centres, none of them without an area."""
-    distinct, figures = materialize_measured(count_by(areas, ["mix"], "weight"), "mixes")
-    points = distinct.select(array_to_vector(F.col("mix")).alias("features"), "weight")
+
+def _with_clusters(areas: DataFrame, width: int, clusters: int, seed: int) -> DataFrame:
+    """The areas with their `cluster` under converged k-means, which leaves no cluster empty."""
+    distinct, figures = materialize_measured(count_by(areas, ["positions", "shares"], "n"), "mixes")
     k = min(clusters, figures["rows"])
-    if k == 0:
-        return [[0.0]]
-    if k == 1:
-        mean = Summarizer.mean(points.features, points.weight.cast("double"))
-        return [points.select(mean).first()[0].toArray().tolist()]
+    if k < 2:
+        return areas.withColumn("cluster", F.lit(0))
     for attempt in range(_ATTEMPTS):
         model = KMeans(
             k=k,
-            weightCol="weight",
+            weightCol="n",
+            predictionCol="cluster",
             tol=1e-9,
             maxIter=_MAX_ITERATIONS,
             seed=seed + attempt,
             initMode="random" if attempt % 2 else "k-means||",
-        ).fit(points)
+        ).fit(_as_points(distinct, width))
         sizes = model.summary.clusterSizes
         if len(sizes) == k and all(sizes) and model.summary.numIter < _MAX_ITERATIONS:
-            return [centre.tolist() for centre in model.clusterCenters()]
+            return model.transform(_as_points(areas, width)).drop("features")
     raise RuntimeError(f"k-means found no {k} stable clusters in {_ATTEMPTS} attempts")
 
 
@@ -67,18 +76,26 @@ def cluster_areas_by_mix(
 ) -> DataFrame:
     """Each postal code's cluster, and the distance from its mix to that cluster's mean mix.
 
-    Clusters are numbered in the order of their smallest code.
+    Clusters are numbered in the order of their smallest code. Mixes stay sparse throughout, so a
+    flood of one-off spellings costs what its rows cost.
     """
-    areas = materialize(_mixes(staged, min_requests), "areas")
-    centres = F.from_json(F.lit(str(_centres(areas, clusters, seed))), "array<array<double>>")
-    squared = "aggregate(zip_with(mix, centre, (a, b) -> pow(a - b, 2)), 0D, (s, d) -> s + d)"
-    assigned = (
-        areas.withColumn("centres", centres)
-        .withColumn("distances", F.expr(f"transform(centres, centre -> sqrt({squared}))"))
-        .withColumn("distance", F.array_min("distances"))
-        .withColumn("cluster", F.expr("int(array_position(distances, distance))"))
+    areas = materialize(_with_clusters(*_mixes(staged, min_requests), clusters, seed), "assigned")
+    sizes = areas.groupBy("cluster").agg(F.expr("count(*) areas"), F.expr("min(incident_zip) first"))
+    sizes = sizes.withColumn("cluster_no", F.expr("row_number() OVER (ORDER BY first)"))
+    entries = areas.join(sizes, "cluster").selectExpr(
+        "incident_zip",
+        "request_count",
+        "cluster_no",
+        "areas",
+        "inline(arrays_zip(positions, shares)) AS (position, share)",
+    )
+    centres = entries.groupBy("cluster_no", "position").agg(F.expr("sum(share) / max(areas) mean"))
+    whole = centres.groupBy("cluster_no").agg(F.expr("sum(mean * mean) norm"), F.expr("count(*) types"))
+    # The types that an area lacks add the rest of its centre's squared length.
+    lacking = "IF(count(*) = max(types), 0, greatest(max(norm) - sum(mean * mean), 0))"
+    return (
+        entries.join(centres, ["cluster_no", "position"])
+        .join(whole, "cluster_no")
+        .groupBy("incident_zip", "request_count", "cluster_no")
+        .agg(F.expr(f"sqrt(sum(pow(share - mean, 2)) + {lacking}) AS distance"))
     )
-    smallest_codes = assigned.groupBy("cluster").agg(F.min("incident_zip")).collect()
-    in_order = [cluster for cluster, _ in sorted(smallest_codes, key=lambda row: row[1])]
-    number = F.array_position(F.lit(in_order).cast("array<int>"), F.col("cluster")).cast("int")
-    return assigned.select("incident_zip", "request_count", number.alias("cluster_no"), "distance")

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.times import MICROS_PER_MINUTE, epoch_micros
 from wardlight.models.storage import load_table, store_table
-from wardlight.operators.counting import count_by, sum_counts, union_all
-from wardlight.operators.marts import by_day
+from wardlight.operators.counting import count_by, union_all
 from wardlight.operators.measures import closure_hours
-from wardlight.operators.skew import broadcast_if_small
+from wardlight.operators.skew import broadcast_if_small, materialize_sized
 from wardlight.operators.staging import tidied, timed
-from wardlight.scratch import materialize, materialize_measured
+from wardlight.scratch import materialize
 
 _LABELS = ("agency", "complaint_type", "community_board")
 # The factors in the order they are fitted, each with the number of requests at which a level
@@ -27,24 +26,10 @@ _HALF_TRUST = {
     "weekend": 40,
 }
 
-# The distance between a deadline and the expected wait is kept in this many steps per unit of
-# logarithm, up to this many steps either way.
+# The distance between a time and the expected closure is kept in this many steps per unit of
+# logarithm. A time before creation is on a step of its own, below all others.
 _STEPS_PER_UNIT = 50
-_MAX_STEPS = 500
-
-
-def _weighted(staged: DataFrame) -> DataFrame:
-    """The dated requests with a `weight`, such that no day counts for more than two busy ones.
-
-    A storm or a bulk import says little about how requests are usually handled.
-    """
-    rows = by_day(staged)
-    days, figures = materialize_measured(
-        count_by(rows, ["created_date"]), "days", busy=F.percentile("request_count", 0.9)
-    )
-    weight = F.least(F.lit(1.0), 2 * F.lit(figures["busy"]) / F.col("request_count"))
-    weights = days.select("created_date", weight.alias("weight"))
-    return rows.join(broadcast_if_small(weights, figures["rows"]), "created_date")
+_BEFORE_CREATION = -(2**31)
 
 
 def _with_factors(staged: DataFrame) -> DataFrame:
@@ -52,36 +37,33 @@ def _with_factors(staged: DataFrame) -> DataFrame:
     return tidied(staged, *_LABELS).withColumns({"baseline": F.lit("all"), "weekend": weekend})
 
 
-def _fit_effects(weighted: DataFrame, log_wait: Column) -> DataFrame:
+def _fit_effects(staged: DataFrame, log_wait: Column) -> DataFrame:
     """(factor, level, effect), each factor explaining the `rest` that those before it left.
 
-    Values are kept to two decimals, which bounds the state of each median.
+    Every request counts once. Values are kept to two decimals, which bounds each median's state.
     """
     grain = [*_HALF_TRUST, F.round(log_wait, 2).alias("rest")]
-    cells = materialize(sum_counts(_with_factors(timed(weighted)), grain, ["weight"]), "cells")
-    # `percentile` takes only whole numbers as weights.
-    median = F.percentile(F.round("rest", 2), 0.5, F.ceil(1000 * F.col("weight")))
+    cells = materialize(count_by(_with_factors(timed(staged)), grain, "requests"), "cells")
+    median = F.percentile(F.round("rest", 2), 0.5, F.col("requests"))
     fitted = []
     for factor, half_trust in _HALF_TRUST.items():
-        effect = median * F.sum("weight") / (F.sum("weight") + half_trust)
-        levels, size = materialize_measured(
-            cells.groupBy(factor).agg(effect.alias("effect")), "effects"
-        )
+        effect = median * F.sum("requests") / (F.sum("requests") + half_trust)
+        levels, size = materialize_sized(cells.groupBy(factor).agg(effect.alias("effect")), "effects")
         fitted.append(levels.selectExpr(f"'{factor}' AS factor", f"{factor} AS level", "effect"))
-        explained = cells.join(broadcast_if_small(levels, size["rows"]), factor)
+        explained = cells.join(broadcast_if_small(levels, size["bytes"]), factor)
         cells = explained.withColumn("rest", F.expr("rest - effect")).drop("effect")
     return union_all(fitted)
 
 
 def _with_expected(staged: DataFrame, effects: DataFrame) -> DataFrame:
     """Add `expected`, the logarithm of the median wait."""
-    overall = "sum(IF(factor = 'baseline', effect, 0))"
-    size, baseline = effects.selectExpr("count(*)", overall).first()
+    (baseline,) = effects.selectExpr("sum(IF(factor = 'baseline', effect, 0))").first()
+    effects = broadcast_if_small(effects)
     rows = _with_factors(staged).withColumn("expected", F.lit(baseline or 0.0))
     for factor in (*_LABELS, "weekend"):
         levels = effects.where(F.col("factor") == factor).selectExpr(f"level AS {factor}", "effect")
         rows = (
-            rows.join(broadcast_if_small(levels, size), factor, "left")
+            rows.join(levels, factor, "left")
             .withColumn("expected", F.expr("expected + coalesce(effect, 0)"))
             .drop("effect")
         )
@@ -90,7 +72,7 @@ def _with_expected(staged: DataFrame, effects: DataFrame) -> DataFrame:
 
 def train_closure_time(staged: DataFrame, folder: str) -> None:
     """Fit the closure-time model on the requests that have a duration, and store it."""
-    effects = _fit_effects(_weighted(staged), F.log1p(closure_hours()))
+    effects = _fit_effects(staged, F.log1p(closure_hours()))
     store_table(effects, folder, "closure_effects")
 
 
@@ -107,24 +89,24 @@ def _log_minutes_until(time: str) -> Column:
 
 
 def _steps_beyond_expected(time: str) -> Column:
-    """How far a time lies after the expected closure; a time before creation is as low as any."""
+    """How far a time lies after the expected closure."""
     steps = F.floor((_log_minutes_until(time) - F.col("expected")) * _STEPS_PER_UNIT)
-    clipped = F.least(F.greatest(steps, F.lit(-_MAX_STEPS)), F.lit(_MAX_STEPS))
     too_early = F.col(time) < F.col("created_datetime")
-    return F.when(too_early, -_MAX_STEPS).when(~too_early, clipped)
+    return F.when(too_early, _BEFORE_CREATION).when(~too_early, steps)
 
 
 def _share_beyond_each(steps: DataFrame) -> DataFrame:
-    """For every possible `step`, the smoothed share of the weighted steps that lie beyond it."""
-    # There is a fixed number of possible steps, which bounds this histogram.
-    histogram = sum_counts(steps, ["step"], ["weight"]).agg(
-        F.collect_list(F.struct("step", "weight")).alias("bins"),
-        F.coalesce(F.sum("weight"), F.lit(0)).alias("total"),
+    """The smoothed share of the steps beyond each `step`, from below them all to above them all."""
+    # Steps are logarithms, so even waits of millennia make only a few thousand bins.
+    usual = f"nullif(step, {_BEFORE_CREATION})"
+    histogram = count_by(steps, ["step"], "n").agg(
+        F.expr("collect_list(struct(step, n)) AS bins"),
+        F.expr("zeroifnull(sum(n)) AS total"),
+        F.expr(f"sequence(zeroifnull(min({usual})) - 1, zeroifnull(max({usual})) + 1) AS span"),
     )
     # Half of a step's own bin counts as beyond it.
-    counted = "bin.weight * (1 + sign(bin.step - step)) / 2"
-    beyond = f"aggregate(bins, 0D, (so_far, bin) -> so_far + {counted})"
-    every_step = F.explode(F.sequence(F.lit(-_MAX_STEPS), F.lit(_MAX_STEPS)))
+    beyond = "aggregate(bins, 0D, (so_far, bin) -> so_far + bin.n * (1 + sign(bin.step - step)) / 2)"
+    every_step = F.explode(F.array_prepend("span", F.lit(_BEFORE_CREATION).cast("long")))
     return histogram.withColumn("step", every_step).selectExpr(
         "step", f"({beyond} + 0.5D) / (total + 1) AS late_probability"
     )
@@ -136,21 +118,23 @@ def train_lateness(staged: DataFrame, folder: str) -> None:
     It holds the expected wait and how often real waits overshoot that by any given factor, so it
     can score deadlines of a length never seen in training.
     """
-    weighted = _weighted(staged)
-    effects = _fit_effects(weighted, _log_minutes_until("closed_datetime"))
-    steps = _with_expected(weighted, store_table(effects, folder, "wait_effects")).select(
-        _steps_beyond_expected("closed_datetime").alias("step"), "weight"
-    )
+    effects = _fit_effects(staged, _log_minutes_until("closed_datetime"))
+    expected = _with_expected(staged, store_table(effects, folder, "wait_effects"))
+    steps = expected.select(_steps_beyond_expected("closed_datetime").alias("step"))
     store_table(_share_beyond_each(steps.dropna()), folder, "overshoot_risk")
 
 
 def predict_lateness(staged: DataFrame, folder: str) -> DataFrame:
     """The requests, labels tidied, with `late_probability`; null without a created and due time."""
-    spark = staged.sparkSession
+    spark, step = staged.sparkSession, F.col("step")
     risk = load_table(spark, folder, "overshoot_risk")
+    # No training wait lies outside the table, so the risk is level beyond both its ends.
+    lowest, highest = risk.where(step != _BEFORE_CREATION).agg(F.min(step), F.max(step)).first()
+    tabled = F.when(step > highest, highest).when(step.between(_BEFORE_CREATION + 1, lowest), lowest)
     return (
         _with_expected(staged, load_table(spark, folder, "wait_effects"))
         .withColumn("step", _steps_beyond_expected("due_datetime"))
-        .join(broadcast_if_small(risk, 2 * _MAX_STEPS + 1), "step", "left")
+        .withColumn("step", tabled.otherwise(step))
+        .join(broadcast_if_small(risk), "step", "left")
         .select(*staged.columns, "late_probability")
     )

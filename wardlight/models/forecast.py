@@ -5,66 +5,72 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlight.operators.counting import count_by
+from wardlight.operators.counting import count_by, sum_counts
 from wardlight.operators.marts import by_day
 from wardlight.operators.staging import tidied
-from wardlight.scratch import materialize_measured
+from wardlight.scratch import materialize
 
 _PAIR = ["borough", "agency"]
-_HALF_LIFE_DAYS = 14
-_PATTERN_WEEKS = 26
-_FLOOD_FACTOR = 5
-# An agency's weekly pattern is drawn towards flat by this many imagined requests per weekday.
-_FLAT_REQUESTS = 30
+# A week with this many requests has half a say in its agency's pattern, and none has more than one.
+_HALF_VOTE_REQUESTS = 30
 
 
-def _without_floods(history: DataFrame) -> DataFrame:
-    """Daily counts cut down to a few times their pair's median, since a flood does not recur.
+def _weekly_patterns(history: DataFrame) -> DataFrame:
+    """Per agency, the share of a week's requests that each `weekday` gets, over all its weeks.
 
-    The window holds one row per day.
+    Weeks are averaged as shares, so a flooded one counts like any other busy week. One imagined
+    flat week keeps the pattern of a small agency from following chance.
     """
-    usual = F.median("request_count").over(Window.partitionBy(*_PAIR))
-    return history.withColumn("request_count", F.least("request_count", _FLOOD_FACTOR * usual))
-
-
-def _weekly_patterns(history: DataFrame, weeks: int) -> DataFrame:
-    """Per agency, seven factors that average 1, indexed by `ahead` modulo 7."""
-    recent = f"IF(ahead >= {-7 * weeks}, request_count, 0)"
-    factors = ", ".join(
-        f"(sum(IF(pmod(ahead, 7) = {weekday}, {recent}, 0)) + {_FLAT_REQUESTS})"
-        f" / (sum({recent}) / 7 + {_FLAT_REQUESTS})"
-        for weekday in range(7)
+    week = Window.partitionBy("agency", "week")
+    vote = F.col("request_count") / (F.sum("request_count").over(week) + _HALF_VOTE_REQUESTS)
+    shares = (f"(sum(IF(weekday = {day}, vote, 0)) + 1 / 7) / (sum(vote) + 1)" for day in range(7))
+    return (
+        sum_counts(history, ["agency", "week", "weekday"], ["request_count"])
+        .withColumn("vote", vote)
+        .groupBy("agency")
+        .agg(F.expr(f"array({', '.join(shares)}) AS pattern"))
     )
-    return history.groupBy("agency").agg(F.expr(f"array({factors}) AS pattern"))
 
 
-def forecast_daily_volume(staged: DataFrame, start: date, days: int = 28) -> DataFrame:
+def forecast_daily_volume(
+    staged: DataFrame, start: date, days: int = 28, level_weeks: int = 4
+) -> DataFrame:
     """`predicted_count` per borough, agency and day from `start`, beside the `actual_count`.
 
-    A forecast is the pair's recent level, an exponentially weighted mean in which quiet days count
-    as zero, times its agency's weekday factor. Rows from `start` on change no prediction.
+    A pair's own mean for each weekday of the last `level_weeks` is true to the pair but noisy. The
+    same volume spread by its agency's long-run pattern is steady but may not fit the pair. Each pair
+    moves from the first towards the second as far as its week-to-week noise explains the gap between
+    them (James and Stein, 1961). So real peaks and growth stay, and no count is ever clipped. Rows
+    from `start` on change no prediction.
     """
+    if level_weeks < 2:
+        raise ValueError("noise cannot be measured on fewer than two weeks")
     ahead = F.datediff("created_date", F.lit(start)).alias("ahead")
-    daily, figures = materialize_measured(
-        count_by(tidied(by_day(staged), *_PAIR), [*_PAIR, ahead]), "daily", first=F.min("ahead")
+    daily = materialize(count_by(tidied(by_day(staged), *_PAIR), [*_PAIR, ahead]), "daily")
+    history = daily.where("ahead < 0").selectExpr(
+        "*", "floor(ahead / 7) AS week", "pmod(ahead, 7) AS weekday"
     )
-    known_days = max(-(figures["first"] or 0), 1)
-    decay = 0.5 ** (1 / _HALF_LIFE_DAYS)
-    total_weight = decay * (1 - decay**known_days) / (1 - decay)
+    recent = f"double(IF(week >= {-level_weeks}, request_count, 0))"
+    means = ", ".join(f"sum(IF(weekday = {day}, {recent}, 0)) / {level_weeks}" for day in range(7))
+
+    def total(values: str) -> str:
+        return f"aggregate({values}, 0D, (so_far, value) -> so_far + value)"
 
-    history = _without_floods(daily.where("ahead < 0"))
-    factor = "pattern[pmod(ahead, 7)]"
-    level = f"sum(pow({decay}D, -ahead) * request_count / {factor}) / {total_weight}D AS level"
+    scatter = f"squares - {level_weeks} * {total('transform(own, mean -> mean * mean)')}"
+    gap = total("zip_with(own, pooled, (a, b) -> pow(a - b, 2))")
     return (
-        history.join(_weekly_patterns(history, min(known_days // 7, _PATTERN_WEEKS)), "agency")
-        .groupBy(*_PAIR, "pattern")
-        .agg(F.expr(level))
+        history.groupBy(*_PAIR)
+        .agg(F.expr(f"array({means}) AS own"), F.expr(f"sum(pow({recent}, 2)) AS squares"))
+        .join(_weekly_patterns(history), "agency")
+        .withColumn("pooled", F.expr(f"transform(pattern, share -> share * {total('own')})"))
+        .withColumn("noise", F.expr(f"greatest({scatter}, 0) / {level_weeks * (level_weeks - 1)}"))
+        .withColumn("pull", F.expr(f"least(try_divide(noise, {gap}), 1)"))
         .withColumn("ahead", F.expr(f"explode(sequence(0, {days - 1}))"))
         .join(daily, [*_PAIR, "ahead"], "left")
         .selectExpr(
             *_PAIR,
             f"date_add(DATE '{start}', ahead) AS forecast_date",
             "coalesce(request_count, 0) AS actual_count",
-            f"level * {factor} AS predicted_count",
+            "(1 - pull) * own[ahead % 7] + pull * pooled[ahead % 7] AS predicted_count",
         )
     )

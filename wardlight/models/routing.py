@@ -1,10 +1,12 @@
 """Suggesting the responding agency before a request has a complaint type.
 
-The model is a decision list (Yarowsky, 1994). Every clue seen in training names the agency it most
-often led to, and a request follows its most reliable clue, which also explains the suggestion.
+The model counts the agencies behind every clue, and backs off smoothly from the specific to the
+general: a descriptor at a kind of place, then the descriptor, then its words and the other inputs.
+The last weigh less than a single request. So a descriptor that was seen decides, however seldom,
+and words serve only unseen descriptors and ties.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight.functions.text import is_filled
@@ -15,9 +17,8 @@ from wardlight.operators.staging import tidied
 
 INPUT_COLUMNS = ("descriptor", "location_type", "open_data_channel_type", "borough")
 
-# Any clue but the descriptor itself needs this many training requests. A descriptor with fewer
-# may be overruled by one of its words.
-_MIN_SUPPORT = 20
+# How many requests the next more general estimate counts for, at each step of the back-off.
+_DESCRIPTOR_WEIGHT, _HINT_WEIGHT, _DOUBT = 4.0, 0.5, 2.0
 
 
 def _with_clues(rows: DataFrame) -> DataFrame:
@@ -41,50 +42,39 @@ def _with_clues(rows: DataFrame) -> DataFrame:
 
 
 def train_routing(staged: DataFrame, folder: str) -> None:
-    """Learn the decision list from the requests that have an agency, and store it."""
+    """Store, per clue and agency, the requests it got (`hits`) out of all with that clue."""
     known = tidied(staged.where(is_filled("agency")), "agency", *INPUT_COLUMNS)
-    clues = _with_clues(count_by(known, [*INPUT_COLUMNS, "agency"], "n"))
-    # A rule's reliability is the lower end of its Wilson interval, one standard error wide.
-    wilson = "(hits + 0.5D - sqrt(hits * (1 - hits / support) + 0.25D)) / (support + 1)"
-    rules = (
-        sum_counts(clues, ["kind", "clue", "agency"], ["n"])
-        .groupBy("kind", "clue")
-        .agg(
-            F.expr("min(struct(-n, agency)).agency AS agency"),
-            F.max("n").alias("hits"),
-            F.sum("n").alias("support"),
-        )
-        .where(f"support >= {_MIN_SUPPORT} OR kind IN ('descriptor', 'default')")
-        .withColumn("reliability", F.expr(wilson))
-    )
-    store_table(rules, folder, "routing_rules")
-
+    clues = _with_clues(count_by(known, [*INPUT_COLUMNS, "agency"], "hits"))
+    support = F.sum("hits").over(Window.partitionBy("kind", "clue"))
+    counts = sum_counts(clues, ["kind", "clue", "agency"], ["hits"]).withColumn("support", support)
+    store_table(counts, folder, "routing_counts")
 
-def _rule_to_follow() -> Column:
-    """Aggregate: the most reliable matching rule. The rarer the descriptor, the more may apply."""
-    rule = F.expr("struct(reliability AS confidence, agency AS predicted_agency, clue)")
 
-    def best_of(*kinds: str) -> Column:
-        return F.max(F.when(F.col("kind").isin(*kinds), rule))
-
-    times_seen = F.max(F.when(F.col("kind") == "descriptor", F.col("support")))
-    return (
-        F.when(times_seen >= _MIN_SUPPORT, best_of("descriptor", "descriptor_and_location"))
-        .when(times_seen > 0, best_of("descriptor", "word"))
-        .otherwise(F.max(rule))
-    )
+def _backed_off(kind: str, general: Column, weight: float) -> Column:
+    """An agency's share under one kind of clue, with `weight` requests shared as `general` says."""
+    hits = F.zeroifnull(kind)
+    return (hits + weight * general) / (F.sum(hits).over(Window.partitionBy(*INPUT_COLUMNS)) + weight)
 
 
 def suggest_agency(staged: DataFrame, folder: str) -> DataFrame:
-    """The requests, inputs tidied, with `predicted_agency`, its `confidence` and its `clue`."""
-    rules = load_table(staged.sparkSession, folder, "routing_rules")
+    """The requests, inputs tidied, with `predicted_agency` and its `confidence`."""
+    counts = load_table(staged.sparkSession, folder, "routing_counts")
     rows = tidied(staged, *INPUT_COLUMNS)
+    own = ("descriptor", "descriptor_and_location")
+    by_descriptor = _backed_off("descriptor_hits", F.col("hint"), _HINT_WEIGHT)
+    chance = _backed_off("descriptor_and_location_hits", by_descriptor, _DESCRIPTOR_WEIGHT)
     suggestions = (
         _with_clues(rows.select(*INPUT_COLUMNS).distinct())
-        .join(broadcast_if_small(rules, rules.count()), ["kind", "clue"])
+        .join(broadcast_if_small(counts), ["kind", "clue"])
+        .groupBy(*INPUT_COLUMNS, "agency")
+        .agg(
+            *(F.expr(f"max(IF(kind = '{kind}', hits, NULL)) AS {kind}_hits") for kind in own),
+            F.expr(f"max(IF(kind IN {own}, 0, hits / (support + {_DOUBT}D))) AS hint"),
+        )
+        .withColumn("confidence", chance)
         .groupBy(*INPUT_COLUMNS)
-        .agg(_rule_to_follow().alias("rule"))
+        .agg(F.expr("min(struct(-confidence, agency AS predicted_agency, confidence)) AS best"))
     )
     return rows.join(as_lookup(suggestions, "suggestions"), list(INPUT_COLUMNS), "left").select(
-        *staged.columns, "rule.predicted_agency", "rule.confidence", "rule.clue"
+        *staged.columns, "best.predicted_agency", "best.confidence"
     )

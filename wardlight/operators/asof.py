@@ -7,36 +7,38 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.numbers import floor_div
 
-_END_OF_TIME = 2**63 - 1
-
 
 def with_next_event(
-    rows: DataFrame, events: DataFrame, keys: Sequence[str], within: int
+    rows: DataFrame, events: DataFrame, keys: Sequence[str], within: int, slot_length: int
 ) -> DataFrame:
     """Add `next_event`: the least event of the same keys from `since` to `since + within`.
 
     `rows` has the BIGINT column `since`, and `events` a struct `event` whose first field is the
-    BIGINT `at`. Both are merged into one timeline, cut into periods `within` long. Rows and events
-    of one moment are reduced before the shuffle, so however hot a key is, a window holds no more
-    than the distinct moments of one period.
+    BIGINT `at`. Both are merged into one timeline, cut into short slots. A first window holds one
+    row per slot, and hands each slot the first event after it. A second holds the distinct moments
+    of one slot. So the moments of a hot key are shared among as many tasks as it has slots.
     """
-    asked = rows.select(
-        *keys, floor_div("since", within).alias("period"), "since", F.lit(True).alias("asked")
-    )
-    # An event also stands at the very end of the period before, for rows that find none in theirs.
-    offered = events.withColumn("own", floor_div("event.at", within)).selectExpr(
-        *keys, f"stack(2, own, event.at, own - 1, {_END_OF_TIME}L) AS (period, since)", "event"
+    asked = rows.select(*keys, "since", F.lit(True).alias("asked"))
+    offered = events.select(*keys, F.col("event.at").alias("since"), "event")
+    timeline = asked.unionByName(offered, allowMissingColumns=True).withColumn(
+        "slot", floor_div("since", slot_length)
     )
-    backwards = (
-        Window.partitionBy(*keys, "period")
-        .orderBy(F.desc("since"))
-        .rowsBetween(Window.unboundedPreceding, 0)
+    reduced = F.min("event").alias("event"), F.max("asked").alias("asked")
+    earliest = Window.unboundedPreceding
+    later_slots = Window.partitionBy(*keys).orderBy(F.desc("slot")).rowsBetween(earliest, -1)
+    carried = (
+        timeline.groupBy(*keys, "slot")
+        .agg(*reduced)
+        .withColumn("event", F.min("event").over(later_slots))
+        .where("asked AND event IS NOT NULL")
+        .select(*keys, "slot", F.col("event.at").alias("since"), "event")
     )
+    from_now = Window.partitionBy(*keys, "slot").orderBy(F.desc("since")).rowsBetween(earliest, 0)
     answers = (
-        asked.unionByName(offered, allowMissingColumns=True)
-        .groupBy(*keys, "period", "since")
-        .agg(F.min("event").alias("event"), F.max("asked").alias("asked"))
-        .withColumn("next_event", F.min("event").over(backwards))
+        timeline.unionByName(carried, allowMissingColumns=True)
+        .groupBy(*keys, "slot", "since")
+        .agg(*reduced)
+        .withColumn("next_event", F.min("event").over(from_now))
         .where(f"asked AND next_event.at - since <= {within}L")
         .select(*keys, "since", "next_event")
     )

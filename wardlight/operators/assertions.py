@@ -2,14 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight.functions.times import parse_datetime
 from wardlight.operators.counting import count_by, having_count, row_total, tagged_union, union_all
 from wardlight.operators.measures import OUTCOME_COUNTS
-from wardlight.operators.skew import MAX_BROADCAST_ROWS
-from wardlight.scratch import materialize_measured
+from wardlight.operators.skew import fits_broadcast, materialize_sized
 
 # Per model, the columns that may not be null.
 REQUIRED_COLUMNS = {
@@ -76,9 +75,9 @@ def key_conflicts(raw: DataFrame) -> DataFrame:
     If the repeated keys are few enough to broadcast, only their rows are compared whole. Joining
     by a shuffle would save nothing, and would send all copies of a hot key to one task.
     """
-    repeated, figures = materialize_measured(repeated_values(raw, "unique_key"), "repeated")
+    repeated, figures = materialize_sized(repeated_values(raw, "unique_key"), "repeated")
     suspects = raw.where(F.col("unique_key").isNotNull())
-    if figures["rows"] <= MAX_BROADCAST_ROWS:
+    if fits_broadcast(figures["bytes"]):
         suspects = suspects.join(F.broadcast(repeated), "unique_key", "left_semi")
     return (
         count_by(suspects, raw.columns, "copies")
@@ -123,41 +122,71 @@ def negative_counts(marts: Mapping[str, DataFrame]) -> DataFrame:
     return stacked_counts(marts).where(F.least(*OUTCOME_COUNTS) < 0)
 
 
-def _failure_counts(
-    model: str, rows: DataFrame, tests: Mapping[tuple[str, str], Column]
-) -> DataFrame:
-    """One row per test and column, all taken in a single aggregation."""
+def _figures(rows: DataFrame, tests: Mapping[tuple[str, str, str], Column]) -> DataFrame:
+    """One row per model, test and column with its `figure`, all taken in a single aggregation."""
     results = (
         F.struct(
             F.lit(model).alias("model_name"),
             F.lit(test).alias("test_name"),
             F.lit(column).alias("column_name"),
-            F.coalesce(failures.cast("long"), F.lit(0)).alias("failures"),
+            figure.alias("figure"),
         )
-        for (test, column), failures in tests.items()
+        for (model, test, column), figure in tests.items()
     )
     return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
-def _test_model(model: str, rows: DataFrame, staged_rows: Column) -> DataFrame:
-    nulls = {name: F.count_if(F.col(name).isNull()) for name in REQUIRED_COLUMNS[model]}
-    tests = {("not_null", name): count for name, count in nulls.items()}
-    if model in KEYED_MODELS:
-        # Counting nulls per key lets one scan serve the uniqueness test as well.
-        per_key = (count.alias(f"null_{name}") for name, count in nulls.items())
-        rows = rows.groupBy("unique_key").agg(F.count("unique_key").alias("copies"), *per_key)
-        tests = {("not_null", name): F.sum(f"null_{name}") for name in nulls}
-        tests["unique", "unique_key"] = F.expr("count_if(copies > 1)")
-    if model in RECONCILED_MARTS:
-        tests["reconciles", "request_count"] = F.sum("request_count") != staged_rows
-    return _failure_counts(model, rows, tests)
+def _keyed_figures(models: Mapping[str, DataFrame]) -> DataFrame:
+    """The tests of the keyed models and their row totals, from one aggregation by key."""
+    flagged = (
+        rows.selectExpr(
+            "unique_key",
+            f"{tag}Y AS model",
+            f"{REQUIRED_COLUMNS[model][-1]} IS NULL AS undated",
+        )
+        for tag, (model, rows) in enumerate(models.items())
+    )
+    per_key, tests = [], {}
+    for tag, model in enumerate(models):
+        key, time = REQUIRED_COLUMNS[model]
+        per_key += [
+            F.expr(f"count_if(model = {tag}) AS {model}_rows"),
+            F.expr(f"count_if(model = {tag} AND undated) AS {model}_undated"),
+        ]
+        tests |= {
+            (model, "not_null", key): F.expr(f"sum(IF({key} IS NULL, {model}_rows, 0))"),
+            (model, "not_null", time): F.sum(f"{model}_undated"),
+            (model, "unique", key): F.expr(f"count_if({key} IS NOT NULL AND {model}_rows > 1)"),
+            (model, "total", key): F.sum(f"{model}_rows"),
+        }
+    return _figures(union_all(flagged).groupBy("unique_key").agg(*per_key), tests)
+
+
+def _mart_figures(name: str, mart: DataFrame) -> DataFrame:
+    tests = {
+        (name, "not_null", column): F.expr(f"count_if({column} IS NULL)")
+        for column in REQUIRED_COLUMNS[name]
+    }
+    if name in RECONCILED_MARTS:
+        tests[name, "reconciles", "request_count"] = F.sum("request_count")
+    if name in SIGN_CHECKED_MARTS:
+        tests["marts", "non_negative", "counts"] = F.count_if(F.least(*OUTCOME_COUNTS) < 0)
+    return _figures(mart, tests)
 
 
 def quality_report(raw: DataFrame, staged: DataFrame, marts: Mapping[str, DataFrame]) -> DataFrame:
-    """Every assertion on the raw table, staging and the marts: its `failures`, and if it passed."""
-    models = {"raw": raw, "staging": staged, **marts}
-    staged_rows = row_total(staged)
-    parts = [_test_model(model, models[model], staged_rows) for model in REQUIRED_COLUMNS]
-    signs = {("non_negative", "counts"): F.count("*")}
-    parts.append(_failure_counts("marts", negative_counts(marts), signs))
-    return union_all(parts).withColumn("passed", F.col("failures") == 0)
+    """Every assertion on the raw table, staging and the marts: its `failures`, and if it passed.
+
+    Each model is scanned once. The window holds the few dozen figures that the scans leave.
+    """
+    keyed = _keyed_figures(dict(zip(KEYED_MODELS, (raw, staged))))
+    figures = union_all([keyed, *(_mart_figures(*named) for named in marts.items())])
+    staged_rows = F.expr("sum(IF(model_name = 'staging' AND test_name = 'total', figure, 0))")
+    failures = "IF(test_name = 'reconciles', bigint(figure != staged_rows), figure)"
+    return (
+        figures.withColumn("staged_rows", staged_rows.over(Window.partitionBy()))
+        .where("test_name != 'total'")
+        .groupBy("model_name", "test_name", "column_name")
+        .agg(F.expr(f"coalesce(sum({failures}), 0) AS failures"))
+        .withColumn("passed", F.col("failures") == 0)
+    )

@@ -44,8 +44,8 @@ def created_in(source: DataFrame, dates: DateRange) -> DataFrame:
     return source.where(text_in(dates) & parse_datetime("created_date").isNotNull())
 
 
-def first_days_holding(source: DataFrame, dates: DateRange, rows: int) -> DateRange:
-    """The range cut off after the day that completes its earliest `rows` rows.
+def first_days_holding(source: DataFrame, dates: DateRange, rows: int) -> tuple[DateRange, int]:
+    """The range up to the day that completes its earliest `rows` rows, and how many it has in all.
 
     This reads a single column, and spares a capped extract from reading the later days whole.
     """
@@ -53,7 +53,7 @@ def first_days_holding(source: DataFrame, dates: DateRange, rows: int) -> DateRa
     per_day = sorted(created_in(source, dates).groupBy(day).count().collect())
     so_far = accumulate(count for _, count in per_day)
     ends = (day + timedelta(days=1) for (day, _), total in zip(per_day, so_far) if total >= rows)
-    return DateRange(dates.start, next(ends, dates.end))
+    return DateRange(dates.start, next(ends, dates.end)), sum(count for _, count in per_day)
 
 
 def stamped(rows: DataFrame, at: datetime | None = None) -> DataFrame:

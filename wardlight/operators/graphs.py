@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.operators.skew import broadcast_if_small
+from wardlight.operators.skew import broadcast_if_small, materialize_sized
 from wardlight.scratch import materialize, materialize_measured
 
 
@@ -56,9 +56,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges = materialize(_undirected(edges), "edges")
     for seed in count():
-        leaders, nodes = materialize_measured(_leaders(edges, seed), "leaders")
+        leaders, nodes = materialize_sized(_leaders(edges, seed), "leaders")
         merges.append(leaders)
-        lookup = broadcast_if_small(leaders, nodes["rows"])
+        lookup = broadcast_if_small(leaders, nodes["bytes"])
         contracted = (
             edges.join(lookup.selectExpr("node AS a", "leader AS leader_a"), "a")
             .join(lookup.selectExpr("node AS b", "leader AS leader_b"), "b")

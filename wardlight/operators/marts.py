@@ -2,10 +2,11 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from wardlight.functions.times import day_bucket, hour_bucket
-from wardlight.operators.counting import row_total, share_of_total
+from wardlight.operators.counting import share_of_total
 from wardlight.operators.measures import CLOSURE_RATES, CLOSURE_TIMES, COUNTS, summarize
 from wardlight.operators.staging import dated, tidied
 
@@ -48,8 +49,9 @@ def daily_borough(staged: DataFrame) -> DataFrame:
 
 
 def _whole_period(staged: DataFrame, keys: Sequence[str], reach: Sequence[str]) -> DataFrame:
-    rows = dated(staged)
-    mart = share_of_total(summarize(rows, keys, distinct=reach), row_total(rows))
+    # The window holds the finished mart, one row per label, and spares a second scan for the total.
+    total = F.sum("request_count").over(Window.partitionBy())
+    mart = share_of_total(summarize(dated(staged), keys, distinct=reach), total)
     breadth = (f"{name}_count" for name in reach)
     return mart.select(*keys, *COUNTS, *breadth, *CLOSURE_TIMES, "request_share", *CLOSURE_RATES)
 

@@ -57,10 +57,7 @@ def merge_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def read_tallies(
-    tallies: DataFrame,
-    keys: Sequence[str],
-    percentiles: Mapping[str, int] = USUAL_PERCENTILES,
-    extra: Sequence[Column] = (),
+    tallies: DataFrame, keys: Sequence[str], percentiles: Mapping[str, int] = USUAL_PERCENTILES
 ) -> DataFrame:
     """One row per group: its counts, `duration_count`, `total_hours` and `<name>_hours`.
 
@@ -83,7 +80,6 @@ def read_tallies(
             F.expr(f"min(IF(100 * top_rank >= {percent} * last_rank, hours, NULL)) AS {name}_hours")
             for name, percent in percentiles.items()
         ),
-        *extra,
     )
     return totals.drop("group_hash")
 
@@ -91,14 +87,11 @@ def read_tallies(
 def percentile_hours(percentiles: Mapping[str, int] = USUAL_PERCENTILES) -> list[Column]:
     """The `<name>_hours` of `read_tallies` as plain aggregates over staged requests.
 
-    Spark then keeps each group's tally in memory, which suits streams and few groups.
+    Spark then keeps each group's tally inside one aggregate, which all the percentiles share.
     """
-    return [
-        F.expr(
-            f"bigint(percentile_disc({percent / 100}) WITHIN GROUP (ORDER BY {_HOURS}))"
-        ).alias(f"{name}_hours")
-        for name, percent in percentiles.items()
-    ]
+    fractions = ", ".join(f"{percent / 100}D" for percent in percentiles.values())
+    picked = f"percentile_disc(array({fractions})) WITHIN GROUP (ORDER BY {_HOURS})"
+    return [F.expr(f"bigint({picked}[{at}]) AS {name}_hours") for at, name in enumerate(percentiles)]
 
 
 def rounded_days(hours: str) -> Column:
@@ -126,20 +119,18 @@ def with_closure_measures(totals: DataFrame) -> DataFrame:
     )
 
 
-def _tally_with_labels(staged: DataFrame, keys: Sequence[str], labels: Sequence[str]) -> DataFrame:
-    """A tally plus, from the same scan, one countless row per group and distinct label."""
-    grains = [[*keys, name] for name in ("hours", *labels)]
-    rows = (
-        staged.withColumn("hours", closure_hours())
-        .groupingSets(grains, *keys, "hours", *labels)
-        .agg(*request_counts(), (F.grouping("hours") == 0).alias("is_tally"))
-    )
-    return rows.withColumns({name: F.expr(f"IF(is_tally, {name}, 0)") for name in COUNTS})
-
-
 def summarize(staged: DataFrame, keys: Sequence[str], distinct: Sequence[str] = ()) -> DataFrame:
-    """`MEASURES` per group, and a `<label>_count` of distinct non-null values per `distinct`."""
-    tallies = _tally_with_labels(staged, keys, distinct) if distinct else tally(staged, keys)
-    breadth = {f"{name}_count": F.count(name) for name in distinct}
-    totals = read_tallies(tallies, keys, extra=[n.alias(name) for name, n in breadth.items()])
+    """`MEASURES` per group, and a `<label>_count` of distinct non-null values per `distinct`.
+
+    This is one aggregation, so it also runs on a stream. A group's state is its distinct durations
+    and labels, however many requests it has.
+    """
+    breadth = {f"{name}_count": F.size(F.collect_set(name)) for name in distinct}
+    totals = staged.groupBy(*keys).agg(
+        *request_counts(),
+        F.count("days_to_close").alias("duration_count"),
+        F.sum(closure_hours()).alias("total_hours"),
+        *percentile_hours(),
+        *(count.alias(name) for name, count in breadth.items()),
+    )
     return with_closure_measures(totals).select(*keys, *MEASURES, *breadth)

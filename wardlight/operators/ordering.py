@@ -64,7 +64,8 @@ def ordered_page(df: DataFrame, order: Sequence[Column], offset: int, limit: int
     if offset + limit <= MAX_HEAP_ROWS:
         return df.orderBy(*order).offset(offset).limit(limit)
     numbered, _ = with_position(df, order)
-    return numbered.where(F.col("position").between(offset, offset + limit - 1)).drop("position")
+    page = numbered.where(F.col("position").between(offset, offset + limit - 1))
+    return page.orderBy("position").drop("position")
 
 
 def with_ranks(df: DataFrame, ranks: Mapping[str, str], within: Sequence[str] = ()) -> DataFrame:

@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.geo import cell_of, point_of
-from wardlight.operators.skew import broadcast_if_small
+from wardlight.operators.skew import as_lookup
 from wardlight.schema import CITY_BOX, Box
-from wardlight.scratch import materialize_measured
 
 _CELLS_PER_DEGREE = 256
 _CELL = ["cell_y", "cell_x"]
@@ -103,17 +102,11 @@ def with_containing_areas(
         return F.sort_array(F.collect_list(ring))
 
     cells = _ring_cells(boundaries.where(F.col("area_type").isin(*areas.values())), box)
-    index, figures = materialize_measured(
-        cells.groupBy(*_CELL).agg(
-            *(rings_by_code(area_type).alias(name) for name, area_type in areas.items()),
-            F.expr("sum(coalesce(array_size(edges), 1)) AS entries"),
-        ),
-        "outlines",
-        entries=F.sum("entries"),
-    )
+    listed = (rings_by_code(area_type).alias(name) for name, area_type in areas.items())
+    index = as_lookup(cells.groupBy(*_CELL).agg(*listed), "outlines")
     return (
         points.withColumn("_point", point_of())
         .withColumns(cell_of("_point", _CELLS_PER_DEGREE))
-        .join(broadcast_if_small(index, figures["entries"] or 0), _CELL, "left")
+        .join(index, _CELL, "left")
         .select(*points.columns, *(_smallest_containing(name).alias(name) for name in areas))
     )

@@ -23,7 +23,7 @@ from wardlight.functions.geo import (
 from wardlight.functions.numbers import floor_div
 from wardlight.operators.asof import with_next_event
 from wardlight.operators.counting import union_all
-from wardlight.operators.skew import as_lookup, broadcast_if_small
+from wardlight.operators.skew import as_lookup, broadcast_if_small, materialize_sized
 from wardlight.scratch import materialize, materialize_measured
 
 # A tile with more members than this is crowded. The value affects speed, never results.
@@ -47,10 +47,10 @@ def _split_by_crowding(
 ) -> tuple[DataFrame, DataFrame | None]:
     """The members of sparse tiles, and a summary of each crowded tile if there are any."""
     tiles = members.groupBy(*tile).agg(F.count("*").alias("members"), *summary)
-    crowded, figures = materialize_measured(tiles.where(F.col("members") > crowd), "crowded")
+    crowded, figures = materialize_sized(tiles.where(F.col("members") > crowd), "crowded")
     if not figures["rows"]:
         return members, None
-    crowded = broadcast_if_small(crowded, figures["rows"])
+    crowded = broadcast_if_small(crowded, figures["bytes"])
     return members.join(crowded, list(tile), "left_anti"), crowded
 
 

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from wardlight.functions.numbers import safe_divide
 from wardlight.functions.times import month_bucket
 from wardlight.operators.counting import sum_counts
+from wardlight.operators.marts import DETAIL_LABELS
 from wardlight.operators.measures import CLOSURE_RATES, OUTCOME_COUNTS, VOLUME_COUNTS
 from wardlight.operators.ordering import largest_first, top_k, top_per_group, with_ranks
+from wardlight.schema import LOAD_COLUMN, MONTH_COLUMN
 
 AREA_LEVELS = ("borough", "council_district", "community_board")
 SLICED_LABELS = (*AREA_LEVELS, "agency", "complaint_type")
+HOURLY_DIMENSIONS = ("created_date", "created_hour", "day_of_week", "hour_of_day", *DETAIL_LABELS)
 QUANTILES = ("median_days_to_close", "p90_days_to_close")
 # The lists on the complaint page, and the measure that orders each.
 RANKINGS = {
@@ -48,12 +51,18 @@ class Slicers:
                 yield label, F.col(label).isin(wanted)
 
     def apply(self, mart: DataFrame) -> DataFrame:
-        """The mart rows that pass every slicer. The filters reach the Parquet scan."""
+        """The mart rows that pass every slicer. The filters reach the Parquet scan.
+
+        If the mart was read with its layout, only the files of the chosen months are opened.
+        """
+        if MONTH_COLUMN in mart.columns:
+            first, last = (self.first_day or date.min, self.last_day or date.max)
+            mart = mart.where(F.col(MONTH_COLUMN).between(str(first)[:7], str(last)[:7]))
         for column, condition in self._conditions():
             if column not in mart.columns:
                 raise ValueError(f"this mart cannot be sliced by {column}")
             mart = mart.where(condition)
-        return mart
+        return mart.drop(MONTH_COLUMN, LOAD_COLUMN)
 
 
 EVERYTHING = Slicers()
@@ -183,7 +192,9 @@ def complaint_trend(daily_geography: DataFrame, slicers: Slicers = EVERYTHING) -
 
 
 def hourly_breakdown(
-    hourly_detail: DataFrame, dimensions: Sequence[str], slicers: Slicers = EVERYTHING
+    hourly_detail: DataFrame,
+    dimensions: Sequence[str] = ("agency", "day_of_week", "hour_of_day"),
+    slicers: Slicers = EVERYTHING,
 ) -> DataFrame:
     """Counts by any of the mart's keys, `day_of_week` (1 is Monday) and `hour_of_day`."""
     clock = {"day_of_week": F.weekday("created_date") + 1, "hour_of_day": F.hour("created_hour")}

@@ -1,20 +1,61 @@
 """Decisions that depend on counted sizes: when to broadcast, and which groups are too large."""
 
 from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wardlight.scratch import materialize_measured
 
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 32 << 20
 # A group with more rows than this is not sent to one task. It affects speed, never results.
 HOT_ROWS = 10_000
 
+# What Spark spends on a row of a hash table, and on a value beside its content.
+_ROW_BYTES, _VALUE_BYTES = 32, 8
 
-def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
-    """Ask for a broadcast only if the counted size allows; otherwise the join shuffles."""
-    return F.broadcast(df) if rows <= MAX_BROADCAST_ROWS else df
+
+def _bytes_of(value: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, T.MapType):
+        entry = T.StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _bytes_of(F.map_entries(value), T.ArrayType(entry))
+    content = F.lit(0).cast("long")
+    if isinstance(kind, T.StructType):
+        content = sum((_bytes_of(value[field.name], field.dataType) for field in kind), content)
+    elif isinstance(kind, T.ArrayType):
+        content = F.aggregate(value, content, lambda n, item: n + _bytes_of(item, kind.elementType))
+    elif isinstance(kind, T.StringType | T.BinaryType):
+        content = F.octet_length(value).cast("long")
+    return F.zeroifnull(content) + _VALUE_BYTES
+
+
+def _table_bytes(df: DataFrame) -> Column:
+    """Aggregate: about how much memory the rows would take as a broadcast table."""
+    values = (_bytes_of(df[place], field.dataType) for place, field in enumerate(df.schema))
+    return F.zeroifnull(F.sum(sum(values, F.lit(_ROW_BYTES))))
+
+
+def materialize_sized(
+    df: DataFrame, label: str, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize_measured`, with the `bytes` that `broadcast_if_small` goes by."""
+    return materialize_measured(df, label, bytes=_table_bytes(df), **aggregates)
+
+
+def fits_broadcast(size_bytes: int) -> bool:
+    """Whether a table of this size may be sent to every executor."""
+    return size_bytes <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(df: DataFrame, size_bytes: int | None = None) -> DataFrame:
+    """Ask for a broadcast only if the bytes allow; otherwise the join shuffles.
+
+    Without a known size, the table is read once to measure it.
+    """
+    size_bytes = df.agg(_table_bytes(df)).first()[0] if size_bytes is None else size_bytes
+    return F.broadcast(df) if fits_broadcast(size_bytes) else df
 
 
 def as_lookup(df: DataFrame, label: str) -> DataFrame:
@@ -24,8 +65,8 @@ def as_lookup(df: DataFrame, label: str) -> DataFrame:
     straight from a shuffle. Adaptive execution splits a hot key only then, and not when one side
     is still partitioned by the aggregation that made it.
     """
-    stored, figures = materialize_measured(df, label)
-    return broadcast_if_small(stored, figures["rows"])
+    stored, figures = materialize_sized(df, label)
+    return broadcast_if_small(stored, figures["bytes"])
 
 
 def split_hot(
@@ -39,10 +80,10 @@ def split_hot(
     # Unlike bare columns, structs that hold a null are equal in a join.
     grouped = df.withColumn("_group", F.struct(*keys))
     sizes = df.groupBy(*keys).count().where(F.col("count") > hot_rows)
-    hot, figures = materialize_measured(sizes.select(F.struct(*keys).alias("_group")), "hot")
+    hot, figures = materialize_sized(sizes.select(F.struct(*keys).alias("_group")), "hot")
     if not figures["rows"]:
         return df, None
-    hot = broadcast_if_small(hot, figures["rows"])
+    hot = broadcast_if_small(hot, figures["bytes"])
     return (
         grouped.join(hot, "_group", "left_anti").drop("_group"),
         grouped.join(hot, "_group", "left_semi").drop("_group"),

@@ -17,6 +17,7 @@ _TYPED_COLUMNS = {
     "latitude": rules.number("latitude"),
     "longitude": rules.number("longitude"),
 }
+STAGED_COLUMNS = (*_TYPED_COLUMNS, "is_closed", "has_valid_coordinates", "days_to_close", "is_late")
 
 
 def _typed() -> list[str]:

@@ -4,106 +4,117 @@ import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.concurrency import side_by_side
-from wardlight.functions.times import add_months, month_starts
-from wardlight.operators.extraction import DateRange
+from wardlight.functions.times import add_months, month_bucket, month_starts, parse_datetime
+from wardlight.operators.extraction import DateRange, created_in
 from wardlight.operators.marts import daily_geography
 from wardlight.operators.staging import stage_requests
 from wardlight.plans.extract import Extract, extract_windows
 from wardlight.scratch import measured
-from wardlight.sources.files import SharedPath, escape_glob
 from wardlight.sources.ndjson import scan_extract
+from wardlight.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+PART_PREFIX = "month-"
+_MART = "mart_daily_geography"
+
+
+def _whole_months(first: date, last: date) -> DateRange:
+    return DateRange(add_months(first, 0), add_months(last, 1))
+
 
 class Backfill:
-    """A raw table and a geography mart under `folder`, both partitioned by `month_start`.
+    """Fills a warehouse's raw table, one load per month, and keeps its geography mart in step.
 
-    One scan of the source writes an extract per month. Each month then replaces only its own
-    partitions, and is recorded as done once its counts agree. So months can run side by side, and
-    a restart redoes just the unfinished ones.
+    One scan of the source writes an extract per month into `extracts`. Each month then replaces its
+    own part of both tables in a single step, once their counts agree. So months can run side by
+    side, a stop leaves each month old or new, and a restart does just those that are missing.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, months_at_once: int = 6) -> None:
-        self.spark = spark
-        self.folder = folder.rstrip("/")
+    def __init__(
+        self, warehouse: Warehouse, extracts: str, table: str | None = None, months_at_once: int = 6
+    ) -> None:
+        self.warehouse = warehouse
+        self.extracts = extracts.rstrip("/")
+        self.table = table or warehouse.raw_table
         self.months_at_once = months_at_once
 
-    def _record(self, month: date) -> SharedPath:
-        return SharedPath(self.spark, f"{self.folder}/done/{month}")
-
     def is_done(self, month: date) -> bool:
-        """Whether the month was refreshed and its counts agreed."""
-        return self._record(month).exists()
+        """Whether the raw table has the month's load."""
+        return PART_PREFIX + month.isoformat()[:7] in self.warehouse.parts(self.table)
 
     def run(
         self, source: DataFrame, first: date, last: date, at: datetime | None = None
-    ) -> list[date]:
-        """Refresh the unfinished months from `first` to `last`, and return which they were."""
+    ) -> dict[date, int]:
+        """Refresh the unfinished months from `first` to `last`, and return the rows of each."""
         pending = [month for month in month_starts(first, last) if not self.is_done(month)]
-        if pending:
-            self.refresh(source, pending, at)
-        return pending
+        return self.refresh(source, pending, at) if pending else {}
 
     def refresh(
         self, source: DataFrame, months: Sequence[date], at: datetime | None = None
-    ) -> None:
+    ) -> dict[date, int]:
         """Replace months, given by their first days, whether or not they were done before."""
         if len(set(months)) < len(months) or any(month.day != 1 for month in months):
             raise ValueError("each month must be given once, by its first day")
-        windows = [DateRange(month, add_months(month, 1)) for month in months]
-        extracts = extract_windows(source, windows, f"{self.folder}/extracts", at)
+        windows = [_whole_months(month, month) for month in months]
+        extracts = dict(zip(months, extract_windows(source, windows, self.extracts, at)))
+        others = self._other_loads()
         side_by_side(
-            self.spark, lambda pair: self._load(*pair), zip(months, extracts), self.months_at_once
+            self.warehouse.spark,
+            lambda month: self._load(month, extracts[month], others),
+            months,
+            self.months_at_once,
         )
-
-    def _load(self, month: date, extract: Extract) -> None:
-        rows, loaded = measured(scan_extract(self.spark, extract.path))
-        raw = self._replace("raw", month, rows)
+        return {month: extract.rows_written for month, extract in extracts.items()}
+
+    def _other_loads(self) -> DataFrame | None:
+        """The raw rows that came in other ways, which count towards the mart as well."""
+        parts = [part for part in self.warehouse.parts(self.table) if PART_PREFIX not in part]
+        return self.warehouse.snapshot(self.table, parts) if parts else None
+
+    def _load(self, month: date, extract: Extract, others: DataFrame | None) -> None:
+        warehouse, name = self.warehouse, month.isoformat()[:7]
+        extracted = scan_extract(warehouse.spark, extract.path)
+        raw = warehouse.draft(extracted, self.table, "raw", PART_PREFIX + name)
+        rows, other_rows = raw.rows, 0
+        if others is not None:
+            same_month = created_in(others, _whole_months(month, month))
+            rows, other_rows = rows.unionByName(same_month), same_month.count()
         groups, summed = measured(
-            daily_geography(stage_requests(raw)), requests=F.sum("request_count")
+            daily_geography(stage_requests(rows)), requests=F.zeroifnull(F.sum("request_count"))
         )
-        self._replace("mart_daily_geography", month, groups)
+        mart = warehouse.draft(groups, warehouse.mart_table(_MART), _MART, name, monthly=True)
 
-        counts = (extract.rows_written, loaded.get["rows"], summed.get["requests"] or 0)
+        counts = (extract.rows_written, raw.row_count, summed.get["requests"] - other_rows)
         if len(set(counts)) > 1:
-            raise RuntimeError(f"extract, raw table and mart disagree on {month:%Y-%m}: {counts}")
-        if not self.is_done(month):
-            self._record(month).create_note(f"{extract.rows_written} rows\n")
-        log.info("refreshed %s with %d rows", f"{month:%Y-%m}", extract.rows_written)
-
-    def _replace(self, table: str, month: date, rows: DataFrame) -> DataFrame:
-        path = f"{self.folder}/{table}/month_start={month}"
-        rows.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(escape_glob(path))
-
-    def raw_table(self) -> DataFrame:
-        """The raw rows of all stored months."""
-        return self.spark.read.parquet(escape_glob(f"{self.folder}/raw"))
-
-    def geography_mart(self) -> DataFrame:
-        """The mart rows of all stored months."""
-        return self.spark.read.parquet(escape_glob(f"{self.folder}/mart_daily_geography"))
+            raise RuntimeError(f"extract, raw table and mart disagree on {name}: {counts}")
+        warehouse.publish(raw, mart)
+        log.info("refreshed %s with %d rows", name, extract.rows_written)
 
     def summary(self, first: date, last: date) -> DataFrame:
         """What the stored tables hold for each month from `first` to `last`."""
-        month = F.col("month_start").cast("date").alias("month_start")
-        raw = self.raw_table().groupBy(month)
-        mart = self.geography_mart().groupBy(month)
-        raw_counts = raw.agg(
-            F.count("*").alias("raw_rows"),
-            F.count_distinct("unique_key").alias("distinct_unique_keys"),
+        warehouse = self.warehouse
+        raw_counts = (
+            created_in(warehouse.read(self.table), _whole_months(first, last))
+            .groupBy(F.trunc(parse_datetime("created_date").cast("date"), "month").alias("month"))
+            .agg(
+                F.count("*").alias("raw_rows"),
+                F.count_distinct("unique_key").alias("distinct_unique_keys"),
+            )
         )
-        mart_counts = mart.agg(
-            F.count("*").alias("mart_rows"), F.sum("request_count").alias("mart_request_count")
+        mart_counts = (
+            warehouse.read(warehouse.mart_table(_MART))
+            .groupBy(month_bucket("created_date").alias("month"))
+            .agg(F.expr("count(*) mart_rows"), F.expr("sum(request_count) mart_request_count"))
         )
-        months = self.spark.tvf.explode(F.lit(month_starts(first, last))).toDF("month_start")
+        months = warehouse.spark.tvf.explode(F.lit(month_starts(first, last))).toDF("month")
         return (
-            months.join(raw_counts, "month_start", "left")
-            .join(mart_counts, "month_start", "left")
+            months.join(raw_counts, "month", "left")
+            .join(mart_counts, "month", "left")
             .fillna(0)
+            .withColumnRenamed("month", "month_start")
         )

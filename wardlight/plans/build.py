@@ -12,9 +12,9 @@ from wardlight.operators import assertions
 from wardlight.operators.counting import tagged_union
 from wardlight.operators.marts import MART_INPUTS, MARTS
 from wardlight.operators.measures import COUNTS, summed
-from wardlight.operators.staging import staging_query
+from wardlight.operators.staging import STAGED_COLUMNS, staging_query
 from wardlight.scratch import materialize
-from wardlight.sources.warehouse import Warehouse
+from wardlight.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -37,26 +37,43 @@ def publish_staging(warehouse: Warehouse, raw_table: str | None = None) -> DataF
     raw_table = raw_table or warehouse.raw_table
     if not warehouse.exists(raw_table):
         raise FileNotFoundError(f"load {raw_table} before staging it")
-    return warehouse.publish_view(warehouse.staging_view, staging_query(raw_table))
+    query = staging_query(raw_table)
+    return warehouse.publish_view(warehouse.staging_view, query, STAGED_COLUMNS, "staging")
 
 
-def build_marts(
-    warehouse: Warehouse, raw_table: str | None = None, names: Sequence[str] = tuple(MARTS)
-) -> dict[str, DataFrame]:
-    """Publish staging, replace the named marts in full and return the stored tables."""
+def ensure_staging(warehouse: Warehouse, raw_table: str | None = None) -> DataFrame:
+    """The staging view, published again if the catalog has not outlived the last session."""
+    if not warehouse.exists(warehouse.staging_view):
+        publish_staging(warehouse, raw_table)
+    return warehouse.read(warehouse.staging_view)
+
+
+def draft_marts(
+    warehouse: Warehouse, staged: DataFrame, names: Sequence[str] = tuple(MARTS)
+) -> list[Draft]:
+    """Write the named marts in full, the dated ones by month, without publishing them yet."""
     builders = {name: MARTS[name] for name in names}
-    staged = publish_staging(warehouse, raw_table)
     if len(builders) > 1:
         # Parsing is the larger part of a mart's cost, so it is done once for all of them.
         staged = materialize(staged.select(*MART_INPUTS), "staged")
 
-    def store(name: str) -> DataFrame:
-        table = warehouse.mart_table(name)
-        rows = warehouse.write(builders[name](staged), table)
-        log.info("stored %d rows in %s", rows, table)
-        return warehouse.read(table)
+    def draft(name: str) -> Draft:
+        mart = builders[name](staged)
+        is_dated = "created_date" in mart.columns
+        return warehouse.draft(mart, warehouse.mart_table(name), name, monthly=is_dated)
 
-    return dict(zip(builders, side_by_side(warehouse.spark, store, builders)))
+    return side_by_side(warehouse.spark, draft, builders)
+
+
+def build_marts(
+    warehouse: Warehouse, raw_table: str | None = None, names: Sequence[str] = tuple(MARTS)
+) -> dict[str, DataFrame]:
+    """Publish staging, replace the named marts all together and return the stored tables."""
+    drafts = draft_marts(warehouse, publish_staging(warehouse, raw_table), names)
+    warehouse.publish(*drafts)
+    for draft in drafts:
+        log.info("stored %d rows in %s", draft.row_count, draft.table)
+    return {name: warehouse.read(warehouse.mart_table(name)) for name in names}
 
 
 def mart_totals(marts: Mapping[str, DataFrame]) -> DataFrame:
@@ -68,9 +85,7 @@ def mart_totals(marts: Mapping[str, DataFrame]) -> DataFrame:
 def check_quality(warehouse: Warehouse, raw_table: str | None = None) -> Quality:
     """Run every assertion on the stored tables, and store the report beside the marts."""
     raw = warehouse.read(raw_table or warehouse.raw_table)
-    if not warehouse.exists(warehouse.staging_view):
-        publish_staging(warehouse, raw_table)
-    staged = warehouse.read(warehouse.staging_view)
+    staged = ensure_staging(warehouse, raw_table)
     marts = {name: warehouse.read(warehouse.mart_table(name)) for name in MARTS}
 
     table = warehouse.mart_table("quality_report")

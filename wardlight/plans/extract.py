@@ -3,11 +3,12 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlight.operators.counting import union_all
 from wardlight.operators.extraction import (
     DateRange,
     cap_rows,
@@ -27,29 +28,35 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Extract:
-    """A written extract."""
+    """A written extract. It is `cut_short` if its cap left out rows of the range."""
 
     path: str
     rows_written: int
+    cut_short: bool = False
 
 
 @dataclass(frozen=True)
 class PublishedRuns:
-    """The records that were written for the completed runs of a call log."""
+    """The records that were written for the completed runs of a call log, and every run's steps."""
 
     records: DataFrame
     rows_written: int
+    steps: DataFrame
 
 
 def _default_name(dates: DateRange) -> str:
     return f"requests_{dates.start}_to_{dates.end}{EXTRACT_SUFFIX}"
 
 
-def _publish(rows: DataFrame, dates: DateRange, folder: str, name: str | None) -> Extract:
+def _publish(
+    rows: DataFrame, dates: DateRange, folder: str, name: str | None, cut_short: bool
+) -> Extract:
     name = name or _default_name(dates)
     path = f"{folder.rstrip('/')}/{name.removesuffix(EXTRACT_SUFFIX)}{EXTRACT_SUFFIX}"
-    extract = Extract(path, write_extract(rows, path))
+    extract = Extract(path, write_extract(rows, path), cut_short)
     log.info("wrote %d rows to %s", extract.rows_written, path)
+    if cut_short:
+        log.warning("the cap was reached, so the extract lacks the later rows of its range")
     return extract
 
 
@@ -66,9 +73,9 @@ def extract_window(
     A `cap` keeps only the earliest rows; 0 keeps all. The extract's name carries the range unless
     one is given, and a rerun replaces it.
     """
-    needed = first_days_holding(source, dates, cap) if cap > 0 else dates
+    needed, available = first_days_holding(source, dates, cap) if cap > 0 else (dates, 0)
     rows = cap_rows(created_in(select_source_columns(source), needed), cap)
-    return _publish(stamped(rows, at), dates, folder, name)
+    return _publish(stamped(rows, at), dates, folder, name, cut_short=available > cap)
 
 
 def extract_windows(
@@ -98,19 +105,17 @@ def extract_from_api(
 
     Everything is fetched before the extract is touched, so a failed run leaves the last one whole.
     """
-    # The earliest rows are the first pages of the whole range, so a capped run asks for no others.
-    period_days = (dates.end - dates.start).days if cap else 1
-    fetched = read_api(
-        spark,
-        endpoint,
-        dates,
-        page_size,
-        token,
-        period_days=period_days,
-        period_cap=cap,
-        source=source,
-    )
-    return _publish(cap_rows(materialize(fetched, "fetched"), cap), dates, folder, name)
+    # A capped run fetches 1, 2, 4, ... days, each day in tasks of its own, until it has too much.
+    fetched, rows = [], 0
+    start, days = dates.start, 1 if cap else (dates.end - dates.start).days
+    while start < dates.end and not 0 < cap < rows:
+        wave = DateRange(start, start + min(timedelta(days), dates.end - start))
+        wanted = cap - rows + 1 if cap > 0 else cap
+        pages = read_api(spark, endpoint, wave, page_size, token, period_cap=wanted, source=source)
+        stored, figures = materialize_measured(pages, "fetched")
+        fetched.append(stored)
+        start, days, rows = wave.end, 2 * days, rows + figures["rows"]
+    return _publish(cap_rows(union_all(fetched), cap), dates, folder, name, 0 < cap < rows)
 
 
 def extract_logged_runs(responses: DataFrame, folder: str) -> PublishedRuns:
@@ -136,4 +141,4 @@ def extract_logged_runs(responses: DataFrame, folder: str) -> PublishedRuns:
         .text(folder)
     )
     log.info("wrote %d rows to %s", figures["rows"], folder)
-    return PublishedRuns(records, figures["rows"])
+    return PublishedRuns(records, figures["rows"], steps)

@@ -1,25 +1,28 @@
-"""Strict loads of NDJSON extracts into the raw table. One bad line rejects its whole file."""
+"""Strict loads of NDJSON extracts into the raw table. One bad line rejects its whole file.
+
+Beside a raw table `<table>` lie `<table>_files`, the ledger with the verdict on every file that was
+offered to it, and `<table>_refused`, the verdicts of the last load that was refused as a whole.
+"""
 
 import logging
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from enum import StrEnum
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.concurrency import side_by_side
 from wardlight.operators import profiles
-from wardlight.operators.skew import broadcast_if_small
-from wardlight.schema import RAW_SCHEMA
-from wardlight.scratch import materialize_measured
-from wardlight.sources import ndjson
-from wardlight.sources.files import SharedPath
-from wardlight.sources.stores import AppendedTable
-from wardlight.sources.warehouse import Warehouse
+from wardlight.operators.skew import broadcast_if_small, materialize_sized
+from wardlight.plans.extract import extract_logged_runs
+from wardlight.schema import RAW_COLUMNS
+from wardlight.scratch import materialize, materialize_measured, new_folder
+from wardlight.sources import call_log, ndjson
+from wardlight.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
 
-_LOGGED_REJECTIONS = 100
-
 
 class LoadMode(StrEnum):
     """What a load does about rows already in the table: replace them, keep them, or refuse."""
@@ -30,7 +33,7 @@ class LoadMode(StrEnum):
 
 
 class LoadRefusedError(RuntimeError):
-    """A load stopped before it wrote anything."""
+    """A load stopped before it changed the table."""
 
 
 @dataclass(frozen=True)
@@ -41,27 +44,34 @@ class Screening:
     files: DataFrame
     accepted_files: int
     rejected_files: int
+    verdict_bytes: int
 
-    def _lines_of(self, outcome: str, file_count: int) -> DataFrame:
+    def _lines_of(self, outcome: str) -> DataFrame:
         names = self.files.where(F.col("outcome") == outcome).select("file_name")
-        return self.lines.join(broadcast_if_small(names, file_count), "file_name", "left_semi")
+        return self.lines.join(broadcast_if_small(names, self.verdict_bytes), "file_name", "semi")
 
     def accepted_rows(self) -> DataFrame:
         """One raw row per good line of the files without a bad one."""
-        return ndjson.parse_lines(self._lines_of("loaded", self.accepted_files))
+        return ndjson.parse_lines(self._lines_of("loaded"))
 
     def rejected_lines(self) -> DataFrame:
         """Every line, good or bad, of the other files."""
-        return self._lines_of("rejected", self.rejected_files)
+        return self._lines_of("rejected")
 
 
 @dataclass(frozen=True)
 class Load:
-    """A finished load. `check` describes the table as it now stands, and never fails the load."""
+    """A finished load of files or runs, of which `rejected` were bad or incomplete."""
 
-    screening: Screening
+    table: DataFrame
     rows_loaded: int
-    check: DataFrame
+    accepted: int
+    rejected: int
+
+    @property
+    def check(self) -> DataFrame:
+        """Figures of the table as the load left it. They never fail the load."""
+        return profiles.after_load(self.table).selectExpr(f"{self.rows_loaded}L rows_loaded", "*")
 
     def log_check(self) -> None:
         """Run the check, which reads the whole table, and log its figures."""
@@ -69,15 +79,49 @@ class Load:
 
 
 def screen(lines: DataFrame) -> Screening:
-    """Judge every file, and log the names of rejected ones."""
-    files, figures = materialize_measured(
-        ndjson.judge_files(lines), "files", rejected=F.expr("count_if(outcome = 'rejected')")
+    """Judge every file."""
+    rejected = F.col("outcome") == "rejected"
+    files, figures = materialize_sized(
+        ndjson.judge_files(lines),
+        "files",
+        rejected=F.count_if(rejected),
+        example=F.min(F.when(rejected, F.col("file_name"))),
     )
-    rejected = figures["rejected"]
-    if rejected:
-        named = files.where("outcome = 'rejected'").orderBy("file_name").take(_LOGGED_REJECTIONS)
-        log.warning("rejected %d files: %s", rejected, ", ".join(row.file_name for row in named))
-    return Screening(lines, files, figures["rows"] - rejected, rejected)
+    if figures["rejected"]:
+        log.warning("%(rejected)d files have bad lines, such as %(example)s", figures)
+    accepted = figures["rows"] - figures["rejected"]
+    return Screening(lines, files, accepted, figures["rejected"], figures["bytes"])
+
+
+def refuse_bad_files(warehouse: Warehouse, screening: Screening, table: str) -> None:
+    """If any file has a bad line, store every such file's verdict and refuse the load."""
+    if screening.rejected_files:
+        warehouse.write(screening.files.where("outcome = 'rejected'"), f"{table}_refused")
+        raise LoadRefusedError(
+            f"{screening.rejected_files} files have bad lines; {table}_refused names them all"
+        )
+
+
+def emptied_ledgers(
+    warehouse: Warehouse, table: str, kinds: Iterable[str] = ("files", "rejected", "runs")
+) -> list[Draft]:
+    """What a replace of the raw table publishes with it, so that no ledger outlives its rows."""
+    ledgers = filter(warehouse.exists, (f"{table}_{kind}" for kind in kinds))
+    return [warehouse.draft(warehouse.read(name).limit(0), name) for name in ledgers]
+
+
+def draft_files(
+    warehouse: Warehouse, screening: Screening, table: str, part: str | None = None
+) -> list[Draft]:
+    """The accepted rows, then the ledgers, as the whole of their tables or as one `part`."""
+    stale = [] if part else emptied_ledgers(warehouse, table, ("rejected", "runs"))
+    contents = [(screening.accepted_rows(), table, "raw"), (screening.files, f"{table}_files", None)]
+    return side_by_side(warehouse.spark, lambda each: warehouse.draft(*each, part), contents) + stale
+
+
+def _finished(warehouse: Warehouse, table: str, ledger: str, *counts: int) -> Load:
+    log.info("loaded %d rows; took %d and rejected %d, as %s_%s lists", *counts, table, ledger)
+    return Load(warehouse.read(table), *counts)
 
 
 def load_extracts(
@@ -89,77 +133,79 @@ def load_extracts(
 ) -> Load:
     """Load an extract, or a folder of them, into `table`, by default the warehouse's raw table.
 
-    Repeated rows are kept. Files with a bad line are skipped, or fail the whole load before
-    anything is written if `all_or_nothing` is set.
+    Repeated rows are kept. Files with a bad line are skipped, or refuse the whole load if
+    `all_or_nothing` is set. A load that fails leaves the table and its ledger as they were.
     """
     table, mode = table or warehouse.raw_table, LoadMode(mode)
     lines = ndjson.read_lines(warehouse.spark, path)
     if mode is LoadMode.IF_EMPTY and warehouse.has_rows(table):
         raise LoadRefusedError(f"{table} already holds rows")
     screening = screen(lines)
-    if all_or_nothing and screening.rejected_files:
-        raise LoadRefusedError(f"{screening.rejected_files} files at {path} have bad lines")
-    rows = warehouse.write(screening.accepted_rows(), table, append=mode is not LoadMode.TRUNCATE)
-    log.info("loaded %d rows from %d files into %s", rows, screening.accepted_files, table)
-    check = profiles.after_load(warehouse.read(table)).selectExpr(f"{rows}L AS rows_loaded", "*")
-    return Load(screening, rows, check)
+    if all_or_nothing:
+        refuse_bad_files(warehouse, screening, table)
+    part = warehouse.new_part("files") if mode is LoadMode.APPEND else None
+    raw, *ledgers = draft_files(warehouse, screening, table, part)
+    warehouse.publish(raw, *ledgers)
+    counts = raw.row_count, screening.accepted_files, screening.rejected_files
+    return _finished(warehouse, table, "files", *counts)
 
 
-class ResumableLoader:
-    """Loads each file exactly once into a raw table under `folder`, however often it is stopped.
+def _in_batches(entries: DataFrame, size: int) -> Iterator[list[str]]:
+    """The entries in order of their names, a bounded number at a time."""
+    left = entries = materialize(entries.select("entry"), "entries")
+    while batch := [name for (name,) in left.orderBy("entry").take(size)]:
+        yield batch
+        left = entries.where(F.col("entry") > batch[-1])
 
-    Files are loaded in batches. A batch's rows are written first and its ledger entries last, and
-    rows count as loaded only once the ledger has their batch. A restart writes an unfinished batch
-    again, over whatever the stopped run left.
-    """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
-        self._raw = AppendedTable(spark, f"{folder}/raw", RAW_SCHEMA)
-        self._rejected = AppendedTable(
-            spark, f"{folder}/rejected", "file_name STRING, line_no BIGINT, line STRING"
-        )
-        self._ledger = AppendedTable(
-            spark,
-            f"{folder}/ledger",
-            "file_name STRING, line_count BIGINT, blank_lines BIGINT, bad_lines BIGINT, "
-            "first_bad_line_no BIGINT, outcome STRING, loaded_rows BIGINT",
-        )
-
-    def ledger(self) -> DataFrame:
-        """One row per file seen; `loaded_rows` sums to the rows of the raw table."""
-        return self._ledger.read()
-
-    def raw_rows(self) -> DataFrame:
-        """The raw table: the rows of every file that the ledger shows as loaded."""
-        return self._raw.read(up_to=self._ledger.last_batch())
+def load_new_files(
+    warehouse: Warehouse, folder: str, table: str | None = None, files_per_batch: int = 1000
+) -> Load:
+    """Append the folder's extracts that the ledger lacks, without opening the others.
 
-    def rejected_lines(self) -> DataFrame:
-        """Every line of the rejected files, kept for repair."""
-        return self._rejected.read(up_to=self._ledger.last_batch())
-
-    def load_lines(self, lines: DataFrame) -> int:
-        """Load, as one batch, the files of numbered lines that the ledger lacks; count them."""
-        screening = screen(lines.join(self.ledger().select("file_name"), "file_name", "left_anti"))
-        file_count = screening.accepted_files + screening.rejected_files
-        if file_count:
-            batch = self._ledger.last_batch() + 1
-            set_aside = screening.rejected_lines().select("file_name", "line_no", "line")
-            self._raw.append(screening.accepted_rows(), batch)
-            self._rejected.append(set_aside, batch)
-            self._ledger.append(screening.files, batch)
-        return file_count
-
-    def load_folder(self, folder: str, files_per_batch: int = 1000) -> int:
-        """Load the folder's new extracts, without opening those already in the ledger."""
-        known = {row.file_name for row in self.ledger().select("file_name").toLocalIterator()}
-        new = [
-            entry
-            for entry in SharedPath(self.spark, folder).names()
-            if ndjson.extract_name(entry) not in known
-        ]
-        batches = (new[at : at + files_per_batch] for at in range(0, len(new), files_per_batch))
-        return sum(
-            self.load_lines(ndjson.number_lines(ndjson.read_lines(self.spark, folder, entries)))
-            for entries in batches
-        )
+    Each batch's rows and ledger entries are published together, so a file lands exactly once
+    however often the load is stopped. The lines of rejected files are kept in `<table>_rejected`.
+    """
+    spark, table = warehouse.spark, table or warehouse.raw_table
+
+    def load(lines: DataFrame) -> tuple[int, int, int]:
+        screening, part = screen(lines), warehouse.new_part("files")
+        raw, ledger = draft_files(warehouse, screening, table, part)
+        set_aside = warehouse.draft(screening.rejected_lines(), f"{table}_rejected", part=part)
+        warehouse.publish(raw, ledger, set_aside)
+        return raw.row_count, screening.accepted_files, screening.rejected_files
+
+    new = ndjson.list_extracts(spark, folder)
+    if has_ledger := warehouse.exists(f"{table}_files"):
+        new = new.join(warehouse.read(f"{table}_files"), "file_name", "left_anti")
+    counts = [
+        load(ndjson.number_lines(ndjson.read_lines(spark, folder, entries)))
+        for entries in _in_batches(new, files_per_batch)
+    ]
+    if not counts and not has_ledger:
+        load(spark.sql("SELECT '' AS file_name, 0L AS line_no, '' AS line LIMIT 0"))
+    return _finished(warehouse, table, "files", *map(sum, zip((0, 0, 0), *counts)))
+
+
+def load_logged_runs(warehouse: Warehouse, responses: DataFrame, table: str | None = None) -> Load:
+    """Append the records of the call log's completed runs that are not in the table yet.
+
+    `<table>_runs` holds how every run ended. One that was incomplete is judged again next time.
+    """
+    spark, table = warehouse.spark, table or warehouse.raw_table
+    known = warehouse.read(f"{table}_runs") if warehouse.exists(f"{table}_runs") else None
+    if known is not None:
+        responses = responses.join(call_log.completed_runs(known), "extract_id", "left_anti")
+    folder = new_folder(spark, "extracts")
+    runs, figures = materialize_measured(
+        call_log.audit_runs(extract_logged_runs(responses, folder).steps),
+        "runs",
+        complete=F.expr("count_if(outcome = 'complete')"),
+    )
+    if known is not None:
+        runs = runs.unionByName(known.join(runs, "extract_id", "left_anti"))
+    records = ndjson.scan_extract(spark, folder).select(*RAW_COLUMNS)
+    raw = warehouse.draft(records, table, "raw", warehouse.new_part("runs"))
+    warehouse.publish(raw, warehouse.draft(runs, f"{table}_runs"))
+    incomplete = figures["rows"] - figures["complete"]
+    return _finished(warehouse, table, "runs", raw.row_count, figures["complete"], incomplete)

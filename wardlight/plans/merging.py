@@ -1,31 +1,22 @@
-"""Stored tables that later fetches are merged into, in any order and any number of times."""
+"""Stored tables that later fetches are merged into, in any order and any number of times.
 
-from collections.abc import Collection, Sequence
-from functools import partial
+The caller numbers the batches upwards. A batch that comes again under its number changes nothing,
+so a stopped merge is simply run again. A merge writes only the rows of the keys that it brings.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.times import month_bucket, parse_datetime
 from wardlight.operators import history, marts
 from wardlight.operators.measures import CLOSURE_RATES, CLOSURE_TIMES, COUNTS
-from wardlight.operators.skew import broadcast_if_small
+from wardlight.operators.skew import broadcast_if_small, materialize_sized
 from wardlight.operators.staging import stage_requests
 from wardlight.operators.versions import deciding_columns, keyed, unkeyed
 from wardlight.schema import RAW_COLUMNS, RAW_SCHEMA
-from wardlight.scratch import materialize_measured
-from wardlight.sources.stores import AppendedTable, PartitionedTable
-
-
-def key_partition(neighbour_digits: int = 4, partitions: int = 4096) -> Column:
-    """A partition for each key, shared by keys that differ only in their last digits.
-
-    Request numbers rise with time and updates mostly concern recent requests, so a batch touches
-    few partitions. Hashing whole keys would have every batch rewrite the whole table. Choose
-    `neighbour_digits` so that a block of keys is about a day's worth of requests.
-    """
-    block = f"left(unique_key, length(unique_key) - {neighbour_digits})"
-    return F.expr(f"pmod(xxhash64({block}), {partitions})")
+from wardlight.sources.stores import AppendedTable, KeyedTable, PartitionedTable
 
 
 def _strings(columns: Sequence[str]) -> str:
@@ -44,13 +35,9 @@ class CurrentRequests:
     """The newest version of each request. Stale or repeated rows never replace newer ones."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        columns: Sequence[str] = RAW_COLUMNS,
-        partition: Column | None = None,
+        self, spark: SparkSession, folder: str, columns: Sequence[str] = RAW_COLUMNS
     ) -> None:
-        """Keep at least `columns`. They and `partition` must stay the same for the table's life."""
+        """Keep at least `columns`, which must stay the same for the table's life."""
         self._order = deciding_columns(columns)
         self.columns = [name for name in RAW_COLUMNS if name in ("unique_key", *self._order)]
         # Each row says what its last merge did to it, so that dependent tables can catch up.
@@ -58,19 +45,15 @@ class CurrentRequests:
             f"{_strings(self.columns)}, update_count BIGINT, "
             "merge_batch BIGINT, merge_action STRING, created_day DATE, earlier_day DATE"
         )
-        partition = key_partition() if partition is None else partition
-        self.table = PartitionedTable(spark, f"{folder}/requests", schema, partition)
+        self.table = KeyedTable(spark, f"{folder}/requests", schema)
         self._unkeyed = AppendedTable(spark, f"{folder}/unkeyed", RAW_SCHEMA)
 
-    def merge(self, raw: DataFrame, batch: int | None = None) -> None:
-        """Merge raw rows in, and set keyless ones aside.
-
-        A batch whose number is already stored is skipped; without a number, the next is taken.
-        """
-        batch = self.table.last_batch() + 1 if batch is None else batch
+    def merge(self, raw: DataFrame, batch: int) -> None:
+        """Merge raw rows in and set keyless ones aside, unless the batch is already stored."""
         if not self.table.has_batch(batch):
             self._unkeyed.append(unkeyed(raw), batch)
-            self.table.merge(keyed(raw), partial(self._merged, batch=batch), batch)
+            incoming = keyed(raw)
+            self.table.replace(self._merged(self.table.matching(incoming), incoming, batch), batch)
 
     def _merged(self, stored: DataFrame, incoming: DataFrame, batch: int) -> DataFrame:
         old = stored.selectExpr(*self.columns, "update_count", "created_day", "true AS stored")
@@ -97,9 +80,9 @@ class CurrentRequests:
             "earlier_day",
         )
 
-    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """The current rows, each with the number of rows merged for its key as `update_count`."""
-        return self.table.read(parts).select(*self.columns, "update_count")
+        return self.table.read().select(*self.columns, "update_count")
 
     def last_merge(self) -> DataFrame:
         """The current rows, each with the `merge_action` that the latest merge took on it."""
@@ -109,7 +92,7 @@ class CurrentRequests:
     def changed_days(self) -> DataFrame:
         """Every `created_date` that a request changed by the latest merge has or had."""
         return (
-            self.table.read(self.table.changed_parts())
+            self.table.last_rows()
             .where("merge_action != 'unchanged'")
             .selectExpr("explode(array(created_day, earlier_day)) AS created_date")
             .dropna()
@@ -132,11 +115,11 @@ class IncrementalDailyBorough:
         """The mart as it stands."""
         return self.mart.read()
 
-    def apply(self, updates: DataFrame) -> None:
+    def apply(self, updates: DataFrame, batch: int) -> None:
         """Merge one batch of raw rows and bring the mart up to date."""
         # A stopped run may have merged without refreshing, and a new merge would hide its changes.
         self._catch_up()
-        self.requests.merge(updates)
+        self.requests.merge(updates, batch)
         self._catch_up()
 
     def _catch_up(self) -> None:
@@ -145,10 +128,10 @@ class IncrementalDailyBorough:
             return
         # Days travel as text, since placeholders such as the year 1 do not survive as dates.
         day = F.col("created_date").cast("string")
-        days, figures = materialize_measured(
+        days, figures = materialize_sized(
             self.requests.changed_days(), "days", first=F.min(day), last=F.max(day)
         )
-        changed = broadcast_if_small(days, figures["rows"])
+        changed = broadcast_if_small(days, figures["bytes"])
         requests = (
             self.requests.table.read()
             # The range lets the scan skip the files of requests made at other times.
@@ -168,32 +151,29 @@ class RequestHistory:
     All observations are kept beside the history, since a late one can split a stored version.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, partition: Column | None = None) -> None:
-        partition = key_partition() if partition is None else partition
-        self._observed = PartitionedTable(
-            spark, f"{folder}/observations", _strings(history.OBSERVED_COLUMNS), partition
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._observed = KeyedTable(
+            spark, f"{folder}/observations", _strings(history.OBSERVED_COLUMNS), ["ingested_at"]
         )
         period = _strings([*history.TRACKED_COLUMNS, "valid_from", "valid_to"])
         schema = f"unique_key STRING, version_no INT, {period}, is_current BOOLEAN"
-        self._history = PartitionedTable(spark, f"{folder}/history", schema, partition)
+        self._history = KeyedTable(spark, f"{folder}/history", schema, ["version_no"])
 
     def read(self) -> DataFrame:
         """The history as it stands."""
         return self._history.read()
 
-    def add(self, raw: DataFrame) -> None:
-        """Take in raw rows of any age, and redo the history of the partitions they concern."""
+    def add(self, raw: DataFrame, batch: int) -> None:
+        """Take in raw rows of any age, and redo the history of the requests they concern."""
         # A stopped run may have stored observations whose history is still to be written.
         self._catch_up()
-        self._observed.merge(
-            keyed(raw).select(*history.OBSERVED_COLUMNS),
-            lambda stored, new: history.observations(stored.unionByName(new)),
-            self._observed.last_batch() + 1,
-        )
-        self._catch_up()
+        if not self._observed.has_batch(batch):
+            new = keyed(raw).select(*history.OBSERVED_COLUMNS)
+            known = self._observed.matching(new)
+            self._observed.replace(history.observations(known.unionByName(new)), batch)
+            self._catch_up()
 
     def _catch_up(self) -> None:
         batch = self._observed.last_batch()
         if batch > self._history.last_batch():
-            parts = self._observed.changed_parts()
-            self._history.replace(parts, history.request_history(self._observed.read(parts)), batch)
+            self._history.replace(history.request_history(self._observed.last_rows()), batch)

@@ -17,11 +17,12 @@ def refresh_from_files(
     assertions are counted but stop nothing.
     """
     load = load_extracts(warehouse, extracts, raw_table)
+    load.log_check()
     marts = build_marts(warehouse, raw_table)
     quality = check_quality(warehouse, raw_table)
     return overview_kpis(marts["mart_daily_borough"]).selectExpr(
-        f"{load.screening.accepted_files}L AS files_loaded",
-        f"{load.screening.rejected_files}L AS files_rejected",
+        f"{load.accepted}L AS files_loaded",
+        f"{load.rejected}L AS files_rejected",
         f"{load.rows_loaded}L AS raw_rows",
         *(
             f"coalesce({name}, 0) AS {name}"

@@ -1,7 +1,6 @@
 """Serving the operations report from the stored marts."""
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -22,14 +21,22 @@ REPORT_TABLES: dict[str, tuple[str, Callable[..., DataFrame]]] = {
     "agency_detail": ("mart_agency_performance", reports.agency_detail),
     "geography_ranking": ("mart_daily_geography", reports.geography_ranking),
     "complaint_trend": ("mart_daily_geography", reports.complaint_trend),
-    "hourly_breakdown": (
-        "mart_hourly_detail",
-        partial(reports.hourly_breakdown, dimensions=["agency", "day_of_week", "hour_of_day"]),
-    ),
+    "hourly_breakdown": ("mart_hourly_detail", reports.hourly_breakdown),
 }
 
 
-def report_table(warehouse: Warehouse, name: str, slicers: Slicers = EVERYTHING) -> DataFrame:
-    """One of the `REPORT_TABLES` under the given slicers. No raw or staged row is read."""
+def report_table(
+    warehouse: Warehouse,
+    name: str,
+    slicers: Slicers = EVERYTHING,
+    dimensions: Sequence[str] | None = None,
+) -> DataFrame:
+    """One of the `REPORT_TABLES` under the given slicers. No raw or staged row is read.
+
+    `dimensions` chooses what the hourly breakdown is grouped by.
+    """
+    if dimensions is not None and name != "hourly_breakdown":
+        raise ValueError(f"{name} has no choice of dimensions")
     mart, table = REPORT_TABLES[name]
-    return table(warehouse.read(warehouse.mart_table(mart)), slicers=slicers)
+    chosen = {} if dimensions is None else {"dimensions": dimensions}
+    return table(warehouse.read(warehouse.mart_table(mart), layout=True), slicers=slicers, **chosen)

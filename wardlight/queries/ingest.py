@@ -3,14 +3,18 @@
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlight.operators.extraction import DateRange, created_in, page_bounds
-from wardlight.plans import extract
-from wardlight.plans.load import LoadMode, ResumableLoader, load_extracts, screen
+from wardlight.operators.skew import as_lookup
+from wardlight.plans import consolidation, extract
+from wardlight.plans.load import Load, LoadMode, load_extracts, load_new_files, screen
+from wardlight.plans.profiling import store_validation_report
 from wardlight.queries import inputs
 from wardlight.scratch import new_folder
 from wardlight.sources import call_log, ndjson
 from wardlight.sources.tables import read_table
+from wardlight.sources.warehouse import Warehouse
 
 
 def _extracted(spark: SparkSession, data_dir: str, dates: DateRange, cap: int) -> DataFrame:
@@ -76,16 +80,53 @@ def load_raw_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(warehouse.raw_table)
 
 
-def load_raw_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The check that follows appending the sound extracts to a copy of the raw table."""
+def _appended(spark: SparkSession, data_dir: str) -> tuple[Warehouse, Load]:
     warehouse = inputs.empty_warehouse(spark)
-    warehouse.write(inputs.raw(spark, data_dir), warehouse.raw_table)
+    warehouse.write(inputs.raw(spark, data_dir), warehouse.raw_table, "raw")
     extracts = inputs.extract_folder(spark, data_dir)
-    return load_extracts(warehouse, extracts, mode=LoadMode.APPEND).check
+    return warehouse, load_extracts(warehouse, extracts, mode=LoadMode.APPEND)
+
+
+def load_raw_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The check that follows appending the sound extracts to a copy of the raw table."""
+    return _appended(spark, data_dir)[1].check
+
+
+def load_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every profile of the raw table after an append, stored with one row per figure."""
+    warehouse, load = _appended(spark, data_dir)
+    return store_validation_report(warehouse, rows_loaded=load.rows_loaded).drop("table_name")
 
 
 def load_files_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of an exactly-once load, which reconciles each file's lines to its rows."""
-    loader = ResumableLoader(spark, new_folder(spark, "loader"))
-    loader.load_lines(read_table(spark, data_dir, "extract_lines"))
-    return loader.ledger()
+    lines, folder = read_table(spark, data_dir, "extract_lines"), new_folder(spark, "extracts")
+    ndjson.unpack_lines(lines, folder, in_order=True)
+    warehouse = inputs.empty_warehouse(spark)
+    load_new_files(warehouse, folder)
+    ledger = warehouse.read(f"{warehouse.raw_table}_files")
+    # A file numbers its lines without gaps, which the table need not, so bad lines are traced back.
+    first_bad = warehouse.read(f"{warehouse.raw_table}_rejected").join(
+        ledger.selectExpr("file_name", "first_bad_line_no AS line_no"), ["file_name", "line_no"]
+    )
+    numbers = (
+        lines.withColumn("line", ndjson.as_unpacked("line"))
+        .join(as_lookup(first_bad, "first-bad"), ["file_name", "line"], "left_semi")
+        .groupBy("file_name")
+        .agg(F.min("line_no").alias("first_bad_line_no"))
+    )
+    return ledger.drop("first_bad_line_no").join(numbers, "file_name", "left").select(*ledger.columns)
+
+
+def consolidate_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's rows in one raw table fed by a backfill, extract files and logged API runs."""
+    warehouse = inputs.empty_warehouse(spark)
+    consolidation.consolidate(
+        warehouse,
+        inputs.raw(spark, data_dir),
+        inputs.FIRST_DAY,
+        inputs.LAST_DAY,
+        inputs.extract_folder(spark, data_dir),
+        read_table(spark, data_dir, "api_responses"),
+    )
+    return consolidation.rows_by_origin(warehouse)

@@ -61,6 +61,8 @@ def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
-def stored_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One mart, built, stored and read back."""
-    return build_marts(loaded_warehouse(spark, data_dir), names=[name])[name]
+def stored_mart(spark: SparkSession, data_dir: str, name: str, layout: bool = False) -> DataFrame:
+    """One mart, built, stored and read back; with its `layout`, slicers can skip whole months."""
+    warehouse = loaded_warehouse(spark, data_dir)
+    mart = build_marts(warehouse, names=[name])[name]
+    return warehouse.read(warehouse.mart_table(name), layout) if layout else mart

@@ -2,9 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlight.plans import build
+from wardlight.operators.counting import union_all
+from wardlight.plans import build, profiling, release
+from wardlight.plans.load import LoadRefusedError
 from wardlight.plans.refresh import refresh_from_files
 from wardlight.queries import inputs
+from wardlight.scratch import materialize, new_folder
+from wardlight.sources.ndjson import unpack_lines
+from wardlight.sources.tables import read_table
 
 
 def layer_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +56,40 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_files_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures after a whole refresh, from extracts to tested marts."""
     return refresh_from_files(inputs.empty_warehouse(spark), inputs.extract_folder(spark, data_dir))
+
+
+def publish_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published tables after delivering the requests, all extracts, then the sound extracts."""
+    warehouse = inputs.empty_warehouse(spark)
+    refused = f"{warehouse.raw_table}_refused"
+
+    def attempt(number: int, delivery: DataFrame | str) -> DataFrame:
+        bad_files = 0
+        try:
+            release.publish_release(warehouse, delivery)
+        except LoadRefusedError:
+            bad_files = warehouse.read(refused).count()
+        totals = release.release_totals(warehouse).selectExpr(
+            f"{number} AS attempt_no",
+            "model_name",
+            f"{bad_files} = 0 AS succeeded",
+            f"{bad_files}L AS bad_files",
+            "row_count",
+            "request_count",
+        )
+        return materialize(totals, "totals")
+
+    first = attempt(1, inputs.raw(spark, data_dir))
+    second = attempt(2, inputs.extract_folder(spark, data_dir))
+    lines, sound = read_table(spark, data_dir, "extract_lines"), new_folder(spark, "extracts")
+    if warehouse.exists(refused):
+        lines = lines.join(warehouse.read(refused), "file_name", "left_anti")
+    unpack_lines(lines, sound)
+    return union_all([first, second, attempt(3, sound)])
+
+
+def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored column with its type, assertions, missing values and description."""
+    warehouse = inputs.empty_warehouse(spark)
+    release.publish_release(warehouse, inputs.raw(spark, data_dir))
+    return profiling.data_dictionary(warehouse)

@@ -103,7 +103,8 @@ def agency_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 def geography_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boroughs, districts and boards ranked by the year's requests to three agencies."""
     slicers = Slicers(FIRST_DAY, LAST_DAY, agency=["QHW", "TSB", "LPO"])
-    return reports.geography_ranking(stored_mart(spark, data_dir, "mart_daily_geography"), slicers)
+    mart = stored_mart(spark, data_dir, "mart_daily_geography", layout=True)
+    return reports.geography_ranking(mart, slicers)
 
 
 def complaint_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -229,7 +229,7 @@ def slice_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     slicers = Slicers(
         inputs.FIRST_DAY, inputs.LAST_DAY, borough=["ALDERWYCK", "CORVANE"], agency=["QHW"]
     )
-    return slicers.apply(inputs.stored_mart(spark, data_dir, "mart_daily_geography"))
+    return slicers.apply(inputs.stored_mart(spark, data_dir, "mart_daily_geography", layout=True))
 
 
 def tagged_union(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,24 +34,24 @@ def quarantine_invalid_requests(spark: SparkSession, data_dir: str) -> DataFrame
 def upsert_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current requests after merging the updates, with what the merge did to each."""
     current = CurrentRequests(spark, new_folder(spark, "current"))
-    current.merge(inputs.raw(spark, data_dir))
-    current.merge(inputs.updates(spark, data_dir))
+    current.merge(inputs.raw(spark, data_dir), batch=0)
+    current.merge(inputs.updates(spark, data_dir), batch=1)
     return current.last_merge()
 
 
 def refresh_mart_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily borough mart of current requests, after redoing the days the updates changed."""
     mart = IncrementalDailyBorough(spark, new_folder(spark, "incremental"))
-    mart.apply(inputs.raw(spark, data_dir))
-    mart.apply(inputs.updates(spark, data_dir))
+    mart.apply(inputs.raw(spark, data_dir), batch=0)
+    mart.apply(inputs.updates(spark, data_dir), batch=1)
     return mart.read()
 
 
 def request_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's status, agency and closing date over time, with the updates placed in."""
     stored = RequestHistory(spark, new_folder(spark, "history"))
-    stored.add(inputs.raw(spark, data_dir))
-    stored.add(inputs.updates(spark, data_dir))
+    stored.add(inputs.raw(spark, data_dir), batch=0)
+    stored.add(inputs.updates(spark, data_dir), batch=1)
     return stored.read()
 
 
@@ -67,7 +67,7 @@ def reopening_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's row counts after refreshing the year from extract to geography mart."""
-    backfill = Backfill(spark, new_folder(spark, "backfill"))
+    backfill = Backfill(inputs.empty_warehouse(spark), new_folder(spark, "extracts"))
     backfill.run(inputs.raw(spark, data_dir), inputs.FIRST_DAY, inputs.LAST_DAY)
     return backfill.summary(inputs.FIRST_DAY, inputs.LAST_DAY)
 

@@ -46,3 +46,6 @@ class Box(NamedTuple):
 
 # Coordinates outside these limits are treated as mistakes.
 CITY_BOX = Box(south=40.4, north=41.0, west=-74.3, east=-73.6)
+
+# Columns that exist only for storage: the load that brought a row, or its month as YYYY-MM.
+LOAD_COLUMN, MONTH_COLUMN = "load_name", "created_month"

@@ -8,12 +8,11 @@ entries that this walk never reaches count for nothing.
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight.functions.json_text import parse_records, record_count
 from wardlight.functions.times import format_stamp
-from wardlight.operators.counting import sum_counts
 from wardlight.operators.graphs import follow_chains
 from wardlight.schema import SOURCE_SCHEMA
 from wardlight.scratch import materialize
@@ -95,20 +94,34 @@ def completed_runs(steps: DataFrame) -> DataFrame:
 
 
 def day_coverage(responses: DataFrame, steps: DataFrame) -> DataFrame:
-    """For each day that any run asked for, how many did and how many of those completed.
+    """For every day from the first asked for to the last: how many runs did, and how many completed.
 
     A day with no completed run must be extracted again; one with several will be loaded twice.
+    Only the days on which the counts change are put in order, and the calendar bounds those. The
+    stretches between them are cut into years and shared out before they become days.
     """
-    windows = (
+    changes = (
         responses.groupBy("extract_id")
-        .agg(F.min("start_date").alias("first"), F.date_sub(F.max("end_date"), 1).alias("last"))
-        .join(completed_runs(steps).withColumn("completed", F.lit(True)), "extract_id", "left")
-        .groupBy("first", "last")
-        .agg(F.count("*").alias("run_count"), F.count("completed").alias("completed_count"))
-        .where("first <= last")
+        .agg(F.min("start_date").alias("first"), F.max("end_date").alias("end"))
+        .where("first < end")
+        .join(completed_runs(steps).withColumn("completed", F.lit(1)), "extract_id", "left")
+        .selectExpr("zeroifnull(completed) completed", "stack(2, first, 1, end, -1) AS (day, change)")
+        .groupBy("day")
+        .agg(F.expr("sum(change) AS runs"), F.expr("sum(change * completed) AS completed"))
+    )
+    so_far = Window.orderBy("day")
+    stretches = changes.select(
+        F.unix_date("day").alias("first"),
+        (F.unix_date(F.lead("day").over(so_far)) - 1).alias("last"),
+        F.sum("runs").over(so_far).alias("run_count"),
+        F.sum("completed").over(so_far).alias("completed_count"),
+    )
+    return (
+        stretches.withColumn("first", F.expr("explode(sequence(first, last, 366))"))
+        .repartition(responses.sparkSession.sparkContext.defaultParallelism, "first")
+        .withColumn("day", F.expr("explode(sequence(first, least(first + 365, last)))"))
+        .selectExpr("date_from_unix_date(day) AS calendar_date", "run_count", "completed_count")
     )
-    days = windows.withColumn("calendar_date", F.explode(F.sequence("first", "last")))
-    return sum_counts(days, ["calendar_date"], ["run_count", "completed_count"])
 
 
 def completed_records(responses: DataFrame, steps: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Looking at, and leaving small notes in, any file system that Spark can reach."""
 
+import json
 import re
 import uuid
 
@@ -42,17 +43,6 @@ class SharedPath:
         """How many names the absolute path has."""
         return self.file_system.makeQualified(self.hadoop_path).depth()
 
-    def names(self) -> list[str]:
-        """The folder's entries in order, without those that Spark treats as hidden."""
-        found = (item.getPath().getName() for item in self.file_system.listStatus(self.hadoop_path))
-        return sorted(name for name in found if not name.startswith(("_", ".")))
-
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name in the folder that matches a wildcard pattern."""
-        wildcard = SharedPath(self._spark, f"{escape_glob(self._text)}/{pattern}")
-        matches = self.file_system.globStatus(wildcard.hadoop_path)
-        return matches[-1].getPath().getName() if matches else None
-
     def create_note(self, text: str = "") -> None:
         """Make a small new file. It appears whole or not at all."""
         draft = self.hadoop_path.suffix(f".draft-{uuid.uuid4().hex}")
@@ -61,7 +51,7 @@ class SharedPath:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if not self.file_system.rename(draft, self.hadoop_path):
+        if self.exists() or not self.file_system.rename(draft, self.hadoop_path):
             raise OSError(f"could not create {self}")
 
     def read_note(self) -> str:
@@ -71,3 +61,44 @@ class SharedPath:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+
+class Journal:
+    """A state that changes in atomic steps, kept as JSON notes numbered from 0 without gaps.
+
+    The last note is found by doubling and halving, never by listing the folder. Once it is known,
+    a single probe shows whether a newer one has come.
+    """
+
+    def __init__(self, folder: SharedPath) -> None:
+        self._folder = folder
+        self._known: tuple[int, str] = 0, "{}"
+
+    def _note(self, number: int) -> SharedPath:
+        return self._folder / f"{number:012}.json"
+
+    def _refreshed(self) -> tuple[int, str]:
+        """How many notes there are, and the text of the last."""
+        known = self._known
+        size, stride = known[0], 1
+        while self._note(size + stride - 1).exists():
+            size, stride = size + stride, 2 * stride
+        while stride := stride // 2:
+            size += stride if self._note(size + stride - 1).exists() else 0
+        if size > known[0]:
+            self._known = known = size, self._note(size - 1).read_note()
+        return known
+
+    def steps(self) -> int:
+        """How often the state has changed."""
+        return self._refreshed()[0]
+
+    def state(self) -> dict:
+        """A copy of the current state, which starts out empty."""
+        return json.loads(self._refreshed()[1])
+
+    def record(self, state: dict) -> None:
+        """Make `state` the current one."""
+        size, text = self.steps(), json.dumps(state)
+        self._note(size).create_note(text)
+        self._known = size + 1, text

@@ -5,7 +5,6 @@ An extract is a single file or, as Spark writes it, a folder of part files. Read
 """
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -61,38 +60,62 @@ def scan_extract(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMA).json(escape_glob(path), mode="FAILFAST")
 
 
-def unpack_lines(lines: DataFrame, folder: str) -> None:
-    """Write a table of lines out as one extract per `file_name`, in a folder that is new."""
+def as_unpacked(line: str) -> Column:
+    """A line of a table as `unpack_lines` writes it, which gives it the same verdict."""
     # A reader would split a line at a line feed and drop a leading byte order mark. To JSON, a
     # carriage return is the same as a line feed and a leading space is nothing.
-    line = F.replace("line", F.lit("\n"), F.lit("\r"))
-    intact = F.when(line.startswith("\ufeff"), F.concat(F.lit(" "), line)).otherwise(line)
-    by_file = lines.select("file_name", intact.alias("line")).hint("rebalance", "file_name")
-    by_file.write.partitionBy("file_name").text(folder)
+    whole = F.replace(line, F.lit("\n"), F.lit("\r"))
+    return F.when(whole.startswith("\ufeff"), F.concat(F.lit(" "), whole)).otherwise(whole)
 
 
-def extract_name(entry: str) -> str:
-    """The `file_name` that the lines of a folder's entry are read with."""
-    return unquote(entry.removeprefix(_PREFIX)) if entry.startswith(_PREFIX) else entry
+def unpack_lines(lines: DataFrame, folder: str, in_order: bool = False) -> None:
+    """Write a table of lines out as one extract per `file_name`, in a folder that is new.
+
+    With `in_order`, each extract has its lines in the order of their `line_no`.
+    """
+    dealt = lines.orderBy("file_name", "line_no") if in_order else lines.hint("rebalance", "file_name")
+    dealt.select("file_name", as_unpacked("line")).write.partitionBy("file_name").text(folder)
 
 
 def _percent_decoded(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
+def _entry(depth: int) -> Column:
+    """The name under which a folder `depth` deep holds the file being read."""
+    pattern = rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{depth}}}/([^/]++)"
+    return _percent_decoded(F.regexp_extract("_metadata.file_path", pattern, 1)).alias("entry")
+
+
+def _extract_name() -> Column:
+    entry = F.col("entry")
+    unpacked = _percent_decoded(F.substr(entry, F.lit(len(_PREFIX) + 1)))
+    return F.when(entry.startswith(_PREFIX), unpacked).otherwise(entry).alias("file_name")
+
+
 def _with_origin(text: DataFrame, depth: int) -> DataFrame:
     """Each `line` with its extract, which lies in a folder `depth` deep, its part and its split."""
-    entry_pattern = rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{depth}}}/([^/]++)"
-    entry = _percent_decoded(F.regexp_extract("_metadata.file_path", entry_pattern, 1))
     named = text.select(
-        entry.alias("entry"),
+        _entry(depth),
         F.col("_metadata.file_path").alias("part"),
         F.col("_metadata.file_block_start").alias("split"),
         F.col("value").alias("line"),
     )
-    unpacked = _percent_decoded(F.substr("entry", F.lit(len(_PREFIX) + 1)))
-    name = F.when(F.col("entry").startswith(_PREFIX), unpacked).otherwise(F.col("entry"))
-    return named.select(name.alias("file_name"), "part", "split", "line")
+    return named.select(_extract_name(), "part", "split", "line")
+
+
+def _existing(spark: SparkSession, path: str) -> SharedPath:
+    location = SharedPath(spark, path)
+    if not location.exists():
+        raise FileNotFoundError(f"no extracts at {path}")
+    return location
+
+
+def list_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each `entry` of a folder of extracts, with the `file_name` of its lines. None is opened."""
+    depth = _existing(spark, folder).depth()
+    files = spark.read.load(escape_glob(folder), "binaryFile", recursiveFileLookup=True)
+    return files.select(_entry(depth)).distinct().select("entry", _extract_name())
 
 
 def read_lines(spark: SparkSession, path: str, names: Sequence[str] | None = None) -> DataFrame:
@@ -100,9 +123,7 @@ def read_lines(spark: SparkSession, path: str, names: Sequence[str] | None = Non
 
     A folder is one extract if its name ends in `.ndjson`.
     """
-    location = SharedPath(spark, path)
-    if not location.exists():
-        raise FileNotFoundError(f"no extracts at {path}")
+    location = _existing(spark, path)
     is_one_extract = path.rstrip("/").endswith(EXTRACT_SUFFIX) or not location.is_folder()
     paths = [path] if names is None else [f"{path.rstrip('/')}/{name}" for name in names]
     text = spark.read.text(list(map(escape_glob, paths)), **_TEXT_OPTIONS)

@@ -1,18 +1,19 @@
 """Parquet tables that are changed batch by batch and survive a stop at any point.
 
-Both kinds are plain partitioned Parquet under `<folder>/data`. A batch counts once it has a marker
-file under `<folder>/done`. Batches are numbered upwards, and one writer at a time is assumed.
+All kinds are plain Parquet under `<folder>/data`. A batch counts once the journal under
+`<folder>/done` has it. Batches are numbered upwards, and one writer at a time is assumed.
 """
 
-import json
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardlight.operators.counting import union_all
+from wardlight.operators.skew import broadcast_if_small, materialize_sized
 from wardlight.scratch import measured
-from wardlight.sources.files import SharedPath, escape_glob
+from wardlight.sources.files import Journal, SharedPath, escape_glob
 
 NO_BATCH = -1
 
@@ -22,25 +23,24 @@ class _BatchedTable:
         self.spark = spark
         self.schema = schema if isinstance(schema, str) else schema.toNullable().toDDL()
         self._data = f"{folder.rstrip('/')}/data"
-        self._markers = SharedPath(spark, folder) / "done"
-
-    def _marker(self, batch: int) -> SharedPath:
-        return self._markers / f"{batch:012}.json"
+        self._journal = Journal(SharedPath(spark, folder) / "done")
 
     def last_batch(self) -> int:
         """The number of the last batch that was stored in full, or `NO_BATCH`."""
-        name = self._markers.last_name("*.json")
-        return int(name.removesuffix(".json")) if name else NO_BATCH
+        return self._journal.state().get("batch", NO_BATCH)
 
     def has_batch(self, batch: int) -> bool:
         """Whether the batch is already stored. Only the last one may rightly come again."""
         last = self.last_batch()
-        if batch < last:
+        if batch < max(last, 0):
             raise ValueError(f"batch {batch} came after batch {last}; was a checkpoint lost?")
         return batch == last
 
-    def _no_rows(self) -> DataFrame:
-        return self.spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{self.schema}>>)) LIMIT 0")
+    def _scan(self, *folders: str) -> DataFrame:
+        if not folders:
+            return self.spark.sql(f"SELECT inline(NULL::ARRAY<STRUCT<{self.schema}>>) LIMIT 0")
+        paths = (escape_glob(f"{self._data}/{folder}") for folder in folders)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
 
 class AppendedTable(_BatchedTable):
@@ -50,28 +50,26 @@ class AppendedTable(_BatchedTable):
     """
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Store the rows as the given batch, in place of any earlier attempt, and scan them."""
-        is_new = not self.has_batch(batch)
-        path = f"{self._data}/batch={batch}"
-        rows.write.mode("overwrite").parquet(path)
-        if is_new:
-            self._marker(batch).create_note("{}")
-        return self.spark.read.schema(self.schema).parquet(escape_glob(path))
+        """Store the rows as the given batch, unless it is stored already, and scan that batch."""
+        if not self.has_batch(batch):
+            rows.write.mode("overwrite").parquet(f"{self._data}/batch={batch}")
+            self._journal.record({"batch": batch})
+        return self._scan(f"batch={batch}")
 
     def read(self, up_to: int | None = None) -> DataFrame:
         """The rows of the finished batches, or of those numbered `up_to` at most."""
         last = self.last_batch() if up_to is None else min(up_to, self.last_batch())
         if last == NO_BATCH:
-            return self._no_rows()
+            return self._scan()
         reader = self.spark.read.schema(f"{self.schema}, batch BIGINT")
         return reader.parquet(escape_glob(self._data)).where(F.col("batch") <= last).drop("batch")
 
 
 class PartitionedTable(_BatchedTable):
-    """A table whose rows change, rewritten only in the partitions that a batch touches.
+    """A summary table, rewritten only in the partitions that a batch touches.
 
     A stop in the middle of an overwrite can lose a partition. So each partition has two slots, a
-    batch writes to the one not in use, and its marker says which slots now count. Readers see all
+    batch writes to the one not in use, and the journal says which slots now count. Readers see all
     of a batch or none of it.
     """
 
@@ -82,24 +80,13 @@ class PartitionedTable(_BatchedTable):
         super().__init__(spark, folder, schema)
         self._partition = partition.cast("string").alias("part")
 
-    def _last_note(self) -> dict:
-        last = self.last_batch()
-        if last == NO_BATCH:
-            return {"slots": {}, "changed": []}
-        return json.loads(self._marker(last).read_note())
+    def _slots(self) -> dict[str, int]:
+        return self._journal.state().get("slots", {})
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions."""
-        folders = [
-            escape_glob(f"{self._data}/part={part}/slot={slot}")
-            for part, slot in self._last_note()["slots"].items()
-            if parts is None or part in parts
-        ]
-        return self.spark.read.schema(self.schema).parquet(*folders) if folders else self._no_rows()
-
-    def changed_parts(self) -> set[str]:
-        """The partitions that the last batch rewrote, from which dependent tables can catch up."""
-        return set(self._last_note()["changed"])
+        wanted = (item for item in self._slots().items() if parts is None or item[0] in parts)
+        return self._scan(*(f"part={part}/slot={slot}" for part, slot in wanted))
 
     def parts_of(self, rows: DataFrame) -> set[str]:
         """The partitions that the rows belong in."""
@@ -112,7 +99,7 @@ class PartitionedTable(_BatchedTable):
         """
         if self.has_batch(batch):
             return
-        slots = self._last_note()["slots"]
+        slots = self._slots()
         in_first_slot = {part for part, slot in slots.items() if slot == 0}
         placed, figures = measured(
             rows.select("*", self._partition)
@@ -127,8 +114,7 @@ class PartitionedTable(_BatchedTable):
         kept = {part: slot for part, slot in slots.items() if part not in parts}
         if strays := written.keys() & kept.keys():
             raise ValueError(f"rows fall outside the partitions being replaced: {sorted(strays)}")
-        note = {"slots": kept | written, "changed": sorted({*parts, *written})}
-        self._marker(batch).create_note(json.dumps(note, sort_keys=True))
+        self._journal.record({"batch": batch, "slots": kept | written})
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: int
@@ -136,3 +122,83 @@ class PartitionedTable(_BatchedTable):
         """Replace the partitions that `rows` belong in by `combine(their stored rows, rows)`."""
         parts = set() if self.last_batch() == NO_BATCH else self.parts_of(rows)
         self.replace(parts, combine(self.read(parts), rows), batch)
+
+
+class KeyedTable(_BatchedTable):
+    """A large table in which a batch replaces the rows of scattered values of `unique_key`.
+
+    A batch is stored as a *run* of just its own rows, in files that are ranges of keys. A reader
+    takes each key's rows from the last run that has it. Runs are merged once the later ones amount
+    to a quarter of an earlier one, so there are few of them and a row is seldom rewritten.
+    """
+
+    GROWTH = 4
+    # Up to this many keys are named to the scan, which then skips the pages that lack them.
+    LISTED_KEYS = 1000
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType | str, within: Sequence[str] = ()
+    ) -> None:
+        """`within` orders the rows of one key, so that those of a hot key can fill many files."""
+        super().__init__(spark, folder, schema)
+        self._order = ["unique_key", *within]
+
+    def _runs(self) -> list[dict]:
+        return self._journal.state().get("runs", [])
+
+    def _resolved(self, runs: Sequence[dict], narrow: Callable = lambda rows: rows) -> DataFrame:
+        scans = [narrow(self._scan(run["folder"])) for run in runs]
+        if len(scans) < 2:
+            return scans[0] if scans else self._scan()
+        numbered = [scan.withColumn("run", F.lit(place)) for place, scan in enumerate(scans)]
+        later = union_all(numbered[1:]).groupBy(F.col("unique_key").alias("key")).max("run")
+        later = broadcast_if_small(later.toDF("key", "last"), sum(r["key_bytes"] for r in runs[1:]))
+        outdated = F.expr("unique_key = key AND run < last")
+        earlier = union_all(numbered[:-1]).join(later, outdated, "left_anti")
+        return earlier.drop("run").unionByName(scans[-1])
+
+    def read(self) -> DataFrame:
+        """The current rows. A filter on them reaches the scan of every run."""
+        return self._resolved(self._runs())
+
+    def last_rows(self) -> DataFrame:
+        """The rows that the last batch stored, from which dependent tables can catch up."""
+        return self._resolved(self._runs()[-1:])
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the keys that `rows` has."""
+        runs, key = self._runs(), F.col("unique_key")
+        if not runs:
+            return self._scan()
+        keys, figures = materialize_sized(
+            rows.select(key).distinct(), "keys", first=F.min(key), last=F.max(key)
+        )
+        if figures["rows"] <= self.LISTED_KEYS:
+            listed = key.isin([value for (value,) in keys.collect()])
+            return self._resolved(runs, lambda scan: scan.where(listed))
+        spanned = key.between(figures["first"], figures["last"])
+        keys = broadcast_if_small(keys, figures["bytes"])
+        return self._resolved(runs, lambda scan: scan.where(spanned).join(keys, "unique_key", "semi"))
+
+    def _write_run(self, rows: DataFrame, place: int, slots: dict[str, int]) -> dict:
+        """Each place in the list of runs has two slots, and the one not in use is overwritten."""
+        slot = slots[str(place)] = 1 - slots.get(str(place), 1)
+        folder = f"run-{place}-{slot}"
+        ranged, figures = measured(
+            rows.repartitionByRange(*self._order).sortWithinPartitions(*self._order),
+            key_bytes=F.zeroifnull(F.sum(F.octet_length("unique_key") + 48)),
+        )
+        ranged.write.mode("overwrite").parquet(f"{self._data}/{folder}")
+        return {"folder": folder, **figures.get}
+
+    def replace(self, rows: DataFrame, batch: int) -> None:
+        """Make `rows` the only rows of their keys, unless the batch is already stored."""
+        if self.has_batch(batch):
+            return
+        runs, slots = self._runs(), self._journal.state().get("slots", {})
+        for place, run in enumerate(runs[:-1]):
+            if self.GROWTH * sum(later["rows"] for later in runs[place + 1 :]) >= run["rows"]:
+                runs = [*runs[:place], self._write_run(self._resolved(runs[place:]), place, slots)]
+                break
+        runs.append(self._write_run(rows, len(runs), slots))
+        self._journal.record({"batch": batch, "runs": runs, "slots": slots})

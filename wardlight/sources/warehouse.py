@@ -1,13 +1,24 @@
 """The raw, staging and marts layers, as namespaces of the Spark catalog."""
 
 import re
+import threading
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardlight.descriptions import MODELS, column_descriptions
+from wardlight.schema import LOAD_COLUMN, MONTH_COLUMN
 from wardlight.scratch import measured
-from wardlight.sources.files import SharedPath
+from wardlight.sources.files import Journal, SharedPath, escape_glob
+
+WHOLE = "whole"
+
+# Jobs side by side take turns to change the journal and the catalog.
+_lock = threading.RLock()
 
 
 def split_name(table: str) -> tuple[str, str]:
@@ -18,12 +29,44 @@ def split_name(table: str) -> tuple[str, str]:
     return match[1].lower(), match[2].lower()
 
 
+def _quoted(text: str) -> str:
+    return "'" + re.sub(r"(['\\])", r"\\\1", text) + "'"
+
+
+def _column_list(columns: Iterable[tuple[str, str]], model: str | None) -> str:
+    """Names and types as a statement lists them, with the model's descriptions."""
+    meanings = column_descriptions(model)
+    return ", ".join(
+        f"`{name}` {kind}" + (f" COMMENT {_quoted(meanings[name])}" if name in meanings else "")
+        for name, kind in columns
+    )
+
+
+def _comment(model: str | None) -> str:
+    return f"COMMENT {_quoted(MODELS[model])}" if model in MODELS else ""
+
+
+@dataclass(frozen=True)
+class Draft:
+    """Rows that are written in full but that no reader sees until they are published."""
+
+    table: str
+    rows: DataFrame
+    row_count: int
+    entry: dict
+    keeps_other_parts: bool
+
+
 @dataclass(frozen=True)
 class Warehouse:
-    """Parquet tables named `layer.name`, stored at `<root>/<layer>/<name>`.
+    """Parquet tables named `layer.name`, stored under `<root>/<layer>/<name>`.
 
-    The files are what lasts. A session whose catalog does not know a table yet, as after a restart
-    without a metastore, finds it again at its location.
+    A table is a set of *parts*, which are its loads or its months. New rows are drafted in a folder
+    that is not in use, and one note in the warehouse's journal then publishes any number of drafts
+    together. So a write that fails leaves every table as it was. Each part alternates between two
+    folders, and a reader has until the second replace after its start to finish.
+
+    The journal is what lasts, and the catalog follows it. One writing process at a time is assumed.
     """
 
     spark: SparkSession
@@ -46,51 +89,157 @@ class Warehouse:
         """The qualified name of a table in the marts layer."""
         return f"{self.marts_layer}.{name}"
 
-    def _location(self, *names: str) -> SharedPath:
-        return SharedPath(self.spark, "/".join([self.root.rstrip("/"), *names]))
+    @cached_property
+    def _base(self) -> str:
+        return SharedPath(self.spark, self.root).qualified()
+
+    @cached_property
+    def _journal(self) -> Journal:
+        return Journal(SharedPath(self.spark, self._base) / "_journal")
+
+    @cached_property
+    def _in_catalog(self) -> dict[str, dict]:
+        return {}
+
+    def _entry(self, table: str) -> dict | None:
+        return self._journal.state().get(".".join(split_name(table)))
 
     def _ensure_layer(self, table: str) -> None:
         layer, _ = split_name(table)
-        location = re.sub(r"(['\\])", r"\\\1", self._location(layer).qualified())
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{location}'")
+        location = _quoted(f"{self._base}/{layer}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION {location}")
+
+    def _register(self, table: str, entry: dict) -> None:
+        """Make the catalog show the table as the journal has it, with a partition per part."""
+        if self._in_catalog.get(table) == entry and self.spark.catalog.tableExists(table):
+            return
+        self._ensure_layer(table)
+        columns = _column_list([*entry["columns"], (entry["layout"], "STRING")], entry["model"])
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.sql(
+            f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY ({entry['layout']}) "
+            f"LOCATION {_quoted('/'.join([self._base, *split_name(table)]))} "
+            f"{_comment(entry['model'])}"
+        )
+        partitions = " ".join(
+            f"PARTITION ({entry['layout']} = '{part}') LOCATION {_quoted(f'{self._base}/{folder}')}"
+            for part, folder in entry["parts"].items()
+        )
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {table} ADD {partitions}")
+        self._in_catalog[table] = entry
 
     def attach(self, table: str, path: str, schema: StructType | None = None) -> None:
-        """Give existing Parquet files a table name, without copying them."""
+        """Give existing Parquet files a table name for reading, without copying them."""
         self._ensure_layer(table)
         location = SharedPath(self.spark, path).qualified()
         self.spark.catalog.createTable(table, location, "parquet", schema)
 
     def exists(self, table: str) -> bool:
-        """Whether the table is in the catalog or can be attached to it from its location."""
-        location = self._location(*split_name(table))
-        if self.spark.catalog.tableExists(table):
-            return True
-        if location.last_name("*.parquet") is None:
-            return False
-        self.attach(table, str(location))
-        return True
+        """Whether the table is published, attached or a view."""
+        with _lock:
+            if entry := self._entry(table):
+                self._register(table, entry)
+            return bool(entry) or self.spark.catalog.tableExists(table)
 
-    def has_rows(self, table: str) -> bool:
-        """Whether the table exists and is not empty."""
-        return self.exists(table) and not self.spark.table(table).isEmpty()
-
-    def read(self, table: str) -> DataFrame:
-        """A scan of a table or view by its qualified name."""
-        if not self.exists(table):
-            raise FileNotFoundError(f"no table {table} is in the catalog or under {self.root}")
-        return self.spark.table(table)
+    def parts(self, table: str) -> list[str]:
+        """The names of the table's published loads or months."""
+        return list((self._entry(table) or {}).get("parts", {}))
 
-    def write(self, rows: DataFrame, table: str, append: bool = False) -> int:
-        """Replace or add to a table, creating it and its layer if absent; return the rows added."""
-        self._ensure_layer(table)
-        location = self._location(*split_name(table)).qualified()
-        mode = "append" if append and self.exists(table) else "overwrite"
-        observed, written = measured(rows)
-        observed.write.saveAsTable(table, "parquet", mode, path=location)
-        return written.get["rows"]
+    def new_part(self, kind: str) -> str:
+        """A name for a load that no published part has. A load that is run again gets the same."""
+        return f"{kind}-{self._journal.steps()}"
 
-    def publish_view(self, view: str, query: str) -> DataFrame:
+    def has_rows(self, table: str) -> bool:
+        """Whether the table exists and is not empty."""
+        return self.exists(table) and not self.read(table).isEmpty()
+
+    def read(self, table: str, layout: bool = False) -> DataFrame:
+        """A scan of a table or view; with `layout`, including the column that names its parts."""
+        with _lock:
+            if not self.exists(table):
+                raise FileNotFoundError(f"no table {table} is in the catalog or under {self.root}")
+            rows = self.spark.table(table)
+        return rows if layout else rows.drop(LOAD_COLUMN, MONTH_COLUMN)
+
+    def snapshot(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
+        """A table, or some of its parts, as it is now. Loads published later do not show in it."""
+        entry = self._entry(table)
+        if not entry:
+            return self.read(table)
+        folders = map(entry["parts"].get, entry["parts"] if parts is None else parts)
+        reader = self.spark.read.schema(_column_list(entry["columns"], None))
+        return reader.parquet(*(escape_glob(f"{self._base}/{folder}") for folder in folders))
+
+    def draft(
+        self,
+        rows: DataFrame,
+        table: str,
+        model: str | None = None,
+        part: str | None = None,
+        monthly: bool = False,
+    ) -> Draft:
+        """Write rows to become a table's whole contents, or only the named `part` of it.
+
+        A `monthly` table is stored by the month of `created_date`, as YYYY-MM, and sorted by day.
+        `model` names the descriptions that are stored with the table.
+        """
+        layer, name = split_name(table)
+        stored = self._entry(table)
+        entry = {
+            "columns": list(map(list, rows.dtypes)),
+            "layout": MONTH_COLUMN if monthly else LOAD_COLUMN,
+        }
+        if part and not re.fullmatch(r"[\w-]+", part, re.ASCII):
+            raise ValueError(f"{part!r} cannot name a part")
+        if part and self.exists(table) and not (stored and entry.items() <= stored.items()):
+            raise ValueError(f"{table} is attached or has other columns, so it cannot be added to")
+        first, second = (f"{layer}/{name}/{part or WHOLE}/{slot}" for slot in (0, 1))
+        in_use = stored and any(folder.startswith(first) for folder in stored["parts"].values())
+        folder = second if in_use else first
+        path = f"{self._base}/{folder}"
+
+        if monthly and not part:
+            laid_out, written = measured(
+                rows.withColumn(MONTH_COLUMN, F.expr("left(string(created_date), 7)"))
+                .hint("rebalance", MONTH_COLUMN)
+                .sortWithinPartitions(MONTH_COLUMN, "created_date"),
+                months=F.collect_set(MONTH_COLUMN),
+            )
+            # A dynamic overwrite would keep the months of the table that had this folder before.
+            writer = laid_out.write.option("partitionOverwriteMode", "static")
+            writer.parquet(path, "overwrite", MONTH_COLUMN)
+            parts = {month: f"{folder}/{MONTH_COLUMN}={month}" for month in written.get["months"]}
+        else:
+            laid_out, written = measured(rows.sortWithinPartitions("created_date") if monthly else rows)
+            laid_out.write.parquet(path, "overwrite")
+            parts = {part or WHOLE: folder}
+        scan = self.spark.read.schema(rows.schema).parquet(escape_glob(path)).drop(MONTH_COLUMN)
+        entry |= {"model": model or (stored or {}).get("model"), "parts": parts}
+        return Draft(f"{layer}.{name}", scan, written.get["rows"], entry, bool(part))
+
+    def publish(self, *drafts: Draft) -> None:
+        """Switch readers to all of the drafts in one step, creating tables and layers as needed."""
+        with _lock:
+            tables = self._journal.state()
+            for draft in drafts:
+                kept = tables.get(draft.table, {}).get("parts", {}) if draft.keeps_other_parts else {}
+                tables[draft.table] = draft.entry | {"parts": kept | draft.entry["parts"]}
+            self._journal.record(tables)
+            for draft in drafts:
+                self._register(draft.table, tables[draft.table])
+
+    def write(self, rows: DataFrame, table: str, model: str | None = None) -> int:
+        """Replace a table's contents, or fail and leave them; return the number of rows."""
+        draft = self.draft(rows, table, model)
+        self.publish(draft)
+        return draft.row_count
+
+    def publish_view(
+        self, view: str, query: str, columns: Iterable[str], model: str | None = None
+    ) -> DataFrame:
         """Create or replace a view, which always shows the current rows of its tables."""
         self._ensure_layer(view)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+        listed = _column_list(((name, "") for name in columns), model)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} ({listed}) {_comment(model)} AS {query}")
         return self.spark.table(view)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from wardlight.schema import RAW_SCHEMA
+from wardlight.scratch import scratch_scope
 from wardlight.sources.files import SharedPath, escape_glob
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -44,15 +45,14 @@ def arriving_files(
     return reader.load(pattern, file_format)
 
 
-def first_sightings(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each distinct value of `columns` once, in the batch that first brings it. Needs update mode.
+def first_sightings(stream: DataFrame, columns: Sequence[str], lanes: int = 64) -> DataFrame:
+    """Each distinct value of `columns` once, in the batch that first brings it.
 
-    `dropDuplicates` would shuffle every copy of a row to one task. An aggregation reduces them
-    first; a value is new if no other batch, told apart by its timestamp, has held it.
+    Spark versions this state by batch number. A single `dropDuplicates` would shuffle every copy
+    of a row to one task, so copies first meet within their lane.
     """
-    seen = stream.select(*columns, F.current_timestamp().alias("batch_time"))
-    is_new = F.min("batch_time") == F.max("batch_time")
-    return seen.groupBy(*columns).agg(is_new.alias("is_new")).where("is_new").drop("is_new")
+    in_lanes = stream.select(*columns, (F.spark_partition_id() % lanes).alias("lane"))
+    return in_lanes.dropDuplicates().drop("lane").dropDuplicates()
 
 
 @contextmanager
@@ -91,6 +91,10 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's table as it stands."""
 
+    def _apply_in_scope(self, rows: DataFrame, batch: int) -> None:
+        with scratch_scope(self.spark):
+            self.apply(rows, batch)
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Look for new rows at an interval such as "1 minute", or else stop once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -99,7 +103,7 @@ class StreamJob(ABC):
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .foreachBatch(self.apply)
+            .foreachBatch(self._apply_in_scope)
         )
         with _state_on_disk(self.spark):
             return writer.start()

@@ -2,16 +2,18 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.numbers import floor_div
 from wardlight.functions.text import is_blank, is_filled
 from wardlight.functions.times import MICROS_PER_HOUR, epoch_micros, parse_stamp, time_literal
+from wardlight.operators.skew import as_lookup
 from wardlight.operators.staging import stage_requests, tidied
 from wardlight.operators.versions import keyed
-from wardlight.plans.merging import CurrentRequests, key_partition
-from wardlight.sources.stores import AppendedTable, PartitionedTable
+from wardlight.plans.merging import CurrentRequests
+from wardlight.scratch import materialize, materialize_measured
+from wardlight.sources.stores import AppendedTable, KeyedTable, PartitionedTable
 from wardlight.streaming.job import StreamJob
 
 
@@ -44,19 +46,18 @@ def _open_and_due(raw: DataFrame, since: datetime, until: datetime) -> DataFrame
 class OverdueRequests(StreamJob):
     """Lists the open requests whose deadline has passed, by the clock of the latest stamp read."""
 
-    def __init__(self, spark: SparkSession, folder: str, partition: Column | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        partition = key_partition() if partition is None else partition
         needed = ["closed_date", "agency", "complaint_type", "due_date"]
-        self._requests = CurrentRequests(spark, self.folder, needed, partition)
+        self._requests = CurrentRequests(spark, self.folder, needed)
         self._clock = PartitionedTable(
             spark, f"{self.folder}/clock", "before TIMESTAMP_NTZ, now TIMESTAMP_NTZ", F.lit("all")
         )
-        self._overdue = PartitionedTable(
+        # A request that has left the list keeps a row with nothing but its key.
+        self._overdue = KeyedTable(
             spark,
             f"{self.folder}/overdue",
             "unique_key STRING, agency STRING, complaint_type STRING, due_datetime TIMESTAMP_NTZ",
-            partition,
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -74,14 +75,16 @@ class OverdueRequests(StreamJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         self._requests.merge(rows, batch)
         before, now = self._advance_clock(rows, batch)
+        merged = self._requests.table.last_rows().select(*self._requests.columns)
         # Requests also fall due without a row of their own, when the clock passes them.
         fell_due = _open_and_due(self._requests.read(), before, now)
-        parts = self._requests.table.changed_parts() | self._overdue.parts_of(fell_due)
-        overdue = _open_and_due(self._requests.read(parts), datetime.min, now)
-        self._overdue.replace(parts, overdue, batch)
+        overdue = _open_and_due(merged, datetime.min, before).union(fell_due)
+        listed = self._overdue.matching(merged).where("due_datetime IS NOT NULL")
+        leaving = listed.select("unique_key").join(overdue, "unique_key", "left_anti")
+        self._overdue.replace(overdue.unionByName(leaving, allowMissingColumns=True), batch)
 
     def read(self) -> DataFrame:
-        return self._overdue.read()
+        return self._overdue.read().where("due_datetime IS NOT NULL")
 
 
 class ClosureNotices(StreamJob):
@@ -89,11 +92,15 @@ class ClosureNotices(StreamJob):
 
     Feed it `ClosureNotices.sightings(requests, updates)`. Either side may come first and none ever
     expires, so sightings are kept in a table and not in join state. Each batch's new sightings
-    are joined with the stored ones near them in time.
+    are joined with the stored ones of the same keys.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, within_hours: int = 720) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, within_hours: int = 720, share_rows: int = 1000
+    ) -> None:
+        """A key with more than `share_rows` sightings of a kind is shared among several tasks."""
         super().__init__(spark, folder)
+        self.share_rows = share_rows
         self.within = within_hours * MICROS_PER_HOUR
         self._seen = AppendedTable(
             spark,
@@ -114,25 +121,52 @@ class ClosureNotices(StreamJob):
         seen = rows.select("unique_key", parse_stamp().alias("seen_at"), closed.alias("closed"))
         return seen.where("seen_at IS NOT NULL").withColumn("at", epoch_micros("seen_at"))
 
+    def _in_cells(self, sightings: DataFrame) -> DataFrame:
+        """The sightings with the `cell` in which they meet, and those of a hot key in several.
+
+        A hot key's open sightings are dealt over the rows of a grid and its closed ones over the
+        columns. Every pair then meets in exactly one cell, and no cell is large.
+        """
+        kinds = {"rows": ~F.col("closed"), "columns": F.col("closed")}
+        sizes = (F.ceil(F.count_if(kind) / self.share_rows).alias(n) for n, kind in kinds.items())
+        grids = sightings.groupBy("unique_key").agg(*sizes).where("rows > 1 OR columns > 1")
+        own = "pmod(xxhash64(at), IF(closed, columns, rows))"
+        return (
+            sightings.join(as_lookup(grids, "grids"), "unique_key", "left")
+            .where("rows IS NULL OR rows * columns > 0")
+            .selectExpr("*", "explode_outer(sequence(0, IF(closed, rows, columns) - 1)) AS other")
+            .withColumn("cell", F.expr(f"IF(closed, other * columns + {own}, {own} * columns + other)"))
+            .select(*sightings.columns, F.zeroifnull("cell").alias("cell"))
+        )
+
     def _pairs(self, opens: DataFrame, closes: DataFrame) -> DataFrame:
-        """Joining on the period too keeps a hot key's distant sightings from ever meeting."""
+        """Joining on the period too keeps a key's distant sightings from ever meeting."""
         period = floor_div("at", self.within)
         first = opens.where("NOT closed").withColumn("period", period).alias("first")
         both_periods = F.explode(F.array(period - 1, period))
         then = closes.where("closed").withColumn("period", both_periods).alias("then")
         return (
-            first.join(then, ["unique_key", "period"])
+            first.join(then, ["unique_key", "cell", "period"])
             .where(f"then.at - first.at BETWEEN 1 AND {self.within}L")
             .selectExpr("unique_key", "first.seen_at seen_open_at", "then.seen_at seen_closed_at")
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        arrived = self._hold(rows.distinct())
-        earliest, latest = (at or 0 for at in arrived.agg(F.min("at"), F.max("at")).first())
-        nearby = F.col("at").between(earliest - self.within, latest + self.within)
-        old = self._seen.read(up_to=batch - 1).where(nearby)
+        arrived, span = materialize_measured(
+            rows.distinct(), "arrived", since=F.min("at") - self.within, until=F.max("at") + self.within
+        )
+        # The stored sightings are read once, and only those of the batch's keys go any further.
+        old = materialize(
+            self._seen.read(up_to=batch - 1)
+            .where(F.col("at").between(span["since"], span["until"]))
+            .join(as_lookup(arrived.select("unique_key").distinct(), "keys"), "unique_key", "semi"),
+            "known",
+        )
         new = self._seen.append(arrived.join(old, arrived.columns, "left_anti"), batch)
-        self._notices.append(self._pairs(new, old.union(new)).union(self._pairs(old, new)), batch)
+        both = self._in_cells(old.selectExpr("*", "false new").union(new.selectExpr("*", "true new")))
+        opened = self._pairs(both.where("new"), both)
+        closed = self._pairs(both.where("NOT new"), both.where("new"))
+        self._notices.append(opened.union(closed), batch)
 
     def read(self) -> DataFrame:
         return self._notices.read()

@@ -7,14 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.times import hour_bucket, month_bucket
 from wardlight.operators.counting import count_by, sum_counts
-from wardlight.operators.marts import by_day
-from wardlight.operators.measures import (
-    MEASURES,
-    closure_hours,
-    percentile_hours,
-    request_counts,
-    with_closure_measures,
-)
+from wardlight.operators.marts import daily_borough
 from wardlight.operators.staging import dated, stage_requests, tidied
 from wardlight.operators.versions import keyed
 from wardlight.plans.merging import daily_borough_table
@@ -47,17 +40,7 @@ class DailyBorough(StreamJob):
         self._mart = daily_borough_table(spark, f"{self.folder}/mart_daily_borough")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        totals = (
-            by_day(stage_requests(stream))
-            .groupBy("created_date", "borough")
-            .agg(
-                *request_counts(),
-                F.count("days_to_close").alias("duration_count"),
-                F.sum(closure_hours()).alias("total_hours"),
-                *percentile_hours(),
-            )
-        )
-        return with_closure_measures(totals).select("created_date", "borough", *MEASURES)
+        return daily_borough(stage_requests(stream))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self._mart.merge(self._hold(rows), _with_groups_replaced, batch)
