@@ -36,27 +36,32 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one among itself and its neighbours with the least hash."""
+def _leaders(edges: DataFrame, seed: int | None) -> DataFrame:
+    """For each node, the least among itself and its neighbours; by hash if there is a seed."""
     ends = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b))) AS (node, other)")
+    if seed is None:
+        return ends.groupBy("node").agg(F.expr("min(least(node, other)) AS leader"))
     own, other = (
         f"struct(xxhash64({end}, {seed}) AS lot, {end} AS node)" for end in ("node", "other")
     )
     return ends.groupBy("node").agg(F.expr(f"min(least({own}, {other})).node AS leader"))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, stars: bool = False) -> DataFrame:
     """(node, component) for the ends of the edges (a, b); a component is named by one of its nodes.
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020): in each pass every node merges
     into a neighbour chosen by hash, which shrinks the graph by a constant factor whatever its
     shape. Hashes, unlike random numbers, give a retried task the same answer. A node whose only
     edge leads to itself is left out.
+
+    If the edges are mostly `stars` around their least node, saying so collapses each in one pass.
     """
     merges = []
     edges = materialize(_undirected(edges), "edges")
     for seed in count():
-        leaders, nodes = materialize_sized(_leaders(edges, seed), "leaders")
+        chosen = _leaders(edges, None if stars and seed == 0 else seed)
+        leaders, nodes = materialize_sized(chosen, "leaders")
         merges.append(leaders)
         lookup = broadcast_if_small(leaders, nodes["bytes"])
         contracted = (
