@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns, with_words_changed
 from tests.support import assert_same_rows, values
 from wardlight.llm import byte_index
+from wardlight.llm.byte_index import close_groups
 from wardlight.llm.simhash import drop_near_duplicates, near_duplicate_groups
 
 ROWS = [
@@ -96,21 +97,45 @@ def test_no_link_is_lost_however_the_index_is_sharded(
     spark, hard_prints, distance, block_rows, count
 ):
     table = spark.createDataFrame([(one,) for one in hard_prints], "fingerprint BIGINT")
-    links = values(byte_index.close_links(table, count, distance, block_rows))
-    assert groups_of(hard_prints, links) == groups_of(hard_prints, close_pairs(hard_prints, distance))
+    found = groups_of(hard_prints, values(close_groups(table, count, distance, block_rows)))
+    assert found == groups_of(hard_prints, close_pairs(hard_prints, distance))
 
 
-def test_a_crowded_shard_is_cut_into_bounded_parts(spark, hard_prints):
+@pytest.fixture
+def searches(monkeypatch):
+    """Gets the entries and the probing entries of every search that is made."""
+    sizes, search = [], byte_index._search
+
+    def recorded(entries, *limits):
+        each = entries.groupBy("shard", "block", "batch")
+        sizes.extend(row[3:] for row in each.agg(F.count("*"), F.count_if("probing")).collect())
+        return search(entries, *limits)
+
+    monkeypatch.setattr(byte_index, "_search", recorded)
+    return sizes
+
+
+def test_a_crowded_shard_is_cut_into_bounded_parts(spark, hard_prints, searches, monkeypatch):
+    monkeypatch.setattr(byte_index, "REACH_GROWTH", 3)
     table = spark.createDataFrame([(one,) for one in hard_prints], "fingerprint BIGINT")
-    parts = byte_index._split_crowded(byte_index._entries(table, 2, 4), block_rows=40)
-    assert parts.groupBy("shard").count().agg(F.max("count")).first()[0] < 120
+    found = groups_of(hard_prints, values(close_groups(table, 900, 4, block_rows=40)))
+    assert found == groups_of(hard_prints, close_pairs(hard_prints, 4))
+    assert max(entries for entries, _ in searches) < 120
+
+
+def test_a_dense_crowd_is_joined_without_walking_its_pairs(spark, searches):
+    crowd = spark.range(4096).select(F.shiftleft("id", 50).alias("fingerprint"))
+    groups = close_groups(crowd, 4096, 4, block_rows=64)
+    assert values(groups.groupBy("component").count(), "count") == [(4096,)]
+    all_pairs_in_each_shard = 15 * 4096**2
+    assert sum(entries * probes for entries, probes in searches) < all_pairs_in_each_shard / 50
 
 
 def test_the_tally_is_the_number_of_shared_bytes(monkeypatch):
     monkeypatch.setattr(byte_index, "TALLY_STEP", 50)
     raw = np.random.default_rng(1).integers(254, 256, (30, 8), np.uint8)
     zeros = np.zeros(30, np.int64)
-    steps = byte_index._tallies(raw.view(np.int64).ravel(), zeros, zeros)
+    steps = byte_index._tallies(raw.view(np.int64).ravel(), zeros, zeros, probes=30)
     found = {(a, b): tally for step in steps for a, b, tally in zip(*step)}
     shared = {(a, b): sum(raw[a] == raw[b]) for b in range(30) for a in range(b)}
     assert found == {pair: count for pair, count in shared.items() if count}

@@ -6,9 +6,13 @@ shares; pairs that reach the guaranteed minimum are retained, and their distance
 
 A single index has only 2,048 lists, and walking them would take quadratic time. So the index is
 sharded by the first few bytes that a pair shares, and each shard lists the later positions. Every
-close pair meets in one shard at least. A shard that a crowd of near copies overfills is cut into
-blocks, and each two blocks meet in a task of their own. Pairs never leave a task: it emits at most
-one link per entry, enough to connect what it found.
+close pair is in one shard at least. Pairs never leave a task: it emits at most one link per entry,
+enough to connect what it found.
+
+A shard that a crowd of near copies overfills is cut into blocks, which are first searched one by
+one. That already joins most of the crowd into one group, the shard's *core*, and no two members of
+the core need ever be compared. The *strays* outside it then meet more and more of the blocks, until
+they have joined the core or met them all. So no link is lost, yet a crowd's pairs are never walked.
 """
 
 import math
@@ -21,11 +25,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.llm.arrays import chunks, ranges
-from wardlight.operators.skew import as_lookup
+from wardlight.operators.graphs import connected_components
+from wardlight.operators.skew import as_lookup, broadcast_if_small, materialize_sized
+from wardlight.scratch import materialize
 
 POSITIONS = 8
-BLOCK_ROWS = 2048
-# Small shards are handled together, in lots of about this many entries.
+BLOCK_ROWS = 1024
+# With each pass, strays have met this many times as many blocks as before it.
+REACH_GROWTH = 16
+# Small searches are handled together, in lots of about this many entries.
 LOT_ROWS = 16_384
 # A task tallies this many meetings of two fingerprints at a time.
 TALLY_STEP = 500_000
@@ -47,35 +55,69 @@ def _entries(fingerprints: DataFrame, width: int, min_matches: int) -> DataFrame
     return fingerprints.selectExpr("fingerprint", f"inline(array({', '.join(choices)}))")
 
 
-def _split_crowded(entries: DataFrame, block_rows: int) -> DataFrame:
-    """The entries, with each overfull shard replaced by one shard for every two of its blocks."""
-    crowded = (
+def _in_blocks(entries: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
+    """The entries with `block` and `blocks`, null unless the shard is crowded; the most blocks."""
+    crowded, figures = materialize_sized(
         entries.groupBy("shard")
         .agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-        .where(F.col("blocks") > 2)
+        .where("blocks > 1"),
+        "crowded-shards",
+        most=F.zeroifnull(F.max("blocks")),
     )
-    own = F.pmod(F.xxhash64("fingerprint"), "blocks")
-    others = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), own)
-    meeting = F.xxhash64("shard", F.least(own, "other"), F.greatest(own, "other"))
-    return (
-        entries.join(as_lookup(crowded, "crowded-shards"), "shard", "left")
-        .withColumn("other", F.explode_outer(others))
-        .select("fingerprint", "listed_from", meeting.alias("shard"))
+    counted = entries.join(broadcast_if_small(crowded, figures["bytes"]), "shard", "left")
+    block = F.pmod(F.xxhash64("shard", "fingerprint"), "blocks")
+    return counted.withColumn("block", block), figures["most"]
+
+
+def _with_cores(crowds: DataFrame, groups: DataFrame, block_rows: int) -> DataFrame:
+    """The entries of the shards that have strays: their group as `node`, and whether `in_core`.
+
+    The core starts as the shard's largest group and then only grows. So of two fingerprints that
+    end in different groups, one was a stray in every pass and has met the other.
+    """
+    members = crowds.drop("node").join(groups.toDF("fingerprint", "node"), "fingerprint", "left")
+    members = members.withColumn("node", F.coalesce("node", "fingerprint")).drop("batches")
+    core = F.max(F.struct("in_core", "size", "node"))
+    batches = F.ceil((F.sum("size") - core["size"]) / block_rows)
+    cores = (
+        members.groupBy("shard", "node")
+        .agg(F.max("in_core").alias("in_core"), F.count("*").alias("size"))
+        .groupBy("shard")
+        .agg(core["node"].alias("core"), batches.alias("batches"))
+        .where("batches > 0")
     )
+    cored = members.join(as_lookup(cores, "cores"), "shard")
+    return materialize(cored.withColumn("in_core", F.expr("node = core")).drop("core"), "crowds")
+
+
+def _meetings(crowds: DataFrame, first: int, last: int) -> DataFrame:
+    """Searches in which each batch of a shard's strays probes each block from `first` to `last`."""
+    strays = (
+        crowds.where("NOT in_core")
+        .withColumn("batch", F.pmod(F.xxhash64("fingerprint"), "batches"))
+        .withColumn("block", F.expr(f"explode(sequence({first}L, least({last}, blocks - 1)))"))
+        .withColumn("probing", F.lit(True))
+    )
+    probed = (
+        crowds.where(F.col("block").between(first, last))
+        .withColumn("batch", F.expr("explode(sequence(0L, batches - 1))"))
+        .withColumn("probing", F.lit(False))
+    )
+    return strays.unionByName(probed)
 
 
 def _tallies(
-    values: np.ndarray, shards: np.ndarray, listed_from: np.ndarray
+    values: np.ndarray, searches: np.ndarray, listed_from: np.ndarray, probes: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Pairs of entries of one shard, with the number of lists that hold them both."""
-    shard = np.unique(shards, return_inverse=True)[1]
+    """Each of the first `probes` entries, a later one of its search, and the lists they share."""
+    search = np.unique(searches, return_inverse=True)[1]
     entry, position = np.nonzero(np.arange(POSITIONS) >= listed_from[:, None])
-    lists = (shard[entry] * POSITIONS + position) * 256 + (values[entry] >> 8 * position & 0xFF)
+    lists = (search[entry] * POSITIONS + position) * 256 + (values[entry] >> 8 * position & 0xFF)
     order = np.argsort(lists, kind="stable")
     postings, place = entry[order], np.empty_like(order)
     place[order] = np.arange(len(order))
     later = np.searchsorted(lists[order], lists, "right") - place - 1
-    for step in chunks(np.bincount(entry, later), TALLY_STEP):
+    for step in chunks(np.bincount(entry, later)[:probes], TALLY_STEP):
         walked = slice(*np.searchsorted(entry, (step.start, step.stop)))
         left = np.repeat(entry[walked], later[walked])
         right = postings[ranges(place[walked] + 1, later[walked])]
@@ -92,38 +134,62 @@ def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
             roots[:] = above
 
 
-def close_links(
-    fingerprints: DataFrame, count: int, max_distance: int, block_rows: int = BLOCK_ROWS
-) -> DataFrame:
-    """Links (a, b) that connect the same groups as all pairs within `max_distance` bits would.
-
-    `fingerprints` holds `count` distinct values of `fingerprint`. The count and `block_rows` shape
-    the work and never the groups.
-    """
-    if not 0 <= max_distance < POSITIONS:
-        raise ValueError("only fingerprints within 0 to 7 bits are sure to share a byte")
-    min_matches = POSITIONS - max_distance
-    width = shard_width(count, min_matches, block_rows)
+def _search(entries: DataFrame, min_tally: int, max_distance: int) -> DataFrame:
+    """(node, component) for what the close pairs within each shard, block and batch connect."""
 
     def link(lot: pa.Table) -> pa.Table:
-        values, shards, listed_from = (
-            lot[name].to_numpy() for name in ("fingerprint", "shard", "listed_from")
+        lot = lot.sort_by([("probing", "descending")])
+        values, searches, listed_from, probing = (
+            lot[name].to_numpy() for name in ("fingerprint", "search", "listed_from", "probing")
         )
-        nodes, node = np.unique(values, return_inverse=True)
+        nodes, node = np.unique(lot["node"].to_numpy(), return_inverse=True)
         roots = np.arange(len(nodes))
-        for left, right, tally in _tallies(values, shards, listed_from):
-            retained = width + tally >= min_matches
-            left, right = left[retained], right[retained]
+        for left, right, tally in _tallies(values, searches, listed_from, probing.sum()):
+            left, right = left[tally >= min_tally], right[tally >= min_tally]
             flipped = (values[left] ^ values[right]).view(np.uint64)
             verified = np.bitwise_count(flipped) <= max_distance
             _unite(roots, node[left[verified]], node[right[verified]])
         linked = nodes[roots] != nodes
         return pa.table({"a": nodes[roots[linked]], "b": nodes[linked]})
 
-    entries = _split_crowded(_entries(fingerprints, width, min_matches), block_rows)
     lots = max(math.ceil(entries.count() / LOT_ROWS), 1)
-    return (
-        entries.withColumn("lot", F.pmod("shard", F.lit(lots)))
+    search = F.xxhash64("shard", "block", "batch").alias("search")
+    links = (
+        entries.select("fingerprint", "node", "listed_from", "probing", search)
+        .withColumn("lot", F.pmod("search", F.lit(lots)))
         .groupBy("lot")
         .applyInArrow(link, "a BIGINT, b BIGINT")
     )
+    return materialize(connected_components(links, stars=True), "linked")
+
+
+def _merged(groups: DataFrame, joined: DataFrame) -> DataFrame:
+    """`groups`, once `joined` has connected some of them to each other and to lone fingerprints."""
+    renamed = groups.join(broadcast_if_small(joined.toDF("component", "name")), "component", "left")
+    together = renamed.select("node", F.coalesce("name", "component").alias("component"))
+    return materialize(together.union(joined).distinct(), "linked")
+
+
+def close_groups(
+    fingerprints: DataFrame, count: int, max_distance: int, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """(node, component): the groups that all pairs within `max_distance` bits connect.
+
+    `fingerprints` holds `count` distinct values of `fingerprint`; those without a link are left
+    out. The count and `block_rows` shape the work and never the groups.
+    """
+    if not 0 <= max_distance < POSITIONS:
+        raise ValueError("only fingerprints within 0 to 7 bits are sure to share a byte")
+    min_matches = POSITIONS - max_distance
+    width = shard_width(count, min_matches, block_rows)
+    entries, most_blocks = _in_blocks(_entries(fingerprints, width, min_matches), block_rows)
+    own_blocks = entries.selectExpr("*", "fingerprint AS node", "0L AS batch", "true AS probing")
+    groups = _search(own_blocks, min_matches - width, max_distance)
+
+    crowds, met = entries.withColumn("in_core", F.lit(False)), 0
+    while met < most_blocks:
+        reach = max(met, 1) * REACH_GROWTH
+        crowds = _with_cores(crowds.where(F.col("blocks") > met), groups, block_rows)
+        joined = _search(_meetings(crowds, met, reach - 1), min_matches - width, max_distance)
+        groups, met = _merged(groups, joined), reach
+    return groups

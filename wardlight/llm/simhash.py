@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.llm.batches import map_texts
-from wardlight.llm.byte_index import close_links
-from wardlight.operators.graphs import connected_components
+from wardlight.llm.byte_index import close_groups
 from wardlight.operators.skew import as_lookup
 from wardlight.scratch import materialize, materialize_measured
 
@@ -56,7 +55,7 @@ def with_components(fingerprinted: DataFrame, max_distance: int = MAX_DISTANCE)
         stored.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")),
         "distinct-fingerprints",
     )
-    components = connected_components(close_links(distinct, figures["rows"], max_distance))
+    components = close_groups(distinct, figures["rows"], max_distance)
     grouped = materialize(
         distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
         .where("n > 1 OR component IS NOT NULL")
