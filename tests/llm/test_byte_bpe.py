@@ -18,7 +18,9 @@ BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
 def library_encoder(ranks):
-    encoding = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: np.array(encoding.encode_ordinary(text or ""), "<u4").tobytes()
 
 
@@ -46,11 +48,13 @@ def test_odd_rows_round_trip_in_one_step_or_two(spark, ranks):
     bpe, library = ByteBpe(ranks), library_encoder(ranks)
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
     wanted = [
-        (doc, library(text), len(library(text)) // 4, (text or "").encode()) for doc, text in ODD_ROWS
+        (doc, library(text), len(library(text)) // 4, (text or "").encode())
+        for doc, text in ODD_ROWS
     ]
     for found in (bpe.round_trip(docs), bpe.decode(bpe.encode(docs))):
         assert found.columns == docs.columns
-        assert_same_rows(found.select("doc_id", "token_ids", "n_tokens", "decoded").collect(), wanted)
+        rows = found.select("doc_id", "token_ids", "n_tokens", "decoded").collect()
+        assert_same_rows(rows, wanted)
     assert plan_of(bpe.round_trip(docs)).count("ArrowEvalPython") == 1
     assert bpe.round_trip(documents(spark, [])).collect() == []
 

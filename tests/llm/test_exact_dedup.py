@@ -4,7 +4,6 @@ import hashlib
 import re
 from collections import defaultdict
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, documents, plan_of, prose, with_clashing_columns

@@ -41,8 +41,14 @@ def test_shared_substrings_count_distinct_pages(pages, length, min_pages):
 @pytest.mark.parametrize(
     ("page", "content"),
     [
-        ("<P>a <b>b</b>c\n d&nbsp;&amp;&#233;&lt;p&gt;<p>e<br>f<br> <br>g", ["a bc d &é<p>", "e f", "g"]),
-        ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- <p>c -->a < b', ["a < b"]),
+        (
+            "<P>a <b>b</b>c\n d&nbsp;&amp;&#233;&lt;p&gt;<p>e<br>f<br> <br>g",
+            ["a bc d &é<p>", "e f", "g"],
+        ),
+        (
+            '<title>t</title><script>x="</p>"</script><style>p{}</style><!-- <p>c -->a < b',
+            ["a < b"],
+        ),
         ('<p title="a > b">a</div></span><p hidden>b<p style="display: none">c<p>d', ["a", "d"]),
         ("<nav><li>a<li>b</nav><aside>c</aside><form><p>d</form><footer>e</footer>f", ["f"]),
         ('<div class="cookieBar">a</div><ol id="comments"><li>b</ol><div role=banner>c</div>', []),
@@ -68,10 +74,11 @@ def article(number):
 
 
 def bare_page(blocks, number=0, site=1):
-    """A page whose markup gives nothing away. Its surroundings differ a little from page to page."""
+    """A page whose markup gives nothing away, and whose surroundings vary a little."""
     paragraphs = "".join(f"<p>{block}</p>" for block in blocks)
     return (
-        f"<div>{prose(-site, 12)}</div><div>{paragraphs}</div><div><p>{prose(-site - 50, 200)}</div>"
+        f"<div>{prose(-site, 12)}</div><div>{paragraphs}</div>"
+        f"<div><p>{prose(-site - 50, 200)}</div>"
         f"<div>{prose(-site - 90, 10)} day {number} {prose(-site - 70, 10)}</div>"
     )
 
@@ -129,7 +136,8 @@ def test_odd_rows_and_a_lone_page_with_markup(spark):
         (3, "", "", ""),
         (None, "not a url", "plain text", "plain text"),
         (5, "http://b.example/", f"<p>{long_text}", long_text),
-        *[(6, "http://c.example/", f"<h1>Twice</h1><div>{prose(2)}</div>", f"Twice\n\n{prose(2)}")] * 2,
+        *[(6, "http://c.example/", f"<h1>Twice</h1><div>{prose(2)}</div>", f"Twice\n\n{prose(2)}")]
+        * 2,
     ]
     found = extracted(spark, [case[:3] for case in cases])
     wanted = [(page_id, url, text, len(text)) for page_id, url, _, text in cases]

@@ -45,7 +45,8 @@ def test_the_alignment_scores_as_the_full_table_does_inside_the_band(left, right
     for i, j in np.ndindex(len(left), len(right)):
         if abs(j - i - diagonal) <= band:
             step = 2 if left[i] == right[j] else -1
-            table[i + 1, j + 1] = max(0, table[i, j] + step, table[i, j + 1] - 1, table[i + 1, j] - 1)
+            gapped = max(table[i, j + 1], table[i + 1, j]) - 1
+            table[i + 1, j + 1] = max(0, table[i, j] + step, gapped)
     score, matched = banded_alignment(left, right, diagonal, band)
     assert score == table.max() and all(left[i] == right[j] for i, j in matched.items())
 

@@ -29,7 +29,9 @@ def plain_fingerprint(text, donors):
             hashed = xxhash.xxh64_intdigest(word, hashed)
         number = (signed(hashed) >> 58) + 32
         least[number] = min(least.get(number, hashed), hashed)
-    low = bytes(next(least[n] for n in (own, *donors[own]) if n in least) & 255 for own in range(64))
+    low = bytes(
+        next(least[n] for n in (own, *donors[own]) if n in least) & 255 for own in range(64)
+    )
     return [int.from_bytes(low[at : at + 8], "little", signed=True) for at in range(0, 64, 8)]
 
 
@@ -38,7 +40,9 @@ def test_fingerprints_match_the_plain_version(spark):
         f"transform(sequence(0, {DIRECT_PROBES - 1}), attempt -> hash(int(id), attempt) & 63)",
         "transform(sequence(0, 63), bin -> xxhash64(int(id), bigint(bin - 32)))",
     )
-    donors = [[*first, *sorted(range(64), key=lots.__getitem__)] for first, lots in orders.collect()]
+    donors = [
+        [*first, *sorted(range(64), key=lots.__getitem__)] for first, lots in orders.collect()
+    ]
     rows = [*ODD_ROWS, *((100 + words, prose(words, words)) for words in range(1, 200, 7))]
     docs = with_clashing_columns(documents(spark, rows))
     found = OnePermutationMinHash(bins=64, bits=8).with_fingerprints(docs)
@@ -57,7 +61,8 @@ def test_estimates_are_unbiased_even_where_most_bins_are_empty(spark, bits, word
     pairs = []
     for seed in range(80):
         common = prose(seed, words)
-        pairs.append([f"{common} {prose(seed + side, seed % 7 * words // 9)}" for side in (99, 999)])
+        endings = (prose(seed + side, seed % 7 * words // 9) for side in (99, 999))
+        pairs.append([f"{common} {ending}" for ending in endings])
     exact = [len(shingles(a) & shingles(b)) / len(shingles(a) | shingles(b)) for a, b in pairs]
     found = likeness(spark, OnePermutationMinHash(bits=bits), pairs)
     errors = [estimate - truth for estimate, truth in zip(found, exact)]

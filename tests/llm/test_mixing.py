@@ -14,7 +14,9 @@ from wardlight.llm.mixing import mix_sources, repetition_rates
 @pytest.fixture
 def corpus(spark):
     """One hot source, two ordinary ones, and documents without a source."""
-    source = "CASE WHEN id < 6000 THEN 'web' WHEN id < 8000 THEN 'news' WHEN id < 8500 THEN 'law' END"
+    source = (
+        "CASE WHEN id < 6000 THEN 'web' WHEN id < 8000 THEN 'news' WHEN id < 8500 THEN 'law' END"
+    )
     return spark.range(9000).selectExpr("id doc_id", "string(id) text", f"{source} source")
 
 

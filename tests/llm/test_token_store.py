@@ -51,7 +51,8 @@ def test_every_row_comes_back_in_order_of_its_id(spark, folder):
     ids = [row.doc_id for row in found]
     assert ids == sorted(ids, key=lambda doc_id: (doc_id is None, doc_id or 0))
     ends = np.cumsum([row.n_tokens for row in found]).tolist()
-    assert [row.start for row in found] == [0, *ends[:-1]] and store.manifest["n_tokens"] == ends[-1]
+    assert [row.start for row in found] == [0, *ends[:-1]]
+    assert store.manifest["n_tokens"] == ends[-1]
     places = store.index.orderBy("start").select("file", "offset").collect()
     assert places == sorted(places) and len({file for file, _ in places}) > 1
 

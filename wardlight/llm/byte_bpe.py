@@ -2,7 +2,7 @@
 
 Sentencepiece merges the neighbouring pair whose union has the highest score, the leftmost on a tie.
 With each byte mapped to a character, each token scored by its negative rank and no normalisation,
-those are exactly the merges of byte-level BPE. The model is serialised directly; nothing is trained.
+those are exactly the merges of byte-level BPE. The model is serialised directly, without training.
 """
 
 import base64

@@ -203,9 +203,8 @@ def _settle(elements: list[_Element]) -> None:
         parent.holds_content |= element.holds_content
     for element in elements[1:]:
         parent, mark = elements[element.parent], element.mark
-        if mark in ("hinted", "header") and (
-            element.holds_content or (element.holds_title and 3 * element.chars > 2 * elements[0].chars)
-        ):
+        dominates = element.holds_title and 3 * element.chars > 2 * elements[0].chars
+        if mark in ("hinted", "header") and (element.holds_content or dominates):
             mark = "article" if element.tag == "article" else None
         element.chrome = parent.chrome or mark in ("chrome", "hinted")
         element.in_header = parent.in_header or mark == "header"

@@ -7,7 +7,7 @@ A large host is dealt into shards, each with its own suffix array, yet the count
 exact for the whole host. A substring on a share s of the host's pages gets at least half of that
 count from shards where its share is s/2 or more. So shards report those substrings, the ones whose
 reports add up to enough are counted in every shard, and the totals come back for the removal. There
-are at most 2/s times as many such candidates as an average page has tokens, whatever the host's size.
+are at most 2/s times as many candidates as an average page has tokens, whatever the host's size.
 
 Repetition alone cannot tell everything. A host may have a single page, comments never repeat, and
 articles quote each other. So markup has a say too; see `extract_main_text`.
@@ -122,7 +122,9 @@ def _article(blocks: list[Block], support: list[int]) -> tuple[set[int], bool]:
     return {at for at in free if own and own[0] <= at <= own[-1]}, False
 
 
-def _main_text(blocks: list[Block], support: list[int], template: float) -> tuple[str, int, int, int]:
+def _main_text(
+    blocks: list[Block], support: list[int], template: float
+) -> tuple[str, int, int, int]:
     """One page's text, its length, and the characters removed as repeated and as marked."""
     article, named = _article(blocks, support)
     # If most of the article is on other pages too, those are copies and do not count as distinct.
@@ -201,7 +203,9 @@ def extract_main_text(
     and copies of a page each keep their article. Other columns are ignored.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1))
-    pages = pages.select(F.col("page_id").cast("long"), "url", "html", F.xxhash64(host).alias("host"))
+    pages = pages.select(
+        F.col("page_id").cast("long"), "url", "html", F.xxhash64(host).alias("host")
+    )
     load = F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / SHARD_BYTES)
     hosts = materialize(
         pages.groupBy("host").agg(F.count("*").alias("host_pages"), F.ceil(load).alias("shards")),

@@ -74,7 +74,8 @@ def banded_alignment(
         row: dict[int, tuple] = {}
         for j in range(max(i + diagonal - band, 0), min(i + diagonal + band + 1, len(words))):
             score, trail = above.get(j - 1, nothing)
-            cell = (score + MATCH, (i, j, trail)) if words[j] == wanted else (score + MISMATCH, trail)
+            agrees = words[j] == wanted
+            cell = (score + MATCH, (i, j, trail)) if agrees else (score + MISMATCH, trail)
             for score, trail in (above.get(j, nothing), row.get(j - 1, nothing)):
                 if score + GAP > cell[0]:
                     cell = score + GAP, trail
@@ -178,7 +179,9 @@ class _Scanner:
 
 def _intact(phrase: range, matched: dict[int, int]) -> bool:
     """Whether all words of a phrase match, with nothing in between."""
-    return all(at in matched and matched[at] - matched[phrase[0]] == at - phrase[0] for at in phrase)
+    return all(
+        at in matched and matched[at] - matched[phrase[0]] == at - phrase[0] for at in phrase
+    )
 
 
 def _best_apart(found: list[Match], length: int) -> list[Match]:
@@ -204,7 +207,8 @@ def scan_licenses(
     shortest = min((sum(map(str.isalnum, one.text)) for one in templates), default=0)
     if shortest < GRAM + WINDOW - 1 or not 0 < min_coverage <= 1:
         raise ValueError(f"templates need {GRAM + WINDOW - 1} letters, and coverage is in (0, 1]")
-    scanner = once_per_worker(docs.sparkSession, _Scanner, list(map(tuple, templates)), min_coverage)
+    wordings = list(map(tuple, templates))
+    scanner = once_per_worker(docs.sparkSession, _Scanner, wordings, min_coverage)
     matches = map_texts(
         F.col("text"),
         lambda texts: [scanner().scan(text) for text in strings(texts)],

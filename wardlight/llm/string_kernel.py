@@ -96,7 +96,8 @@ class Landmarks:
             numbers: dict[str, int] = {}
             used = [numbers.setdefault(w, len(numbers)) for words in sentences[step] for w in words]
             rows = self.kernel(list(numbers)).astype(np.float32)[used]
-            result[step] = [part.sum(axis=0) for part in np.split(rows, np.cumsum(sizes[step])[:-1])]
+            by_sentence = np.split(rows, np.cumsum(sizes[step])[:-1])
+            result[step] = [part.sum(axis=0) for part in by_sentence]
         return result
 
     def whitening(self) -> np.ndarray:
@@ -109,8 +110,8 @@ class Landmarks:
 def fit_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
     """Weights and bias of a linear machine with squared hinge loss, for labels of +1 and -1.
 
-    Newton's method on the primal (Keerthi and DeCoste, 2005): solve least squares on the rows inside
-    the margin, step towards that solution, and repeat while the objective falls.
+    Newton's method on the primal (Keerthi and DeCoste, 2005): solve least squares on the rows
+    inside the margin, step towards that solution, and repeat while the objective falls.
     """
     rows = np.column_stack([features, np.ones(len(features), features.dtype)])
     penalty = np.append(np.ones(features.shape[1]), 1e-6)

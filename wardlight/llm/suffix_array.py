@@ -42,7 +42,8 @@ def shared_substrings(
     # Narrow down to the suffixes whose common prefix with the one before reaches `length`.
     agreeing = np.arange(1, len(order))
     for offset in range(length):
-        agreeing = agreeing[tokens[order[agreeing] + offset] == tokens[order[agreeing - 1] + offset]]
+        own, before = tokens[order[agreeing] + offset], tokens[order[agreeing - 1] + offset]
+        agreeing = agreeing[own == before]
     opens = np.ones(len(order), bool)
     opens[agreeing] = False
     pages = distinct_pages(np.cumsum(opens) - 1, page[order], int(opens.sum()))

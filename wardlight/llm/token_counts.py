@@ -119,8 +119,8 @@ def count_tokens(docs: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
 
     def count(texts: pa.BinaryArray) -> pa.Array:
         chunks, bounds = split_words(texts)
-        per_chunk = memo()(chunks).flatten()
-        sums = [np.add.reduceat(values.to_numpy(), bounds[:-1], dtype=np.int64) for values in per_chunk]
+        per_chunk = (values.to_numpy() for values in memo()(chunks).flatten())
+        sums = [np.add.reduceat(values, bounds[:-1], dtype=np.int64) for values in per_chunk]
         return pa.StructArray.from_arrays(sums, COUNTS)
 
     counts = map_texts(F.col("text"), count, ", ".join(f"{name} BIGINT" for name in COUNTS))

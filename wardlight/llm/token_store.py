@@ -75,7 +75,7 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 
 class _Serializer:
-    """Turns texts into little-endian id arrays, of 16-bit ids if all fit and else of 32-bit ones."""
+    """Turns texts into little-endian id arrays, of 16-bit ids if all fit and else of 32 bits."""
 
     def __init__(self, tokenizer_json: str, end_id: int, word_by_word: bool) -> None:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -220,7 +220,7 @@ class TokenStore:
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "TokenStore":
-        """The store in `folder`. One that is unfinished, or has another's dictionary, is refused."""
+        """The store in `folder`. One that is unfinished or has a wrong dictionary is refused."""
         target = SharedPath(spark, folder)
         if not (target / "manifest.json").exists():
             raise FileNotFoundError(f"{folder} holds no finished token store")

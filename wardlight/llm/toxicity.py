@@ -124,7 +124,9 @@ def _sample(docs: DataFrame, labels: DataFrame, texts_per_label: int) -> DataFra
 
 def _candidates(sample: DataFrame, toxic_per_clean: float) -> list[Row]:
     """The words that lean most towards toxic texts: (word, those texts, confidence from 0 to 1)."""
-    words = map_texts(F.col("text"), lambda texts: Sentences(texts).words_by_text(), "ARRAY<STRING>")
+    words = map_texts(
+        F.col("text"), lambda texts: Sentences(texts).words_by_text(), "ARRAY<STRING>"
+    )
     in_toxic = F.size("texts")
     # How many toxic texts would have the word if it were no more common there than in clean ones.
     expected = (F.col("in_clean") + 0.5) * toxic_per_clean
