@@ -56,6 +56,10 @@ def test_shared_substrings_count_distinct_pages(pages, length, min_pages):
         ('<pre>a <span class="comment">b</span></pre><h2 id="related-work">c</h2>', ["a b", "c"]),
         ('<form><div class="sidebar-layout"><main><p>a</main></div></form>', ["a"]),
         ("<header>a</header><article><header><h1>b</h1><p>c</header><p>d</article>", ["b", "d"]),
+        ("<p>a<section><h3>2 comments</h3><div>b</div><div>c</div></section><p>d", ["a", "d"]),
+        ("<div><p>a<h2>Comments</h2><p>b</div>", ["a", "Comments", "b"]),
+        ("<article><h1>a</h1>bcd<article>e</article></article><article>f</article>", ["a", "bcd"]),
+        ("<article><h1>a</h1><article>bcd</article></article>", ["a", "bcd"]),
         ("a<script>never closed", ["a"]),
         ("a&#" + "9" * 5000 + ";<b c='", ["a�"]),
     ],
@@ -124,6 +128,24 @@ def test_a_sharded_host_is_counted_as_a_whole(spark):
     assert all(row.text.startswith(prose(5000 + row.page_id // 2, 15)) for row in too_rare)
 
 
+def test_unmarked_comments_go_but_no_part_of_a_scattered_article(spark):
+    first, second, third = article(1)
+    layouts = [
+        "<div><h1>Title</h1><p>{0}<p>{1}<div>{2}</div></div>{comments}",
+        "<div><div><h1>Title</h1></div><div><p>{0}<p>{1}</div><p>{2}</div>{comments}",
+        "<div><section><h1>Title</h1><p>{0}<p>{1}</section><section>{2}</section></div>{comments}",
+        "<table><tr><td>{comments}<td><h1>Title</h1>{0}<br><br>{1}<br><br>{2}</table>",
+        "<div><h1>Title</h1><p>{0}</div><div>{1}</div><div>{2}</div>",
+    ]
+    comments = "".join(f"<div><p>{prose(seed, 15)}</div>" for seed in range(900, 903))
+    rows = [
+        (number, f"site{number}.example", layout.format(first, second, third, comments=comments))
+        for number, layout in enumerate(layouts)
+    ]
+    wanted = "\n\n".join(["Title", first, second, third])
+    assert values(extracted(spark, rows), "text") == [(wanted,)] * len(layouts)
+
+
 def test_odd_rows_and_a_lone_page_with_markup(spark):
     long_text = prose(1, 60_000)
     marked = (

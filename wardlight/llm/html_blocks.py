@@ -31,6 +31,12 @@ _CHROME_WORDS = frozenset(
     "related replies reply share sharing sidebar signup social sponsor sponsored subscribe "
     "toolbar topbar widget".split()
 )
+# The headings that open a section of reader comments.
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ |reader |user )*comments?( \(\d+\))?:?|\d+ (responses?|repl(y|ies))"
+    r"|leave a (comment|reply)",
+    re.IGNORECASE,
+)
 
 # Every alternative also ends at the end of the page, so broken markup is read in linear time.
 _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+"""
@@ -52,7 +58,7 @@ _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 BLOCK_TYPE = (
     "STRUCT<text: STRING, tag: STRING, container: INT, chrome: BOOLEAN, linked: BOOLEAN, "
-    "in_article: BOOLEAN, in_main: BOOLEAN>"
+    "in_article: BOOLEAN, in_main: BOOLEAN, nearness: INT>"
 )
 
 
@@ -66,6 +72,7 @@ class Block(NamedTuple):
     linked: bool  # Mostly the text of links.
     in_article: bool
     in_main: bool
+    nearness: int  # How many elements, sections aside, hold both the block and a headline.
 
 
 @dataclass(slots=True)
@@ -86,6 +93,7 @@ class _Element:
     in_header: bool = False
     in_article: bool = False
     in_main: bool = False
+    nearness: int = 0
 
 
 def _mark(tag: str, attribute_text: str) -> str | None:
@@ -136,11 +144,19 @@ class _Reader:
         self._link_chars += len(piece.strip()) if element.in_link else 0
         self._after_break &= piece.isspace()
 
+    def _note_comments(self, block: _Element, text: str) -> None:
+        if block.tag in _HEADING_TAGS and _COMMENTS_HEADING.fullmatch(text):
+            opens_container = bool(self.blocks) and self.blocks[-1][1] < block.container
+            if opens_container and block.tag != "h1":
+                container = self.elements[block.container]
+                container.mark = container.mark or "hinted"
+
     def end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
                 block = self.elements[self._current].block
                 self.elements[block].chars += len(text)
+                self._note_comments(self.elements[block], text)
                 self.blocks.append((text, block, 2 * self._link_chars > len(text)))
             self._pieces, self._link_chars = [], 0
 
@@ -201,8 +217,13 @@ def _settle(elements: list[_Element]) -> None:
         parent.chars += element.chars
         parent.holds_title |= element.holds_title
         parent.holds_content |= element.holds_content
+    titled = (one.chars for one in elements if one.tag == "article" and one.holds_title)
+    story_chars = max(titled, default=0)
     for element in elements[1:]:
         parent, mark = elements[element.parent], element.mark
+        # Beside or inside the article with the headline, small ones are teasers and comments.
+        if element.tag == "article" and not element.holds_title and 2 * element.chars < story_chars:
+            mark = "chrome"
         dominates = element.holds_title and 3 * element.chars > 2 * elements[0].chars
         if mark in ("hinted", "header") and (element.holds_content or dominates):
             mark = "article" if element.tag == "article" else None
@@ -210,6 +231,8 @@ def _settle(elements: list[_Element]) -> None:
         element.in_header = parent.in_header or mark == "header"
         element.in_article = parent.in_article or mark == "article"
         element.in_main = parent.in_main or mark == "main"
+        wraps_title = element.holds_title and element.tag not in ("h1", "section")
+        element.nearness = parent.nearness + wraps_title
 
 
 def visible_blocks(page: str) -> list[Block]:
@@ -237,5 +260,6 @@ def visible_blocks(page: str) -> list[Block]:
         at = reader.elements[number]
         headline = at.tag in _HEADING_TAGS and (at.in_article or at.in_main)
         chrome = at.chrome or (at.in_header and not headline)
-        blocks.append(Block(text, at.tag, at.container, chrome, linked, at.in_article, at.in_main))
+        place = at.in_article, at.in_main, at.nearness
+        blocks.append(Block(text, at.tag, at.container, chrome, linked, *place))
     return blocks

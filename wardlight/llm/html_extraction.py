@@ -99,11 +99,12 @@ class _Stream:
         return support
 
 
-def _article(blocks: list[Block], support: list[int]) -> tuple[set[int], bool]:
-    """The blocks in the article's place, and whether markup named that place.
+def _article(blocks: list[Block], support: list[int]) -> tuple[set[int], set[int]]:
+    """The blocks that are surely in the article's place, and all that may be.
 
     Text counts for less the more pages have it. Markup is believed if it points at a fair part of
-    what counts; otherwise the article is the container that counts for most.
+    what counts. Otherwise the article is the container that counts for most, and it may extend as
+    far as the smallest element around both that container and the headline.
     """
     free = [at for at, block in enumerate(blocks) if not block.chrome]
     worth = {at: 0 if blocks[at].linked else len(blocks[at].text) / support[at] for at in free}
@@ -113,20 +114,24 @@ def _article(blocks: list[Block], support: list[int]) -> tuple[set[int], bool]:
     ):
         titled = any(blocks[at].tag == "h1" for at in named)
         if titled or (named and 5 * sum(map(worth.get, named)) >= sum(worth.values())):
-            return named, True
+            return named, named
     containers: Counter[int] = Counter()
     for at in free:
         containers[blocks[at].container] += worth[at]
     best = max(+containers, key=containers.get, default=None)
     own = [at for at in free if blocks[at].container == best and worth[at]]
-    return {at for at in free if own and own[0] <= at <= own[-1]}, False
+    sure = {at for at in free if own and own[0] <= at <= own[-1]}
+    # A headline with a single lead paragraph is no article, however short the rest may be.
+    body = [blocks[at].nearness for at in own if blocks[at].tag != "h1"]
+    nearness = min(body) if len(body) > 1 else 0
+    return sure, sure | {at for at in free if worth[at] and blocks[at].nearness >= nearness}
 
 
 def _main_text(
     blocks: list[Block], support: list[int], template: float
 ) -> tuple[str, int, int, int]:
     """One page's text, its length, and the characters removed as repeated and as marked."""
-    article, named = _article(blocks, support)
+    article, possible = _article(blocks, support)
     # If most of the article is on other pages too, those are copies and do not count as distinct.
     copies, left = 1, sum(len(blocks[at].text) for at in article) / 4
     for at in sorted(article, key=support.__getitem__):
@@ -136,7 +141,7 @@ def _main_text(
     for at, block in enumerate(blocks):
         if support[at] > copies and (at not in article or support[at] >= template):
             repeated += len(block.text)
-        elif at not in article and (named or block.chrome or block.linked):
+        elif at not in possible:
             marked += len(block.text)
         else:
             kept.append(block.text)
