@@ -4,6 +4,9 @@ Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the corp
 on everything that the stage before it kept. All but the last return the columns of `documents`.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +14,8 @@ from wardlight.llm import queries
 from wardlight.llm.exact_dedup import HashIndex
 from wardlight.llm.mixing import mix_sources
 from wardlight.llm.simhash import drop_near_duplicates
-from wardlight.scratch import materialize
+from wardlight.scratch import materialize, scratch_scope
+from wardlight.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +60,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and keep only its last result."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder that holds the corpus tables")
+    parser.add_argument("--out", required=True, help="a new folder for the token ids, as Parquet")
+    args = parser.parse_args(argv)
+    spark = build_session()
+    with scratch_scope(spark):
+        run(spark, args.data).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
