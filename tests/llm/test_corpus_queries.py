@@ -18,6 +18,8 @@ from tests.llm.corpus import ODD_ROWS
 from tests.llm.test_simhash import close_pairs, groups_of, plain_simhash
 from tests.support import assert_same_rows, sample_dir, values
 from wardlight.llm import queries
+from wardlight.llm.__main__ import main
+from wardlight.llm.token_store import TokenStore
 from wardlight.scratch import materialize
 from wardlight.sources.tables import table_path
 
@@ -105,6 +107,16 @@ def test_every_word_is_at_least_one_token(spark, folder, texts):
     assert all(row.n_tokens >= row.n_words >= len(texts[row.doc_id].split()) for row in counted)
 
 
+def test_what_the_command_line_writes_outlasts_it(spark, tmp_path):
+    folder = sample_dir("sf0.001")
+    doc_ids = values(queries.read_corpus_table(spark, folder), "doc_id")
+    for job in ("minhash_fingerprints", "byte_bpe_ids", "token_store"):
+        main([job, "--data", folder, "--out", out := str(tmp_path / job)])
+        is_store = job == "token_store"
+        written = TokenStore.open(spark, out).read() if is_store else spark.read.parquet(out)
+        assert values(written, "doc_id") == doc_ids
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, folder, texts):
     docs = queries.read_corpus_table(spark, folder)
     columns, kept = docs.columns, {}
@@ -137,5 +149,6 @@ def test_the_pipeline_runs_on_odd_and_empty_tables(spark, folder, tmp_path, rows
     for name, listed in tables.items():
         schema = pq.read_schema(table_path(folder, name))
         pq.write_table(pa.Table.from_pylist(listed, schema), table_path(str(tmp_path), name))
-    result = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    corpus_pipeline.main(["--data", str(tmp_path), "--out", str(tmp_path / "ids")])
+    result = spark.read.parquet(str(tmp_path / "ids")).collect()
     assert all(row.round_trips for row in result) and bool(result) == bool(rows)

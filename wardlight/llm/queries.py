@@ -14,6 +14,7 @@ from wardlight.llm.byte_bpe import ByteBpe, read_ranks
 from wardlight.llm.exact_dedup import HashIndex
 from wardlight.llm.html_extraction import extract_main_text
 from wardlight.llm.license_scan import scan_licenses
+from wardlight.llm.minhash import OnePermutationMinHash
 from wardlight.llm.mixing import mix_sources
 from wardlight.llm.simhash import near_duplicate_groups
 from wardlight.llm.token_counts import COUNTS, count_tokens, read_word_pieces
@@ -88,6 +89,12 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def minhash_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's 1,024-bit fingerprint, from which similarities can be estimated."""
+    fingerprinted = OnePermutationMinHash().with_fingerprints(read_corpus_table(spark, data_dir))
+    return fingerprinted.select("doc_id", "fingerprint")
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, and whether it was held out so that it can test the model."""
     docs = read_corpus_table(spark, data_dir)
@@ -95,18 +102,31 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 
-def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The corpus written as a token store and read back: each document's place and checksum."""
-    store = TokenStore.write(
+def token_store(
+    spark: SparkSession, data_dir: str, folder: str, tokenizer_dir: str | None = None
+) -> TokenStore:
+    """Each document's word BPE ids, as compressed binary files with an index."""
+    return TokenStore.write(
         read_corpus_table(spark, data_dir),
-        new_folder(spark, "tokens"),
+        folder,
         tokenizer_file("word_bpe_49k.json", tokenizer_dir),
         END_OF_DOCUMENT_ID,
         word_by_word=True,
     )
+
+
+def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The corpus written as a token store and read back: each document's place and checksum."""
+    store = token_store(spark, data_dir, new_folder(spark, "tokens"), tokenizer_dir)
     return store.read().selectExpr("doc_id", "start", "n_tokens", "crc32(token_ids) AS ids_crc32")
 
 
+def byte_bpe_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's byte-level BPE ids, packed as 32-bit integers."""
+    encoded = standard_bpe(tokenizer_dir).encode(read_corpus_table(spark, data_dir))
+    return encoded.select("doc_id", "n_tokens", "token_ids")
+
+
 def byte_bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
