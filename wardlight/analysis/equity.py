@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.numbers import safe_divide
 from wardlight.functions.text import trimmed
+from wardlight.operators.adjacency import neighbouring_areas, outlined_areas
 from wardlight.operators.counting import count_by
 from wardlight.operators.measures import closure_hours, merge_tallies, read_tallies, tally
 from wardlight.operators.ordering import largest_first, top_per_group
@@ -39,6 +40,51 @@ def request_rates(
     )
 
 
+def neighbour_contrast(
+    staged: DataFrame,
+    profiles: DataFrame,
+    boundaries: DataFrame,
+    area_types: Sequence[str] = ("community_board", "council_district"),
+) -> DataFrame:
+    """Each area's request rate beside the mean rate of the areas that it borders.
+
+    Only areas with a rate and an outline count. `local_moran` (Anselin, 1995) is positive in a
+    cluster of like areas and negative for an outlier, and `pattern` says which kind it is. Both are
+    null without neighbours, or if all areas of the type have the same rate.
+    """
+    rates = materialize(
+        request_rates(staged, profiles, area_types)
+        .selectExpr(*AREA, "requests_per_10k AS rate")
+        .where("rate IS NOT NULL")
+        .join(outlined_areas(boundaries), AREA, "left_semi"),
+        "rates",
+    )
+    peers = rates.groupBy("area_type").agg(
+        F.expr("avg(rate) AS mean"),
+        F.expr("IF(min(rate) < max(rate), var_pop(rate), NULL) AS variance"),
+    )
+    around = (
+        neighbouring_areas(boundaries.join(rates, AREA, "left_semi"))
+        .join(rates.withColumnRenamed("area_code", "neighbour"), ["area_type", "neighbour"])
+        .groupBy(*AREA)
+        .agg(F.count("*").alias("neighbours"), F.avg("rate").alias("neighbour_rate"))
+    )
+    pattern = "IF(rate > mean, 'high', 'low') || IF(neighbour_rate > mean, '-high', '-low')"
+    return (
+        rates.join(around, AREA, "left")
+        .join(peers, "area_type")
+        .withColumn("local_moran", F.expr("(rate - mean) * (neighbour_rate - mean) / variance"))
+        .selectExpr(
+            *AREA,
+            "rate AS requests_per_10k",
+            "zeroifnull(neighbours) AS neighbour_count",
+            "neighbour_rate",
+            "local_moran",
+            f"IF(local_moran IS NULL, NULL, {pattern}) AS pattern",
+        )
+    )
+
+
 def _income_quintiles(profiles: DataFrame, area_types: Sequence[str]) -> DataFrame:
     """The inhabited areas with a known income, in fifths from the poorest (1) to the richest."""
     peers = Window.partitionBy("area_type")

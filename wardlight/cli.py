@@ -27,6 +27,7 @@ from wardlight.plans.load import (
 from wardlight.plans.merging import IncrementalDailyBorough, RequestHistory
 from wardlight.plans.refresh import refresh_from_files
 from wardlight.plans.report import REPORT_TABLES, report_table
+from wardlight.plans.star_schema import StarSchema
 from wardlight.queries.catalog import QUERIES
 from wardlight.schema import RAW_SCHEMA
 from wardlight.scratch import scratch_scope
@@ -64,7 +65,9 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.raw_layer, args.staging_layer, args.marts_layer)
 
 
-def _stored_rows(spark: SparkSession, path: str, schema: StructType | str = RAW_SCHEMA) -> DataFrame:
+def _stored_rows(
+    spark: SparkSession, path: str, schema: StructType | str = RAW_SCHEMA
+) -> DataFrame:
     if not SharedPath(spark, path).exists():
         raise FileNotFoundError(f"no rows at {path}")
     return spark.read.schema(schema).parquet(escape_glob(path))
@@ -178,6 +181,12 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     RequestHistory(spark, args.folder).add(updates, args.batch)
 
 
+def _star(spark: SparkSession, args: Namespace) -> None:
+    """Take fetched rows into the report's dimension tables and daily facts."""
+    star = StarSchema(_warehouse(spark, args), args.folder)
+    star.load(_stored_rows(spark, args.source), args.batch)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from the files that arrive in a folder."""
     job_type, arrivals = _STREAMS[args.name]
@@ -214,6 +223,10 @@ def _folder_option(command: ArgumentParser) -> None:
     command.add_argument("--folder", required=True, help="where the job keeps its tables")
 
 
+def _batch_option(command: ArgumentParser) -> None:
+    command.add_argument("--batch", required=True, type=int, help="counts up; repeat it to resume")
+
+
 def _out_option(command: ArgumentParser) -> None:
     command.add_argument("--out", help="write Parquet to this new folder instead of printing")
 
@@ -283,8 +296,8 @@ def _parser() -> ArgumentParser:
     for month in ("--first", "--last"):
         backfill.add_argument(month, required=True, type=_month, help="YYYY-MM, included")
 
-    merge = add("merge", _merge, _source_option, _folder_option)
-    merge.add_argument("--batch", required=True, type=int, help="counts up; repeat it to resume")
+    add("merge", _merge, _source_option, _folder_option, _batch_option)
+    add("star", _star, _source_option, _folder_option, _batch_option, _warehouse_options)
 
     stream = add("stream", _stream, _folder_option)
     stream.add_argument("name", choices=_STREAMS)

@@ -16,7 +16,7 @@ from wardlight.schema import CITY_BOX, Box
 
 _CELLS_PER_DEGREE = 256
 _CELL = ["cell_y", "cell_x"]
-_RING = ["ring_id", "area_type", "area_code"]
+RING = ["ring_id", "area_type", "area_code"]
 
 
 def _cells_between(low: str, high: str, first: float, last: float) -> Column:
@@ -27,7 +27,7 @@ def _cells_between(low: str, high: str, first: float, last: float) -> Column:
     return F.explode(F.expr(f"IF({low} <= {high}, sequence({low}, {high}), NULL)"))
 
 
-def _encloses(edges: Column, latitude: Column, longitude: Column) -> Column:
+def encloses(edges: Column, latitude: Column, longitude: Column) -> Column:
     """The even-odd rule: a ray going east from a point inside crosses an odd number of edges."""
 
     def crossed(edge: Column) -> Column:
@@ -37,15 +37,17 @@ def _encloses(edges: Column, latitude: Column, longitude: Column) -> Column:
     return F.size(F.filter(edges, crossed)) % 2 == 1
 
 
-def _edges(boundaries: DataFrame) -> DataFrame:
-    """One row per edge of each ring whose coordinates are all finite numbers."""
+def ring_edges(boundaries: DataFrame) -> DataFrame:
+    """One row per edge, from `a` to `b`, of each ring whose coordinates are all finite numbers."""
     finite = "forall(ring, corner -> abs(corner.lon) + abs(corner.lat) < double('inf'))"
     ends = "inline(transform(ring, (a, i) -> struct(a AS a, ring[(i + 1) % size(ring)] AS b)))"
     return (
         boundaries.where(finite)
-        .selectExpr(*_RING, ends)
+        .selectExpr(*RING, ends)
         .selectExpr(
-            *_RING,
+            *RING,
+            "a",
+            "b",
             "least(a.lat, b.lat) AS south",
             "greatest(a.lat, b.lat) AS north",
             "least(a.lon, b.lon) AS west",
@@ -59,9 +61,9 @@ def _edges(boundaries: DataFrame) -> DataFrame:
 def _ring_cells(boundaries: DataFrame, box: Box) -> DataFrame:
     """The cells that each ring reaches, with its `edges` at their level; null if it covers one."""
     strips = (
-        _edges(boundaries)
+        ring_edges(boundaries)
         .withColumn("cell_y", _cells_between("south", "north", box.south, box.north))
-        .groupBy(*_RING, "cell_y")
+        .groupBy(*RING, "cell_y")
         .agg(
             F.expr("collect_list(struct(south, north, west, east, south_lon, slope)) AS edges"),
             F.min("west").alias("west"),
@@ -73,14 +75,14 @@ def _ring_cells(boundaries: DataFrame, box: Box) -> DataFrame:
     on_outline = F.exists("edges", lambda edge: (edge.east >= west) & (edge.west <= east))
     return (
         strips.withColumn("cell_x", _cells_between("west", "east", box.west, box.east))
-        .where(on_outline | _encloses(F.col("edges"), *centre))
+        .where(on_outline | encloses(F.col("edges"), *centre))
         .withColumn("edges", F.when(on_outline, F.col("edges")))
     )
 
 
 def _smallest_containing(rings: str) -> Column:
     def contains(ring: Column) -> Column:
-        return ring.edges.isNull() | _encloses(ring.edges, F.col("latitude"), F.col("longitude"))
+        return ring.edges.isNull() | encloses(ring.edges, F.col("latitude"), F.col("longitude"))
 
     first = F.get(rings, 0)
     tested = F.get(F.filter(rings, contains), 0)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlight.analysis import equity, maps, repeats
+from wardlight.analysis import associations, equity, maps, repeats
 from wardlight.queries.inputs import raw, staged
 from wardlight.sources.tables import read_table
 
@@ -19,6 +19,13 @@ def service_by_income_quintile(spark: SparkSession, data_dir: str) -> DataFrame:
     return equity.service_by_income_quintile(staged(spark, data_dir), profiles)
 
 
+def neighbour_area_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each board's and district's request rate against its neighbours': clusters and outliers."""
+    profiles = read_table(spark, data_dir, "area_profiles")
+    boundaries = read_table(spark, data_dir, "area_boundaries")
+    return equity.neighbour_contrast(staged(spark, data_dir), profiles, boundaries)
+
+
 def mix_adjusted_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closure time of agencies and areas against what their complaint types take citywide."""
     return equity.mix_adjusted_closure(staged(spark, data_dir))
@@ -29,6 +36,11 @@ def distinctive_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     return equity.distinctive_complaints(staged(spark, data_dir))
 
 
+def complaint_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of complaint types reported at one place in one month, and how far beyond chance."""
+    return associations.complaint_associations(staged(spark, data_dir))
+
+
 def map_grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map cells at three zoom levels, with their volume and leading complaint."""
     return maps.grid_density(staged(spark, data_dir))

@@ -9,6 +9,7 @@ from wardlight.operators import history, versions
 from wardlight.plans import cleaning
 from wardlight.plans.backfill import Backfill
 from wardlight.plans.merging import CurrentRequests, IncrementalDailyBorough, RequestHistory
+from wardlight.plans.star_schema import StarSchema
 from wardlight.queries import inputs
 from wardlight.scratch import materialize, new_folder
 
@@ -47,6 +48,14 @@ def refresh_mart_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.read()
 
 
+def report_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members of the report's dimensions, with stable ids and counts, after both loads."""
+    star = StarSchema(inputs.empty_warehouse(spark), new_folder(spark, "current"))
+    star.load(inputs.raw(spark, data_dir), 1)
+    star.load(inputs.updates(spark, data_dir), 2)
+    return star.member_totals()
+
+
 def request_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's status, agency and closing date over time, with the updates placed in."""
     stored = RequestHistory(spark, new_folder(spark, "history"))
