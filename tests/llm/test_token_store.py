@@ -3,8 +3,11 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -12,7 +15,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, values
 from wardlight.llm.queries import tokenizer_file
-from wardlight.llm.token_store import TokenStore
+from wardlight.llm.token_store import TokenStore, _Serializer
 
 ROWS = [*ODD_ROWS, *((1000 - number, prose(number, 25)) for number in range(600))]
 
@@ -28,6 +31,20 @@ def library_rows(rows, path, end_id):
         yield doc_id, len(ids), np.array(ids, "<u4").tobytes()
 
 
+@pytest.fixture(scope="module", params=[[], ["ab"]], ids=["as published", "with an added word"])
+def by_words_and_whole(request):
+    tokenizer = Tokenizer.from_file(words_file())
+    tokenizer.add_tokens(request.param)
+    return [_Serializer(tokenizer.to_str(), 1, word_by_word) for word_by_word in (True, False)]
+
+
+@settings(max_examples=500, deadline=None, database=None, derandomize=True)
+@given(st.text() | st.text(st.characters(max_codepoint=255)) | st.text("abSßÉµª'.,  \n\u0301"))
+def test_word_by_word_gives_the_ids_of_the_whole_text(by_words_and_whole, text):
+    by_words, whole = by_words_and_whole
+    assert by_words(pa.array([text.encode()])) == whole(pa.array([text.encode()]))
+
+
 @pytest.fixture(scope="module")
 def folder(session, tmp_path_factory):
     path = tmp_path_factory.mktemp("stores") / "a store"

@@ -53,6 +53,11 @@ DICTIONARY_DOCUMENTS = 2000
 SHORT_TEXT_BYTES = 8192
 COMPRESSION_LEVEL = 3
 
+# A plain word is made of the letters of Latin-1, and may end in one of these marks.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_MARKS = ".,"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]?)")
+
 _WRITTEN = pa.schema(
     [("file", pa.string())]
     + [(name, pa.int64()) for name in ("doc_id", "start", "n_tokens", "offset", "length")]
@@ -83,15 +88,50 @@ class _Serializer:
         self._tokenizer.no_padding()
         self._code = "H" if max(end_id, *self._tokenizer.get_vocab().values()) < 2**16 else "I"
         self.id_type = np.dtype(f"<{self._code}")
-        self._end = struct.pack(f"<{self._code}", end_id)
-        self._words = Memo(self._encode, pa.binary()) if word_by_word else None
+        self._end = self._packed([end_id])
         spaced = " one  two,\tthree\r\n4 "
         if word_by_word and self._encode([spaced])[0] != b"".join(self._encode(spaced.split())):
             raise ValueError("this tokenizer keeps white space, so it cannot work word by word")
+        self._words = Memo(self._word_encoder(), pa.binary()) if word_by_word else None
+
+    def _packed(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self._code}", *ids)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [struct.pack(f"<{len(one)}{self._code}", *one.ids) for one in encoded]
+        return [self._packed(one.ids) for one in encoded]
+
+    def _prepared(self, letter: str) -> str:
+        """The letter as it reaches the tokenizer's model."""
+        if normalizer := self._tokenizer.normalizer:
+            letter = normalizer.normalize_str(letter)
+        if splitter := self._tokenizer.pre_tokenizer:
+            letter = "".join(piece for piece, _ in splitter.pre_tokenize_str(letter))
+        return letter
+
+    def _word_encoder(self) -> Callable[[list[str]], list[bytes]]:
+        """`_encode` for single words, with a short cut if the tokenizer proves to allow it.
+
+        Most of the library's time goes on preparing a word for its model. Where that is done letter
+        by letter and leaves plain words whole, they are respelled and go straight to the model.
+        """
+        spelling = {ord(letter): self._prepared(letter) for letter in _LETTERS}
+        marks = dict(zip(["", *_MARKS], self._encode(["", *_MARKS])))
+        tokenize = self._tokenizer.model.tokenize
+
+        def direct(letters: str, mark: str) -> bytes:
+            tokens = tokenize(letters.translate(spelling))
+            return self._packed([token.id for token in tokens]) + marks[mark]
+
+        def encode(words: list[str]) -> list[bytes]:
+            plain = list(map(_PLAIN_WORD.fullmatch, words))
+            others = iter(self._encode([word for word, found in zip(words, plain) if not found]))
+            return [direct(*found.groups()) if found else next(others) for found in plain]
+
+        trials = [f"{letter}a{2 * letter}{mark}" for letter in _LETTERS for mark in marks]
+        trials += [one.content for one in self._tokenizer.get_added_tokens_decoder().values()]
+        trials.append(10 * _LETTERS)
+        return encode if encode(trials) == self._encode(trials) else self._encode
 
     def __call__(self, texts: pa.BinaryArray) -> list[bytes]:
         if self._words is None:
