@@ -116,26 +116,28 @@ def test_incidents_follow_chains_through_crowded_places(spark):
     assert values(repeats.incident_clusters(raw_table(spark, rows))) == wanted
 
 
-def test_the_next_event_is_found_across_periods(spark):
+@pytest.mark.parametrize("slot_length", [None, 2])
+def test_the_next_event_is_found_across_periods(spark, slot_length):
     rng = random.Random(4)
     moments = [rng.randrange(-100, 100) for _ in range(25)]
     rows = table(spark, ({"key": 1, "since": since} for since in range(-120, 120)))
     events = table(spark, ({"key": 1, "event": {"at": at}} for at in moments))
-    found = with_next_event(rows, events, ["key"], within=7).select("since", "next_event.at")
+    found = with_next_event(rows, events, ["key"], 7, slot_length).select("since", "next_event.at")
     assert sorted(found.collect()) == [
         (since, min((at for at in moments if since <= at <= since + 7), default=None))
         for since in range(-120, 120)
     ]
 
 
-def test_components_of_a_long_path_a_star_and_scattered_edges(spark):
+@pytest.mark.parametrize("stars", [False, True])
+def test_components_of_a_long_path_a_star_and_scattered_edges(spark, stars):
     rng = random.Random(5)
     edges = [
         *pairwise(range(300)),
         *((1000, leaf) for leaf in range(1001, 1200)),
         *(tuple(rng.sample(range(2000, 2400), 2)) for _ in range(200)),
     ]
-    found = connected_components(table(spark, ({"a": a, "b": b} for a, b in edges)))
+    found = connected_components(table(spark, ({"a": a, "b": b} for a, b in edges)), stars)
     groups = found.groupBy("component").agg(F.collect_list("node")).collect()
     nodes = {node for edge in edges for node in edge}
     assert {frozenset(members) for _, members in groups} == set(groups_of(nodes, edges).values())

@@ -9,7 +9,11 @@ from wardlight.functions.numbers import floor_div
 
 
 def with_next_event(
-    rows: DataFrame, events: DataFrame, keys: Sequence[str], within: int, slot_length: int
+    rows: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    within: int,
+    slot_length: int | None = None,
 ) -> DataFrame:
     """Add `next_event`: the least event of the same keys from `since` to `since + within`.
 
@@ -17,26 +21,28 @@ def with_next_event(
     BIGINT `at`. Both are merged into one timeline, cut into short slots. A first window holds one
     row per slot, and hands each slot the first event after it. A second holds the distinct moments
     of one slot. So the moments of a hot key are shared among as many tasks as it has slots.
+    Their length, by default `within`, never changes a result.
     """
+    slot_length = slot_length or max(within, 1)
     asked = rows.select(*keys, "since", F.lit(True).alias("asked"))
     offered = events.select(*keys, F.col("event.at").alias("since"), "event")
     timeline = asked.unionByName(offered, allowMissingColumns=True).withColumn(
-        "slot", floor_div("since", slot_length)
+        "_slot", floor_div("since", slot_length)
     )
     reduced = F.min("event").alias("event"), F.max("asked").alias("asked")
     earliest = Window.unboundedPreceding
-    later_slots = Window.partitionBy(*keys).orderBy(F.desc("slot")).rowsBetween(earliest, -1)
+    later_slots = Window.partitionBy(*keys).orderBy(F.desc("_slot")).rowsBetween(earliest, -1)
     carried = (
-        timeline.groupBy(*keys, "slot")
+        timeline.groupBy(*keys, "_slot")
         .agg(*reduced)
         .withColumn("event", F.min("event").over(later_slots))
         .where("asked AND event IS NOT NULL")
-        .select(*keys, "slot", F.col("event.at").alias("since"), "event")
+        .select(*keys, "_slot", F.col("event.at").alias("since"), "event")
     )
-    from_now = Window.partitionBy(*keys, "slot").orderBy(F.desc("since")).rowsBetween(earliest, 0)
+    from_now = Window.partitionBy(*keys, "_slot").orderBy(F.desc("since")).rowsBetween(earliest, 0)
     answers = (
         timeline.unionByName(carried, allowMissingColumns=True)
-        .groupBy(*keys, "slot", "since")
+        .groupBy(*keys, "_slot", "since")
         .agg(*reduced)
         .withColumn("next_event", F.min("event").over(from_now))
         .where(f"asked AND next_event.at - since <= {within}L")
