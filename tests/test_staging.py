@@ -63,7 +63,7 @@ def test_the_view_equals_the_operator_and_follows_later_loads(spark, warehouse):
     warehouse.write(first, warehouse.raw_table)
     assert values(publish_staging(warehouse)) == values(stage_requests(first))
 
-    warehouse.write(second, warehouse.raw_table, append=True)
+    warehouse.publish(warehouse.draft(second, warehouse.raw_table, part="second"))
     both = stage_requests(first.union(second))
     assert values(warehouse.read(warehouse.staging_view)) == values(both)
 
