@@ -20,7 +20,8 @@ def closed_on(day, **columns):
 
 
 def test_rates_use_the_latest_profile_nulls_and_all(spark):
-    surveys = [("07", 2019, 10, 1), ("07", 2023, 400, 1), ("08", 2019, 10, 1), ("08", 2023, None, 1)]
+    surveys = [("07", 2019, 10, 1), ("07", 2023, 400, 1)]
+    surveys += [("08", 2019, 10, 1), ("08", 2023, None, 1)]
     profiles = board_profiles(spark, *surveys, ("09", 2023, 0, 1), ("10", 2019, 5, 1))
     rows = [request(community_board=code) for code in ("07", " 07", "7", "08", None)]
     rows.append(request(community_board="07", created_date=None))

@@ -206,7 +206,9 @@ def test_the_forecast_follows_growth_and_peaks_and_forgets_a_flood(spark):
         "RECENT FLOOD": lambda day: 3000 if day == -3 else 2,
     }
     days = range(-200, 28)
-    counts = {name: {day: shape(day) + dice.integers(3) for day in days} for name, shape in shapes.items()}
+    counts = {
+        name: {day: shape(day) + dice.integers(3) for day in days} for name, shape in shapes.items()
+    }
     rows = [
         request(borough=name, created_date=f"{start + timedelta(day)}T10:00:00")
         for name, daily in counts.items()
@@ -223,7 +225,7 @@ def test_the_forecast_follows_growth_and_peaks_and_forgets_a_flood(spark):
 
 def test_a_rare_descriptor_decides_and_words_serve_unseen_ones_and_ties(spark, tmp_path):
     usual = {f"broken thing {number}": "BBB" if number % 5 else "AAA" for number in range(1000)}
-    past = [request(descriptor=descriptor, agency=agency) for descriptor, agency in usual.items()] * 3
+    past = [request(descriptor=detail, agency=agency) for detail, agency in usual.items()] * 3
     past += [request(descriptor="broken tie", agency=agency) for agency in ("AAA", "BBB")]
     past += [request(descriptor="loud music", agency="CCC")] * 30
     routing.train_routing(stage_requests(raw_table(spark, past)), str(tmp_path))
@@ -237,7 +239,7 @@ def test_a_rare_descriptor_decides_and_words_serve_unseen_ones_and_ties(spark, t
 def test_every_request_weighs_the_same_and_no_distance_is_clipped(spark, tmp_path):
     def made(day, closed_after, due_after=0):
         created = datetime(2025, 1, 1) + timedelta(days=day)
-        closed, due = ((created + timedelta(days)).isoformat() for days in (closed_after, due_after))
+        closed, due = ((created + timedelta(n)).isoformat() for n in (closed_after, due_after))
         return request(created_date=created.isoformat(), closed_date=closed, due_date=due)
 
     def staged(rows):

@@ -81,7 +81,8 @@ def test_the_last_note_of_a_long_journal_is_found_in_a_few_probes(spark, tmp_pat
 def test_runs_are_merged_as_they_pile_up_and_each_key_keeps_its_last_rows(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "unique_key STRING, value INT", ["value"])
     table.LISTED_KEYS, wanted = 3, {}
-    for batch, keys in enumerate([range(40), [1, 2, 3, 4, 5], [5], [6, 50], range(30, 45), [], [1]]):
+    batches = [range(40), [1, 2, 3, 4, 5], [5], [6, 50], range(30, 45), [], [1]]
+    for batch, keys in enumerate(batches):
         rows = {str(key): [(str(key), batch)] * (1 + (key + batch) % 2) for key in keys}
         table.replace(spark.createDataFrame(sum(rows.values(), []), table.schema), batch)
         wanted |= rows

@@ -47,7 +47,8 @@ def test_hours_repeated_keys_and_the_schema(raw):
     assert profiles.hourly_volume(raw).collect() == [(SPAN[0], 4), (datetime(2025, 3, 9, 2), 1)]
     assert profiles.duplicate_keys(raw).collect() == [(None, 2), ("1", 2)]
     first, *_, last = profiles.schema(raw).collect()
-    assert (first, last) == (("unique_key", "STRING", "YES", 1), ("ingested_at", "STRING", "YES", 22))
+    assert first == ("unique_key", "STRING", "YES", 1)
+    assert last == ("ingested_at", "STRING", "YES", 22)
 
 
 def test_equal_values_share_a_rank_but_not_a_place_and_nulls_come_last(spark):

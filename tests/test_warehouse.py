@@ -115,7 +115,8 @@ def test_three_loads_fill_one_table_and_a_restart_doubles_nothing(spark, warehou
 
 
 def test_the_validation_report_by_hand(spark, warehouse):
-    rows = [request("1"), request("1", status=" ", closed_date="2025-01-01T22:00:00"), request(None)]
+    closed = request("1", status=" ", closed_date="2025-01-01T22:00:00")
+    rows = [request("1"), closed, request(None)]
     warehouse.write(raw_table(spark, rows), warehouse.raw_table)
     report = profiling.store_validation_report(warehouse, rows_loaded=2).collect()
     found = {row[1:5]: row[5:] for row in report}

@@ -29,7 +29,8 @@ def test_the_backlog_starts_with_older_requests_and_follows_the_newest_version(s
 
 def test_age_bands_turn_at_whole_days_and_a_deadline_at_the_report_time_is_not_missed(spark):
     def aged(key, due_date=None, **age):
-        return request(key, created_date=(NEW_YEAR - timedelta(**age)).isoformat(), due_date=due_date)
+        created = NEW_YEAR - timedelta(**age)
+        return request(key, created_date=created.isoformat(), due_date=due_date)
 
     rows = [
         aged("now"),

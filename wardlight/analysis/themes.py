@@ -93,7 +93,8 @@ def theme_of(note: str, cues: Mapping[str, Sequence[str]] = THEME_CUES) -> Colum
     summons was issued") nor puts it off ("will be repaired").
     """
     plain = F.regexp_replace(F.translate(F.lower(note), "’", "'"), r"(?U)\s+", " ")
-    told = F.flatten(F.transform(F.split(plain, _CLAUSE_END), lambda part: _clause_themes(part, cues)))
+    clauses = F.split(plain, _CLAUSE_END)
+    told = F.flatten(F.transform(clauses, lambda clause: _clause_themes(clause, cues)))
     # A denied repair outranks a repair, and yields to every theme that says why.
     ranked = [OTHER, *(name for name in cues if name != "fixed"), NOT_FIXED, "fixed", "in_progress"]
 

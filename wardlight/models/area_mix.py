@@ -18,7 +18,7 @@ _MAX_ITERATIONS = 1000
 
 
 def _mixes(staged: DataFrame, min_requests: int) -> tuple[DataFrame, int]:
-    """Per postal code, the `positions` and `shares` of just the types it has; and how many exist."""
+    """Per postal code, the `positions` and `shares` of the types it has; and how many exist."""
     rows = tidied(dated(staged), "complaint_type").withColumn("code", postal_code("incident_zip"))
     pairs = materialize(count_by(rows, ["code", "complaint_type"], "n"), "pairs")
     types = pairs.select("complaint_type").distinct()
@@ -45,7 +45,8 @@ def _mixes(staged: DataFrame, min_requests: int) -> tuple[DataFrame, int]:
 def _as_points(mixes: DataFrame, width: int) -> DataFrame:
     """The mixes with sparse vectors as `features`, which JSON can make without leaving the JVM."""
     vector = f"named_struct('type', 0, 'size', {width}, 'indices', positions, 'values', shares)"
-    parsed = F.from_json(F.expr(f"to_json(struct({vector} AS v))"), StructType().add("v", VectorUDT()))
+    as_json = F.expr(f"to_json(struct({vector} AS v))")
+    parsed = F.from_json(as_json, StructType().add("v", VectorUDT()))
     return mixes.withColumn("features", parsed.v)
 
 
@@ -80,7 +81,9 @@ def cluster_areas_by_mix(
     flood of one-off spellings costs what its rows cost.
     """
     areas = materialize(_with_clusters(*_mixes(staged, min_requests), clusters, seed), "assigned")
-    sizes = areas.groupBy("cluster").agg(F.expr("count(*) areas"), F.expr("min(incident_zip) first"))
+    sizes = areas.groupBy("cluster").agg(
+        F.expr("count(*) AS areas"), F.expr("min(incident_zip) AS first")
+    )
     sizes = sizes.withColumn("cluster_no", F.expr("row_number() OVER (ORDER BY first)"))
     entries = areas.join(sizes, "cluster").selectExpr(
         "incident_zip",
@@ -90,7 +93,9 @@ def cluster_areas_by_mix(
         "inline(arrays_zip(positions, shares)) AS (position, share)",
     )
     centres = entries.groupBy("cluster_no", "position").agg(F.expr("sum(share) / max(areas) mean"))
-    whole = centres.groupBy("cluster_no").agg(F.expr("sum(mean * mean) norm"), F.expr("count(*) types"))
+    whole = centres.groupBy("cluster_no").agg(
+        F.expr("sum(mean * mean) AS norm"), F.expr("count(*) AS types")
+    )
     # The types that an area lacks add the rest of its centre's squared length.
     lacking = "IF(count(*) = max(types), 0, greatest(max(norm) - sum(mean * mean), 0))"
     return (

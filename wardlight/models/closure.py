@@ -48,7 +48,8 @@ def _fit_effects(staged: DataFrame, log_wait: Column) -> DataFrame:
     fitted = []
     for factor, half_trust in _HALF_TRUST.items():
         effect = median * F.sum("requests") / (F.sum("requests") + half_trust)
-        levels, size = materialize_sized(cells.groupBy(factor).agg(effect.alias("effect")), "effects")
+        by_level = cells.groupBy(factor).agg(effect.alias("effect"))
+        levels, size = materialize_sized(by_level, "effects")
         fitted.append(levels.selectExpr(f"'{factor}' AS factor", f"{factor} AS level", "effect"))
         explained = cells.join(broadcast_if_small(levels, size["bytes"]), factor)
         cells = explained.withColumn("rest", F.expr("rest - effect")).drop("effect")
@@ -105,7 +106,8 @@ def _share_beyond_each(steps: DataFrame) -> DataFrame:
         F.expr(f"sequence(zeroifnull(min({usual})) - 1, zeroifnull(max({usual})) + 1) AS span"),
     )
     # Half of a step's own bin counts as beyond it.
-    beyond = "aggregate(bins, 0D, (so_far, bin) -> so_far + bin.n * (1 + sign(bin.step - step)) / 2)"
+    part_beyond = "bin.n * (1 + sign(bin.step - step)) / 2"
+    beyond = f"aggregate(bins, 0D, (so_far, bin) -> so_far + {part_beyond})"
     every_step = F.explode(F.array_prepend("span", F.lit(_BEFORE_CREATION).cast("long")))
     return histogram.withColumn("step", every_step).selectExpr(
         "step", f"({beyond} + 0.5D) / (total + 1) AS late_probability"
@@ -130,7 +132,8 @@ def predict_lateness(staged: DataFrame, folder: str) -> DataFrame:
     risk = load_table(spark, folder, "overshoot_risk")
     # No training wait lies outside the table, so the risk is level beyond both its ends.
     lowest, highest = risk.where(step != _BEFORE_CREATION).agg(F.min(step), F.max(step)).first()
-    tabled = F.when(step > highest, highest).when(step.between(_BEFORE_CREATION + 1, lowest), lowest)
+    below = step.between(_BEFORE_CREATION + 1, lowest)
+    tabled = F.when(step > highest, highest).when(below, lowest)
     return (
         _with_expected(staged, load_table(spark, folder, "wait_effects"))
         .withColumn("step", _steps_beyond_expected("due_datetime"))

@@ -38,10 +38,10 @@ def forecast_daily_volume(
     """`predicted_count` per borough, agency and day from `start`, beside the `actual_count`.
 
     A pair's own mean for each weekday of the last `level_weeks` is true to the pair but noisy. The
-    same volume spread by its agency's long-run pattern is steady but may not fit the pair. Each pair
-    moves from the first towards the second as far as its week-to-week noise explains the gap between
-    them (James and Stein, 1961). So real peaks and growth stay, and no count is ever clipped. Rows
-    from `start` on change no prediction.
+    same volume spread by its agency's long-run pattern is steady but may not fit the pair. Each
+    pair moves from the first towards the second as far as its week-to-week noise explains the gap
+    between them (James and Stein, 1961). So real peaks and growth stay, and no count is ever
+    clipped. Rows from `start` on change no prediction.
     """
     if level_weeks < 2:
         raise ValueError("noise cannot be measured on fewer than two weeks")

@@ -53,7 +53,8 @@ def train_routing(staged: DataFrame, folder: str) -> None:
 def _backed_off(kind: str, general: Column, weight: float) -> Column:
     """An agency's share under one kind of clue, with `weight` requests shared as `general` says."""
     hits = F.zeroifnull(kind)
-    return (hits + weight * general) / (F.sum(hits).over(Window.partitionBy(*INPUT_COLUMNS)) + weight)
+    support = F.sum(hits).over(Window.partitionBy(*INPUT_COLUMNS))
+    return (hits + weight * general) / (support + weight)
 
 
 def suggest_agency(staged: DataFrame, folder: str) -> DataFrame:

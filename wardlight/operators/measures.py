@@ -91,7 +91,7 @@ def percentile_hours(percentiles: Mapping[str, int] = USUAL_PERCENTILES) -> list
     """
     fractions = ", ".join(f"{percent / 100}D" for percent in percentiles.values())
     picked = f"percentile_disc(array({fractions})) WITHIN GROUP (ORDER BY {_HOURS})"
-    return [F.expr(f"bigint({picked}[{at}]) AS {name}_hours") for at, name in enumerate(percentiles)]
+    return [F.expr(f"bigint({picked}[{n}]) AS {name}_hours") for n, name in enumerate(percentiles)]
 
 
 def rounded_days(hours: str) -> Column:

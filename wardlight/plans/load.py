@@ -115,8 +115,10 @@ def draft_files(
 ) -> list[Draft]:
     """The accepted rows, then the ledgers, as the whole of their tables or as one `part`."""
     stale = [] if part else emptied_ledgers(warehouse, table, ("rejected", "runs"))
-    contents = [(screening.accepted_rows(), table, "raw"), (screening.files, f"{table}_files", None)]
-    return side_by_side(warehouse.spark, lambda each: warehouse.draft(*each, part), contents) + stale
+    rows = screening.accepted_rows()
+    contents = [(rows, table, "raw"), (screening.files, f"{table}_files", None)]
+    drafts = side_by_side(warehouse.spark, lambda each: warehouse.draft(*each, part), contents)
+    return drafts + stale
 
 
 def _finished(warehouse: Warehouse, table: str, ledger: str, *counts: int) -> Load:

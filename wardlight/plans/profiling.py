@@ -57,7 +57,8 @@ def _findings(profile: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     first, second, *_ = *(label(profile.schema[key]) for key in keys), *["string(NULL)"] * 2
     figures = ", ".join(finding(field) for field in profile.schema if field.name not in keys)
-    return profile.selectExpr(f"{first} label", f"{second} second_label", f"inline(array({figures}))")
+    labels = f"{first} AS label", f"{second} AS second_label"
+    return profile.selectExpr(*labels, f"inline(array({figures}))")
 
 
 def store_validation_report(
@@ -102,5 +103,5 @@ def data_dictionary(warehouse: Warehouse, raw_table: str | None = None) -> DataF
     tables = {"raw": raw_table or warehouse.raw_table, "staging": warehouse.staging_view}
     tables |= {name: warehouse.mart_table(name) for name in MARTS}
     ensure_staging(warehouse, raw_table)
-    described = {model: _described_columns(warehouse, model, name) for model, name in tables.items()}
+    described = {model: _described_columns(warehouse, model, tables[model]) for model in tables}
     return tagged_union(described, "model_name")

@@ -115,7 +115,8 @@ def load_files_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("file_name")
         .agg(F.min("line_no").alias("first_bad_line_no"))
     )
-    return ledger.drop("first_bad_line_no").join(numbers, "file_name", "left").select(*ledger.columns)
+    renumbered = ledger.drop("first_bad_line_no").join(numbers, "file_name", "left")
+    return renumbered.select(*ledger.columns)
 
 
 def consolidate_loads(spark: SparkSession, data_dir: str) -> DataFrame:

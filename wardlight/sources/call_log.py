@@ -94,7 +94,7 @@ def completed_runs(steps: DataFrame) -> DataFrame:
 
 
 def day_coverage(responses: DataFrame, steps: DataFrame) -> DataFrame:
-    """For every day from the first asked for to the last: how many runs did, and how many completed.
+    """For each day from the first asked for to the last: how many runs did, and how many completed.
 
     A day with no completed run must be extracted again; one with several will be loaded twice.
     Only the days on which the counts change are put in order, and the calendar bounds those. The
@@ -105,7 +105,8 @@ def day_coverage(responses: DataFrame, steps: DataFrame) -> DataFrame:
         .agg(F.min("start_date").alias("first"), F.max("end_date").alias("end"))
         .where("first < end")
         .join(completed_runs(steps).withColumn("completed", F.lit(1)), "extract_id", "left")
-        .selectExpr("zeroifnull(completed) completed", "stack(2, first, 1, end, -1) AS (day, change)")
+        .fillna({"completed": 0})
+        .selectExpr("completed", "stack(2, first, 1, end, -1) AS (day, change)")
         .groupBy("day")
         .agg(F.expr("sum(change) AS runs"), F.expr("sum(change * completed) AS completed"))
     )

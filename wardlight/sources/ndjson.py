@@ -73,7 +73,9 @@ def unpack_lines(lines: DataFrame, folder: str, in_order: bool = False) -> None:
 
     With `in_order`, each extract has its lines in the order of their `line_no`.
     """
-    dealt = lines.orderBy("file_name", "line_no") if in_order else lines.hint("rebalance", "file_name")
+    dealt = (
+        lines.orderBy("file_name", "line_no") if in_order else lines.hint("rebalance", "file_name")
+    )
     dealt.select("file_name", as_unpacked("line")).write.partitionBy("file_name").text(folder)
 
 

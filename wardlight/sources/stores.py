@@ -178,7 +178,9 @@ class KeyedTable(_BatchedTable):
             return self._resolved(runs, lambda scan: scan.where(listed))
         spanned = key.between(figures["first"], figures["last"])
         keys = broadcast_if_small(keys, figures["bytes"])
-        return self._resolved(runs, lambda scan: scan.where(spanned).join(keys, "unique_key", "semi"))
+        return self._resolved(
+            runs, lambda scan: scan.where(spanned).join(keys, "unique_key", "semi")
+        )
 
     def _write_run(self, rows: DataFrame, place: int, slots: dict[str, int]) -> dict:
         """Each place in the list of runs has two slots, and the one not in use is overwritten."""

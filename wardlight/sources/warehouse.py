@@ -211,7 +211,8 @@ class Warehouse:
             writer.parquet(path, "overwrite", MONTH_COLUMN)
             parts = {month: f"{folder}/{MONTH_COLUMN}={month}" for month in written.get["months"]}
         else:
-            laid_out, written = measured(rows.sortWithinPartitions("created_date") if monthly else rows)
+            ordered = rows.sortWithinPartitions("created_date") if monthly else rows
+            laid_out, written = measured(ordered)
             laid_out.write.parquet(path, "overwrite")
             parts = {part or WHOLE: folder}
         scan = self.spark.read.schema(rows.schema).parquet(escape_glob(path)).drop(MONTH_COLUMN)
@@ -223,7 +224,8 @@ class Warehouse:
         with _lock:
             tables = self._journal.state()
             for draft in drafts:
-                kept = tables.get(draft.table, {}).get("parts", {}) if draft.keeps_other_parts else {}
+                earlier = tables.get(draft.table, {}).get("parts", {})
+                kept = earlier if draft.keeps_other_parts else {}
                 tables[draft.table] = draft.entry | {"parts": kept | draft.entry["parts"]}
             self._journal.record(tables)
             for draft in drafts:

@@ -131,11 +131,12 @@ class ClosureNotices(StreamJob):
         sizes = (F.ceil(F.count_if(kind) / self.share_rows).alias(n) for n, kind in kinds.items())
         grids = sightings.groupBy("unique_key").agg(*sizes).where("rows > 1 OR columns > 1")
         own = "pmod(xxhash64(at), IF(closed, columns, rows))"
+        cell = f"IF(closed, other * columns + {own}, {own} * columns + other)"
         return (
             sightings.join(as_lookup(grids, "grids"), "unique_key", "left")
             .where("rows IS NULL OR rows * columns > 0")
             .selectExpr("*", "explode_outer(sequence(0, IF(closed, rows, columns) - 1)) AS other")
-            .withColumn("cell", F.expr(f"IF(closed, other * columns + {own}, {own} * columns + other)"))
+            .withColumn("cell", F.expr(cell))
             .select(*sightings.columns, F.zeroifnull("cell").alias("cell"))
         )
 
@@ -152,9 +153,8 @@ class ClosureNotices(StreamJob):
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        arrived, span = materialize_measured(
-            rows.distinct(), "arrived", since=F.min("at") - self.within, until=F.max("at") + self.within
-        )
+        reach = {"since": F.min("at") - self.within, "until": F.max("at") + self.within}
+        arrived, span = materialize_measured(rows.distinct(), "arrived", **reach)
         # The stored sightings are read once, and only those of the batch's keys go any further.
         old = materialize(
             self._seen.read(up_to=batch - 1)
@@ -163,7 +163,8 @@ class ClosureNotices(StreamJob):
             "known",
         )
         new = self._seen.append(arrived.join(old, arrived.columns, "left_anti"), batch)
-        both = self._in_cells(old.selectExpr("*", "false new").union(new.selectExpr("*", "true new")))
+        tagged = old.selectExpr("*", "false AS new").union(new.selectExpr("*", "true AS new"))
+        both = self._in_cells(tagged)
         opened = self._pairs(both.where("new"), both)
         closed = self._pairs(both.where("NOT new"), both.where("new"))
         self._notices.append(opened.union(closed), batch)
