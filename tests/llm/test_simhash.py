@@ -12,6 +12,7 @@ from tests.support import assert_same_rows, values
 from wardlight.llm import byte_index
 from wardlight.llm.byte_index import close_groups
 from wardlight.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from wardlight.operators import skew
 
 ROWS = [
     *ODD_ROWS,
@@ -62,7 +63,24 @@ def test_fingerprints_and_groups_match_brute_force(spark, expected):
     assert len({own for _, own, _ in expected}) > len({group for *_, group in expected}) + 5
 
 
-def test_the_first_of_each_group_stays_once(spark, expected):
+@pytest.fixture(params=[True, False], ids=["broadcast", "shuffled"])
+def broadcasts(request, monkeypatch, setting):
+    """Whether lookups count as small enough to broadcast."""
+    if not request.param:
+        monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
+        setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return request.param
+
+
+def test_texts_are_shuffled_once_at_most(spark, broadcasts, capsys):
+    kept = drop_near_duplicates(documents(spark, [(n, prose(n % 3, 50)) for n in range(6)]))
+    kept.explain()
+    # A shuffled join has one exchange for the texts and one for the list.
+    assert capsys.readouterr().out.count("hashpartitioning") == (0 if broadcasts else 2)
+    assert sorted(values(kept, "doc_id")) == [(0,), (1,), (2,)]
+
+
+def test_the_first_of_each_group_stays_once(spark, expected, broadcasts):
     docs = with_clashing_columns(documents(spark, ROWS))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
@@ -72,6 +90,7 @@ def test_the_first_of_each_group_stays_once(spark, expected):
 
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
+    assert drop_near_duplicates(documents(spark, [])).isEmpty()
 
 
 def flipped(value, bits):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardlight.llm.batches import map_texts
 from wardlight.llm.byte_index import close_groups
-from wardlight.operators.skew import as_lookup
+from wardlight.operators.skew import as_lookup, broadcast_if_small, materialize_sized
 from wardlight.scratch import materialize, materialize_measured
 
 SHINGLE_WORDS = 4
@@ -92,16 +92,27 @@ def drop_near_duplicates(
 
     That is one per group where ids are unique. Rows with one id and one text stay once. Different
     texts under one id, or in a group that has only null ids, cannot be ranked and all stay.
+
+    Only the rows that go or repeat are looked up. While that list is small enough to broadcast, no
+    text is shuffled; beyond that, each is shuffled once.
     """
     identity = F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest"))
     fingerprint = simhash(F.col("text"), shingle_words).alias("fingerprint")
     grouped = with_components(
         docs.select("doc_id", identity.alias("identity"), fingerprint), max_distance
     )
-    keepers = grouped.where("doc_id <=> component_id").select("identity")
-    return (
-        docs.select(F.struct("*").alias("row"), identity.alias("identity"))
-        .join(keepers, "identity", "left_semi")
-        .dropDuplicates(["identity"])
-        .select("row.*")
+    listed, figures = materialize_sized(
+        grouped.groupBy("identity")
+        .agg(F.expr("bool_or(doc_id <=> component_id) AS stays"), F.count("*").alias("copies"))
+        .where("NOT stays OR copies > 1")
+        .drop("copies"),
+        "near-copies",
+        repeated=F.count_if("stays"),
     )
+    listed = broadcast_if_small(listed, figures["bytes"])
+    rows = docs.select(F.struct("*").alias("row"), identity.alias("identity"))
+    kept = rows.join(listed, "identity", "left_anti")
+    if figures["repeated"]:
+        repeated = rows.join(listed.where("stays"), "identity", "left_semi")
+        kept = kept.unionByName(repeated.dropDuplicates(["identity"]))
+    return kept.select("row.*")
