@@ -41,6 +41,25 @@ def test_a_stopped_and_repeated_load_gives_the_ids_of_an_unbroken_one(spark, war
     assert "string" not in dict(warehouse.read(star.fact_table).dtypes).values()
 
 
+def test_a_load_rewrites_only_the_months_that_it_changes(spark, warehouse):
+    def made(key, month, **values):
+        return request(key, created_date=f"2025-{month:02}-28T10:00:00", **values)
+
+    def stored():
+        facts = warehouse.read(star.fact_table)
+        return facts.selectExpr("month(created_date) month", "request_count", "input_file_name()")
+
+    star = StarSchema(warehouse, new_folder(spark, "star"))
+    star.load(raw_table(spark, [made("1", 1), made("2", 2), made("3", 3)]), 1)
+    february = stored().where("month = 2").collect()
+    redated = raw_table(spark, [made("1", 3, ingested_at=stamp(2))])
+    # The third load brings nothing new, and so has no month to write.
+    for number in (2, 3):
+        star.load(redated, number)
+        assert_rows(stored().select("month", "request_count"), (2, 1), (3, 2))
+        assert stored().where("month = 2").collect() == february
+
+
 def test_ids_with_no_member_or_several_are_reported(spark):
     facts = spark.createDataFrame([(1,), (2,), (2,), (3,), (None,)], "agency_id BIGINT")
     members = spark.createDataFrame([(1,), (2,), (2,)], "member_id BIGINT")

@@ -5,11 +5,11 @@ Members keep their ids for good, so a saved slicer means the same after every re
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.concurrency import side_by_side
-from wardlight.operators.counting import count_by, tagged_union
+from wardlight.operators.counting import count_by, tagged_union, union_all
 from wardlight.operators.marts import GEOGRAPHY_LABELS, by_day
 from wardlight.operators.measures import request_counts, summed
 from wardlight.operators.ordering import with_position
@@ -39,10 +39,21 @@ def broken_references(facts: DataFrame, members: Mapping[str, DataFrame]) -> Dat
     return tagged_union(matched, "dimension").fillna({"members": 0}).where("members != 1")
 
 
+def _month(day: str) -> Column:
+    return F.expr(f"left(string({day}), 7)")
+
+
+def _within(day: str, first_month: str, last_month: str) -> Column:
+    """Whether the day lies in a span of months, as a condition that reaches the scan."""
+    first, last = (F.lit(f"{month}-01").cast("date") for month in (first_month, last_month))
+    return F.col(day).between(first, F.last_day(last))
+
+
 class StarSchema:
     """The tables `dim_<name>` and `fact_daily_requests` of the marts layer, over current requests.
 
-    The requests themselves are kept in `folder`. All four tables change in one step.
+    The requests themselves are kept in `folder`. All four tables change in one step, and a load
+    rewrites only the months of the facts in which it changes a request.
     """
 
     def __init__(self, warehouse: Warehouse, folder: str) -> None:
@@ -76,13 +87,42 @@ class StarSchema:
         draft = self._warehouse.draft(members, table, part=f"load-{number}")
         return draft, known.unionByName(draft.rows)
 
+    def _stale_months(self) -> list[str] | None:
+        """The months, as YYYY-MM, that the last merge changed; None if no facts are stored yet."""
+        if not self._warehouse.exists(self.fact_table):
+            return None
+        months = self._requests.changed_days().select(_month("created_date")).distinct()
+        return sorted(month for (month,) in months.collect())
+
+    def _cells(self, months: list[str] | None) -> DataFrame:
+        """The counts of current requests per day and labels, in some months or in all."""
+        requests = self._requests.table.read()
+        if months is not None:
+            spanned = _within("created_day", months[0], months[-1]) if months else F.lit(False)
+            requests = requests.where(spanned & _month("created_day").isin(months))
+        staged = stage_requests(requests.select(*self._requests.columns))
+        by_labels = tidied(by_day(staged), *GEOGRAPHY_LABELS).groupBy(
+            "created_date", *GEOGRAPHY_LABELS
+        )
+        counts = by_labels.agg(*request_counts(FACT_COUNTS))
+        return materialize(counts.sortWithinPartitions("created_date"), "cells")
+
+    def _draft_facts(self, facts: DataFrame, months: list[str] | None) -> list[Draft]:
+        if months is None:
+            return [self._warehouse.draft(facts, self.fact_table, monthly=True)]
+
+        def draft(month: str) -> Draft:
+            own = facts.where(_within("created_date", month, month)).hint("rebalance")
+            return self._warehouse.draft(own, self.fact_table, part=month, monthly=True)
+
+        return side_by_side(self._warehouse.spark, draft, months)
+
     def _catch_up(self) -> None:
         number = self._requests.table.last_batch()
         if number == NO_BATCH or self._is_published(number):
             return
-        current = tidied(by_day(stage_requests(self._requests.read())), *GEOGRAPHY_LABELS)
-        by_labels = current.groupBy("created_date", *GEOGRAPHY_LABELS)
-        facts = cells = materialize(by_labels.agg(*request_counts(FACT_COUNTS)), "cells")
+        months = self._stale_months()
+        facts = cells = self._cells(months)
         extended = side_by_side(
             self._warehouse.spark, lambda name: self._extend(name, cells, number), DIMENSIONS
         )
@@ -91,10 +131,11 @@ class StarSchema:
             ids = members[name].selectExpr(*labels, f"member_id AS {name}_id")
             facts = facts.join(broadcast_if_small(ids), labels, "left")
         facts = facts.select("created_date", *(f"{name}_id" for name in DIMENSIONS), *FACT_COUNTS)
-        stored = self._warehouse.draft(facts, self.fact_table, monthly=True)
-        if broken := broken_references(stored.rows, members).first():
+        stored = self._draft_facts(facts, months)
+        written = union_all([facts.limit(0), *(draft.rows for draft in stored)])
+        if broken := broken_references(written, members).first():
             raise ValueError(f"load {number} is not published, because of the fact id {broken}")
-        self._warehouse.publish(stored, *(draft for draft, _ in extended))
+        self._warehouse.publish(*stored, *(draft for draft, _ in extended))
 
     def member_totals(self) -> DataFrame:
         """Every member of every dimension with its counts, which are 0 once no request uses it."""
