@@ -137,7 +137,7 @@ def test_the_next_event_is_found_across_slots_that_part_a_hot_key(spark, plan, s
         since: next((at for at in times if since <= at <= since + 20), None)
         for since in range(-30, 100)
     }
-    assert re.search(r"windowspecdefinition\((1|key#\d+), slot#\d+L, since", plan(joined))
+    assert re.search(r"windowspecdefinition\((1|key#\d+), _slot#\d+L, since", plan(joined))
 
 
 def test_a_hot_key_is_split_against_a_large_lookup_but_not_an_aggregate(
