@@ -13,7 +13,7 @@ from wardlight.operators.counting import tagged_union
 from wardlight.operators.marts import MART_INPUTS, MARTS
 from wardlight.operators.measures import COUNTS, summed
 from wardlight.operators.staging import STAGED_COLUMNS, staging_query
-from wardlight.scratch import materialize
+from wardlight.scratch import materialize, measured
 from wardlight.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
@@ -89,8 +89,10 @@ def check_quality(warehouse: Warehouse, raw_table: str | None = None) -> Quality
     marts = {name: warehouse.read(warehouse.mart_table(name)) for name in MARTS}
 
     table = warehouse.mart_table("quality_report")
-    total = warehouse.write(assertions.quality_report(raw, staged, marts), table)
-    report = warehouse.read(table)
-    quality = Quality(report, report.where("NOT passed").count())
+    report, outcome = measured(
+        assertions.quality_report(raw, staged, marts), failed=F.count_if(~F.col("passed"))
+    )
+    total = warehouse.write(report, table)
+    quality = Quality(warehouse.read(table), outcome.get["failed"])
     log.info("%d of %d assertions failed", quality.failed_assertions, total)
     return quality

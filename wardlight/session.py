@@ -14,6 +14,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams and backfills repeat their plans, and compiling them again loses the JVM's warm-up.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A mart's quantiles are kept in a hash table up to this many groups a task. By default, a task
+    # with over 128 groups sorts all its rows instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # No job adds classes to its session, and a class loader per session slows every compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression slows plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
