@@ -124,10 +124,22 @@ def test_a_sharded_host_is_counted_as_a_whole(spark):
         sharded.select("page_id", "text").collect(),
         [(number, "\n\n".join(article(100 + number))) for number in range(40)],
     )
-    too_rare = extracted(spark, rows, rule=Repetition(share=0.06), shard_pages=5).collect()
+    too_rare = extracted(spark, rows, rule=Repetition(pages=3), shard_pages=5).collect()
     assert all(row.text.startswith(prose(5000 + row.page_id // 2, 15)) for row in too_rare)
 
 
+@pytest.mark.parametrize("shard_pages", [40, 1000])
+def test_a_notice_on_two_pages_goes_however_large_the_host(spark, shard_pages):
+    def page(number):
+        notice = f"<div>{prose(50_000 + number // 2, 15)}</div>" if number < 20 else ""
+        return notice + bare_page(article(100 + number), number)
+
+    rows = [(number, f"http://one.example/{number}", page(number)) for number in range(600)]
+    found = extracted(spark, rows, shard_pages=shard_pages).collect()
+    right = sum(row.text == "\n\n".join(article(100 + row.page_id)) for row in found)
+    assert (right, len(found)) == (600, 600)
+
+
 def test_unmarked_comments_go_but_no_part_of_a_scattered_article(spark):
     first, second, third = article(1)
     layouts = [

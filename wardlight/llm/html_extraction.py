@@ -4,16 +4,15 @@ The token streams of a host's pages are concatenated, and a suffix array finds t
 that distinct pages share. Blocks that these cover are boilerplate; the unique runs stay.
 
 A large host is dealt into shards, each with its own suffix array, yet the counts that decide are
-exact for the whole host. A substring on a share s of the host's pages gets at least half of that
-count from shards where its share is s/2 or more. So shards report those substrings, the ones whose
-reports add up to enough are counted in every shard, and the totals come back for the removal. There
-are at most 2/s times as many candidates as an average page has tokens, whatever the host's size.
+exact for the whole host. A substring that a shard has once may be in another shard too, so shards
+report all their substrings. The reports are dealt by hash into as many groups as there are shards
+and summed there, and each shard gets back the totals of the repeats that it holds. So no group is
+much larger than a shard, whatever the host's size; the price is a shuffled hash for each substring.
 
 Repetition alone cannot tell everything. A host may have a single page, comments never repeat, and
 articles quote each other. So markup has a say too; see `extract_main_text`.
 """
 
-import math
 import zlib
 from collections import Counter
 from dataclasses import dataclass
@@ -21,16 +20,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wardlight.llm.arrays import find_sorted, window_hashes
+from wardlight.llm.arrays import find_sorted, run_starts, window_hashes
 from wardlight.llm.batches import map_texts, strings
 from wardlight.llm.html_blocks import BLOCK_TYPE, Block, visible_blocks
 from wardlight.llm.suffix_array import distinct_pages, shared_substrings
 from wardlight.operators.skew import as_lookup
-from wardlight.scratch import materialize
 
 # A shard holds about this many pages, or fewer if their HTML is larger than this.
 SHARD_PAGES = 512
@@ -41,6 +39,11 @@ _RESULT = pa.schema(
     [("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string())]
     + [(name, pa.int64()) for name in ("n_chars", "repeated_chars", "marked_chars")]
 )
+# The page counts that one shard of a host sends to another. Lists spare Spark a row for each key.
+_COUNTS = pa.schema(
+    [(name, pa.int64()) for name in ("host", "sender", "shard")]
+    + [(name, pa.list_(pa.int64())) for name in ("keys", "pages")]
+)
 
 
 @dataclass(frozen=True)
@@ -48,12 +51,12 @@ class Repetition:
     """How much repetition makes boilerplate.
 
     A substring is `tokens` long, counting words and the edges of blocks. It is repeated if it is on
-    two pages and on `share` of the host's pages. Inside the article it must be part of the host's
+    `pages` pages of a host, however large. Inside the article it must be part of the host's
     template: on `template_pages` pages and on `template_share` of them all.
     """
 
     tokens: int = 8
-    share: float = 0.01
+    pages: int = 2
     template_pages: int = 5
     template_share: float = 0.75
 
@@ -149,49 +152,46 @@ def _main_text(
     return text, len(text), repeated, marked
 
 
-def _to_each_shard(per_host: DataFrame) -> GroupedData:
-    shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-    return per_host.withColumn("shard", shard).groupBy("host", "shard")
+def _sent(group: pa.Table, to: np.ndarray, keys: np.ndarray, pages: np.ndarray) -> pa.Table:
+    """A group's counts as one row for each shard that they go `to`."""
+    # Equal counts side by side compress well.
+    order = np.lexsort((pages, to))
+    firsts = np.flatnonzero(run_starts(to[order]))
+    bounds = pa.array(np.append(firsts, len(order)), pa.int32())
+    origin = (pa.repeat(group[name][0], len(firsts)) for name in ("host", "shard"))
+    lists = (pa.ListArray.from_arrays(bounds, values[order]) for values in (keys, pages))
+    return pa.table([*origin, to[order[firsts]], *lists], schema=_COUNTS)
 
 
-def _host_repeats(shards: GroupedData, hosts: DataFrame, rule: Repetition) -> DataFrame:
-    """Each host that repeats anything, with `repeats`: its (substring, pages), sorted."""
-    counted = "host BIGINT, host_pages BIGINT, shards BIGINT, substring BIGINT, pages BIGINT"
+def _reported(shard: pa.Table, keys: np.ndarray, pages: np.ndarray) -> pa.Table:
+    """A shard's counts, addressed so that all counts of one key meet."""
+    return _sent(shard, (keys >> 32) % shard["shards"][0].as_py(), keys, pages)
 
-    def rows(host: pa.Table, substrings: np.ndarray, pages: np.ndarray) -> pa.Table:
-        own = host.select(["host", "host_pages", "shards"]).take(np.zeros(len(pages), np.int64))
-        return own.append_column("substring", [substrings]).append_column("pages", [pages])
 
-    def report(pages: pa.Table, host: pa.Table) -> pa.Table:
-        stream = _Stream(pages, rule.tokens)
-        whole_host = len(pages) == host["host_pages"][0].as_py()
-        enough = max(math.ceil(rule.share / 2 * len(pages)), 2 if whole_host else 1)
-        starts, counts = shared_substrings(stream.tokens, stream.page, rule.tokens, enough)
-        return rows(host, stream.hashes[starts], counts)
+def _unpacked(counts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return pc.list_flatten(counts["keys"]).to_numpy(), pc.list_flatten(counts["pages"]).to_numpy()
+
 
-    def recount(pages: pa.Table, host: pa.Table) -> pa.Table:
-        stream, (candidates, _) = _Stream(pages, rule.tokens), _repeats_of(host)
-        starts, which = stream.occurrences(candidates)
-        counts = distinct_pages(which, stream.page[starts], len(candidates))
-        return rows(host, candidates[counts > 0], counts[counts > 0])
+def _received(totals: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The keys that came back to a shard, sorted, and the pages of the host that have each."""
+    keys, pages = _unpacked(totals)
+    order = np.argsort(keys)
+    return keys[order], pages[order]
 
-    def reaching(counts: DataFrame, share: float, least: int) -> DataFrame:
-        return (
-            counts.groupBy("host", "host_pages", "shards", "substring")
-            .agg(F.sum("pages").alias("pages"))
-            .where(F.col("pages") >= F.greatest(share * F.col("host_pages"), F.lit(least)))
-            .groupBy("host", "host_pages", "shards")
-            .agg(F.sort_array(F.collect_list(F.struct("substring", "pages"))).alias("repeats"))
-        )
 
-    reports = shards.cogroup(_to_each_shard(hosts)).applyInArrow(report, counted)
-    candidates = _to_each_shard(reaching(reports, rule.share / 2, 1))
-    return reaching(shards.cogroup(candidates).applyInArrow(recount, counted), rule.share, 2)
+def _host_totals(reports: DataFrame, least: int) -> DataFrame:
+    """The sum of each key's counts, if `least` or more, for each shard that reported the key."""
 
+    def add_up(counts: pa.Table) -> pa.Table:
+        keys, pages = _unpacked(counts)
+        sizes = pc.list_value_length(counts["keys"]).to_numpy()
+        sender = np.repeat(counts["sender"].to_numpy(), sizes)
+        which = np.unique(keys, return_inverse=True)[1]
+        totals = np.bincount(which, pages).astype(np.int64)[which]
+        enough = totals >= least
+        return _sent(counts, sender[enough], keys[enough], totals[enough])
 
-def _repeats_of(host: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    repeats = host["repeats"].combine_chunks().flatten()
-    return repeats.field("substring").to_numpy(), repeats.field("pages").to_numpy()
+    return reports.groupBy("host", "shard").applyInArrow(add_up, reports.schema)
 
 
 def extract_main_text(
@@ -212,11 +212,8 @@ def extract_main_text(
         F.col("page_id").cast("long"), "url", "html", F.xxhash64(host).alias("host")
     )
     load = F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / SHARD_BYTES)
-    hosts = materialize(
-        pages.groupBy("host").agg(F.count("*").alias("host_pages"), F.ceil(load).alias("shards")),
-        "hosts",
-    )
-    large = as_lookup(hosts.where("shards > 1").select("host", "shards"), "large-hosts")
+    hosts = pages.groupBy("host").agg(F.ceil(load).alias("shards"))
+    large = as_lookup(hosts.where("shards > 1"), "large-hosts")
     # The partition that a row comes from parts even rows that are the same in every column.
     lot = F.xxhash64("page_id", "url", "html", F.spark_partition_id())
     blocks = map_texts(
@@ -227,15 +224,24 @@ def extract_main_text(
     shards = (
         pages.withColumn("lot", lot)
         .join(large, "host", "left")
-        .withColumn("shard", F.pmod("lot", F.coalesce("shards", F.lit(1))))
-        .select("host", "shard", "page_id", "url", blocks.alias("blocks"))
+        .withColumn("shards", F.coalesce("shards", F.lit(1)))
+        .withColumn("shard", F.pmod("lot", "shards"))
+        .select("host", "shard", "shards", "page_id", "url", blocks.alias("blocks"))
         .groupBy("host", "shard")
     )
 
-    def remove(shard: pa.Table, own_host: pa.Table) -> pa.Table:
+    def report(shard: pa.Table) -> pa.Table:
         stream = _Stream(shard, rule.tokens)
-        support = stream.support(*_repeats_of(own_host)).tolist()
-        host_pages = max(own_host["host_pages"].to_pylist(), default=0)
+        enough = rule.pages if shard["shards"][0].as_py() == 1 else 1
+        starts, counts = shared_substrings(stream.tokens, stream.page, rule.tokens, enough)
+        # The host's own key is on every page, so its total is the host's size.
+        keys = np.append(stream.hashes[starts], shard["host"][0].as_py())
+        return _reported(shard, keys, np.append(counts, len(shard)))
+
+    def remove(shard: pa.Table, totals: pa.Table) -> pa.Table:
+        stream, (keys, counts) = _Stream(shard, rule.tokens), _received(totals)
+        support = stream.support(keys, counts).tolist()
+        host_pages = counts[keys == shard["host"][0].as_py()].sum()
         template = max(rule.template_pages, rule.template_share * host_pages)
         found = list(map(Block, *(field.to_pylist() for field in stream.blocks.flatten())))
         results, first = [], 0
@@ -245,5 +251,6 @@ def extract_main_text(
             results.append((page_id.as_py(), url.as_py(), *extracted))
         return pa.Table.from_struct_array(pa.array(results, pa.struct(_RESULT)))
 
-    repeats = _to_each_shard(_host_repeats(shards, hosts, rule))
-    return shards.cogroup(repeats).applyInArrow(remove, from_arrow_schema(_RESULT))
+    repeats = _host_totals(shards.applyInArrow(report, from_arrow_schema(_COUNTS)), rule.pages)
+    totals = repeats.groupBy("host", "shard")
+    return shards.cogroup(totals).applyInArrow(remove, from_arrow_schema(_RESULT))
