@@ -140,6 +140,24 @@ def test_a_notice_on_two_pages_goes_however_large_the_host(spark, shard_pages):
     assert (right, len(found)) == (600, 600)
 
 
+def test_a_notice_in_the_articles_of_one_layout_or_folder_goes_and_quotes_stay(spark):
+    notice, quote = prose(7003, 20), prose(7004, 20)
+    # On each host, one thing sets the first ten of twenty pages apart: (class, sibling, folder).
+    sections = [("sport", "", "news"), ("", "<aside>Scores</aside>", "news"), ("", "", "sport")]
+    rows, wanted = [], {}
+    for site, section in enumerate(sections):
+        for number in range(20):
+            name, beside, folder = section if number < 10 else ("", "", "news")
+            quoting = 8 if folder == "sport" else 6
+            blocks = article(100 + number) + [quote] * (number % 10 < quoting)
+            body = "".join(f"<p>{block}</p>" for block in blocks + [notice] * (number < 10))
+            page = f"{beside}<article class='post-{number} {name}'><h1>{number}</h1>{body}"
+            wanted[len(rows)] = "\n\n".join([str(number), *blocks])
+            rows.append((len(rows), f"http://site{site}.example/{folder}/{number}", page))
+    found = extracted(spark, rows, shard_pages=4).collect()
+    assert (sum(row.text == wanted[row.page_id] for row in found), len(found)) == (60, 60)
+
+
 def test_unmarked_comments_go_but_no_part_of_a_scattered_article(spark):
     first, second, third = article(1)
     layouts = [

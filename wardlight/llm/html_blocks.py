@@ -2,6 +2,7 @@
 
 import html
 import re
+import zlib
 from collections import Counter
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -60,6 +61,7 @@ BLOCK_TYPE = (
     "STRUCT<text: STRING, tag: STRING, container: INT, chrome: BOOLEAN, linked: BOOLEAN, "
     "in_article: BOOLEAN, in_main: BOOLEAN, nearness: INT>"
 )
+PAGE_TYPE = f"STRUCT<layout: BIGINT, blocks: ARRAY<{BLOCK_TYPE}>>"
 
 
 class Block(NamedTuple):
@@ -75,11 +77,19 @@ class Block(NamedTuple):
     nearness: int  # How many elements, sections aside, hold both the block and a headline.
 
 
+class Page(NamedTuple):
+    """A page's blocks, and a hash that pages built alike have in common."""
+
+    layout: int
+    blocks: list[Block]
+
+
 @dataclass(slots=True)
 class _Element:
     tag: str
     parent: int
     mark: str | None
+    attribute_text: str = ""
     block: int = 0
     container: int = 0
     unseen: bool = False
@@ -183,6 +193,7 @@ class _Reader:
                 tag,
                 self._current,
                 mark,
+                attribute_text,
                 block=number if is_block else parent.block,
                 container=number if tag in _CONTAINER_TAGS else parent.container,
                 unseen=parent.unseen or mark == "unseen" or inline_chrome,
@@ -235,8 +246,28 @@ def _settle(elements: list[_Element]) -> None:
         element.nearness = parent.nearness + wraps_title
 
 
-def visible_blocks(page: str) -> list[Block]:
-    """The page's blocks in order, with references decoded and white space as single spaces.
+def _layout(elements: list[_Element]) -> int:
+    """A hash of the tags and classes that wrap the content, and of the tags that stand beside them.
+
+    What changes from page to page is left out: the body of the article, how often a tag recurs,
+    and the numbers and topics in class names.
+    """
+    parts = set()
+    for element in elements[1:]:
+        parent = elements[element.parent]
+        if element.holds_title or element.holds_content:
+            found = _ATTRIBUTE.findall(element.attribute_text)
+            classes = " ".join(text.strip("\"'") for name, text in found if name.lower() == "class")
+            words = _NAME_WORD.findall(_DESCRIBING_NAME.sub("", classes))
+            parts.add((parent.tag, element.tag, *sorted(set(words))))
+        elif element.tag in _BLOCK_TAGS and not (parent.in_article or parent.in_main):
+            if parent.holds_title or parent.holds_content or parent.tag in ("", "body"):
+                parts.add((parent.tag, element.tag))
+    return zlib.crc32(ascii(sorted(parts)).encode())
+
+
+def read_page(page: str) -> Page:
+    """The page's layout and blocks, in order, with references decoded and single spaces.
 
     One line break is white space and two in a row end a block. Scripts, styles, comments, controls
     and hidden elements are no text. Of a header inside the content, only the headings are content.
@@ -262,4 +293,9 @@ def visible_blocks(page: str) -> list[Block]:
         chrome = at.chrome or (at.in_header and not headline)
         place = at.in_article, at.in_main, at.nearness
         blocks.append(Block(text, at.tag, at.container, chrome, linked, *place))
-    return blocks
+    return Page(_layout(reader.elements), blocks)
+
+
+def visible_blocks(page: str) -> list[Block]:
+    """The blocks alone; see `read_page`."""
+    return read_page(page).blocks

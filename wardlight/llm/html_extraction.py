@@ -13,6 +13,7 @@ Repetition alone cannot tell everything. A host may have a single page, comments
 articles quote each other. So markup has a say too; see `extract_main_text`.
 """
 
+import re
 import zlib
 from collections import Counter
 from dataclasses import dataclass
@@ -24,9 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wardlight.llm.arrays import find_sorted, run_starts, window_hashes
+from wardlight.llm.arrays import GOLDEN, find_sorted, run_starts, window_hashes
 from wardlight.llm.batches import map_texts, strings
-from wardlight.llm.html_blocks import BLOCK_TYPE, Block, visible_blocks
+from wardlight.llm.html_blocks import PAGE_TYPE, Block, read_page
 from wardlight.llm.suffix_array import distinct_pages, shared_substrings
 from wardlight.operators.skew import as_lookup
 
@@ -35,6 +36,7 @@ SHARD_PAGES = 512
 SHARD_BYTES = 8 << 20
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
+_SECTION = re.compile(_HOST + r"[^/?#]*(?P<folder>/[^/?#]*/|)")
 _RESULT = pa.schema(
     [("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string())]
     + [(name, pa.int64()) for name in ("n_chars", "repeated_chars", "marked_chars")]
@@ -51,8 +53,10 @@ class Repetition:
     """How much repetition makes boilerplate.
 
     A substring is `tokens` long, counting words and the edges of blocks. It is repeated if it is on
-    `pages` pages of a host, however large. Inside the article it must be part of the host's
-    template: on `template_pages` pages and on `template_share` of them all.
+    `pages` pages of a host, however large. Inside the article it must be part of a template: on
+    `template_pages` pages and on `template_share` of the pages of a family. Each page is in three
+    families: its host, the host's pages with the same layout, and those in the same top folder.
+    A folder may just gather articles on one topic, so there it must be on every page.
     """
 
     tokens: int = 8
@@ -65,7 +69,7 @@ class _Stream:
     """The tokens of a shard's pages in a row: each block's words between two marks of its tag."""
 
     def __init__(self, pages: pa.Table, length: int) -> None:
-        listed = pages["blocks"].combine_chunks()
+        listed = pages["parsed"].combine_chunks().field("blocks")
         self.blocks, self.length = listed.flatten(), length
         self.blocks_per_page = listed.value_lengths().to_numpy()
         tags, texts = self.blocks.field("tag"), self.blocks.field("text")
@@ -86,12 +90,17 @@ class _Stream:
         starts = starts[self.page[starts] == self.page[starts + self.length - 1]]
         return starts, find_sorted(substrings, self.hashes[starts])[1]
 
-    def support(self, substrings: np.ndarray, pages: np.ndarray) -> np.ndarray:
+    def in_content(self, starts: np.ndarray) -> np.ndarray:
+        """The starts of the occurrences that are not wholly in chrome."""
+        chrome = self.blocks.field("chrome").to_numpy(zero_copy_only=False)
+        before = np.append(0, np.cumsum(np.repeat(~chrome, self.block_sizes)))
+        return starts[before[starts + self.length] > before[starts]]
+
+    def support(self, starts: np.ndarray, pages: np.ndarray) -> np.ndarray:
         """Per block, the most pages that repeats covering over half of its tokens are on, or 1."""
-        starts, which = self.occurrences(substrings)
         covering = np.ones(len(self.tokens), np.int64)
         for offset in range(self.length):
-            covering[starts + offset] = np.maximum(covering[starts + offset], pages[which])
+            covering[starts + offset] = np.maximum(covering[starts + offset], pages)
         covered = np.flatnonzero(covering > 1)
         block = np.searchsorted(np.cumsum(self.block_sizes), covered, "right")
         descending = covering[covered][np.lexsort((-covering[covered], block))]
@@ -102,6 +111,16 @@ class _Stream:
         return support
 
 
+def _families(shard: pa.Table) -> np.ndarray:
+    """The keys of each page's families: a row each for the host, the layout and the top folder."""
+    layouts = shard["parsed"].combine_chunks().field("layout").to_numpy()
+    urls = strings(shard["url"].combine_chunks().cast(pa.binary()).fill_null(b""))
+    folders = [zlib.crc32(_SECTION.match(url)["folder"].encode()) for url in urls]
+    names = np.array([np.zeros_like(layouts), layouts, folders], np.uint64)
+    kinds = np.arange(1, len(names) + 1, dtype=np.uint64)[:, None]
+    return ((kinds << 32 | names) * GOLDEN).view(np.int64)
+
+
 def _article(blocks: list[Block], support: list[int]) -> tuple[set[int], set[int]]:
     """The blocks that are surely in the article's place, and all that may be.
 
@@ -130,19 +149,30 @@ def _article(blocks: list[Block], support: list[int]) -> tuple[set[int], set[int
     return sure, sure | {at for at in free if worth[at] and blocks[at].nearness >= nearness}
 
 
-def _main_text(
-    blocks: list[Block], support: list[int], template: float
-) -> tuple[str, int, int, int]:
-    """One page's text, its length, and the characters removed as repeated and as marked."""
-    article, possible = _article(blocks, support)
-    # If most of the article is on other pages too, those are copies and do not count as distinct.
+def _copies(blocks: list[Block], article: set[int], support: list[int]) -> int:
+    """How many pages have most of the article. Those are copies and do not count as distinct."""
     copies, left = 1, sum(len(blocks[at].text) for at in article) / 4
     for at in sorted(article, key=support.__getitem__):
         if left > 0:
             copies, left = support[at], left - len(blocks[at].text)
+    return copies
+
+
+def _main_text(
+    blocks: list[Block], support: list[int], families: list[tuple[list[int], float]]
+) -> tuple[str, int, int, int]:
+    """One page's text, its length, and the characters removed as repeated and as marked.
+
+    For each of the page's `families`: the blocks' support within it, and what makes a template.
+    """
+    article, possible = _article(blocks, support)
+    copies, template = _copies(blocks, article, support), set()
+    for within, enough in families:
+        least = max(enough, _copies(blocks, article, within) + 1)
+        template.update(at for at in article if within[at] >= least)
     kept, repeated, marked = [], 0, 0
     for at, block in enumerate(blocks):
-        if support[at] > copies and (at not in article or support[at] >= template):
+        if support[at] > copies and (at not in article or at in template):
             repeated += len(block.text)
         elif at not in possible:
             marked += len(block.text)
@@ -179,6 +209,13 @@ def _received(totals: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], pages[order]
 
 
+def _pages_of(wanted: np.ndarray, keys: np.ndarray, pages: np.ndarray) -> np.ndarray:
+    """The pages of each wanted key, or 0 if it is not among the sorted `keys`."""
+    found, (known, at) = np.zeros(len(wanted), np.int64), find_sorted(keys, wanted)
+    found[known] = pages[at]
+    return found
+
+
 def _host_totals(reports: DataFrame, least: int) -> DataFrame:
     """The sum of each key's counts, if `least` or more, for each shard that reported the key."""
 
@@ -216,17 +253,13 @@ def extract_main_text(
     large = as_lookup(hosts.where("shards > 1"), "large-hosts")
     # The partition that a row comes from parts even rows that are the same in every column.
     lot = F.xxhash64("page_id", "url", "html", F.spark_partition_id())
-    blocks = map_texts(
-        F.col("html"),
-        lambda texts: [visible_blocks(text) for text in strings(texts)],
-        f"ARRAY<{BLOCK_TYPE}>",
-    )
+    parsed = map_texts(F.col("html"), lambda texts: list(map(read_page, strings(texts))), PAGE_TYPE)
     shards = (
         pages.withColumn("lot", lot)
         .join(large, "host", "left")
         .withColumn("shards", F.coalesce("shards", F.lit(1)))
         .withColumn("shard", F.pmod("lot", "shards"))
-        .select("host", "shard", "shards", "page_id", "url", blocks.alias("blocks"))
+        .select("host", "shard", "shards", "page_id", "url", parsed.alias("parsed"))
         .groupBy("host", "shard")
     )
 
@@ -234,23 +267,41 @@ def extract_main_text(
         stream = _Stream(shard, rule.tokens)
         enough = rule.pages if shard["shards"][0].as_py() == 1 else 1
         starts, counts = shared_substrings(stream.tokens, stream.page, rule.tokens, enough)
-        # The host's own key is on every page, so its total is the host's size.
-        keys = np.append(stream.hashes[starts], shard["host"][0].as_py())
-        return _reported(shard, keys, np.append(counts, len(shard)))
+        return _reported(shard, stream.hashes[starts], counts)
+
+    def report_by_family(shard: pa.Table, totals: pa.Table) -> pa.Table:
+        stream, (keys, counts) = _Stream(shard, rule.tokens), _received(totals)
+        # No family has a substring on more pages than its host does.
+        starts = stream.in_content(stream.occurrences(keys[counts >= rule.template_pages])[0])
+        families, page = _families(shard), stream.page[starts]
+        # A family's own key is on each of its pages, so that key's total is the family's size.
+        own = np.hstack([families, families[:, page] ^ stream.hashes[starts]])
+        on_page = np.tile(np.append(np.arange(len(shard)), page), len(families))
+        distinct, which = np.unique(own.ravel(), return_inverse=True)
+        return _reported(shard, distinct, distinct_pages(which, on_page, len(distinct)))
 
     def remove(shard: pa.Table, totals: pa.Table) -> pa.Table:
         stream, (keys, counts) = _Stream(shard, rule.tokens), _received(totals)
-        support = stream.support(keys, counts).tolist()
-        host_pages = counts[keys == shard["host"][0].as_py()].sum()
-        template = max(rule.template_pages, rule.template_share * host_pages)
+        starts, which = stream.occurrences(keys)
+        support = stream.support(starts, counts[which]).tolist()
+        starts, families = stream.in_content(starts[counts[which] >= rule.template_pages]), []
+        for family, share in zip(_families(shard), (rule.template_share, rule.template_share, 1)):
+            within = _pages_of(family[stream.page[starts]] ^ stream.hashes[starts], keys, counts)
+            enough = np.maximum(rule.template_pages, share * _pages_of(family, keys, counts))
+            families.append((stream.support(starts, within).tolist(), enough.tolist()))
         found = list(map(Block, *(field.to_pylist() for field in stream.blocks.flatten())))
         results, first = [], 0
-        for page_id, url, count in zip(shard["page_id"], shard["url"], stream.blocks_per_page):
+        rows = zip(shard["page_id"], shard["url"], stream.blocks_per_page)
+        for page, (page_id, url, count) in enumerate(rows):
             own = slice(first, first := first + count)
-            extracted = _main_text(found[own], support[own], template)
+            own_families = [(within[own], enough[page]) for within, enough in families]
+            extracted = _main_text(found[own], support[own], own_families)
             results.append((page_id.as_py(), url.as_py(), *extracted))
         return pa.Table.from_struct_array(pa.array(results, pa.struct(_RESULT)))
 
-    repeats = _host_totals(shards.applyInArrow(report, from_arrow_schema(_COUNTS)), rule.pages)
-    totals = repeats.groupBy("host", "shard")
+    counted = from_arrow_schema(_COUNTS)
+    repeats = _host_totals(shards.applyInArrow(report, counted), rule.pages)
+    with_repeats = shards.cogroup(repeats.groupBy("host", "shard"))
+    by_family = with_repeats.applyInArrow(report_by_family, counted)
+    totals = repeats.union(_host_totals(by_family, rule.template_pages)).groupBy("host", "shard")
     return shards.cogroup(totals).applyInArrow(remove, from_arrow_schema(_RESULT))
