@@ -1,5 +1,7 @@
 """Licence scans on hand-worked cases, and their parts against plain versions. Texts are made up."""
 
+from importlib.resources import files
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -84,6 +86,28 @@ def test_edited_terms_report_their_coverage_and_a_fragment_is_no_match(scan):
     assert scan(" ".join(MIT_TERMS[:30])) == []
 
 
+def test_span_and_coverage_refer_to_the_whole_licence(scan):
+    opening = " ".join(MIT_TERMS[: MIT_TERMS.index("Software.") + 1])
+    whole = f"""{opening}
+        THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED,
+        INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR
+        PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE
+        FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+        OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER
+        DEALINGS IN THE SOFTWARE"""
+    assert [match[:5] for match in scan(whole)] == [("MIT", "terms", 0, len(whole), 1.0)]
+    (half,) = scan(opening)
+    assert half.license == "MIT" and 0.45 < half.coverage < 0.55
+
+
+def test_long_terms_are_one_match_and_a_relative_is_not_taken_for_them(scan):
+    terms = (files("wardlight.llm") / "licenses" / "GPL-3.0.txt").read_text("utf-8").strip()
+    assert [match[:5] for match in scan(terms)] == [("GPL-3.0", "terms", 0, len(terms) - 2, 1.0)]
+    # Made up for the test: the same terms under another licence's name.
+    relative = terms.replace("GNU General", "GNU Affero General")
+    assert ("GPL-3.0", "terms") not in [match[:2] for match in scan(relative)]
+
+
 def test_odd_rows_and_the_end_of_a_long_text(spark):
     rows = [*ODD_ROWS, (99, f"{prose(1, 50_000)} Released under the MIT License.")]
     found = scan_licenses(with_clashing_columns(documents(spark, rows)))

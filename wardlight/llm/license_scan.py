@@ -109,13 +109,13 @@ class _Text:
 class _Scanner:
     """The inverted index of the templates' fingerprints."""
 
-    def __init__(self, templates: list[tuple[str, str, str]], min_coverage: float) -> None:
+    def __init__(self, templates: list[tuple[str, str, str, int]], min_coverage: float) -> None:
         characters = map(chr, range(sys.maxunicode + 1))
         folded = (ord(one.lower()[0]) if one.isalnum() else 0 for one in characters)
         self._folding = np.fromiter(folded, np.uint32)
         self._min_coverage = min_coverage
-        self._templates, postings = [], []
-        for number, (name, kind, wording) in enumerate(templates):
+        self._templates, postings, telling = [], [], []
+        for number, (name, kind, wording, opening_chars) in enumerate(templates):
             text = _Text(wording, self._folding)
             words, bounds = text.words()
             starts = text.offsets[bounds[:-1]]
@@ -123,15 +123,17 @@ class _Scanner:
                 range(*np.searchsorted(starts, found.span()))
                 for found in re.finditer(r"\[[^\]]*\]", wording)
             ]
-            self._templates.append((name, kind, words, phrases))
+            opening = int(np.searchsorted(starts, opening_chars)) or len(words)
+            self._templates.append((name, kind, words, phrases, opening))
             positions, hashes = winnow(text.letters)
             word = np.searchsorted(bounds, positions, "right") - 1
             postings.append((hashes, np.full(len(hashes), number), word))
+            telling.append(np.count_nonzero(positions + GRAM <= bounds[opening]))
         hashes, owner, word = map(np.concatenate, zip(*postings))
         order = np.argsort(hashes)
         self._hashes, self._owner, self._word = hashes[order], owner[order], word[order]
         # A changed word spoils the k-grams on both sides of it, so far fewer of them survive.
-        self._needed = np.maximum(np.bincount(owner) * min_coverage / 4, 1)
+        self._needed = np.maximum(np.array(telling) * min_coverage / 4, 1)
         self._sieve = np.zeros(2**_SIEVE_BITS, bool)
         self._sieve[hashes >> 64 - _SIEVE_BITS] = True
 
@@ -143,12 +145,15 @@ class _Scanner:
             diagonals, votes = np.unique(word[own] - self._word[posting[own]], return_counts=True)
             # A band no wider than the template cannot slide onto a repeat that follows at once.
             band = min(BAND, len(self._templates[number][2]) // 2)
-            for peak in np.argsort(-votes, kind="stable").tolist():
-                centre = int(diagonals[peak])
-                near = slice(*np.searchsorted(diagonals, (centre - band, centre + band + 1)))
+            firsts, lasts = np.searchsorted(diagonals, (diagonals - band, diagonals + band + 1))
+            # A long template gets stray votes on thousands of diagonals; these need no visit.
+            before = np.append(0, np.cumsum(votes))
+            peaks = np.flatnonzero(before[lasts] - before[firsts] >= self._needed[number])
+            for peak in peaks[np.argsort(-votes[peaks], kind="stable")].tolist():
+                near = slice(firsts[peak], lasts[peak])
                 if votes[peak] and votes[near].sum() >= self._needed[number]:
                     votes[near] = 0
-                    yield number, centre, band
+                    yield number, int(diagonals[peak]), band
 
     def scan(self, raw: str) -> list[Match]:
         text = _Text(raw, self._folding)
@@ -164,13 +169,14 @@ class _Scanner:
         word = np.searchsorted(bounds, positions[sieved[hit[promising]]], "right") - 1
         found = []
         for number, diagonal, band in self._candidates(word, posting[promising]):
-            name, kind, template, phrases = self._templates[number]
+            name, kind, template, phrases, opening = self._templates[number]
             nearby = set(words[max(diagonal - band, 0) : diagonal + len(template) + band])
             if any(template[at] not in nearby for phrase in phrases for at in phrase):
                 continue
             score, matched = banded_alignment(template, words, diagonal, band)
             coverage = len(matched) / len(template)
-            if coverage >= self._min_coverage and all(_intact(one, matched) for one in phrases):
+            covered = max(coverage, sum(at < opening for at in matched) / opening)
+            if covered >= self._min_coverage and all(_intact(one, matched) for one in phrases):
                 start = text.offsets[bounds[min(matched.values())]]
                 end = text.offsets[bounds[max(matched.values()) + 1] - 1] + 1
                 found.append(Match(name, kind, int(start), int(end), coverage, score))
@@ -199,10 +205,11 @@ def scan_licenses(
 ) -> DataFrame:
     """Every row, repeated or not, with its `matches` and the sorted `licenses` that they name.
 
-    A match (see `Match`) has at least `min_coverage` of a template's words in order, whatever their
-    case, spacing and punctuation. Its span counts code points from 0 and excludes the end. Where
-    templates fit the same words, the best score wins, then the best coverage, then the first name.
-    An empty or null text has no matches. There is no shuffle.
+    A match (see `Match`) has at least `min_coverage` of the words of a template or of its opening,
+    in order, whatever their case, spacing and punctuation. Its coverage is always that of the whole
+    template, so a licence that is cut off shows as such. Its span counts code points from 0 and
+    excludes the end. Where templates fit the same words, the best score wins, then the best
+    coverage, then the first name. An empty or null text has no matches. There is no shuffle.
     """
     shortest = min((sum(map(str.isalnum, one.text)) for one in templates), default=0)
     if shortest < GRAM + WINDOW - 1 or not 0 < min_coverage <= 1:
