@@ -14,11 +14,12 @@ from urllib.response import addinfourl
 import pytest
 from pyspark import cloudpickle
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
 from tests.support import raw_table, request, values
 from wardlight.operators.extraction import DateRange, page_bounds
 from wardlight.plans.extract import extract_from_api, extract_logged_runs, extract_window
-from wardlight.sources import api
+from wardlight.sources import api, run_extracts
 from wardlight.sources.api import ApiError, PageReader, RequestApi
 from wardlight.sources.call_log import audit_runs, day_coverage, walk_runs
 from wardlight.sources.ndjson import scan_extract, write_extract
@@ -203,6 +204,40 @@ def test_only_completed_runs_are_published_and_a_rerun_replaces_them(spark, tmp_
     assert len(lines_in(tmp_path / "extract_id=3")) == 1
 
 
+def keys_in(folder):
+    return [json.loads(line)["unique_key"] for line in lines_in(folder)]
+
+
+def three_records(run):
+    first, last = [{"unique_key": f"{run}é"}, {"unique_key": "b"}], [{"unique_key": "a"}]
+    return [(run, 2, 200, json.dumps(last)), (run, 0, 200, json.dumps(first))]
+
+
+def test_small_runs_are_published_by_tasks_without_a_commit_for_each(spark, setting, tmp_path):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    log = call_log(spark, *(call for run in range(30) for call in three_records(run)))
+    with patch.object(DataFrameWriter, "partitionBy", side_effect=AssertionError):
+        assert extract_logged_runs(log, str(tmp_path / "a b%20")).rows_written == 90
+    written = {path.name: keys_in(path) for path in (tmp_path / "a b%20").iterdir()}
+    assert written == {f"extract_id={run}": [f"{run}é", "b", "a"] for run in range(30)}
+
+
+def test_large_and_small_runs_replace_each_other(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(run_extracts, "LARGE_RUN_LINES", 2)
+    for large, small in [(1, 2), (2, 1)]:
+        log = call_log(spark, *three_records(large), (small, 0, 200, '[{"unique_key": "z"}]'))
+        extract_logged_runs(log, str(tmp_path))
+        assert keys_in(tmp_path / f"extract_id={large}") == [f"{large}é", "b", "a"]
+        assert keys_in(tmp_path / f"extract_id={small}") == ["z"]
+
+
+def test_runs_reach_a_folder_that_only_spark_can_open(spark, tmp_path):
+    mounts = spark._jsc.hadoopConfiguration()
+    mounts.set("fs.viewfs.mounttable.runs.link./lake", tmp_path.as_uri())
+    extract_logged_runs(call_log(spark, *three_records(1)), "viewfs://runs/lake/extracts")
+    assert keys_in(tmp_path / "extracts/extract_id=1") == ["1é", "b", "a"]
+
+
 def logged_calls(spark, calls, windows=None):
     """Answers given as (run, offset, attempt, status, body); `windows` has each run's dates."""
     at, usual = datetime(2025, 2, 1, tzinfo=UTC), astuple(JANUARY)

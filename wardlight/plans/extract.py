@@ -22,6 +22,7 @@ from wardlight.scratch import materialize, materialize_measured
 from wardlight.sources import call_log
 from wardlight.sources.api import RequestApi, read_api
 from wardlight.sources.ndjson import EXTRACT_SUFFIX, as_line, write_extract, write_extracts
+from wardlight.sources.run_extracts import write_runs
 
 log = logging.getLogger(__name__)
 
@@ -131,14 +132,6 @@ def extract_logged_runs(responses: DataFrame, folder: str) -> PublishedRuns:
     lines = records.select("extract_id", "record_no", as_line().alias("line")).unionByName(
         empty_runs.withColumn("line", F.lit("")), allowMissingColumns=True
     )
-    (
-        lines.hint("rebalance", "extract_id")
-        .sortWithinPartitions("extract_id", "record_no")
-        .drop("record_no")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("extract_id")
-        .text(folder)
-    )
+    write_runs(lines, folder)
     log.info("wrote %d rows to %s", figures["rows"], folder)
     return PublishedRuns(records, figures["rows"], steps)
