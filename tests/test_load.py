@@ -1,5 +1,7 @@
 """Strict, resumable and month-by-month loads. The broken lines are made up for the tests."""
 
+import gzip
+import json
 from dataclasses import replace
 from datetime import date
 from unittest.mock import patch
@@ -188,3 +190,16 @@ def test_a_backfilled_month_of_the_mart_counts_the_other_loads_too(spark, wareho
     backfill = Backfill(warehouse, str(extracts.parent / "monthly"))
     backfill.run(raw_table(spark, [request("9")]), january, january)
     assert values(backfill.summary(january, january)) == [(january, 4, 3, 1, 4)]
+
+
+def test_a_backfill_writes_each_month_as_compressed_ndjson(spark, warehouse, tmp_path):
+    rows = [request(str(n), created_date=f"2025-0{1 + n % 2}-05T10:00:00") for n in range(2000)]
+    months = date(2025, 1, 1), date(2025, 2, 1)
+    Backfill(warehouse, str(tmp_path)).run(raw_table(spark, rows), *months)
+    for month, first in enumerate(months):
+        parts = [part.read_bytes() for part in tmp_path.glob(f"*_{first}_to_*/part-*")]
+        text = b"".join(map(gzip.decompress, parts))
+        keys = [int(json.loads(line)["unique_key"]) for line in text.splitlines() if line]
+        assert sorted(keys) == list(range(month, 2000, 2))
+        assert 5 * sum(map(len, parts)) < len(text)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None

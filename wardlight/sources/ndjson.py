@@ -2,9 +2,13 @@
 
 An extract is a single file or, as Spark writes it, a folder of part files. Readers here return
 *lines*, rows of `file_name` and `line`, so that a large extract is shared among many tasks.
+
+NDJSON repeats every field name on every line, so bulk extracts are written as gzip parts. The
+readers take plain and compressed parts alike.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +24,14 @@ EXTRACT_SUFFIX = ".ndjson"
 # Extracts written several at a time have the prefixed, escaped names of Spark's partition folders.
 _PREFIX = "file_name="
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+# A gzip part is read by a single task, so its lines are bounded.
+_COMPRESSED = {
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
+    "maxRecordsPerFile": 250_000,
+}
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = 256
 
 
 def as_line(columns: Sequence[str] = RAW_COLUMNS) -> Column:
@@ -37,6 +49,21 @@ def write_extract(rows: DataFrame, path: str) -> int:
     return written.get["rows"]
 
 
+@contextmanager
+def _several_files_open(spark: SparkSession) -> Iterator[None]:
+    """Let tasks write extracts side by side, unless the session has its own limit for that.
+
+    By default a task writes one at a time, and for that it sorts and spills all its lines first.
+    """
+    if is_unset := spark.conf.get(_OPEN_FILES_SETTING, None) is None:
+        spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_OPEN_FILES_SETTING)
+
+
 def write_extracts(rows: DataFrame, folder: str, names: Sequence[str]) -> dict[str, int]:
     """Write or replace several extracts in one pass, and return the rows at each one's path.
 
@@ -51,7 +78,8 @@ def write_extracts(rows: DataFrame, folder: str, names: Sequence[str]) -> dict[s
         sizes=F.array(*(F.count_if(is_row & (F.col("file_name") == name)) for name in names)),
     )
     writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("file_name").text(folder)
+    with _several_files_open(rows.sparkSession):
+        writer.options(**_COMPRESSED).partitionBy("file_name").text(folder)
     return {f"{folder}/{_PREFIX}{name}": size for name, size in zip(names, written.get["sizes"])}
 
 
