@@ -113,6 +113,19 @@ def test_unpacked_lines_get_the_same_verdicts_as_their_table(spark, tmp_path):
     assert values(from_files) == values(ndjson.judge_files(lines))
 
 
+def test_unpacked_lines_are_compressed_and_numbered_without_a_shuffle(
+    spark, tmp_path, setting, capsys
+):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    lines = spark.range(1, 2001).selectExpr("'a' file_name", "id line_no", "repeat(id, 50) line")
+    ndjson.unpack_lines(lines, str(tmp_path / "unpacked"), in_order=True)
+    assert sum(part.stat().st_size for part in tmp_path.rglob("part-*")) < 20 * 2000
+    numbered = ndjson.number_lines(ndjson.read_lines(spark, str(tmp_path / "unpacked")))
+    numbered.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert values(numbered) == values(lines)
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, setting):
     write_lines(tmp_path / "long.ndjson", *map(str, range(1, 3001)))
     setting("spark.sql.files.maxPartitionBytes", "1k")

@@ -139,3 +139,10 @@ def test_the_validation_report_by_hand(spark, warehouse):
         ("profile_duplicate_keys", "1", None, "row_count"): (2, None, None),
     }
     assert {key: found[key] for key in wanted} == wanted
+
+
+def test_many_small_runs_are_loaded_into_few_files(spark, warehouse):
+    calls = [(run, 0, 1, 200, f'[{{"unique_key": "{run:03}"}}]') for run in range(200)]
+    table = load_logged_runs(warehouse, logged_calls(spark, calls)).table
+    assert values(table, "unique_key") == [(f"{run:03}",) for run in range(200)]
+    assert len(table.inputFiles()) <= spark.sparkContext.defaultParallelism

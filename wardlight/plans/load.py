@@ -23,6 +23,9 @@ from wardlight.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
 
+# Small extracts are loaded together, into files of about this many rows.
+_ROWS_PER_FILE = 500_000
+
 
 class LoadMode(StrEnum):
     """What a load does about rows already in the table: replace them, keep them, or refuse."""
@@ -199,14 +202,16 @@ def load_logged_runs(warehouse: Warehouse, responses: DataFrame, table: str | No
     if known is not None:
         responses = responses.join(call_log.completed_runs(known), "extract_id", "left_anti")
     folder = new_folder(spark, "extracts")
+    published = extract_logged_runs(responses, folder)
     runs, figures = materialize_measured(
-        call_log.audit_runs(extract_logged_runs(responses, folder).steps),
+        call_log.audit_runs(published.steps),
         "runs",
         complete=F.expr("count_if(outcome = 'complete')"),
     )
     if known is not None:
         runs = runs.unionByName(known.join(runs, "extract_id", "left_anti"))
-    records = ndjson.scan_extract(spark, folder).select(*RAW_COLUMNS)
+    files = max(spark.sparkContext.defaultParallelism, published.rows_written // _ROWS_PER_FILE)
+    records = ndjson.scan_extract(spark, folder).select(*RAW_COLUMNS).coalesce(files)
     raw = warehouse.draft(records, table, "raw", warehouse.new_part("runs"))
     warehouse.publish(raw, warehouse.draft(runs, f"{table}_runs"))
     incomplete = figures["rows"] - figures["complete"]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.json_text import line_fault, parse_record
 from wardlight.functions.text import is_blank, is_filled
+from wardlight.operators.skew import as_lookup
 from wardlight.schema import RAW_COLUMNS, RAW_SCHEMA
 from wardlight.scratch import materialize, measured
 from wardlight.sources.files import SharedPath, escape_glob
@@ -104,7 +105,8 @@ def unpack_lines(lines: DataFrame, folder: str, in_order: bool = False) -> None:
     dealt = (
         lines.orderBy("file_name", "line_no") if in_order else lines.hint("rebalance", "file_name")
     )
-    dealt.select("file_name", as_unpacked("line")).write.partitionBy("file_name").text(folder)
+    writer = dealt.select("file_name", as_unpacked("line")).write.options(**_COMPRESSED)
+    writer.partitionBy("file_name").text(folder)
 
 
 def _percent_decoded(text: Column) -> Column:
@@ -170,14 +172,15 @@ def number_lines(lines: DataFrame) -> DataFrame:
     """Lines just as they were read, each with its `line_no` from 1 within its extract.
 
     Lines are numbered within the split that a task read, then shifted by the sizes of the splits
-    before it, so no file has to pass through one task.
+    before it, so no file has to pass through one task and only those sizes are shuffled.
     """
     stored = materialize(lines.withColumn("seen", F.monotonically_increasing_id()), "lines")
     split = ["file_name", "part", "split"]
     sizes = stored.groupBy(*split).agg(F.count("*").alias("size"), F.max("seen").alias("last_seen"))
     last_line = F.sum("size").over(Window.partitionBy("file_name").orderBy("part", "split"))
     shifts = sizes.select(*split, (last_line - F.col("last_seen")).alias("shift"))
-    return stored.join(shifts, split).selectExpr("file_name", "seen + shift AS line_no", "line")
+    shifted = stored.join(as_lookup(shifts, "shifts"), split)
+    return shifted.selectExpr("file_name", "seen + shift AS line_no", "line")
 
 
 def with_fault(lines: DataFrame) -> DataFrame:
