@@ -5,14 +5,16 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import sample_dir, values
+from tests.support import raw_table, request, sample_dir, values
 from wardlight import scratch
+from wardlight.analysis.repeats import incident_clusters
 from wardlight.concurrency import side_by_side
-from wardlight.operators import ordering, skew
+from wardlight.operators import ordering, skew, versions
 from wardlight.operators.asof import with_next_event
 from wardlight.operators.assertions import quality_report
 from wardlight.operators.extraction import created_in
@@ -90,6 +92,31 @@ def test_newest_versions_are_reduced_before_the_shuffle_from_few_columns(raw, pl
     assert "descriptor" not in re.search("ReadSchema: .*", text)[0]
 
 
+@pytest.fixture
+def few_repeats(spark):
+    """500 requests at one point, of which "1" moves away by its stamp and "2" by a tie-break."""
+    moved = [
+        request("1", latitude="40.8", ingested_at="2025-03-01T00:00:00+00:00"),
+        request("2", latitude="40.6", descriptor="Loud"),
+    ]
+    others = [request("3"), request(None), request(" ")]
+    return raw_table(spark, [*(request(str(key)) for key in range(500)), *moved, *others])
+
+
+def test_incidents_shuffle_whole_rows_only_for_repeated_keys(few_repeats):
+    with patch.object(versions, "newest", wraps=versions.newest) as compete:
+        found = incident_clusters(few_repeats).groupBy("incident_key", "incident_size").count()
+    assert values(found) == [("0", 498, 498), ("1", 1, 1), ("2", 1, 1)]
+    assert compete.call_args.args[0].count() == 6
+
+
+def test_false_matches_among_repeated_keys_change_no_result(few_repeats, monkeypatch):
+    monkeypatch.setattr(versions, "_FILTER_WORDS", 1)
+    rows = few_repeats.union(few_repeats.where("length(unique_key) = 2"))
+    wanted = values(versions.newest(rows, ["latitude"]))
+    assert values(versions.sole_or_newest(rows, ["latitude"])) == wanted
+
+
 def test_a_top_list_is_cut_before_the_shuffle(raw, plan):
     leaders = ordering.top_per_group(raw, ["borough"], [F.asc("unique_key")], 50)
     assert re.search(r"row_number\(\), 50, Partial", plan(leaders))

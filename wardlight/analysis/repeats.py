@@ -17,8 +17,8 @@ from wardlight.operators.asof import with_next_event
 from wardlight.operators.graphs import connected_components
 from wardlight.operators.proximity import earliest_neighbours, huddle_of, linked_huddles
 from wardlight.operators.skew import as_lookup
-from wardlight.operators.staging import dated, located, tidied
-from wardlight.operators.versions import current_requests
+from wardlight.operators.staging import dated, located, stage_requests, tidied
+from wardlight.operators.versions import sole_or_newest
 from wardlight.scratch import materialize
 
 _PLACE = ("latitude", "longitude", "complaint_type")
@@ -26,7 +26,7 @@ _PLACE = ("latitude", "longitude", "complaint_type")
 
 def _reports(raw: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """The newest version of each request that says what happened, where and when."""
-    requests = current_requests(raw, ["created_date", *_PLACE, *also])
+    requests = stage_requests(sole_or_newest(raw, ["created_date", *_PLACE, *also]))
     complete = located(dated(requests)).where(is_filled("complaint_type"))
     return tidied(complete, "complaint_type").withColumn("at", epoch_micros("created_datetime"))
 
@@ -56,19 +56,26 @@ def incident_clusters(raw: DataFrame, radius_m: float = 100.0, minutes: int = 60
     window = minutes * MICROS_PER_MINUTE
     events = _events(raw)
     components = connected_components(linked_huddles(events, radius_m, window))
-    members = materialize(
-        events.withColumn("node", huddle_of("event", radius_m, window))
-        .join(as_lookup(components, "components"), "node", "left")
-        .selectExpr("event.at", "event.id AS unique_key", "coalesce(component, node) AS incident"),
-        "members",
+    members = events.select(
+        huddle_of("event", radius_m, window).alias("node"),
+        "event.at",
+        F.col("event.id").alias("unique_key"),
     )
-    incidents = members.groupBy("incident").agg(
-        F.expr("min(struct(at, unique_key)).unique_key AS incident_key"),
-        F.count("*").alias("incident_size"),
+    # Most requests stand alone, and leaving those out keeps one side of the joins small.
+    huddles = materialize(
+        members.groupBy("node")
+        .agg(F.expr("min(struct(at, unique_key)) AS first"), F.count("*").alias("size"))
+        .join(components, "node", "left")
+        .where("size > 1 OR component IS NOT NULL")
+        .selectExpr("node", "first", "size", "coalesce(component, node) AS incident"),
+        "huddles",
     )
-    # Most requests stand alone, and leaving those out keeps one side of the join small.
-    shared = as_lookup(incidents.where("incident_size > 1"), "incidents")
-    return members.join(shared, "incident", "left").selectExpr(
+    incidents = huddles.groupBy("incident").agg(
+        F.expr("min(first).unique_key AS incident_key"), F.sum("size").alias("incident_size")
+    )
+    named = huddles.join(as_lookup(incidents, "incidents"), "incident")
+    shared = as_lookup(named.select("node", "incident_key", "incident_size"), "shared")
+    return members.join(shared, "node", "left").selectExpr(
         "unique_key",
         "coalesce(incident_key, unique_key) AS incident_key",
         "coalesce(incident_size, 1) AS incident_size",

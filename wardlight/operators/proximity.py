@@ -33,6 +33,7 @@ _CELL = ["cell_y", "cell_x"]
 _TILE = ["tile_y", "tile_x"]
 _LINK = ["kind", "later", "event"]
 _TILES_PER_SIDE = 4
+_SLOTS_PER_SPAN = 8
 
 
 def _probe_cells(rows: DataFrame, point: str, grid: int, radius_m: float) -> DataFrame:
@@ -132,13 +133,15 @@ def _earlier_neighbours(
     picks the misses whose tiles could still change the caller's answer.
     """
     grid = _huddle_grid(radius_m)
-    # The first cells are wider, so that an event in a quiet area is copied to only a few.
-    first_grid = max(1, grid // (2 * _TILES_PER_SIDE))
-    slotted = events.withColumn("slot", floor_div("event.at", window))
-    members = slotted.withColumns(cell_of("event", first_grid))
-    askers = slotted.selectExpr("kind", "explode(array(slot - 1, slot)) AS slot", "event AS later")
+    # The first cells are wider and span several slots, so that most events look into one or two.
+    first_grid, span = max(1, grid // _TILES_PER_SIDE**2), _SLOTS_PER_SPAN * window
+    times = {"slot": floor_div("event.at", window), "span": floor_div("event.at", span)}
+    members = events.withColumns(times | cell_of("event", first_grid))
+    spans = F.sequence(floor_div(f"event.at - {window}L", span), times["span"])
+    askers = events.select("kind", F.explode(spans).alias("span"), F.col("event").alias("later"))
     probes = _probe_cells(askers, "later", first_grid, radius_m)
-    cell, tile = ["slot", *_CELL, "kind"], ["slot", *_TILE, "kind"]
+    cell, tile = ["span", *_CELL, "kind"], ["slot", *_TILE, "kind"]
+    recent = (floor_div("later.at", window) - F.col("slot")).between(0, 1)
     precedes = F.expr(f"event.at BETWEEN later.at - {window}L AND later.at AND event < later")
     close = distance_m("later", "event") <= radius_m
 
@@ -146,14 +149,14 @@ def _earlier_neighbours(
     while True:
         members = members.withColumns(cell_of("event", grid, "tile"))
         sparse, crowded = _split_by_crowding(
-            members, cell + _TILE, crowd, extent_of("event").alias("extent")
+            members, [*cell, "slot", *_TILE], crowd, extent_of("event").alias("extent")
         )
         compared.append(probes.join(sparse, cell).where(precedes & close).select(*_LINK))
         if crowded is None:
             break
         touching = (
             probes.join(crowded, cell)
-            .where(least_distance_m("later", "extent") <= radius_m)
+            .where(recent & (least_distance_m("later", "extent") <= radius_m))
             .selectExpr(*tile, "later", f"later.at - {window}L AS since")
         )
         firsts = with_next_event(touching, members.join(crowded, tile, "left_semi"), tile, window)
@@ -162,11 +165,12 @@ def _earlier_neighbours(
         hits.append(tried.where("hit").select(*_LINK))
         unsettled = worth_opening(tried.where("NOT hit"), union_all(hits))
         probes, left = materialize_measured(
-            _tiles_as_cells(unsettled, "kind", "slot", "later"), "probes"
+            _tiles_as_cells(unsettled, "kind", "slot AS span", "later"), "probes"
         )
         if not left["rows"]:
             break
-        members = _members_probed(_tiles_as_cells(members, "kind", "slot", "event"), probes, cell)
+        members = _tiles_as_cells(members, "kind", "slot", "slot AS span", "event")
+        members = _members_probed(members, probes, cell)
         grid *= _TILES_PER_SIDE
 
     return union_all([*compared, *hits])
@@ -207,4 +211,6 @@ def linked_huddles(
         linked = as_lookup(edges(hits).distinct(), "linked")
         return misses.withColumns(ends).join(linked, list(ends), "left_anti")
 
-    return edges(_earlier_neighbours(events, radius_m, window, crowd, not_yet_linked))
+    # Events that only their ids tell apart share a huddle, so the ids need not be shuffled.
+    nameless = events.withColumn("event", F.col("event").dropFields("id"))
+    return edges(_earlier_neighbours(nameless, radius_m, window, crowd, not_yet_linked))

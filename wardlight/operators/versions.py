@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.text import is_blank, is_filled
 from wardlight.functions.times import parse_datetime
-from wardlight.operators.skew import HOT_ROWS, split_hot
+from wardlight.operators.skew import HOT_ROWS, as_lookup, split_hot
 from wardlight.operators.staging import stage_requests
 from wardlight.schema import RAW_COLUMNS, SOURCE_COLUMNS
 
 VALUE_COLUMNS = tuple(name for name in SOURCE_COLUMNS if name != "unique_key")
 VERSION_ORDER = ("ingested_at", *VALUE_COLUMNS)
 
+# The 64-bit words in the Bloom filter of repeated keys: few enough to be always broadcast.
+_FILTER_WORDS = 1 << 19
+
 
 def deciding_columns(wanted: Sequence[str]) -> tuple[str, ...]:
     """The columns that settle which values of `wanted` are newest.
@@ -57,6 +60,23 @@ def newest(
     return keyed(raw).groupBy(*keys).agg(version, *extras).select(*keys, *values, *aggregates)
 
 
+def sole_or_newest(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`newest`, for a stored table in which most requests have a single version.
+
+    Only the hashes of the keys are shuffled to find the repeated ones. Rows that a Bloom filter of
+    those rules out stay where they are; a false match merely competes with itself.
+    """
+    rows = keyed(raw).withColumn("_hash", F.xxhash64("unique_key"))
+    word = F.expr(f"pmod(_hash >> 12, {_FILTER_WORDS})")
+    bits = F.expr("shiftleft(1L, int(_hash & 63)) | shiftleft(1L, int((_hash >> 6) & 63))")
+    repeated = rows.groupBy("_hash").count().where("count > 1")
+    words = repeated.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    marked = rows.withColumn("_word", word).join(as_lookup(words, "repeated"), "_word", "left")
+    may_repeat = F.zeroifnull("_bits").bitwiseAND(bits) == bits
+    winners = newest(marked.where(may_repeat), columns)
+    return winners.union(marked.where(~may_repeat).select(*winners.columns))
+
+
 def current_requests(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The newest version of each request, staged from just the named raw columns."""
     return stage_requests(newest(raw, columns))
