@@ -1,5 +1,6 @@
 """Extracts from a table, from the live API and from its log."""
 
+import gzip
 import json
 import sys
 from dataclasses import astuple
@@ -55,6 +56,18 @@ def test_a_rerun_replaces_the_extract_and_a_cap_keeps_the_earliest(spark, tmp_pa
     assert values(scan_extract(spark, capped.path), "unique_key") == [("1",), ("1",), ("2",)]
 
 
+def test_a_whole_table_is_written_as_compressed_parts_of_bounded_length(spark, tmp_path):
+    rows = spark.range(0, 300_000, 1, 1).selectExpr("string(id) unique_key", "'Dunmère' city")
+    path = tmp_path / "requests.ndjson"
+    assert write_extract(rows, str(path)) == 300_000
+    parts = [part.read_bytes() for part in sorted(path.glob("part-*"))]
+    texts = list(map(gzip.decompress, parts))
+    assert [text.count(b"\n") for text in texts] == [250_000, 50_000]
+    assert texts[0].decode().startswith('{"city":"Dunmère","unique_key":"0"}\n')
+    assert 5 * sum(map(len, parts)) < sum(map(len, texts))
+    assert rows.exceptAll(scan_extract(spark, str(path)).select(*rows.columns)).isEmpty()
+
+
 def test_bad_settings_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="after the start"):
         DateRange(JANUARY.start, JANUARY.start)

@@ -54,7 +54,8 @@ def _publish(
 ) -> Extract:
     name = name or _default_name(dates)
     path = f"{folder.rstrip('/')}/{name.removesuffix(EXTRACT_SUFFIX)}{EXTRACT_SUFFIX}"
-    extract = Extract(path, write_extract(rows, path), cut_short)
+    # A single range is handed to people and to other tools, so it stays plain text.
+    extract = Extract(path, write_extract(rows, path, compressed=False), cut_short)
     log.info("wrote %d rows to %s", extract.rows_written, path)
     if cut_short:
         log.warning("the cap was reached, so the extract lacks the later rows of its range")

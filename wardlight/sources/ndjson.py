@@ -40,13 +40,13 @@ def as_line(columns: Sequence[str] = RAW_COLUMNS) -> Column:
     return F.to_json(F.struct(*sorted(columns)), {"ignoreNullFields": "true"})
 
 
-def write_extract(rows: DataFrame, path: str) -> int:
+def write_extract(rows: DataFrame, path: str, compressed: bool = True) -> int:
     """Write or replace one extract, in UTF-8, and return how many rows it holds."""
     if not path.endswith(EXTRACT_SUFFIX):
         # Only something named as an extract may be replaced, never the folder that holds them.
         raise ValueError(f"an extract's name must end in {EXTRACT_SUFFIX}, unlike {path}")
     lines, written = measured(rows.select(as_line(rows.columns)))
-    lines.write.mode("overwrite").text(path)
+    lines.write.mode("overwrite").options(**(_COMPRESSED if compressed else {})).text(path)
     return written.get["rows"]
 
 
