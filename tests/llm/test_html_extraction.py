@@ -3,14 +3,18 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import assert_same_rows, values
-from wardlight.llm.html_blocks import visible_blocks
+from wardlight.llm import html_extraction
+from wardlight.llm.arrays import span_hashes
+from wardlight.llm.html_blocks import read_page, visible_blocks
 from wardlight.llm.html_extraction import Repetition, extract_main_text
+from wardlight.llm.packing import pack_pages, pack_sorted, unpack_pages, unpack_sorted
 from wardlight.llm.suffix_array import shared_substrings, suffix_array
 
 STREAM = st.lists(st.integers(0, 2), max_size=30)
@@ -73,6 +77,29 @@ def test_deep_and_broken_markup_is_read_to_the_end():
         assert visible_blocks(junk * 20_000 + "'><p>end")[-1].text == "end"
 
 
+@settings(max_examples=200, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.integers(0, 9) | st.integers(0, 2**64 - 1), min_size=1).map(sorted))
+def test_sorted_numbers_survive_packing(numbers):
+    assert unpack_sorted(pack_sorted(np.array(numbers, np.uint64))).tolist() == numbers
+
+
+@settings(max_examples=200, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.sampled_from(b"\0a\xff"), min_size=1, max_size=40).map(bytes))
+def test_spans_have_equal_hashes_just_when_their_bytes_are_equal(data):
+    starts, ends = np.triu_indices(len(data) + 1, 1)
+    spans = [data[start:end] for start, end in zip(starts, ends)]
+    hashes = span_hashes(np.frombuffer(data, np.uint8), starts, ends - starts).tolist()
+    assert len(set(spans)) == len(set(hashes)) == len(set(zip(spans, hashes)))
+
+
+def test_pages_survive_packing():
+    texts = ["", "<nav><a href=/>a\tb&#10;\0</a></nav><main><h1>🙂</h1><pre>c\n\td", "True", ""]
+    pages = list(map(read_page, texts))
+    layouts, sizes, blocks = unpack_pages(pa.chunked_array([pack_pages(pages)]))
+    assert list(zip(layouts, sizes)) == [(page.layout, len(page.blocks)) for page in pages]
+    assert blocks.to_pylist() == [block._asdict() for page in pages for block in page.blocks]
+
+
 def article(number):
     return [prose(10 * number + part, 30) for part in range(3)]
 
@@ -140,6 +167,28 @@ def test_a_notice_on_two_pages_goes_however_large_the_host(spark, shard_pages):
     assert (right, len(found)) == (600, 600)
 
 
+def bytes_shuffled(spark):
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def test_a_sharded_host_shuffles_fewer_bytes_than_its_html(spark):
+    texts = [prose(number, 2000) for number in range(100)]
+    rows = [(number, "http://one.example/", f"<p>{text}") for number, text in enumerate(texts)]
+    before = bytes_shuffled(spark)
+    found = extracted(spark, rows, shard_pages=20).select("page_id", "text").collect()
+    assert dict(found) == dict(enumerate(texts))
+    assert 0 < bytes_shuffled(spark) - before < sum(map(len, texts))
+
+
+def test_prefixes_that_meet_by_chance_remove_nothing(spark, monkeypatch):
+    monkeypatch.setattr(html_extraction, "PREFIXES_PER_BYTE", 0)
+    rows = [(n, "http://one.example/", bare_page(article(100 + n), n)) for n in range(30)]
+    found = extracted(spark, rows, shard_pages=2).select("page_id", "text").collect()
+    assert dict(found) == {n: "\n\n".join(article(100 + n)) for n in range(30)}
+
+
 def test_a_notice_in_the_articles_of_one_layout_or_folder_goes_and_quotes_stay(spark):
     notice, quote = prose(7003, 20), prose(7004, 20)
     # On each host, one thing sets the first ten of twenty pages apart: (class, sibling, folder).

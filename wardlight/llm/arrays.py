@@ -32,6 +32,25 @@ def chunks(costs: np.ndarray, budget: int) -> Iterator[slice]:
         start = stop
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each non-empty span of the bytes, which are read eight at a time."""
+    eights = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+
+    def hashed(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        mixed = eights[at] << (64 - 8 * np.minimum(left, 8)).view(np.uint64)
+        mixed += left.view(np.uint64) * GOLDEN
+        for _ in range(2):
+            mixed ^= mixed >> 32
+            mixed *= GOLDEN
+        return mixed ^ mixed >> 32
+
+    hashes, long = hashed(starts, lengths), np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) // 8
+    span, skipped = np.repeat(long, further), 8 * ranges(np.ones_like(further), further)
+    np.add.at(hashes, span, hashed(starts[span] + skipped, lengths[span] - skipped))
+    return hashes
+
+
 def window_hashes(symbols: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of every `width` consecutive unsigned symbols."""
     hashes = np.zeros(max(len(symbols) - width + 1, 0), np.uint64)

@@ -57,12 +57,6 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 # A decimal reference beyond Unicode, which may have more digits than Python converts.
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
-BLOCK_TYPE = (
-    "STRUCT<text: STRING, tag: STRING, container: INT, chrome: BOOLEAN, linked: BOOLEAN, "
-    "in_article: BOOLEAN, in_main: BOOLEAN, nearness: INT>"
-)
-PAGE_TYPE = f"STRUCT<layout: BIGINT, blocks: ARRAY<{BLOCK_TYPE}>>"
-
 
 class Block(NamedTuple):
     """A paragraph, heading, list item or the like."""

@@ -5,9 +5,10 @@ that distinct pages share. Blocks that these cover are boilerplate; the unique r
 
 A large host is dealt into shards, each with its own suffix array, yet the counts that decide are
 exact for the whole host. A substring that a shard has once may be in another shard too, so shards
-report all their substrings. The reports are dealt by hash into as many groups as there are shards
-and summed there, and each shard gets back the totals of the repeats that it holds. So no group is
-much larger than a shard, whatever the host's size; the price is a shuffled hash for each substring.
+first compare a few leading bits of every substring's hash. That rules out most substrings and never
+a shared one, and shards report the rest in full. The reports are dealt by hash into as many groups
+as there are shards and summed there, and each shard gets back the totals of the repeats that it
+holds. So no group is larger than a few shards, whatever the host's size.
 
 Repetition alone cannot tell everything. A host may have a single page, comments never repeat, and
 articles quote each other. So markup has a say too; see `extract_main_text`.
@@ -25,15 +26,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wardlight.llm.arrays import GOLDEN, find_sorted, run_starts, window_hashes
-from wardlight.llm.batches import map_texts, strings
-from wardlight.llm.html_blocks import PAGE_TYPE, Block, read_page
+from wardlight.llm.arrays import GOLDEN, find_sorted, run_starts, span_hashes, window_hashes
+from wardlight.llm.batches import contents, map_texts, strings
+from wardlight.llm.html_blocks import Block, read_page
+from wardlight.llm.packing import pack_pages, pack_sorted, unpack_pages, unpack_sorted
 from wardlight.llm.suffix_array import distinct_pages, shared_substrings
 from wardlight.operators.skew import as_lookup
 
 # A shard holds about this many pages, or fewer if their HTML is larger than this.
 SHARD_PAGES = 512
 SHARD_BYTES = 8 << 20
+# Hashes are cut to this many values for each byte of a host's HTML, so that few prefixes meet by
+# chance, and so many shards' worth are compared in one group. Neither changes a result.
+PREFIXES_PER_BYTE = 4
+_SHARDS_PER_GROUP = 4
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _SECTION = re.compile(_HOST + r"[^/?#]*(?P<folder>/[^/?#]*/|)")
@@ -46,6 +52,9 @@ _COUNTS = pa.schema(
     [(name, pa.int64()) for name in ("host", "sender", "shard")]
     + [(name, pa.list_(pa.int64())) for name in ("keys", "pages")]
 )
+_PREFIXES = pa.schema(
+    [(name, pa.int64()) for name in ("host", "sender", "shard")] + [("prefixes", pa.binary())]
+)
 
 
 @dataclass(frozen=True)
@@ -69,20 +78,19 @@ class _Stream:
     """The tokens of a shard's pages in a row: each block's words between two marks of its tag."""
 
     def __init__(self, pages: pa.Table, length: int) -> None:
-        listed = pages["parsed"].combine_chunks().field("blocks")
-        self.blocks, self.length = listed.flatten(), length
-        self.blocks_per_page = listed.value_lengths().to_numpy()
+        self.layouts, self.blocks_per_page, self.blocks = unpack_pages(pages["parsed"])
+        self.length = length
         tags, texts = self.blocks.field("tag"), self.blocks.field("text")
-        marked = pc.binary_join_element_wise("\n", tags, " ", texts, " \t", tags, "")
-        split = pc.split_pattern(marked, " ")
-        words = split.flatten().cast(pa.binary()).dictionary_encode()
-        self.tokens = words.indices.to_numpy()
-        self.block_sizes = split.value_lengths().to_numpy()
+        marked = pc.binary_join_element_wise("\n", tags, " ", texts, " \t", tags, " ", "")
+        data, bounds = contents(marked)
+        ends = np.flatnonzero(data == ord(" "))
+        lengths = np.diff(ends, prepend=-1) - 1
+        # A token is its word's hash, so that all shards agree on it without a dictionary.
+        self.tokens = span_hashes(data, ends - lengths, lengths)
+        self.block_sizes = np.diff(np.searchsorted(ends, bounds))
         page_of_block = np.repeat(np.arange(len(pages)), self.blocks_per_page)
         self.page = np.repeat(page_of_block, self.block_sizes)
-        # Token numbers differ from shard to shard, so substrings travel as hashes of their words.
-        word_hashes = np.fromiter(map(zlib.crc32, words.dictionary.to_pylist()), np.uint64)
-        self.hashes = window_hashes(word_hashes[self.tokens], length).view(np.int64)
+        self.hashes = window_hashes(self.tokens, length).view(np.int64)
 
     def occurrences(self, substrings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start of each occurrence within a page, and which of the sorted hashes it is."""
@@ -111,9 +119,8 @@ class _Stream:
         return support
 
 
-def _families(shard: pa.Table) -> np.ndarray:
+def _families(shard: pa.Table, layouts: np.ndarray) -> np.ndarray:
     """The keys of each page's families: a row each for the host, the layout and the top folder."""
-    layouts = shard["parsed"].combine_chunks().field("layout").to_numpy()
     urls = strings(shard["url"].combine_chunks().cast(pa.binary()).fill_null(b""))
     folders = [zlib.crc32(_SECTION.match(url)["folder"].encode()) for url in urls]
     names = np.array([np.zeros_like(layouts), layouts, folders], np.uint64)
@@ -182,6 +189,28 @@ def _main_text(
     return text, len(text), repeated, marked
 
 
+def _prefixes(shard: pa.Table, hashes: np.ndarray) -> np.ndarray:
+    return hashes.view(np.uint64) >> (64 - shard["bits"][0].as_py())
+
+
+def _sent_prefixes(group: pa.Table, parts: dict[int, np.ndarray]) -> pa.Table:
+    """A row for each receiver whose part of the ascending prefixes is not empty."""
+    packed = {to: pack_sorted(part) for to, part in parts.items() if len(part)}
+    origin = (pa.repeat(group[name][0], len(packed)) for name in ("host", "shard"))
+    return pa.table([*origin, list(packed), list(packed.values())], schema=_PREFIXES)
+
+
+def _in_several_shards(offers: pa.Table) -> pa.Table:
+    """For each shard, those of its prefixes that another shard has too."""
+    parts = list(map(unpack_sorted, offers["prefixes"].to_pylist()))
+    offered = np.concatenate(parts)
+    ordered = np.sort(offered)
+    shared = pc.is_in(offered, pa.array(ordered[~run_starts(ordered)]))
+    marks = np.split(shared.to_numpy(zero_copy_only=False), np.cumsum(list(map(len, parts))))
+    answers = (part[mark] for part, mark in zip(parts, marks))
+    return _sent_prefixes(offers, dict(zip(offers["sender"].to_pylist(), answers)))
+
+
 def _sent(group: pa.Table, to: np.ndarray, keys: np.ndarray, pages: np.ndarray) -> pa.Table:
     """A group's counts as one row for each shard that they go `to`."""
     # Equal counts side by side compress well.
@@ -228,7 +257,9 @@ def _host_totals(reports: DataFrame, least: int) -> DataFrame:
         enough = totals >= least
         return _sent(counts, sender[enough], keys[enough], totals[enough])
 
-    return reports.groupBy("host", "shard").applyInArrow(add_up, reports.schema)
+    totals = reports.groupBy("host", "shard").applyInArrow(add_up, reports.schema)
+    # Dealt out here, the totals are shuffled once however many steps read them.
+    return totals.repartition("host", "shard")
 
 
 def extract_main_text(
@@ -248,44 +279,68 @@ def extract_main_text(
     pages = pages.select(
         F.col("page_id").cast("long"), "url", "html", F.xxhash64(host).alias("host")
     )
-    load = F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / SHARD_BYTES)
-    hosts = pages.groupBy("host").agg(F.ceil(load).alias("shards"))
+    size = F.sum(F.octet_length("html"))
+    load = F.greatest(F.count("*") / shard_pages, size / SHARD_BYTES)
+    bits = F.log2(F.greatest(size * PREFIXES_PER_BYTE, F.lit(2)))
+    hosts = pages.groupBy("host").agg(F.ceil(load).alias("shards"), F.ceil(bits).alias("bits"))
     large = as_lookup(hosts.where("shards > 1"), "large-hosts")
     # The partition that a row comes from parts even rows that are the same in every column.
     lot = F.xxhash64("page_id", "url", "html", F.spark_partition_id())
-    parsed = map_texts(F.col("html"), lambda texts: list(map(read_page, strings(texts))), PAGE_TYPE)
+    parsed = map_texts(
+        F.col("html"), lambda texts: pack_pages(map(read_page, strings(texts))), "BINARY"
+    )
     shards = (
         pages.withColumn("lot", lot)
         .join(large, "host", "left")
         .withColumn("shards", F.coalesce("shards", F.lit(1)))
         .withColumn("shard", F.pmod("lot", "shards"))
-        .select("host", "shard", "shards", "page_id", "url", parsed.alias("parsed"))
+        .select("host", "shard", "shards", "bits", "page_id", "url", parsed.alias("parsed"))
         .groupBy("host", "shard")
     )
-
-    def report(shard: pa.Table) -> pa.Table:
+    shares = np.array([rule.template_share, rule.template_share, 1])
+
+    def offer(shard: pa.Table) -> pa.Table:
+        if shard["shards"][0].as_py() == 1:
+            return _PREFIXES.empty_table()
+        ordered = np.sort(_prefixes(shard, _Stream(shard, rule.tokens).hashes))
+        distinct = ordered[run_starts(ordered)]
+        groups = -(-shard["shards"][0].as_py() // _SHARDS_PER_GROUP)
+        bounds = np.arange(1, groups, dtype=np.uint64) * (2 ** shard["bits"][0].as_py() // groups)
+        parts = np.split(distinct, np.searchsorted(distinct, bounds))
+        return _sent_prefixes(shard, dict(enumerate(parts)))
+
+    def report(shard: pa.Table, answers: pa.Table) -> pa.Table:
         stream = _Stream(shard, rule.tokens)
         enough = rule.pages if shard["shards"][0].as_py() == 1 else 1
         starts, counts = shared_substrings(stream.tokens, stream.page, rule.tokens, enough)
-        return _reported(shard, stream.hashes[starts], counts)
+        keys, wanted = stream.hashes[starts], counts >= rule.pages
+        if len(answers):
+            shared = np.concatenate(list(map(unpack_sorted, answers["prefixes"].to_pylist())))
+            wanted[np.flatnonzero(pc.is_in(_prefixes(shard, keys), pa.array(shared)))] = True
+        return _reported(shard, keys[wanted], counts[wanted])
 
     def report_by_family(shard: pa.Table, totals: pa.Table) -> pa.Table:
         stream, (keys, counts) = _Stream(shard, rule.tokens), _received(totals)
         # No family has a substring on more pages than its host does.
         starts = stream.in_content(stream.occurrences(keys[counts >= rule.template_pages])[0])
-        families, page = _families(shard), stream.page[starts]
+        families, page = _families(shard, stream.layouts), stream.page[starts]
         # A family's own key is on each of its pages, so that key's total is the family's size.
         own = np.hstack([families, families[:, page] ^ stream.hashes[starts]])
         on_page = np.tile(np.append(np.arange(len(shard)), page), len(families))
-        distinct, which = np.unique(own.ravel(), return_inverse=True)
-        return _reported(shard, distinct, distinct_pages(which, on_page, len(distinct)))
+        # Nor can it be a template if those are too few even for the family's pages in this shard.
+        _, family, sizes = np.unique(families.ravel(), return_inverse=True, return_counts=True)
+        least = shares[:, None] * sizes[family].reshape(families.shape)
+        frequent = _pages_of(stream.hashes[starts], keys, counts) >= least[:, page]
+        wanted = np.hstack([np.ones(families.shape, bool), frequent]).ravel()
+        distinct, which = np.unique(own.ravel()[wanted], return_inverse=True)
+        return _reported(shard, distinct, distinct_pages(which, on_page[wanted], len(distinct)))
 
     def remove(shard: pa.Table, totals: pa.Table) -> pa.Table:
         stream, (keys, counts) = _Stream(shard, rule.tokens), _received(totals)
         starts, which = stream.occurrences(keys)
         support = stream.support(starts, counts[which]).tolist()
         starts, families = stream.in_content(starts[counts[which] >= rule.template_pages]), []
-        for family, share in zip(_families(shard), (rule.template_share, rule.template_share, 1)):
+        for family, share in zip(_families(shard, stream.layouts), shares):
             within = _pages_of(family[stream.page[starts]] ^ stream.hashes[starts], keys, counts)
             enough = np.maximum(rule.template_pages, share * _pages_of(family, keys, counts))
             families.append((stream.support(starts, within).tolist(), enough.tolist()))
@@ -300,7 +355,10 @@ def extract_main_text(
         return pa.Table.from_struct_array(pa.array(results, pa.struct(_RESULT)))
 
     counted = from_arrow_schema(_COUNTS)
-    repeats = _host_totals(shards.applyInArrow(report, counted), rule.pages)
+    offers = shards.applyInArrow(offer, from_arrow_schema(_PREFIXES))
+    answers = offers.groupBy("host", "shard").applyInArrow(_in_several_shards, offers.schema)
+    with_answers = shards.cogroup(answers.groupBy("host", "shard"))
+    repeats = _host_totals(with_answers.applyInArrow(report, counted), rule.pages)
     with_repeats = shards.cogroup(repeats.groupBy("host", "shard"))
     by_family = with_repeats.applyInArrow(report_by_family, counted)
     totals = repeats.union(_host_totals(by_family, rule.template_pages)).groupBy("host", "shard")
